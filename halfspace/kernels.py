@@ -1,0 +1,242 @@
+"""NumPy arithmetic that Spark tasks apply to one batch of examples at a time.
+
+Spark's generated code stops being JIT-compiled once an expression has a few hundred terms, so wide
+dot products run here instead. A batch is a ``(n_features + 1, n_rows)`` matrix whose last row holds
+the labels, and weights are ``(n_models, width)``, so that one scan serves many models.
+
+The module imports nothing from the package and is pickled by value, so executors need only NumPy
+and PyArrow.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Temporaries of this many doubles stay in a core's cache.
+CACHE_CELLS = 1 << 16
+
+
+def monomial_exponents(degree: int) -> list[tuple[int, int]]:
+    """Exponents of ``1, a, b, a², ab, b², ...``: by total degree, then by rising power of ``b``."""
+    return [(total - power, power) for total in range(degree + 1) for power in range(total + 1)]
+
+
+class Affine:
+    """The terms ``1, x1, ..., xd``."""
+
+    cells_per_score = 4
+
+    def __init__(self, n_features: int):
+        self.width = n_features + 1
+
+    def expand(self, features: np.ndarray) -> np.ndarray:
+        return features
+
+    def scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        if len(terms) != 2:
+            return weights[:, 1:] @ terms + weights[:, :1]
+        # BLAS fuses multiply and add, which can push a point that lies exactly on a line off it.
+        scores = weights[:, 1:2] * terms[0]
+        scores += weights[:, :1]
+        scores += weights[:, 2:] * terms[1]
+        return scores
+
+    def weighted_sums(self, terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        return np.concatenate([factors.sum(axis=1, keepdims=True), factors @ terms.T], axis=1)
+
+    def weighted_products(self, terms: np.ndarray, factor: np.ndarray) -> np.ndarray:
+        design = np.vstack([np.ones_like(factor), terms])
+        return (design * factor) @ design.T
+
+
+class Polynomial:
+    """Every monomial of two features up to a total degree.
+
+    The monomials are never stored. Each is a power of ``a`` times a power of ``b``, so all sums
+    over them are products of two short tables of powers.
+    """
+
+    def __init__(self, degree: int):
+        self.degree = degree
+        self.power_a, self.power_b = np.array(monomial_exponents(degree)).T
+        self.width = len(self.power_a)
+        self.cells_per_score = 2 * (degree + 1)
+
+    def expand(self, features: np.ndarray) -> np.ndarray:
+        powers = np.empty((2, self.degree + 1, features.shape[1]))
+        powers[:, 0] = 1.0
+        for power in range(self.degree):
+            np.multiply(powers[:, power], features, out=powers[:, power + 1])
+        return powers
+
+    def scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        by_powers = np.zeros((len(weights), self.degree + 1, self.degree + 1))
+        by_powers[:, self.power_a, self.power_b] = weights
+        return np.einsum("man,an->mn", by_powers @ terms[1], terms[0])
+
+    def weighted_sums(self, terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        moments = (factors[:, None] * terms[0]) @ terms[1].T
+        return moments[:, self.power_a, self.power_b]
+
+    def weighted_products(self, terms: np.ndarray, factor: np.ndarray) -> np.ndarray:
+        doubled = np.concatenate([terms, terms[:, 1:] * terms[:, -1:]], axis=1)
+        moments = (doubled[0] * factor) @ doubled[1].T
+        return moments[np.add.outer(self.power_a, self.power_a), np.add.outer(self.power_b, self.power_b)]
+
+
+class Indicators:
+    """Affine terms followed by one-hot indicators, which rows give as the positions of their ones."""
+
+    cells_per_score = 4
+
+    def __init__(self, n_numeric: int, n_categories: int):
+        self.n_numeric = n_numeric
+        self.affine = Affine(n_numeric)
+        self.width = self.affine.width + n_categories
+
+    def expand(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return features[: self.n_numeric], features[self.n_numeric :].astype(np.intp) + self.affine.width
+
+    def scores(self, terms: tuple[np.ndarray, np.ndarray], weights: np.ndarray) -> np.ndarray:
+        numeric, ones = terms
+        return self.affine.scores(numeric, weights[:, : self.affine.width]) + weights[:, ones].sum(axis=1)
+
+    def weighted_sums(self, terms: tuple[np.ndarray, np.ndarray], factors: np.ndarray) -> np.ndarray:
+        numeric, ones = terms
+        sums = np.stack([np.bincount(ones.ravel(), np.tile(row, len(ones)), self.width) for row in factors])
+        sums[:, : self.affine.width] = self.affine.weighted_sums(numeric, factors)
+        return sums
+
+
+Basis = Affine | Polynomial | Indicators
+
+
+def feature_matrix(features: pa.ListArray) -> np.ndarray:
+    """One column per feature vector. Raises unless all vectors are finite and equally long."""
+    lengths = pc.unique(features.value_lengths())
+    values = features.flatten().to_numpy(zero_copy_only=False)
+    if features.null_count or len(lengths) != 1 or not np.isfinite(values).all():
+        raise ValueError("feature vectors must be finite and equally long; validate the rows first")
+    return values.reshape(len(features), -1).T
+
+
+def example_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """The ``features`` and ``label`` of a batch as one row-major matrix, labels last."""
+    if batch["label"].null_count:
+        raise ValueError("labels must not be null; validate the rows first")
+    return np.ascontiguousarray(np.vstack([feature_matrix(batch["features"]), batch["label"].to_numpy()]))
+
+
+def key_runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Cut a batch wherever one of the key columns changes. Null is a key like any other."""
+    starts = np.arange(batch.num_rows) == 0
+    for key in keys:
+        codes = pc.dictionary_encode(batch[key], null_encoding="encode").indices.to_numpy()
+        starts[1:] |= codes[1:] != codes[:-1]
+    edges = [*np.flatnonzero(starts), batch.num_rows]
+    return (batch[start:stop] for start, stop in zip(edges, edges[1:]))
+
+
+def row_chunks(matrix: np.ndarray, cells_per_row: int) -> Iterator[np.ndarray]:
+    """Slices of a matrix's examples, short enough for their temporaries to stay in cache."""
+    step = max(512, CACHE_CELLS // cells_per_row)
+    return (matrix[:, start : start + step] for start in range(0, matrix.shape[1], step))
+
+
+def sigmoid(scores: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1.0 / (1.0 + np.exp(-scores))
+
+
+def exact_curvature(scores: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """The second derivative of each example's loss with respect to its score."""
+    return sigmoid(scores) * sigmoid(-scores)
+
+
+def guarded_curvature(scores: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """Curvature that stays positive on badly misclassified examples, whose loss is nearly straight.
+
+    Without the floor, one such outlier can throw an unchecked Newton step arbitrarily far.
+    """
+    return np.maximum(exact_curvature(scores, residuals), np.abs(residuals) / (2.0 + np.abs(scores)))
+
+
+def logistic_sums(
+    basis: Basis, matrix: np.ndarray, weights: np.ndarray, positive_labels: np.ndarray, curvature=None
+) -> np.ndarray:
+    """Per model: row count, loss, correct predictions, gradient and optionally Hessian, all summed."""
+    total = 0.0
+    for chunk in row_chunks(matrix, basis.cells_per_score * len(weights)):
+        terms = basis.expand(chunk[:-1])
+        targets = chunk[-1] == positive_labels[:, None]
+        scores = basis.scores(terms, weights)
+        probabilities = sigmoid(scores)
+        residuals = probabilities - targets
+        losses = np.maximum(scores, 0.0) - targets * scores + np.log1p(np.exp(-np.abs(scores)))
+        parts = [
+            np.full(len(weights), chunk.shape[1]),
+            losses.sum(axis=1),
+            ((probabilities >= 0.5) == targets).sum(axis=1),
+            basis.weighted_sums(terms, residuals),
+        ]
+        if curvature:
+            parts.append([basis.weighted_products(terms, row).ravel() for row in curvature(scores, residuals)])
+        total = total + np.column_stack(parts)
+    return total
+
+
+def descent_step(weights, gradient_sum, n_rows, learning_rate, strengths) -> np.ndarray:
+    """One step on ``(loss sum + Σ strength·w²) / n_rows``."""
+    return weights - learning_rate * (gradient_sum / n_rows + 2.0 * strengths * weights / n_rows)
+
+
+def group_descent(basis: Basis, matrix: np.ndarray, learning_rate: float, steps: int, strengths) -> np.ndarray:
+    """Gradient descent from zero on one group that is small enough for a single task."""
+    chunks = [(basis.expand(chunk[:-1]), chunk[-1] == 1) for chunk in row_chunks(matrix, basis.cells_per_score)]
+    weights = np.zeros((1, basis.width))
+    for _ in range(steps):
+        gradient = sum(
+            basis.weighted_sums(terms, sigmoid(basis.scores(terms, weights)) - targets) for terms, targets in chunks
+        )
+        weights = descent_step(weights, gradient, matrix.shape[1], learning_rate, strengths)
+    return weights
+
+
+def group_perceptron(matrix: np.ndarray, max_updates: int) -> tuple[np.ndarray, int, bool]:
+    """Weights, update count and success of a perceptron on one small, ordered group."""
+    signed = np.where(matrix[-1] == 1, 1.0, -1.0) * np.vstack([np.ones(matrix.shape[1]), matrix[:-1]])
+    weights = np.zeros(len(signed))
+    updates = 0
+    while (violations := weights @ signed <= 0).any() and updates < max_updates:
+        weights += signed[:, violations.argmax()]
+        updates += 1
+    return weights, updates, not violations.any()
+
+
+def positive_side_counts(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each affine model, how many of the examples have a score above zero."""
+    basis = Affine(len(features))
+    counts = np.zeros(len(weights), dtype=np.int64)
+    for chunk in row_chunks(features, 16):
+        step = CACHE_CELLS // chunk.shape[1]
+        for start in range(0, len(weights), step):
+            above = basis.scores(chunk, weights[start : start + step]) > 0
+            counts[start : start + step] += above.view(np.uint8).sum(axis=1, dtype=np.uint16)
+    return counts
+
+
+def score_lists(basis: Basis, features: pa.ListArray, weights: np.ndarray) -> pa.ListArray:
+    """Each vector's list of scores, one per model. A null vector gets a list of nulls."""
+    valid = features.is_valid().to_numpy(zero_copy_only=False)
+    scores = np.zeros((len(features), len(weights)))
+    if valid.any():
+        chunks = row_chunks(feature_matrix(features.drop_null()), basis.cells_per_score * len(weights))
+        scores[valid] = np.hstack([basis.scores(basis.expand(chunk), weights) for chunk in chunks]).T
+    offsets = np.arange(len(features) + 1, dtype=np.int32) * len(weights)
+    return pa.ListArray.from_arrays(offsets, pa.array(scores.ravel(), mask=np.repeat(~valid, len(weights))))
