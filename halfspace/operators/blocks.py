@@ -1,0 +1,156 @@
+"""The distributed pass that all logistic solvers share.
+
+Examples are packed once into dense blocks and cached. A pass sends the current weights to the
+tasks, each task adds up loss, gradient and (if asked) Hessian over its blocks for every model, and
+only those sums come back. The cache keeps its lineage, so a lost executor's blocks are rebuilt.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
+
+from halfspace.errors import NoUsableRowsError, require
+from halfspace.frames import spread
+from halfspace.kernels import Basis, example_matrix, key_runs, logistic_sums
+
+# With more partitions than this, partial sums are merged on the executors first.
+MAX_DIRECT_PARTIALS = 64
+
+# Every pass pays a fixed price per task, so tasks should be neither tiny nor much larger than the rest.
+_MIN_CELLS_PER_TASK = 200_000
+_MAX_CELLS_PER_TASK = 32_000_000
+
+_BLOCK_SCHEMA = "group_no int, n_rows int, n_features int, block binary"
+_SUMS_SCHEMA = StructType().add("sums", BinaryType())
+
+
+@dataclass(frozen=True)
+class Totals:
+    """Sums over the examples, with one entry per model."""
+
+    n_rows: np.ndarray
+    loss: np.ndarray
+    correct: np.ndarray
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Cached examples, packed so that each row of ``frame`` holds a matrix of one group's examples."""
+
+    frame: DataFrame
+    n_partitions: int
+    n_rows: int
+    n_features: int
+
+    def totals(self, basis: Basis, weights: np.ndarray, group_no: int | None = None, **options) -> Totals:
+        """Run :func:`logistic_totals` over all blocks, or over those of one group."""
+        frame = self.frame if group_no is None else self.frame.where(f"group_no = {group_no}")
+        return logistic_totals(frame, self.n_partitions, basis, weights, **options)
+
+
+def logistic_totals(
+    rows: DataFrame,
+    n_partitions: int | None,
+    basis: Basis,
+    weights: np.ndarray,
+    positive_labels: Sequence[int] | None = None,
+    members: Mapping[int, Sequence[int]] | None = None,
+    curvature: Callable | None = None,
+) -> Totals:
+    """One pass over blocks or plain examples, for all rows of ``weights`` at once.
+
+    Args:
+        n_partitions: How many partitions ``rows`` has, or ``None`` if it could be any number.
+        positive_labels: The label that each model takes for positive; 1 by default.
+        members: For each group of blocks, the models that learn from it; all by default.
+        curvature: One of the curvature functions of :mod:`halfspace.kernels`, to get Hessians.
+    """
+    width = basis.width
+    shape = (len(weights), 3 + width + (width * width if curvature else 0))
+    positives = np.ones(len(weights)) if positive_labels is None else np.array(positive_labels)
+
+    def matrices(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        if "block" not in batch.schema.names:
+            yield 0, example_matrix(batch)
+            return
+        for group_no, n_rows, block in zip(batch["group_no"].to_pylist(), batch["n_rows"].to_pylist(), batch["block"]):
+            yield group_no, np.frombuffer(block.as_buffer()).reshape(-1, n_rows)
+
+    def add_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            for group_no, matrix in matrices(batch):
+                models = slice(None) if members is None else members[group_no]
+                sums[models] += logistic_sums(basis, matrix, weights[models], positives[models], curvature)
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    def total_of(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        parts = (np.frombuffer(part.as_buffer()).reshape(shape) for batch in batches for part in batch["sums"])
+        return sum(parts, np.zeros(shape))
+
+    def add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"sums": [total_of(batches).tobytes()]})
+
+    partials = rows.mapInArrow(add_examples, _SUMS_SCHEMA)
+    if n_partitions is None or n_partitions > MAX_DIRECT_PARTIALS:
+        mergers = math.isqrt(n_partitions or rows.sparkSession.sparkContext.defaultParallelism)
+        partials = partials.repartition(mergers, F.spark_partition_id()).mapInArrow(add_partials, _SUMS_SCHEMA)
+    sums = total_of(partials.toArrow().to_batches())
+    return Totals(*sums[:, :3].T, sums[:, 3 : 3 + width], sums[:, 3 + width :].reshape(len(weights), width, -1))
+
+
+@contextmanager
+def cached_blocks(examples: DataFrame, group_no: Column | None = None) -> Iterator[Blocks]:
+    """Pack and cache examples for the length of a ``with`` block.
+
+    ``group_no`` is a small integer, such as a fold, by which passes can tell the examples apart. A
+    group stays spread over all the partitions that hold its rows, however large it is.
+    """
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    grouped = group_no is not None
+    rows = examples.select((group_no if grouped else F.lit(0)).cast("int").alias("group_no"), "features", "label")
+    with ExitStack() as caches:
+        frame, sizes, n_features = _pack(spread(rows), grouped, caches)
+        cells = sum(sizes) * (n_features + 1)
+        wanted = max(2, min(cores, math.ceil(cells / _MIN_CELLS_PER_TASK)), math.ceil(cells / _MAX_CELLS_PER_TASK))
+        if max(sizes) > 3 * sum(sizes) / wanted:
+            caches.close()
+            frame, sizes, n_features = _pack(rows.repartition(wanted), grouped, caches)
+        n_partitions = frame.rdd.getNumPartitions()
+        if n_partitions >= 2 * wanted:
+            frame, n_partitions = frame.coalesce(wanted), wanted
+        yield Blocks(frame, n_partitions, sum(sizes), n_features)
+
+
+def _pack(rows: DataFrame, grouped: bool, caches: ExitStack) -> tuple[DataFrame, list[int], int]:
+    """Cache ``rows`` as blocks. Returns them, the rows in each partition and the number of features."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in key_runs(batch, ["group_no"]):
+                matrix = example_matrix(run)
+                yield pa.record_batch(
+                    {
+                        "group_no": run["group_no"][:1],
+                        "n_rows": pa.array([run.num_rows], pa.int32()),
+                        "n_features": pa.array([len(matrix) - 1], pa.int32()),
+                        "block": [matrix.tobytes()],
+                    }
+                )
+
+    frame = (rows.sortWithinPartitions("group_no") if grouped else rows).mapInArrow(pack, _BLOCK_SCHEMA).persist()
+    caches.callback(frame.unpersist)
+    layout = frame.groupBy(F.spark_partition_id(), "n_features").agg(F.sum("n_rows").alias("n_rows")).collect()
+    if not layout:
+        raise NoUsableRowsError
+    require(len({part.n_features for part in layout}) == 1, "feature vectors must be equally long")
+    return frame, [part.n_rows for part in layout], layout[0].n_features

@@ -1,0 +1,86 @@
+"""Logistic regression on numeric and categorical columns, with the encoder inside the model."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from halfspace.frames import lookup, small_frame
+from halfspace.functions.linear import sigmoid
+from halfspace.functions.numeric import is_finite, quoted, vector
+from halfspace.kernels import Indicators
+from halfspace.operators.blocks import cached_blocks
+from halfspace.operators.encoding import ENTRY_SCHEMA, Vocabulary, fit_vocabulary
+from halfspace.operators.examples import labeled_examples
+from halfspace.operators.logistic import Descent, Learner, final_states
+from halfspace.sources.versions import VersionedFolder
+
+_STORED_SCHEMA = f"{ENTRY_SCHEMA}, weight double, divisor double"
+
+
+class NumericTerm(NamedTuple):
+    """A column that enters the score as ``weight * (value / divisor)``."""
+
+    column_name: str
+    divisor: float
+    weight: float
+
+
+@dataclass(frozen=True)
+class EncodedModel:
+    """A logistic model whose vocabulary entries each carry their own ``weight``.
+
+    The two are saved as one table, so a model can never be paired with the wrong encoder.
+    """
+
+    intercept: float
+    numeric_terms: Sequence[NumericTerm]
+    vocabulary: Vocabulary
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``probability``; null where a number is not finite or a category was never seen."""
+        score = F.lit(self.intercept)
+        for name, divisor, weight in self.numeric_terms:
+            value = F.col(quoted(name))
+            score = score + F.when(is_finite(value), value / divisor * weight)
+        probability = sigmoid(sum(self.vocabulary.looked_up("weight"), score)).alias("probability")
+        return self.vocabulary.look_up(rows, "weight").select(*map(quoted, rows.columns), probability)
+
+    def save(self, folder: str) -> None:
+        """Store one row per term. Intercept and numeric terms have no ``pos``, the intercept no column."""
+        spark = self.vocabulary.entries.sparkSession
+        terms = [(None, 1.0, self.intercept), *self.numeric_terms]
+        numbered = [(column_no, *term) for column_no, term in enumerate(terms)]
+        plain = small_frame(spark, numbered, "column_no int, column_name string, divisor double, weight double")
+        VersionedFolder(spark, folder).publish(self.vocabulary.entries.unionByName(plain, allowMissingColumns=True))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        stored = VersionedFolder(spark, folder, _STORED_SCHEMA).read_latest()
+        plain = stored.where(F.col("pos").isNull()).select("column_no", *NumericTerm._fields)
+        intercept, *numeric_terms = (NumericTerm(*row[1:]) for row in sorted(plain.collect()))
+        entries = stored.where(F.col("pos").isNotNull()).drop("divisor")
+        return cls(intercept.weight, numeric_terms, Vocabulary.of(entries))
+
+
+def fit_encoded_model(
+    rows: DataFrame, label: str, numeric: Mapping[str, float], categorical: Sequence[str], descent: Descent = Descent()
+) -> EncodedModel:
+    """Fit vocabulary and weights on the rows with a 0/1 label and finite numeric columns.
+
+    ``numeric`` maps each column to the divisor that brings it to about unit size. Examples carry
+    only the positions of their ones, so their size does not grow with the number of categories.
+    """
+    usable = labeled_examples(rows, list(numeric), label)
+    vocabulary = fit_vocabulary(usable, categorical)
+    scaled = [F.col(quoted(name)) / divisor for name, divisor in numeric.items()]
+    examples = vocabulary.look_up(usable, "pos").withColumn("features", vector(*scaled, *vocabulary.looked_up("pos")))
+    with cached_blocks(examples) as blocks:
+        (state,) = final_states(blocks, Indicators(len(numeric), vocabulary.width), [Learner(descent)])
+    intercept, *weights = state.weights
+    numeric_terms = [NumericTerm(name, float(numeric[name]), weight) for name, weight in zip(numeric, weights)]
+    by_position = small_frame(rows.sparkSession, enumerate(weights[len(numeric) :]), "pos bigint, weight double")
+    weighted = replace(vocabulary, entries=lookup(vocabulary.entries, by_position, "pos"))
+    return EncodedModel(intercept, numeric_terms, weighted)

@@ -1,0 +1,125 @@
+"""One model per group, for any mix of many small groups and a few huge ones.
+
+A group of at most ``max_task_rows`` rows is trained from start to finish inside one task. Larger
+groups never meet in a task: they stay where they lie and advance together, one Spark job per step.
+Both ways give the same model.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from halfspace.errors import require
+from halfspace.frames import lookup, map_pages, small_frame, spread_groups
+from halfspace.kernels import example_matrix, group_descent, group_perceptron, logistic_sums
+from halfspace.model import basis_for
+from halfspace.operators.blocks import cached_blocks
+from halfspace.operators.logistic import Descent, Learner, final_states
+from halfspace.operators.perceptron import train_groups_together
+from halfspace.sources.scratch import materialize
+
+MAX_TASK_ROWS = 500_000
+LARGE_GROUPS_PER_PAGE = 4096
+
+
+def logistic_per_group(
+    examples: DataFrame,
+    key: str,
+    n_features: int,
+    descent: Descent = Descent(),
+    degree: int = 1,
+    max_task_rows: int = MAX_TASK_ROWS,
+) -> DataFrame:
+    """A table of models: ``key``, ``weights``, ``n_rows``, ``loss``, ``cost``, ``accuracy`` and ``degree``.
+
+    A null key is a group like any other.
+    """
+    basis = basis_for(degree, n_features)
+    learning_rate, steps, l2 = descent.learning_rate, descent.steps, descent.l2
+    strengths = descent.strengths(basis.width)
+
+    def fit_small(group: pa.Table) -> tuple:
+        matrix = example_matrix(group.combine_chunks().to_batches()[0])
+        weights = group_descent(basis, matrix, learning_rate, steps, strengths)
+        n_rows, loss, correct = logistic_sums(basis, matrix, weights, np.ones(1))[0, :3]
+        penalty = l2 * np.square(weights[0, 1:]).sum()
+        return weights[0], int(n_rows), loss / n_rows, (loss + penalty) / n_rows, 100.0 * correct / n_rows
+
+    def fit_large(rows: DataFrame, n_groups: int) -> list[tuple]:
+        with cached_blocks(rows, F.col("group_no")) as blocks:
+            states = final_states(blocks, basis, [Learner(descent)] * n_groups, {no: [no] for no in range(n_groups)})
+        return [(state.weights, state.n_rows, state.loss, state.cost, state.accuracy) for state in states]
+
+    schema = "weights array<double>, n_rows bigint, loss double, cost double, accuracy double"
+    rows = examples.select(key, "features", "label")
+    return _fit_groups(rows, key, max_task_rows, schema, fit_small, fit_large).withColumn("degree", F.lit(degree))
+
+
+def perceptron_per_group(
+    examples: DataFrame,
+    key: str,
+    n_features: int,
+    order: Sequence[str],
+    max_updates: int = 100,
+    max_task_rows: int = MAX_TASK_ROWS,
+) -> DataFrame:
+    """A table of ``key``, ``n_rows``, ``weights``, ``updates`` and ``separated``.
+
+    Each group is trained until no row violates its weights (``separated``) or for ``max_updates``.
+    """
+    require(max_updates >= 0, "the number of updates cannot be negative")
+    sorting = [(name, "ascending") for name in order]
+
+    def fit_small(group: pa.Table) -> tuple:
+        ordered = group.sort_by(sorting, null_placement="at_start").combine_chunks()
+        return group.num_rows, *group_perceptron(example_matrix(ordered.to_batches()[0]), max_updates)
+
+    def fit_large(rows: DataFrame, n_groups: int) -> list[tuple]:
+        return train_groups_together(rows, n_groups, n_features, order, max_updates)
+
+    schema = "n_rows bigint, weights array<double>, updates int, separated boolean"
+    rows = examples.select(*dict.fromkeys([key, *order, "features", "label"]))
+    return _fit_groups(rows, key, max_task_rows, schema, fit_small, fit_large)
+
+
+def _fit_groups(
+    rows: DataFrame,
+    key: str,
+    max_task_rows: int,
+    result_schema: str,
+    fit_small: Callable[[pa.Table], tuple],
+    fit_large: Callable[[DataFrame, int], list[tuple]],
+) -> DataFrame:
+    """Send each group to ``fit_small`` whole, or with its page of large groups to ``fit_large``.
+
+    ``fit_large`` gets rows whose ``group_no`` counts from 0, and returns one result per number.
+    """
+    spark = rows.sparkSession
+    key_type = rows.schema[key].dataType
+    schema = StructType([*StructType().add(key, key_type), *StructType.fromDDL(result_schema)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit_in_task(group: pa.Table) -> pa.Table:
+        values = (group[key][0].as_py(), *fit_small(group))
+        return pa.table([[value] for value in values], schema=arrow_schema)
+
+    def fit_in_tasks(small: DataFrame) -> DataFrame:
+        return spread_groups(small, key).groupBy(key).applyInArrow(fit_in_task, schema)
+
+    def fit_page(page: Sequence[Row]) -> DataFrame:
+        keys = [row[key] for row in page]
+        numbers = small_frame(spark, enumerate(keys), StructType().add("group_no", "integer").add(key, key_type))
+        results = fit_large(lookup(rows, numbers, key).where(F.col("group_no").isNotNull()), len(keys))
+        return small_frame(spark, [(value, *result) for value, result in zip(keys, results)], schema)
+
+    large = rows.groupBy(key).agg(F.count("*").alias("_size")).where(F.col("_size") > max_task_rows)
+    if large.isEmpty():
+        return fit_in_tasks(rows)
+    large = materialize(large, "large-groups")
+    small = lookup(rows, large, key).where(F.col("_size").isNull()).drop("_size")
+    return fit_in_tasks(small).unionByName(map_pages(large, LARGE_GROUPS_PER_PAGE, fit_page))

@@ -1,0 +1,163 @@
+"""Logistic regression by full-batch gradient descent, with optional monomials and L2 penalty.
+
+A step is one Spark job over cached blocks. Models that learn from the same table descend together,
+so a sweep, a set of folds or one model per class costs as many jobs as a single fit.
+"""
+
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from itertools import islice
+
+import numpy as np
+from pyspark.sql import DataFrame, Row
+
+from halfspace.errors import NoUsableRowsError, require
+from halfspace.frames import map_pages, small_frame
+from halfspace.kernels import Basis, descent_step
+from halfspace.model import LinearModel, basis_for, stacked_weights
+from halfspace.operators.blocks import Blocks, Totals, cached_blocks
+from halfspace.operators.progress import LogisticFit, Progress, State
+
+MODELS_PER_DESCENT = 256
+
+
+@dataclass(frozen=True)
+class Descent:
+    """Settings of a fixed number of steps ``w -= learning_rate * (mean gradient + 2 * l2 * w / n)``.
+
+    The reported cost is the mean cross-entropy plus ``l2 / n`` times the squared weights without
+    the intercept. The steps shrink the intercept too unless ``penalize_intercept`` is false.
+    """
+
+    learning_rate: float = 0.01
+    steps: int = 100
+    l2: float = 0.0
+    penalize_intercept: bool = True
+
+    def __post_init__(self) -> None:
+        require(self.learning_rate > 0, "the learning rate must be positive")
+        require(self.steps >= 0, "the number of steps cannot be negative")
+        require(self.l2 >= 0, "the L2 strength cannot be negative")
+
+    def strengths(self, width: int) -> np.ndarray:
+        """The penalty that a step applies to each weight."""
+        return np.array([self.l2 * self.penalize_intercept] + [self.l2] * (width - 1), dtype=float)
+
+
+@dataclass(frozen=True)
+class Learner:
+    """One of several models that descend together.
+
+    Attributes:
+        start: Starting weights, zero by default. If there are fewer than the basis has terms, the
+            model is confined to the leading terms, which for monomials means a lower degree.
+        positive_label: The label to tell from all others.
+    """
+
+    descent: Descent
+    start: Sequence[float] | None = None
+    positive_label: int = 1
+
+
+def measured_state(step: int, weights: np.ndarray, l2: float, totals: Totals, model_no: int = 0) -> State:
+    """Turn one model's sums into means."""
+    n_rows = int(totals.n_rows[model_no])
+    if n_rows == 0:
+        raise NoUsableRowsError
+    loss = float(totals.loss[model_no]) / n_rows
+    cost = loss + l2 * float(weights[1:] @ weights[1:]) / n_rows
+    return State(step, weights.tolist(), n_rows, loss, cost, 100.0 * float(totals.correct[model_no]) / n_rows)
+
+
+def descend(
+    blocks: Blocks,
+    basis: Basis,
+    learners: Sequence[Learner],
+    members: Mapping[int, Sequence[int]] | None = None,
+    first_step: int = 0,
+) -> Iterator[list[State]]:
+    """Yield every learner's state at the start and after each step.
+
+    ``members`` lists, for each group of blocks, the learners that train on it; all by default.
+    """
+    settings = [learner.descent for learner in learners]
+    require(len({descent.steps for descent in settings}) == 1, "models that descend together take equally many steps")
+    starts = [np.zeros(basis.width) if learner.start is None else learner.start for learner in learners]
+    widths = [len(start) for start in starts]
+    weights = np.array([np.pad(start, (0, basis.width - len(start))) for start in starts], dtype=float)
+    rates = np.array([d.learning_rate * (np.arange(basis.width) < width) for d, width in zip(settings, widths)])
+    strengths = np.array([descent.strengths(basis.width) for descent in settings])
+    positive_labels = [learner.positive_label for learner in learners]
+    for step in range(first_step, settings[0].steps + 1):
+        totals = blocks.totals(basis, weights, positive_labels=positive_labels, members=members)
+        yield [measured_state(step, weights[no, :width], settings[no].l2, totals, no) for no, width in enumerate(widths)]
+        weights = descent_step(weights, totals.gradient, totals.n_rows[:, None], rates, strengths)
+
+
+def final_states(
+    blocks: Blocks, basis: Basis, learners: Sequence[Learner], members: Mapping[int, Sequence[int]] | None = None
+) -> list[State]:
+    """Run :func:`descend` to its end, keeping only the last states."""
+    return deque(descend(blocks, basis, learners, members), maxlen=1).pop()
+
+
+def fit_together(examples: DataFrame, learners: Sequence[Learner], degree: int = 1) -> list[State]:
+    """Train several models on the same examples in shared passes and return their final states."""
+    with cached_blocks(examples) as blocks:
+        return final_states(blocks, basis_for(degree, blocks.n_features), learners)
+
+
+def fit_logistic(
+    examples: DataFrame,
+    descent: Descent = Descent(),
+    degree: int = 1,
+    start: Sequence[float] | None = None,
+    progress: Progress | None = None,
+    stop_after: int | None = None,
+) -> LogisticFit:
+    """Train one model, taking label 1 for positive.
+
+    Args:
+        degree: Above 1, fit the monomials of the two features up to this degree.
+        start: Starting weights, zero by default.
+        progress: Where to save while training. A fit found there is continued, provided that it has
+            the same settings and examples.
+        stop_after: End this run after so many steps of its own, leaving the rest to a later one.
+    """
+    start = None if start is None else [float(weight) for weight in start]
+    settings = {"solver": "descent", "descent": asdict(descent), "degree": degree, "start": start}
+    saved = progress.load(settings) if progress else []
+    first_step, weights = (saved[-1].step, saved[-1].weights) if saved else (0, start)
+    with cached_blocks(examples) as blocks:
+        basis = basis_for(degree, blocks.n_features)
+        require(weights is None or len(weights) == basis.width, f"expected {basis.width} starting weights")
+        run = (states[0] for states in descend(blocks, basis, [Learner(descent, weights)], first_step=first_step))
+        run = islice(run, None if stop_after is None else stop_after + 1)
+        return LogisticFit(progress.follow(settings, saved, run) if progress else list(run), degree)
+
+
+def resume_logistic(examples: DataFrame, progress: Progress) -> LogisticFit:
+    """Finish a stopped :func:`fit_logistic` with the settings that it saved."""
+    settings = progress.settings()
+    require(settings["solver"] == "descent", f"the saved fit belongs to the {settings['solver']} solver")
+    return fit_logistic(examples, Descent(**settings["descent"]), settings["degree"], settings["start"], progress)
+
+
+def continue_models(examples: DataFrame, models: DataFrame, descent: Descent = Descent()) -> DataFrame:
+    """Train every model of a table further: ``model_name``, ``degree``, ``weights``, ``loss_start``, ``loss_end``."""
+    schema = "model_name string, degree int, weights array<double>, loss_start double, loss_end double"
+
+    def train(page: Sequence[Row]) -> DataFrame:
+        stored = [LinearModel.from_row(row) for row in page]
+        if not stored:
+            return small_frame(examples.sparkSession, [], schema)
+        learners = [Learner(descent, model.weights, model.positive_label) for model in stored]
+        run = descend(blocks, stacked_weights(stored)[0], learners)
+        first = next(run)
+        last = deque(run, maxlen=1).pop() if descent.steps else first
+        rows = [(m.model_name, m.degree, end.weights, begin.loss, end.loss) for m, begin, end in zip(stored, first, last)]
+        return small_frame(examples.sparkSession, rows, schema)
+
+    with cached_blocks(examples) as blocks:
+        return map_pages(models, MODELS_PER_DESCENT, train)

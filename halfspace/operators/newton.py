@@ -1,0 +1,162 @@
+"""Second-order logistic solvers, for when the optimum matters more than a fixed number of steps.
+
+A pass also sums the Hessian, which has ``width²`` entries, so these suit up to a few thousand
+terms. In return they need about ten passes where gradient descent needs tens of thousands. Both
+minimise the mean cross-entropy plus ``l2 / n`` times the squared weights without the intercept.
+"""
+
+import logging
+import math
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from halfspace.errors import require
+from halfspace.functions.randomness import shuffle_key
+from halfspace.kernels import Basis, exact_curvature, guarded_curvature
+from halfspace.model import LinearModel, basis_for
+from halfspace.operators.blocks import Blocks, Totals, cached_blocks
+from halfspace.operators.logistic import Descent, measured_state
+from halfspace.operators.progress import LogisticFit, Progress, State
+
+logger = logging.getLogger(__name__)
+
+_SUFFICIENT_DECREASE = 1e-4
+_MAX_HALVINGS = 40
+# With one class only, the least cost is approached but never reached; a cost this small counts as there.
+_NEGLIGIBLE_COST = 1e-12
+
+
+@dataclass(frozen=True)
+class Newton:
+    """Settings of Newton's method with a backtracking line search.
+
+    Attributes:
+        damping: A small extra ``damping * |w|²`` in the objective, but not in the reported cost. It
+            keeps weights finite where the classes can be separated or terms are nearly collinear.
+        tolerance: Stop when a further step is predicted to gain less than this share of the cost.
+    """
+
+    l2: float = 0.0
+    damping: float = 0.0
+    tolerance: float = 1e-7
+    max_steps: int = 100
+
+    def __post_init__(self) -> None:
+        require(self.l2 >= 0 and self.damping >= 0, "penalties cannot be negative")
+        require(self.tolerance > 0 and self.max_steps >= 1, "tolerance and max_steps must be positive")
+
+    @classmethod
+    def matching(cls, descent: Descent, slack: float) -> "Newton":
+        """Settings whose loss ends at most ``slack`` above that of a long unpenalised descent.
+
+        Each step of a stable descent lowers the loss by at least ``|Δw|² / (2 * rate)``, and the
+        loss starts at ln 2, so its weights end within ``|w|² <= 2 * rate * steps * ln 2``. The
+        damped optimum is worse than any such weights by at most ``damping * |w|²``. Half the slack
+        goes to that and half to stopping early.
+        """
+        require(descent.l2 == 0 and descent.steps > 0, "only an unpenalised descent can be matched")
+        reach = 2 * descent.learning_rate * descent.steps * math.log(2)
+        return cls(damping=slack / 2 / reach, tolerance=slack / 20)
+
+
+@dataclass(frozen=True)
+class MinibatchFit:
+    """A model, its state measured over all rows, and how often each row was used to update it."""
+
+    model: LinearModel
+    final: State
+    passes: int
+
+
+def fit_newton(
+    examples: DataFrame, newton: Newton = Newton(), degree: int = 1, progress: Progress | None = None
+) -> LogisticFit:
+    """Train to the optimum. With ``progress``, save on the way and continue a fit found there."""
+    settings = {"solver": "newton", "newton": asdict(newton), "degree": degree}
+    saved = progress.load(settings) if progress else []
+    with cached_blocks(examples) as blocks:
+        basis = basis_for(degree, blocks.n_features)
+        first_step, weights = (saved[-1].step, np.array(saved[-1].weights)) if saved else (0, np.zeros(basis.width))
+        run = _newton_states(blocks, basis, newton, weights, first_step)
+        return LogisticFit(progress.follow(settings, saved, run) if progress else list(run), degree)
+
+
+def _newton_states(
+    blocks: Blocks, basis: Basis, newton: Newton, weights: np.ndarray, first_step: int
+) -> Iterator[State]:
+    penalty = _penalty(newton.l2, basis.width) + newton.damping * blocks.n_rows
+
+    def measure(at: np.ndarray) -> tuple[Totals, float]:
+        sums = blocks.totals(basis, at[None], curvature=exact_curvature)
+        return sums, sums.loss[0] + penalty @ at**2
+
+    totals, objective = measure(weights)
+    yield measured_state(first_step, weights, newton.l2, totals)
+    for step in range(first_step + 1, newton.max_steps + 1):
+        gradient = totals.gradient[0] + 2 * penalty * weights
+        direction = _solve(totals.hessian[0] + np.diag(2 * penalty), -gradient)
+        slope = gradient @ direction
+        if -slope / 2 <= max(newton.tolerance * objective, _NEGLIGIBLE_COST * blocks.n_rows):
+            return
+        for length in 0.5 ** np.arange(_MAX_HALVINGS):
+            totals, reached = measure(weights + length * direction)
+            if reached <= objective + _SUFFICIENT_DECREASE * length * slope:
+                break
+        else:
+            break
+        weights, objective = weights + length * direction, reached
+        yield measured_state(step, weights, newton.l2, totals)
+    logger.warning("Newton's method stopped before reaching its tolerance")
+
+
+def fit_minibatch(
+    examples: DataFrame,
+    id_column: str,
+    l2: float,
+    degree: int = 1,
+    n_batches: int = 4,
+    max_passes: int = 5,
+    tolerance: float = 1e-3,
+    seed: int = 42,
+) -> MinibatchFit:
+    """Come close to the optimum in two or three passes, updating after each random batch of rows.
+
+    Every batch keeps the quadratic approximation of its loss from its last visit, and an update
+    moves to the minimum of their sum (incremental Newton; Rodomanov and Kropotov, 2016). Training
+    ends when a whole pass gains less than ``tolerance`` in cost, or after ``max_passes``.
+    """
+    require(l2 > 0, "mini-batch training needs a positive L2 strength")
+    require(n_batches >= 1 and max_passes >= 1, "n_batches and max_passes must be at least 1")
+    batch_of_row = F.pmod(shuffle_key(F.col(id_column), seed, "minibatch"), F.lit(n_batches))
+    with cached_blocks(examples, batch_of_row) as blocks:
+        basis = basis_for(degree, blocks.n_features)
+        weights = np.zeros(basis.width)
+        hessians = np.zeros((n_batches, basis.width, basis.width))
+        pulls = np.zeros((n_batches, basis.width))
+        passes, gain = 0, math.inf
+        while passes < max_passes and gain >= tolerance:
+            passes, gain = passes + 1, 0.0
+            for batch in range(n_batches):
+                totals = blocks.totals(basis, weights[None], group_no=batch, curvature=guarded_curvature)
+                hessians[batch] = totals.hessian[0]
+                pulls[batch] = totals.hessian[0] @ weights - totals.gradient[0]
+                hessian = hessians.sum(axis=0) + np.diag(2 * _penalty(l2, basis.width))
+                move = _solve(hessian, pulls.sum(axis=0)) - weights
+                weights, gain = weights + move, gain + move @ hessian @ move / (2 * blocks.n_rows)
+        final = measured_state(passes * n_batches, weights, l2, blocks.totals(basis, weights[None]))
+    logger.info("mini-batch training took %d passes over %d rows", passes, final.n_rows)
+    return MinibatchFit(LinearModel(final.weights, degree), final, passes)
+
+
+def _penalty(l2: float, width: int) -> np.ndarray:
+    return l2 * (np.arange(width) > 0)
+
+
+def _solve(hessian: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve a possibly singular system, first evening out terms of very different magnitude."""
+    scale = np.sqrt(np.where(hessian.diagonal() > 0, hessian.diagonal(), 1.0))
+    return np.linalg.lstsq(hessian / np.outer(scale, scale), target / scale)[0] / scale

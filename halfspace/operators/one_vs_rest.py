@@ -1,0 +1,52 @@
+"""Classifying into many classes with one binary logistic model per class."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from halfspace.frames import map_pages, pages
+from halfspace.functions.linear import sigmoid
+from halfspace.model import LinearModel, basis_for, scores_of
+from halfspace.operators.blocks import cached_blocks
+from halfspace.operators.logistic import MODELS_PER_DESCENT, Descent, Learner, final_states
+from halfspace.operators.scoring import MODELS_PER_PAGE
+from halfspace.sources.model_store import model_table
+from halfspace.sources.scratch import materialize
+
+
+def fit_one_vs_rest(examples: DataFrame, descent: Descent = Descent()) -> DataFrame:
+    """A table with one model per distinct label, which it has as its ``positive_label``."""
+
+    def train(page: Sequence[Row]) -> DataFrame:
+        learners = [Learner(descent, positive_label=row.label) for row in page]
+        states = final_states(blocks, basis_for(1, blocks.n_features), learners)
+        models = [
+            LinearModel(state.weights, positive_label=row.label, model_name=f"label_{row.label}")
+            for row, state in zip(page, states)
+        ]
+        return model_table(examples.sparkSession, models).drop("negative_label")
+
+    with cached_blocks(examples) as blocks:
+        return map_pages(examples.select("label").distinct(), MODELS_PER_DESCENT, train)
+
+
+def predict_one_vs_rest(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``predicted_label``, whose model scores the row highest, and that model's ``probability``.
+
+    The smallest label wins a tie. With more classes than fit one page, each row carries its best
+    score so far from page to page, so rows are never multiplied or shuffled.
+    """
+    leading = rows.withColumn("_best", F.lit(None).cast("struct<score: double, label: int>"))
+    for page_no, page in enumerate(pages(models.orderBy("positive_label"), MODELS_PER_PAGE)):
+        if page_no:
+            leading = materialize(leading, "best-class")
+        top = F.array_max("_scores")
+        label = F.element_at(F.lit([row.positive_label for row in page]), F.array_position("_scores", top).cast("int"))
+        best = F.when(F.col("_best.score") >= top, F.col("_best")).otherwise(
+            F.struct(top.alias("score"), label.alias("label"))
+        )
+        scores = scores_of([LinearModel.from_row(row) for row in page])
+        leading = leading.withColumn("_scores", scores).withColumn("_best", best).drop("_scores")
+    result = {"predicted_label": F.col("_best.label"), "probability": sigmoid(F.col("_best.score"))}
+    return leading.withColumns(result).drop("_best")

@@ -1,0 +1,106 @@
+"""The perceptron, with one update per step.
+
+A step finds the first row, in a given order, that the weights fail to put strictly on its own side
+and adds that row to them. The search is a distributed minimum; the updates are sequential by
+nature, so each costs one job. Label 1 is the positive class and any other label the negative one.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from halfspace.errors import NoUsableRowsError, require
+from halfspace.frames import cached, lookup, small_frame
+from halfspace.functions.linear import affine_score
+from halfspace.model import LinearModel
+from halfspace.operators.scoring import score_models
+
+
+@dataclass(frozen=True)
+class PerceptronStep:
+    """The row that a step found, if any, and the weights after it."""
+
+    row: Row | None
+    weights: Sequence[float]
+
+
+@dataclass(frozen=True)
+class PerceptronFit:
+    model: LinearModel
+    steps: Sequence[PerceptronStep]
+
+    @property
+    def updates(self) -> int:
+        return sum(step.row is not None for step in self.steps)
+
+
+def violates(score: Column) -> Column:
+    """Whether a score fails to put its row strictly on its own side. Zero fails in either class."""
+    return F.when(F.col("label") == 1, score).otherwise(-score) <= 0
+
+
+def first_violations(examples: DataFrame, models: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per model and group, the columns of the first violating row; nulls where none violates."""
+    others = [name for name in examples.columns if name not in (*by, *order, "features")]
+    first = F.min(F.when(violates(F.col("score")), F.struct(*order, *others))).alias("first")
+    return score_models(examples, models).groupBy("model_name", *by).agg(first).select("model_name", *by, "first.*")
+
+
+def fit_perceptron(
+    examples: DataFrame, order: Sequence[str], steps: int = 10, negative_label: int = 0
+) -> PerceptronFit:
+    """Take ``steps`` steps from zero weights. ``order`` must tell all rows apart.
+
+    Once no row violates, the remaining steps are recorded without being run.
+    """
+    require(steps >= 1, "the perceptron needs at least one step")
+    with cached(examples.select(*dict.fromkeys([*order, "features", "label"]))) as rows:
+        found = rows.orderBy(*order).first()
+        if found is None:
+            raise NoUsableRowsError
+        trace = [PerceptronStep(found, (0.0 + _correction(found)).tolist())]
+        while len(trace) < steps:
+            weights = trace[-1].weights
+            if found is not None:
+                scored = rows.withColumn("_score", _checked(LinearModel(weights).score()))
+                found = scored.where(violates(F.col("_score"))).drop("_score").orderBy(*order).first()
+            trace.append(PerceptronStep(found, weights if found is None else (weights + _correction(found)).tolist()))
+    return PerceptronFit(LinearModel(trace[-1].weights, rule="sign", negative_label=negative_label), trace)
+
+
+def train_groups_together(
+    examples: DataFrame, n_groups: int, n_features: int, order: Sequence[str], max_updates: int
+) -> list[tuple[int, list[float], int, bool]]:
+    """One perceptron per ``group_no``, all advanced by the same job in each step.
+
+    Returns each group's row count, weights, number of updates and whether it ended separated.
+    """
+    weights = np.zeros((n_groups, n_features + 1))
+    updates = [0] * n_groups
+    violated = set(range(n_groups))
+    score = affine_score(F.col("features"), [F.col("weights")[index] for index in range(n_features + 1)])
+    first = F.min_by(F.struct("features", "label"), F.struct(*order))
+    with cached(examples) as rows:
+        sizes = dict(rows.groupBy("group_no").count().collect())
+        for step in range(max_updates + 1):
+            current = [(no, weights[no]) for no in violated]
+            models = small_frame(rows.sparkSession, current, "group_no int, weights array<double>")
+            found = lookup(rows, models, "group_no").where(violates(score)).groupBy("group_no").agg(first).collect()
+            violated = {no for no, _ in found}
+            if step == max_updates or not violated:
+                break
+            for no, row in found:
+                weights[no] += _correction(row)
+                updates[no] += 1
+    return [(sizes[no], weights[no].tolist(), updates[no], no not in violated) for no in range(n_groups)]
+
+
+def _correction(row: Row) -> np.ndarray:
+    return (1.0 if row.label == 1 else -1.0) * np.array([1.0, *row.features], dtype=float)
+
+
+def _checked(score: Column) -> Column:
+    return F.coalesce(score, F.raise_error("feature vectors must be finite and equally long; validate the rows first"))

@@ -1,0 +1,111 @@
+"""The record of a logistic fit: where it stood after each step, and a durable copy to resume from."""
+
+import json
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from halfspace.errors import ResumeMismatchError, require
+from halfspace.frames import small_frame
+from halfspace.model import LinearModel
+from halfspace.sources.versions import VersionedFolder
+
+_SAVED_SCHEMA = (
+    "step int, weights array<double>, n_rows bigint, loss double, cost double, accuracy double, settings string"
+)
+_TERM_SCHEMA = "term int, weight double, n_rows bigint, loss double, cost double, accuracy double"
+_HISTORY_SCHEMA = (
+    "step int, weights array<double>, loss_before double, loss_after double, "
+    "cost_before double, cost_after double, accuracy double"
+)
+
+
+class State(NamedTuple):
+    """The weights after ``step`` updates and how they do on the training rows.
+
+    ``loss`` is the mean cross-entropy, ``cost`` adds the L2 penalty and ``accuracy`` is a percentage.
+    """
+
+    step: int
+    weights: Sequence[float]
+    n_rows: int
+    loss: float
+    cost: float
+    accuracy: float
+
+    def by_term(self, spark: SparkSession) -> DataFrame:
+        """One row per ``term`` with its ``weight``, and this state's measurements repeated on each."""
+        measurements = (self.n_rows, self.loss, self.cost, self.accuracy)
+        rows = [(term, weight, *measurements) for term, weight in enumerate(self.weights)]
+        return small_frame(spark, rows, _TERM_SCHEMA)
+
+
+@dataclass(frozen=True)
+class LogisticFit:
+    """Every state of a fit, from its starting weights (step 0) to its result."""
+
+    states: Sequence[State]
+    degree: int = 1
+
+    @property
+    def final(self) -> State:
+        return self.states[-1]
+
+    @property
+    def model(self) -> LinearModel:
+        return LinearModel(self.final.weights, self.degree)
+
+    def history(self, spark: SparkSession) -> DataFrame:
+        """One row per step, from 1: loss and cost before and after it, weights and accuracy after it."""
+        rows = [
+            (after.step, after.weights, before.loss, after.loss, before.cost, after.cost, after.accuracy)
+            for before, after in pairwise(self.states)
+        ]
+        return small_frame(spark, rows, _HISTORY_SCHEMA)
+
+
+class Progress:
+    """A folder in which a fit saves its states and settings every ``save_every`` steps and at its end."""
+
+    def __init__(self, spark: SparkSession, folder: str, save_every: int = 20):
+        require(save_every >= 1, "save_every must be at least 1")
+        self._saves = VersionedFolder(spark, folder, _SAVED_SCHEMA)
+        self._save_every = save_every
+
+    def settings(self) -> dict:
+        """The settings that the saved fit was started with."""
+        return json.loads(self._saves.read_latest().first().settings)
+
+    def load(self, settings: Mapping) -> list[State]:
+        """All completely saved states, or none. Raises if they were made with other settings."""
+        saved = sorted(self._saves.read_all().collect()) if self._saves.latest() else []
+        if saved and json.loads(saved[-1].settings) != dict(settings):
+            raise ResumeMismatchError(f"cannot resume a fit with {saved[-1].settings} using {json.dumps(settings)}")
+        return [State(*row[:-1]) for row in saved]
+
+    def follow(self, settings: Mapping, saved: Sequence[State], run: Iterable[State]) -> list[State]:
+        """Consume a run that starts at the last of the ``saved`` states, saving as it goes.
+
+        The run's first state is measured afresh, which shows whether the data is still the same.
+        """
+        states, n_saved = list(saved), len(saved)
+        for state in run:
+            if saved and state.step == saved[-1].step:
+                if state.n_rows != saved[-1].n_rows or not math.isclose(state.loss, saved[-1].loss, rel_tol=1e-9):
+                    raise ResumeMismatchError("cannot resume: the examples differ from those of the saved fit")
+                continue
+            states.append(state)
+            if state.step and state.step % self._save_every == 0:
+                self._save(settings, states[n_saved:])
+                n_saved = len(states)
+        if len(states) > n_saved:
+            self._save(settings, states[n_saved:])
+        return states
+
+    def _save(self, settings: Mapping, states: Sequence[State]) -> None:
+        rows = [(*state, json.dumps(settings)) for state in states]
+        self._saves.commit(states[-1].step, small_frame(self._saves.spark, rows, _SAVED_SCHEMA).coalesce(1))

@@ -1,0 +1,165 @@
+"""Training by random search: count the errors of many candidate hyperplanes and keep the best.
+
+A table of *candidates* has ``candidate_id``, rising in the order of drawing, and ``weights``. A
+candidate errs on a positive example whose score is at most zero and on a negative one whose score
+is above zero. Tasks return one count per candidate and group, never one row per score.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from halfspace.errors import NoUsableRowsError, require
+from halfspace.frames import map_pages, small_frame, spread
+from halfspace.functions.randomness import normal
+from halfspace.kernels import example_matrix, key_runs, positive_side_counts
+from halfspace.model import LinearModel
+from halfspace.sources.scratch import materialize
+
+CANDIDATES_PER_PAGE = 16_384
+
+_COUNTS = ("n_rows", "false_negatives", "false_positives")
+
+
+@dataclass(frozen=True)
+class SearchFit:
+    """The winning candidate, and its errors among the ``n_rows`` examples that it was tried on."""
+
+    model: LinearModel
+    candidate_id: int
+    errors: int
+    n_rows: int
+
+
+def draw_candidates(
+    spark: SparkSession, count: int, n_features: int, seed: int = 0, stream: str = "candidates"
+) -> DataFrame:
+    """``count`` candidates with independent standard normal weights. Each stream gives fresh ones."""
+    require(count >= 1, "a search needs at least one candidate")
+    weights = [normal(F.col("id"), seed, f"{stream}/{position}") for position in range(n_features + 1)]
+    ids = spark.range(0, count, 1, math.ceil(count / CANDIDATES_PER_PAGE))
+    return ids.select(F.col("id").alias("candidate_id"), F.array(*weights).alias("weights"))
+
+
+def error_counts(
+    examples: DataFrame, candidates: DataFrame, by: Sequence[str] = (), positive_label: int = 1
+) -> DataFrame:
+    """``n_rows``, ``false_negatives``, ``false_positives`` and ``errors`` per group and candidate.
+
+    Without ``by``, every candidate gets a row even if there are no examples.
+    """
+    keys = list(by)
+    rows = spread(examples.select(*keys, "features", "label"))
+    rows = rows.sortWithinPartitions(*keys) if keys else rows
+    schema = StructType([rows.schema[key] for key in keys])
+    for name in ("candidate_id", *_COUNTS):
+        schema = schema.add(name, "long")
+    names = schema.names
+
+    def count_page(page: Sequence[Row]) -> DataFrame:
+        ids = np.array([row.candidate_id for row in page], dtype=np.int64)
+        weights = np.array([row.weights for row in page])
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            runs = (run for batch in batches for run in key_runs(batch, keys))
+            for _, group in groupby(runs, key=lambda run: [run[key][0].as_py() for key in keys]):
+                counts = np.zeros((3, len(ids)), dtype=np.int64)
+                for run in group:
+                    matrix = example_matrix(run)
+                    positive = matrix[-1] == positive_label
+                    counts[0] += run.num_rows
+                    counts[1] += positive.sum() - positive_side_counts(matrix[:-1].compress(positive, 1), weights)
+                    counts[2] += positive_side_counts(matrix[:-1].compress(~positive, 1), weights)
+                yield pa.record_batch([*(pa.repeat(run[key][0], len(ids)) for key in keys), ids, *counts], names)
+
+        return rows.mapInArrow(count, schema)
+
+    partials = map_pages(candidates.select("candidate_id", "weights"), CANDIDATES_PER_PAGE, count_page)
+    if not keys:
+        partials = partials.union(candidates.select("candidate_id", *[F.lit(0) for _ in _COUNTS]))
+    totals = partials.groupBy(*keys, "candidate_id").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    return totals.withColumn("errors", F.col("false_negatives") + F.col("false_positives"))
+
+
+def best_candidates(counts: DataFrame, by: Sequence[str] = (), errors: str = "errors") -> DataFrame:
+    """The row of each group with the fewest ``errors``. The candidate drawn first wins a tie."""
+    others = [name for name in counts.columns if name not in (*by, errors, "candidate_id")]
+    best = counts.groupBy(*by).agg(F.min(F.struct(errors, "candidate_id", *others)).alias("best"))
+    return best.where(F.col("best").isNotNull()).select(*by, "best.*")
+
+
+def within_budgets(candidates: DataFrame, budgets: Sequence[int]) -> DataFrame:
+    """For each budget ``k``, the first ``k`` candidates, or all if there are fewer."""
+    check_budgets(budgets)
+    first = candidates.select("candidate_id").orderBy("candidate_id").take(max(budgets))
+    reach = [(k, first[min(k, len(first)) - 1].candidate_id if first else None) for k in budgets]
+    admitting = F.array_compact(F.array(*[F.when(F.col("candidate_id") <= F.lit(last), k) for k, last in reach]))
+    return candidates.withColumn("k", F.explode(admitting))
+
+
+def check_budgets(budgets: Sequence[int]) -> None:
+    require(len(set(budgets)) == len(budgets) > 0, "list at least one search budget, and none twice")
+    require(min(budgets) >= 1, "a search needs at least one candidate")
+
+
+def best_per_budget(
+    examples: DataFrame, candidates: DataFrame, budgets: Sequence[int], positive_label: int = 1
+) -> DataFrame:
+    """For each budget ``k``, the best of the first ``k`` candidates with its weights and counts."""
+    counts = error_counts(examples, candidates, positive_label=positive_label)
+    return best_candidates(within_budgets(candidates, budgets).join(counts, "candidate_id"), ["k"])
+
+
+def fit_random_search(
+    examples: DataFrame, candidates: DataFrame, positive_label: int = 1, negative_label: int = 0
+) -> SearchFit:
+    """The candidate with the fewest errors, as a model that records which label lies on which side."""
+    counts = error_counts(examples, candidates, positive_label=positive_label)
+    best = best_candidates(counts).join(candidates, "candidate_id").first()
+    require(best is not None, "a search needs at least one candidate")
+    if best.n_rows == 0:
+        raise NoUsableRowsError
+    model = LinearModel(best.weights, rule="sign", positive_label=positive_label, negative_label=negative_label)
+    return SearchFit(model, best.candidate_id, best.errors, best.n_rows)
+
+
+def approx_best_candidate(
+    examples: DataFrame,
+    candidates: DataFrame,
+    positive_label: int = 1,
+    tolerance: float = 0.005,
+    failure_chance: float = 1e-6,
+    screening_rows: int = 10_000,
+    seed: int = 0,
+) -> DataFrame:
+    """One row of ``n_rows``, ``candidate_id`` and ``error_rate``, at a scoring cost that stops growing.
+
+    The candidate's true error rate is within ``tolerance`` of the best, and so is the estimate of
+    it, except with ``failure_chance``. A small sample first rules out the candidates that trail the
+    leader by more than Hoeffding's bound allows. The rest meet on a sample just large enough for
+    the tolerance, or on all rows of a smaller table.
+    """
+    n_rows, n_candidates = examples.count(), candidates.count()
+    require(n_candidates >= 1, "a search needs at least one candidate")
+    if n_rows == 0:
+        raise NoUsableRowsError
+    # On m sampled rows, all rates of both stages lie within sqrt(evidence / m) of the truth.
+    evidence = math.log(4 * n_candidates / failure_chance) / 2
+
+    def sample(size: float, stage: int) -> DataFrame:
+        return examples if size >= n_rows else examples.sample(size / n_rows, seed=2 * seed + stage)
+
+    screened = materialize(error_counts(sample(screening_rows, 0), candidates, (), positive_label), "screening")
+    fewest, sampled = screened.agg(F.min("errors"), F.max("n_rows")).first()
+    close = screened.where(F.col("errors") <= fewest + 2 * math.sqrt(evidence * sampled))
+    finalists = candidates.join(close, "candidate_id", "left_semi")
+    best = fit_random_search(sample(evidence / (tolerance / 2) ** 2, 1), finalists, positive_label)
+    row = (n_rows, best.candidate_id, best.errors / best.n_rows)
+    return small_frame(examples.sparkSession, [row], "n_rows bigint, candidate_id bigint, error_rate double")

@@ -1,0 +1,127 @@
+"""Choosing between settings. Every setting and fold of one call shares the same scans."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from halfspace.errors import NoUsableRowsError, require
+from halfspace.frames import small_frame
+from halfspace.functions.linear import sigmoid
+from halfspace.functions.polynomial import term_count
+from halfspace.model import LinearModel, basis_for, scores_of
+from halfspace.operators.blocks import cached_blocks
+from halfspace.operators.logistic import Descent, Learner, descend, final_states, fit_together
+from halfspace.operators.metrics import quality_aggregates
+from halfspace.operators.random_search import best_candidates, check_budgets, draw_candidates, error_counts
+from halfspace.operators.scoring import apply_models
+from halfspace.sources.scratch import materialize
+
+# The search budgets that cross-validation compares unless told otherwise.
+SEARCH_BUDGETS = (1, 10, 50, 100, 200, 250)
+
+
+@dataclass(frozen=True)
+class BudgetChoice:
+    """The outcome of cross-validating random-search budgets.
+
+    Attributes:
+        folds: Per budget ``k`` and ``fold``, the candidate that did best on the other folds, with its
+            ``weights``, ``train_errors``, ``validation_errors`` and ``validation_rows``.
+        budgets: Per ``k``, ``mean_errors`` over the folds and ``is_best``.
+        best_k: The budget with the lowest mean, the first listed on ties.
+    """
+
+    folds: DataFrame
+    budgets: DataFrame
+    best_k: int
+
+
+def fresh_candidates(
+    spark: SparkSession, budgets: Sequence[int], n_folds: int, n_features: int, seed: int = 0
+) -> DataFrame:
+    """``k`` candidates of their own for each budget ``k`` and ``fold``."""
+    check_budgets(budgets)
+    drawn = draw_candidates(spark, sum(budgets) * n_folds, n_features, seed, "cross-validation")
+    ends = np.cumsum(budgets) * n_folds
+    budget = F.coalesce(*[F.when(F.col("candidate_id") < int(end), k) for k, end in zip(budgets, ends)])
+    return drawn.withColumns({"k": budget, "fold": (F.col("candidate_id") % n_folds).cast("int")})
+
+
+def cross_validate_budgets(
+    examples: DataFrame, entrants: DataFrame, budgets: Sequence[int], positive_label: int = 1
+) -> BudgetChoice:
+    """Hold out each ``fold`` of the examples in turn. Rows with a null fold always train.
+
+    ``entrants`` are candidates with the budget ``k`` under which they compete and, if they compete
+    for one fold only, that ``fold``. One scan counts every candidate's errors in every fold; its
+    training errors for a fold are then its total less that fold's own.
+    """
+    candidates = entrants.select("candidate_id", "weights").distinct()
+    counts = materialize(error_counts(examples, candidates, ["fold"], positive_label), "fold-errors")
+    totals = counts.groupBy("candidate_id").agg(F.sum("errors").alias("total_errors"))
+    inside = counts.where(F.col("fold").isNotNull()).select(
+        "candidate_id", "fold", F.col("n_rows").alias("validation_rows"), F.col("errors").alias("validation_errors")
+    )
+    trials = entrants.join(totals, "candidate_id")
+    if "fold" in entrants.columns:
+        trials = trials.join(inside, ["candidate_id", "fold"], "left").fillna(0)
+    else:
+        trials = trials.join(inside, "candidate_id")
+    trials = trials.withColumn("train_errors", F.col("total_errors") - F.col("validation_errors"))
+    folds = materialize(best_candidates(trials.drop("total_errors"), ["k", "fold"], "train_errors"), "fold-winners")
+    means = dict(folds.groupBy("k").avg("validation_errors").collect())
+    if not means:
+        raise NoUsableRowsError
+    best_k = min(budgets, key=means.get)
+    summary = [(k, means[k], k == best_k) for k in budgets]
+    schema = "k int, mean_errors double, is_best boolean"
+    return BudgetChoice(folds, small_frame(examples.sparkSession, summary, schema), best_k)
+
+
+def sweep_penalties(
+    examples: DataFrame, descent: Descent, strengths: Sequence[float], step_counts: Sequence[int], degree: int = 1
+) -> DataFrame:
+    """Training ``cost`` and ``accuracy`` for each ``l2`` and ``n_steps``.
+
+    A shorter run is the beginning of a longer one, so the whole table costs one descent.
+    """
+    require(len(strengths) > 0 and len(step_counts) > 0, "list at least one strength and one step count")
+    learners = [Learner(replace(descent, l2=l2, steps=max(step_counts))) for l2 in strengths]
+    with cached_blocks(examples) as blocks:
+        rows = [
+            (l2, state.step, state.cost, state.accuracy)
+            for states in descend(blocks, basis_for(degree, blocks.n_features), learners)
+            for l2, state in zip(strengths, states)
+            if state.step in step_counts
+        ]
+    return small_frame(examples.sparkSession, rows, "l2 double, n_steps int, cost double, accuracy double")
+
+
+def select_degree(train: DataFrame, test: DataFrame, descent: Descent, degrees: Sequence[int]) -> DataFrame:
+    """Per polynomial ``degree``: ``train_accuracy``, ``test_accuracy``, ``test_loss`` and ``is_best``.
+
+    The best has the highest test accuracy, the first listed on ties.
+    """
+    require(len(set(degrees)) == len(degrees) > 0, "list at least one degree, and none twice")
+    learners = [Learner(descent, start=np.zeros(term_count(degree))) for degree in degrees]
+    states = dict(zip(degrees, fit_together(train, learners, max(degrees))))
+    models = [LinearModel(state.weights, degree, model_name=str(degree)) for degree, state in states.items()]
+    tested = dict.fromkeys(degrees, (None, None))
+    for row in apply_models(test, models).groupBy("model_name").agg(*quality_aggregates()).collect():
+        tested[int(row.model_name)] = (row.accuracy, row.loss)
+    best = max(degrees, key=lambda degree: tested[degree][0] or 0.0)
+    rows = [(degree, states[degree].accuracy, *tested[degree], degree == best) for degree in degrees]
+    schema = "degree int, train_accuracy double, test_accuracy double, test_loss double, is_best boolean"
+    return small_frame(train.sparkSession, rows, schema)
+
+
+def out_of_fold_probabilities(examples: DataFrame, n_folds: int, descent: Descent, degree: int = 1) -> DataFrame:
+    """Add each example's ``probability`` under the logistic model trained without its ``fold``."""
+    members = {fold: [model for model in range(n_folds) if model != fold] for fold in range(n_folds)}
+    with cached_blocks(examples, F.col("fold")) as blocks:
+        states = final_states(blocks, basis_for(degree, blocks.n_features), [Learner(descent)] * n_folds, members)
+    scores = scores_of([LinearModel(state.weights, degree) for state in states])
+    return examples.withColumn("probability", sigmoid(scores[F.col("fold")]))
