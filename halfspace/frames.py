@@ -17,7 +17,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 10_000
 
 _SMALL_BYTES_PER_CORE = 1 << 20
-_MIN_BYTES_PER_TASK = 1 << 19
+_MIN_BYTES_PER_TASK = 1 << 17
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from halfspace.functions.numeric import all_finite
 
-def affine_score(features: Column, weights: Sequence[float | Column]) -> Column:
-    """``w0 + w1*x1 + w2*x2 + ...``, added from left to right."""
-    score = F.lit(weights[0])
-    for index, weight in enumerate(weights[1:]):
-        score = score + F.get(features, index) * weight
-    return score
+
+def affine_score(features: Column, weights: Sequence[float] | Column, n_features: int) -> Column:
+    """``w0 + w1*x1 + w2*x2 + ...``, added from left to right; null unless all features are finite."""
+    score = sum((F.get(features, index) * weights[index + 1] for index in range(n_features)), F.lit(weights[0]))
+    return F.when(all_finite(features, n_features), score)
 
 
 def sigmoid(score: Column) -> Column:
@@ -19,6 +19,12 @@ def sigmoid(score: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-score))
 
 
+def predicted_label(score: Column, rule: Column | str, positive: Column | int, negative: Column | int) -> Column:
+    """The positive label for a score above zero (rule ``sign``) or else a probability of at least one half."""
+    is_positive = F.when(F.lit(rule) == "sign", score > 0).otherwise(sigmoid(score) >= 0.5)
+    return F.when(is_positive, positive).when(score.isNotNull(), negative)
+
+
 def cross_entropy(score: Column, is_positive: Column) -> Column:
     """``ln(1 + exp(s)) - y*s``, in a form that stays exact where the probability has saturated."""
     margin = F.when(is_positive, score).when(~is_positive, -score)

@@ -6,8 +6,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from halfspace.errors import require
-from halfspace.functions.numeric import is_finite, quoted
+from halfspace.functions.numeric import all_finite
 from halfspace.kernels import monomial_exponents
 
 
@@ -16,25 +15,13 @@ def term_count(degree: int) -> int:
     return (degree + 1) * (degree + 2) // 2
 
 
-def polynomial_terms(a: str, b: str, degree: int) -> Column:
-    """All monomials of two columns up to ``degree``; null unless both values are finite."""
-    require(degree >= 0, "the degree cannot be negative")
-    a, b = (f"CAST({quoted(name)} AS DOUBLE)" for name in (a, b))
-
-    def power(base: str, exponent: int) -> str:
-        return " * ".join([base] * exponent) or "1D"
-
-    # One SQL string is parsed in a single call; thousands of Column operations would each be one.
-    terms = ", ".join(f"({power(a, i)}) * ({power(b, j)})" for i, j in monomial_exponents(degree))
-    return F.when(is_finite(F.expr(a)) & is_finite(F.expr(b)), F.expr(f"array({terms})"))
-
-
-def polynomial_score(a: Column, b: Column, weights: Sequence[float], degree: int) -> Column:
-    """The weighted sum of the monomials, by Horner's rule in both features."""
+def polynomial_score(features: Column, weights: Sequence[float], degree: int) -> Column:
+    """The weighted sum of the monomials, by Horner's rule in both features; null unless they are finite."""
+    a, b = F.get(features, 0), F.get(features, 1)
     weight_of = dict(zip(monomial_exponents(degree), weights, strict=True))
 
     def horner(x: Column, coefficients: Sequence[float | Column]) -> Column:
         return reduce(lambda total, lower: total * x + lower, coefficients[-2::-1], F.lit(coefficients[-1]))
 
     in_a = [horner(a, [weight_of[i, j] for i in range(degree - j + 1)]) for j in range(degree + 1)]
-    return horner(b, in_a)
+    return F.when(all_finite(features, 2), horner(b, in_a))

@@ -9,7 +9,7 @@ and PyArrow.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,11 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Temporaries of this many doubles stay in a core's cache.
-CACHE_CELLS = 1 << 16
+# Examples and models are worked off in tiles of about this many scores, which stay in a core's cache.
+TILE_CELLS = 1 << 15
+
+# Beyond this margin the loss is exactly straight or nil, and exp would soon overflow.
+_SATURATED = 300.0
 
 
 def monomial_exponents(degree: int) -> list[tuple[int, int]]:
@@ -27,101 +30,113 @@ def monomial_exponents(degree: int) -> list[tuple[int, int]]:
     return [(total - power, power) for total in range(degree + 1) for power in range(total + 1)]
 
 
-class Affine:
-    """The terms ``1, x1, ..., xd``."""
+class Basis:
+    """The terms that a model weighs. This plain one has ``1, x1, ..., xd``.
 
-    cells_per_score = 4
+    A Hessian sums products of two terms, many of which are equal. The distinct ones are
+    ``left[i] * right[j]`` for ``i + j < n_factors``, and tasks sum only these.
+    """
 
     def __init__(self, n_features: int):
-        self.width = n_features + 1
+        self.width = self.n_factors = n_features + 1
+
+    @property
+    def n_products(self) -> int:
+        return self.n_factors * (self.n_factors + 1) // 2
 
     def expand(self, features: np.ndarray) -> np.ndarray:
-        return features
+        return np.vstack([np.ones(features.shape[1]), features])
 
     def scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        if len(terms) != 2:
-            return weights[:, 1:] @ terms + weights[:, :1]
-        # BLAS fuses multiply and add, which can push a point that lies exactly on a line off it.
-        scores = weights[:, 1:2] * terms[0]
-        scores += weights[:, :1]
-        scores += weights[:, 2:] * terms[1]
-        return scores
+        return weights @ terms
 
-    def weighted_sums(self, terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        return np.concatenate([factors.sum(axis=1, keepdims=True), factors @ terms.T], axis=1)
+    def weighted_sums(self, terms: np.ndarray, row_weights: np.ndarray) -> np.ndarray:
+        return row_weights @ terms.T
 
-    def weighted_products(self, terms: np.ndarray, factor: np.ndarray) -> np.ndarray:
-        design = np.vstack([np.ones_like(factor), terms])
-        return (design * factor) @ design.T
+    def factors(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return terms, terms[::-1]
 
+    def factor_indices(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each pair of terms, which left and which right factor make up their product."""
+        lower, upper = np.sort(np.indices((self.width, self.width)), axis=0)
+        return lower, self.width - 1 - upper
 
-class Polynomial:
-    """Every monomial of two features up to a total degree.
+    def product_position(self, left, right):
+        return right * self.n_factors - right * (right - 1) // 2 + left
 
-    The monomials are never stored. Each is a power of ``a`` times a power of ``b``, so all sums
-    over them are products of two short tables of powers.
-    """
-
-    def __init__(self, degree: int):
-        self.degree = degree
-        self.power_a, self.power_b = np.array(monomial_exponents(degree)).T
-        self.width = len(self.power_a)
-        self.cells_per_score = 2 * (degree + 1)
-
-    def expand(self, features: np.ndarray) -> np.ndarray:
-        powers = np.empty((2, self.degree + 1, features.shape[1]))
-        powers[:, 0] = 1.0
-        for power in range(self.degree):
-            np.multiply(powers[:, power], features, out=powers[:, power + 1])
-        return powers
-
-    def scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        by_powers = np.zeros((len(weights), self.degree + 1, self.degree + 1))
-        by_powers[:, self.power_a, self.power_b] = weights
-        return np.einsum("man,an->mn", by_powers @ terms[1], terms[0])
+    def product_sums(self, terms: np.ndarray, n_models: int) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from row weights to the weighted sums of all products, for each model.
 
-    def weighted_sums(self, terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        moments = (factors[:, None] * terms[0]) @ terms[1].T
-        return moments[:, self.power_a, self.power_b]
+        Spelling the products out first pays only when many models share them.
+        """
+        left, right = self.factors(terms)
+        size = self.n_factors
+        if n_models < size:
+            distinct = np.add.outer(np.arange(size), np.arange(size)) < size
+            return lambda row_weights: np.stack([((right * row) @ left.T)[distinct] for row in row_weights])
+        products = np.empty((self.n_products, terms.shape[1]))
+        for j in range(size):
+            np.multiply(left[: size - j], right[j], out=products[self.product_position(0, j) :][: size - j])
+        return lambda row_weights: row_weights @ products.T
 
-    def weighted_products(self, terms: np.ndarray, factor: np.ndarray) -> np.ndarray:
-        doubled = np.concatenate([terms, terms[:, 1:] * terms[:, -1:]], axis=1)
-        moments = (doubled[0] * factor) @ doubled[1].T
-        return moments[np.add.outer(self.power_a, self.power_a), np.add.outer(self.power_b, self.power_b)]
 
+class Polynomial(Basis):
+    """Every monomial of two features up to a degree. Their products are a power of ``a`` times one of ``b``."""
 
-class Indicators:
-    """Affine terms followed by one-hot indicators, which rows give as the positions of their ones."""
+    def __init__(self, degree: int):
+        super().__init__(len(monomial_exponents(degree)) - 1)
+        self.degree = degree
+        self.n_factors = 2 * degree + 1
 
-    cells_per_score = 4
+    def expand(self, features: np.ndarray) -> np.ndarray:
+        """Each total degree is the one before it times ``a``, followed by that one's last term times ``b``."""
+        a, b = features
+        terms = np.empty((self.width, len(a)))
+        terms[0] = 1.0
+        for total in range(1, self.degree + 1):
+            start = total * (total + 1) // 2
+            np.multiply(terms[start - total : start], a, out=terms[start : start + total])
+            np.multiply(terms[start - 1], b, out=terms[start + total])
+        return terms
+
+    def factors(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        powers = np.empty((self.n_factors, 2, terms.shape[1]))
+        powers[0] = 1.0
+        for power in range(1, self.n_factors):
+            np.multiply(powers[power - 1], terms[1:3], out=powers[power])
+        return powers[:, 0], powers[:, 1]
+
+    def factor_indices(self) -> tuple[np.ndarray, np.ndarray]:
+        power_a, power_b = zip(*monomial_exponents(self.degree))
+        return np.add.outer(power_a, power_a), np.add.outer(power_b, power_b)
+
+
+class Indicators(Basis):
+    """Plain terms followed by one-hot indicators, which rows give as the positions of their ones."""
 
     def __init__(self, n_numeric: int, n_categories: int):
-        self.n_numeric = n_numeric
-        self.affine = Affine(n_numeric)
-        self.width = self.affine.width + n_categories
+        super().__init__(n_numeric + n_categories)
+        self.n_plain = n_numeric + 1
 
-    def expand(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return features[: self.n_numeric], features[self.n_numeric :].astype(np.intp) + self.affine.width
-
-    def scores(self, terms: tuple[np.ndarray, np.ndarray], weights: np.ndarray) -> np.ndarray:
-        numeric, ones = terms
-        return self.affine.scores(numeric, weights[:, : self.affine.width]) + weights[:, ones].sum(axis=1)
+    def scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        ones = terms[self.n_plain :].astype(np.intp) + self.n_plain
+        return sum((weights.take(row, axis=1) for row in ones), weights[:, : self.n_plain] @ terms[: self.n_plain])
 
-    def weighted_sums(self, terms: tuple[np.ndarray, np.ndarray], factors: np.ndarray) -> np.ndarray:
-        numeric, ones = terms
-        sums = np.stack([np.bincount(ones.ravel(), np.tile(row, len(ones)), self.width) for row in factors])
-        sums[:, : self.affine.width] = self.affine.weighted_sums(numeric, factors)
+    def weighted_sums(self, terms: np.ndarray, row_weights: np.ndarray) -> np.ndarray:
+        ones = terms[self.n_plain :].astype(np.intp) + self.n_plain
+        sums = np.stack([np.bincount(ones.ravel(), row, self.width) for row in np.tile(row_weights, len(ones))])
+        sums[:, : self.n_plain] = row_weights @ terms[: self.n_plain].T
         return sums
 
-
-Basis = Affine | Polynomial | Indicators
+    def factors(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return super().factors(self.scores(terms, np.eye(self.width)))
 
 
 def feature_matrix(features: pa.ListArray) -> np.ndarray:
     """One column per feature vector. Raises unless all vectors are finite and equally long."""
-    lengths = pc.unique(features.value_lengths())
+    lengths = pc.min_max(features.value_lengths())
     values = features.flatten().to_numpy(zero_copy_only=False)
-    if features.null_count or len(lengths) != 1 or not np.isfinite(values).all():
+    if features.null_count or lengths["min"] != lengths["max"] or not np.isfinite(values).all():
         raise ValueError("feature vectors must be finite and equally long; validate the rows first")
     return values.reshape(len(features), -1).T
 
@@ -130,7 +145,7 @@ def example_matrix(batch: pa.RecordBatch) -> np.ndarray:
     """The ``features`` and ``label`` of a batch as one row-major matrix, labels last."""
     if batch["label"].null_count:
         raise ValueError("labels must not be null; validate the rows first")
-    return np.ascontiguousarray(np.vstack([feature_matrix(batch["features"]), batch["label"].to_numpy()]))
+    return np.ascontiguousarray(np.vstack([feature_matrix(batch["features"]), batch["label"].to_numpy()]), float)
 
 
 def key_runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -143,52 +158,66 @@ def key_runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBa
     return (batch[start:stop] for start, stop in zip(edges, edges[1:]))
 
 
-def row_chunks(matrix: np.ndarray, cells_per_row: int) -> Iterator[np.ndarray]:
-    """Slices of a matrix's examples, short enough for their temporaries to stay in cache."""
-    step = max(512, CACHE_CELLS // cells_per_row)
-    return (matrix[:, start : start + step] for start in range(0, matrix.shape[1], step))
+def slices(length: int, step: int) -> Iterator[slice]:
+    return (slice(start, start + step) for start in range(0, length, step))
 
 
-def sigmoid(scores: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return 1.0 / (1.0 + np.exp(-scores))
+def row_chunks(matrix: np.ndarray, terms_per_row: int) -> Iterator[np.ndarray]:
+    """The examples of a matrix in pieces whose expanded terms take a few megabytes at most."""
+    step = min(max(8 * TILE_CELLS // terms_per_row, 128), 4096)
+    return (matrix[:, rows] for rows in slices(matrix.shape[1], step))
 
 
-def exact_curvature(scores: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+def exact_curvature(margins: np.ndarray, doubts: np.ndarray) -> np.ndarray:
     """The second derivative of each example's loss with respect to its score."""
-    return sigmoid(scores) * sigmoid(-scores)
+    return doubts * (1.0 - doubts)
 
 
-def guarded_curvature(scores: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+def guarded_curvature(margins: np.ndarray, doubts: np.ndarray) -> np.ndarray:
     """Curvature that stays positive on badly misclassified examples, whose loss is nearly straight.
 
     Without the floor, one such outlier can throw an unchecked Newton step arbitrarily far.
     """
-    return np.maximum(exact_curvature(scores, residuals), np.abs(residuals) / (2.0 + np.abs(scores)))
+    return doubts * np.maximum(1.0 - doubts, 1.0 / (2.0 + np.abs(margins)))
 
 
 def logistic_sums(
-    basis: Basis, matrix: np.ndarray, weights: np.ndarray, positive_labels: np.ndarray, curvature=None
+    basis: Basis, matrix: np.ndarray, weights: np.ndarray, positive_labels: np.ndarray, curvature: Callable | None
 ) -> np.ndarray:
-    """Per model: row count, loss, correct predictions, gradient and optionally Hessian, all summed."""
-    total = 0.0
-    for chunk in row_chunks(matrix, basis.cells_per_score * len(weights)):
+    """Per model, the sums of: rows, loss, gradient, and either Hessian products or correct predictions.
+
+    An example's *margin* is its score, negated for the negative class, and its *doubt* is the
+    probability given to the wrong class.
+    """
+    width = basis.width
+    sums = np.zeros((len(weights), 2 + width + (basis.n_products if curvature else 1)))
+    sums[:, 0] = matrix.shape[1]
+    labels, label_no = np.unique(positive_labels, return_inverse=True)
+    for chunk in row_chunks(matrix, min(basis.n_products, 512)):
         terms = basis.expand(chunk[:-1])
-        targets = chunk[-1] == positive_labels[:, None]
-        scores = basis.scores(terms, weights)
-        probabilities = sigmoid(scores)
-        residuals = probabilities - targets
-        losses = np.maximum(scores, 0.0) - targets * scores + np.log1p(np.exp(-np.abs(scores)))
-        parts = [
-            np.full(len(weights), chunk.shape[1]),
-            losses.sum(axis=1),
-            ((probabilities >= 0.5) == targets).sum(axis=1),
-            basis.weighted_sums(terms, residuals),
-        ]
-        if curvature:
-            parts.append([basis.weighted_products(terms, row).ravel() for row in curvature(scores, residuals)])
-        total = total + np.column_stack(parts)
-    return total
+        product_sums = basis.product_sums(terms, len(weights)) if curvature else None
+        signs_by_label = 2.0 * (chunk[-1] == labels[:, None]) - 1.0
+        for models in slices(len(weights), TILE_CELLS // chunk.shape[1]):
+            signs = signs_by_label if len(labels) == 1 else signs_by_label[label_no[models]]
+            margins = basis.scores(terms, weights[models])
+            margins *= signs
+            loss, doubts = _loss_and_doubts(margins)
+            sums[models, 1] += loss
+            sums[models, 2 : 2 + width] -= basis.weighted_sums(terms, doubts * signs)
+            if curvature:
+                sums[models, 2 + width :] += product_sums(curvature(margins, doubts))
+            else:
+                sums[models, -1] += ((doubts < 0.5) | (doubts == 0.5) & (signs > 0)).sum(axis=1)
+    return sums
+
+
+def _loss_and_doubts(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    excess = 0.0
+    if margins.min() < -_SATURATED or margins.max() > _SATURATED:
+        excess = np.maximum(-_SATURATED - margins, 0.0).sum(axis=1)
+        margins = margins.clip(-_SATURATED, _SATURATED)
+    odds = np.exp(-margins)
+    return np.log1p(odds).sum(axis=1) + excess, odds / (1.0 + odds)
 
 
 def descent_step(weights, gradient_sum, n_rows, learning_rate, strengths) -> np.ndarray:
@@ -198,13 +227,14 @@ def descent_step(weights, gradient_sum, n_rows, learning_rate, strengths) -> np.
 
 def group_descent(basis: Basis, matrix: np.ndarray, learning_rate: float, steps: int, strengths) -> np.ndarray:
     """Gradient descent from zero on one group that is small enough for a single task."""
-    chunks = [(basis.expand(chunk[:-1]), chunk[-1] == 1) for chunk in row_chunks(matrix, basis.cells_per_score)]
-    weights = np.zeros((1, basis.width))
-    for _ in range(steps):
-        gradient = sum(
-            basis.weighted_sums(terms, sigmoid(basis.scores(terms, weights)) - targets) for terms, targets in chunks
-        )
-        weights = descent_step(weights, gradient, matrix.shape[1], learning_rate, strengths)
+    signed = basis.expand(matrix[:-1])
+    signed *= np.where(matrix[-1] == 1, 1.0, -1.0)
+    chunks = list(row_chunks(signed, 4 * basis.width))
+    weights = np.zeros(basis.width)
+    with np.errstate(over="ignore"):
+        for _ in range(steps):
+            gradient = sum(chunk @ (-1.0 / (1.0 + np.exp(weights @ chunk))) for chunk in chunks)
+            weights = descent_step(weights, gradient, matrix.shape[1], learning_rate, strengths)
     return weights
 
 
@@ -212,31 +242,42 @@ def group_perceptron(matrix: np.ndarray, max_updates: int) -> tuple[np.ndarray,
     """Weights, update count and success of a perceptron on one small, ordered group."""
     signed = np.where(matrix[-1] == 1, 1.0, -1.0) * np.vstack([np.ones(matrix.shape[1]), matrix[:-1]])
     weights = np.zeros(len(signed))
-    updates = 0
-    while (violations := weights @ signed <= 0).any() and updates < max_updates:
-        weights += signed[:, violations.argmax()]
-        updates += 1
-    return weights, updates, not violations.any()
+    for updates in range(max_updates + 1):
+        violations = weights @ signed <= 0
+        first = violations.argmax()
+        if not violations[first] or updates == max_updates:
+            break
+        weights += signed[:, first]
+    return weights, updates, not violations[first]
+
+
+def leading_scores(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Scores of models that weigh only the leading terms, as those of a lower degree do."""
+    if weights.shape[1] != 3:
+        return weights @ terms[: weights.shape[1]]
+    # BLAS fuses multiply and add, which can push a point that lies exactly on a line off it.
+    scores = weights[:, 1:2] * terms[1]
+    scores += weights[:, :1]
+    scores += weights[:, 2:] * terms[2]
+    return scores
 
 
 def positive_side_counts(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each affine model, how many of the examples have a score above zero."""
-    basis = Affine(len(features))
+    """For each plain model, how many of the examples have a score above zero."""
     counts = np.zeros(len(weights), dtype=np.int64)
-    for chunk in row_chunks(features, 16):
-        step = CACHE_CELLS // chunk.shape[1]
-        for start in range(0, len(weights), step):
-            above = basis.scores(chunk, weights[start : start + step]) > 0
-            counts[start : start + step] += above.view(np.uint8).sum(axis=1, dtype=np.uint16)
+    for terms in row_chunks(Basis(len(features)).expand(features), len(features)):
+        for models in slices(len(weights), TILE_CELLS // terms.shape[1]):
+            counts[models] += (leading_scores(terms, weights[models]) > 0).view(np.uint8).sum(axis=1, dtype=np.uint16)
     return counts
 
 
-def score_lists(basis: Basis, features: pa.ListArray, weights: np.ndarray) -> pa.ListArray:
-    """Each vector's list of scores, one per model. A null vector gets a list of nulls."""
+def score_lists(basis: Basis, features: pa.ListArray, models: Sequence[np.ndarray]) -> pa.ListArray:
+    """Each vector's list of scores, one per model's weights. A null vector gets a list of nulls."""
     valid = features.is_valid().to_numpy(zero_copy_only=False)
-    scores = np.zeros((len(features), len(weights)))
+    scores = np.zeros((len(features), len(models)))
     if valid.any():
-        chunks = row_chunks(feature_matrix(features.drop_null()), basis.cells_per_score * len(weights))
-        scores[valid] = np.hstack([basis.scores(basis.expand(chunk), weights) for chunk in chunks]).T
-    offsets = np.arange(len(features) + 1, dtype=np.int32) * len(weights)
-    return pa.ListArray.from_arrays(offsets, pa.array(scores.ravel(), mask=np.repeat(~valid, len(weights))))
+        chunks = map(basis.expand, row_chunks(feature_matrix(features.drop_null()), basis.width))
+        parts = [np.vstack([leading_scores(terms, weights[None]) for weights in models]) for terms in chunks]
+        scores[valid] = np.hstack(parts).T
+    offsets = np.arange(len(features) + 1, dtype=np.int32) * len(models)
+    return pa.ListArray.from_arrays(offsets, pa.array(scores.ravel(), mask=np.repeat(~valid, len(models))))

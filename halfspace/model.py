@@ -10,14 +10,19 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfspace.errors import require
-from halfspace.functions.linear import affine_score, sigmoid
+from halfspace.functions.linear import affine_score, predicted_label, sigmoid
 from halfspace.functions.numeric import all_finite
 from halfspace.functions.polynomial import polynomial_score, term_count
-from halfspace.kernels import Affine, Basis, Polynomial, score_lists
+from halfspace.kernels import Basis, Polynomial, score_lists
 
-# Beyond this many weights the generated Java method is too long for the JIT compiler, and NumPy on
-# Arrow batches is several times faster.
-MAX_INLINE_WEIGHTS = 40
+MODEL_SCHEMA = (
+    "model_name string, degree int, rule string, positive_label int, negative_label int, weights array<double>"
+)
+
+# Up to these sizes a score is a plain expression. Beyond them the generated Java method is too long
+# for the JIT compiler, and NumPy on Arrow batches is several times faster.
+MAX_INLINE_FEATURES = 12
+MAX_INLINE_DEGREE = 6
 
 
 @dataclass(frozen=True)
@@ -61,12 +66,16 @@ class LinearModel:
 
     def score(self) -> Column:
         """The raw score of the ``features`` column; null unless the vector is complete and finite."""
-        return scores_of([self])[0]
+        features = F.col("features")
+        if self.n_features > MAX_INLINE_FEATURES or self.degree > MAX_INLINE_DEGREE:
+            return scores_of([self])[0]
+        if self.degree == 1:
+            return affine_score(features, self.weights, self.n_features)
+        return polynomial_score(features, self.weights, self.degree)
 
     def predict(self, score: Column) -> Column:
         """The label that a score stands for under this model's rule; null for a null score."""
-        positive = score > 0 if self.rule == "sign" else sigmoid(score) >= 0.5
-        return F.when(positive, self.positive_label).when(score.isNotNull(), self.negative_label)
+        return predicted_label(score, self.rule, self.positive_label, self.negative_label)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, ``probability`` (of the positive label) and the predicted label, ``prediction``."""
@@ -79,34 +88,26 @@ def basis_for(degree: int, n_features: int) -> Basis:
     """The terms that a model of this degree weighs."""
     require(degree >= 1, "the degree must be at least 1")
     require(degree == 1 or n_features == 2, f"polynomial models take two features, not {n_features}")
-    return Affine(n_features) if degree == 1 else Polynomial(degree)
+    return Basis(n_features) if degree == 1 else Polynomial(degree)
 
 
-def stacked_weights(models: Sequence[LinearModel]) -> tuple[Basis, np.ndarray]:
-    """One basis for all models and their weights in it. Lower degrees are padded with zeros."""
+def shared_basis(models: Sequence[LinearModel]) -> Basis:
+    """One basis for all the models. Those of a lower degree use only its leading terms."""
     require(len({model.n_features for model in models}) == 1, "the models take different numbers of features")
-    basis = basis_for(max(model.degree for model in models), models[0].n_features)
-    return basis, np.array([model.weights + (0.0,) * (basis.width - len(model.weights)) for model in models])
+    return basis_for(max(model.degree for model in models), models[0].n_features)
+
+
+def padded_weights(weights: Sequence[float], basis: Basis) -> np.ndarray:
+    """Weights of the leading terms, with zeros for the rest."""
+    return np.concatenate([weights, np.zeros(basis.width - len(weights))])
 
 
 def scores_of(models: Sequence[LinearModel]) -> Column:
-    """An array with each model's score of the ``features`` column; nulls for an unusable vector."""
-    if not models:
-        return F.array().cast("array<double>")
-    basis, weights = stacked_weights(models)
-    features = F.col("features")
-    usable = all_finite(features, models[0].n_features)
-    if sum(len(model.weights) for model in models) <= MAX_INLINE_WEIGHTS:
-        return F.array(*[F.when(usable, _inline_score(model, features)) for model in models])
+    """An array with each model's score of the ``features`` column, computed on Arrow batches."""
+    basis, weights = shared_basis(models), [np.array(model.weights) for model in models]
 
     @F.arrow_udf("array<double>")
     def model_scores(batch: pa.Array) -> pa.Array:
         return score_lists(basis, batch, weights)
 
-    return model_scores(F.when(usable, features))
-
-
-def _inline_score(model: LinearModel, features: Column) -> Column:
-    if model.degree == 1:
-        return affine_score(features, model.weights)
-    return polynomial_score(F.get(features, 0), F.get(features, 1), model.weights, model.degree)
+    return model_scores(F.when(all_finite(F.col("features"), models[0].n_features), F.col("features")))

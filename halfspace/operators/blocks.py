@@ -6,9 +6,11 @@ only those sums come back. The cache keeps its lineage, so a lost executor's blo
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,27 +21,63 @@ from pyspark.sql.types import BinaryType, StructType
 from halfspace.errors import NoUsableRowsError, require
 from halfspace.frames import spread
 from halfspace.kernels import Basis, example_matrix, key_runs, logistic_sums
+from halfspace.model import padded_weights
 
 # With more partitions than this, partial sums are merged on the executors first.
 MAX_DIRECT_PARTIALS = 64
 
 # Every pass pays a fixed price per task, so tasks should be neither tiny nor much larger than the rest.
-_MIN_CELLS_PER_TASK = 200_000
+_MIN_CELLS_PER_TASK = 25_000
 _MAX_CELLS_PER_TASK = 32_000_000
 
 _BLOCK_SCHEMA = "group_no int, n_rows int, n_features int, block binary"
 _SUMS_SCHEMA = StructType().add("sums", BinaryType())
 
 
+class Target(NamedTuple):
+    """What a model learns: one label against all others, on all groups of blocks, on one or on all but one."""
+
+    positive_label: int = 1
+    only_group: int | None = None
+    without_group: int | None = None
+
+
 @dataclass(frozen=True)
 class Totals:
-    """Sums over the examples, with one entry per model."""
+    """Sums over the examples, with one entry per weight vector. Slicing picks some of the vectors."""
+
+    basis: Basis
+    sums: np.ndarray
+
+    def __getitem__(self, which: int | slice) -> "Totals":
+        return Totals(self.basis, self.sums[which])
+
+    @property
+    def n_rows(self) -> np.ndarray:
+        return self.sums[..., 0]
+
+    @property
+    def loss(self) -> np.ndarray:
+        return self.sums[..., 1]
 
-    n_rows: np.ndarray
-    loss: np.ndarray
-    correct: np.ndarray
-    gradient: np.ndarray
-    hessian: np.ndarray
+    @property
+    def gradient(self) -> np.ndarray:
+        return self.sums[..., 2 : 2 + self.basis.width]
+
+    @property
+    def correct(self) -> np.ndarray:
+        """Only a pass without curvature counts correct predictions."""
+        return self.sums[..., -1]
+
+    @cached_property
+    def hessian(self) -> np.ndarray:
+        """Only a pass with curvature has Hessians."""
+        return self.sums[..., 2 + self.basis.width :].take(_product_positions(self.basis), axis=-1)
+
+
+@lru_cache(maxsize=4)
+def _product_positions(basis: Basis) -> np.ndarray:
+    return basis.product_position(*basis.factor_indices())
 
 
 @dataclass(frozen=True)
@@ -51,32 +89,38 @@ class Blocks:
     n_rows: int
     n_features: int
 
-    def totals(self, basis: Basis, weights: np.ndarray, group_no: int | None = None, **options) -> Totals:
-        """Run :func:`logistic_totals` over all blocks, or over those of one group."""
-        frame = self.frame if group_no is None else self.frame.where(f"group_no = {group_no}")
-        return logistic_totals(frame, self.n_partitions, basis, weights, **options)
+    def only(self, group_no: int) -> "Blocks":
+        """The blocks of one group. ``n_rows`` still counts those of all."""
+        return replace(self, frame=self.frame.where(f"group_no = {group_no}"))
+
+    def totals(
+        self, basis: Basis, weights: np.ndarray, targets: Sequence[Target] = (), curvature: Callable | None = None
+    ) -> Totals:
+        return logistic_totals(self.frame, basis, weights, targets, curvature, self.n_partitions)
+
+    def accuracies(self, basis: Basis, fitted: Sequence[Sequence[float]], targets: Sequence[Target] = ()) -> list[float]:
+        """The percentage of its examples that each weight vector predicts correctly."""
+        totals = self.totals(basis, np.array([padded_weights(weights, basis) for weights in fitted]), targets)
+        return (100.0 * totals.correct / totals.n_rows).tolist()
 
 
 def logistic_totals(
     rows: DataFrame,
-    n_partitions: int | None,
     basis: Basis,
     weights: np.ndarray,
-    positive_labels: Sequence[int] | None = None,
-    members: Mapping[int, Sequence[int]] | None = None,
+    targets: Sequence[Target] = (),
     curvature: Callable | None = None,
+    n_partitions: int | None = None,
 ) -> Totals:
-    """One pass over blocks or plain examples, for all rows of ``weights`` at once.
+    """One scan of blocks or plain examples, for all rows of ``weights`` at once.
 
     Args:
-        n_partitions: How many partitions ``rows`` has, or ``None`` if it could be any number.
-        positive_labels: The label that each model takes for positive; 1 by default.
-        members: For each group of blocks, the models that learn from it; all by default.
+        targets: One per row of ``weights``, or none for the default.
         curvature: One of the curvature functions of :mod:`halfspace.kernels`, to get Hessians.
+        n_partitions: How many partitions ``rows`` has, if known.
     """
-    width = basis.width
-    shape = (len(weights), 3 + width + (width * width if curvature else 0))
-    positives = np.ones(len(weights)) if positive_labels is None else np.array(positive_labels)
+    shape = (len(weights), 2 + basis.width + (basis.n_products if curvature else 1))
+    positives, only, without = np.array(targets or [Target()] * len(weights), dtype=float).T
 
     def matrices(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         if "block" not in batch.schema.names:
@@ -89,7 +133,7 @@ def logistic_totals(
         sums = np.zeros(shape)
         for batch in batches:
             for group_no, matrix in matrices(batch):
-                models = slice(None) if members is None else members[group_no]
+                models = np.flatnonzero((np.isnan(only) | (only == group_no)) & (without != group_no))
                 sums[models] += logistic_sums(basis, matrix, weights[models], positives[models], curvature)
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
@@ -104,8 +148,7 @@ def logistic_totals(
     if n_partitions is None or n_partitions > MAX_DIRECT_PARTIALS:
         mergers = math.isqrt(n_partitions or rows.sparkSession.sparkContext.defaultParallelism)
         partials = partials.repartition(mergers, F.spark_partition_id()).mapInArrow(add_partials, _SUMS_SCHEMA)
-    sums = total_of(partials.toArrow().to_batches())
-    return Totals(*sums[:, :3].T, sums[:, 3 : 3 + width], sums[:, 3 + width :].reshape(len(weights), width, -1))
+    return Totals(basis, total_of(partials.toArrow().to_batches()))
 
 
 @contextmanager

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfspace.functions.numeric import clip, quoted
-from halfspace.functions.polynomial import polynomial_terms
+from halfspace.errors import require
+from halfspace.functions.numeric import clip, is_finite, quoted
+from halfspace.kernels import monomial_exponents
 
 
 def add_intercept(rows: DataFrame, output: str = "features") -> DataFrame:
@@ -25,4 +26,14 @@ def polynomial_features(rows: DataFrame, a: str, b: str, degree: int = 2, output
     The trainers take a ``degree`` instead and expand inside their tasks, so that only the two
     original features are cached.
     """
-    return rows.withColumn(output, polynomial_terms(a, b, degree))
+    require(degree >= 0, "the degree cannot be negative")
+    # Powers get columns of their own, free of null checks, to keep the generated code short. SQL
+    # text is parsed in one call, where hundreds of Column operations would each take one.
+    powers = [
+        f"{' * '.join([f'coalesce(double({quoted(name)}), 0D)'] * exponent) or '1D'} AS _{axis}{exponent}"
+        for axis, name in (("a", a), ("b", b))
+        for exponent in range(degree + 1)
+    ]
+    terms = F.expr(f"array({', '.join(f'_a{i} * _b{j}' for i, j in monomial_exponents(degree))})")
+    finite = is_finite(F.col(quoted(a))) & is_finite(F.col(quoted(b)))
+    return rows.selectExpr("*", *powers).select(*map(quoted, rows.columns), F.when(finite, terms).alias(output))

@@ -1,7 +1,7 @@
 """One model per group, for any mix of many small groups and a few huge ones.
 
 A group of at most ``max_task_rows`` rows is trained from start to finish inside one task. Larger
-groups never meet in a task: they stay where they lie and advance together, one Spark job per step.
+groups never meet in a task: they stay where they lie and advance together in shared Spark jobs.
 Both ways give the same model.
 """
 
@@ -18,12 +18,14 @@ from halfspace.errors import require
 from halfspace.frames import lookup, map_pages, small_frame, spread_groups
 from halfspace.kernels import example_matrix, group_descent, group_perceptron, logistic_sums
 from halfspace.model import basis_for
-from halfspace.operators.blocks import cached_blocks
+from halfspace.operators.blocks import Target, cached_blocks
 from halfspace.operators.logistic import Descent, Learner, final_states
 from halfspace.operators.perceptron import train_groups_together
 from halfspace.sources.scratch import materialize
 
-MAX_TASK_ROWS = 500_000
+# A group is small if it has at most this many rows, and its expanded terms take at most 128 MB.
+MAX_TASK_ROWS = 250_000
+MAX_TASK_CELLS = 16_000_000
 LARGE_GROUPS_PER_PAGE = 4096
 
 
@@ -46,18 +48,21 @@ def logistic_per_group(
     def fit_small(group: pa.Table) -> tuple:
         matrix = example_matrix(group.combine_chunks().to_batches()[0])
         weights = group_descent(basis, matrix, learning_rate, steps, strengths)
-        n_rows, loss, correct = logistic_sums(basis, matrix, weights, np.ones(1))[0, :3]
-        penalty = l2 * np.square(weights[0, 1:]).sum()
-        return weights[0], int(n_rows), loss / n_rows, (loss + penalty) / n_rows, 100.0 * correct / n_rows
+        n_rows, loss, *_, correct = logistic_sums(basis, matrix, weights[None], np.ones(1), None)[0].tolist()
+        penalty = l2 * (weights[1:] @ weights[1:])
+        return weights, int(n_rows), loss / n_rows, (loss + penalty) / n_rows, 100.0 * correct / n_rows
 
     def fit_large(rows: DataFrame, n_groups: int) -> list[tuple]:
+        targets = [Target(only_group=group_no) for group_no in range(n_groups)]
         with cached_blocks(rows, F.col("group_no")) as blocks:
-            states = final_states(blocks, basis, [Learner(descent)] * n_groups, {no: [no] for no in range(n_groups)})
-        return [(state.weights, state.n_rows, state.loss, state.cost, state.accuracy) for state in states]
+            states = final_states(blocks, basis, [Learner(descent, target=target) for target in targets])
+            accuracies = blocks.accuracies(basis, [state.weights for state in states], targets)
+        return [(state.weights, state.n_rows, state.loss, state.cost, share) for state, share in zip(states, accuracies)]
 
     schema = "weights array<double>, n_rows bigint, loss double, cost double, accuracy double"
     rows = examples.select(key, "features", "label")
-    return _fit_groups(rows, key, max_task_rows, schema, fit_small, fit_large).withColumn("degree", F.lit(degree))
+    limit = min(max_task_rows, MAX_TASK_CELLS // basis.width)
+    return _fit_groups(rows, key, limit, schema, fit_small, fit_large).withColumn("degree", F.lit(degree))
 
 
 def perceptron_per_group(
@@ -84,7 +89,8 @@ def perceptron_per_group(
 
     schema = "n_rows bigint, weights array<double>, updates int, separated boolean"
     rows = examples.select(*dict.fromkeys([key, *order, "features", "label"]))
-    return _fit_groups(rows, key, max_task_rows, schema, fit_small, fit_large)
+    limit = min(max_task_rows, MAX_TASK_CELLS // (n_features + 1))
+    return _fit_groups(rows, key, limit, schema, fit_small, fit_large)
 
 
 def _fit_groups(

@@ -1,26 +1,34 @@
 """Logistic regression by full-batch gradient descent, with optional monomials and L2 penalty.
 
-A step is one Spark job over cached blocks. Models that learn from the same table descend together,
-so a sweep, a set of folds or one model per class costs as many jobs as a single fit.
+Each scan of the cached examples advances many steps (see :mod:`halfspace.operators.lookahead`), and
+models that learn from the same table descend together. A sweep, a set of folds or one model per
+class therefore takes about as many Spark jobs as a single fit.
 """
 
-from collections import deque
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from itertools import islice
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+from itertools import accumulate, chain
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from halfspace.errors import NoUsableRowsError, require
 from halfspace.frames import map_pages, small_frame
-from halfspace.kernels import Basis, descent_step
-from halfspace.model import LinearModel, basis_for, stacked_weights
-from halfspace.operators.blocks import Blocks, Totals, cached_blocks
-from halfspace.operators.progress import LogisticFit, Progress, State
+from halfspace.kernels import Basis, descent_step, exact_curvature
+from halfspace.model import LinearModel, basis_for, padded_weights, shared_basis
+from halfspace.operators.blocks import Blocks, Target, cached_blocks
+from halfspace.operators.lookahead import Forecast
+from halfspace.operators.progress import LogisticFit, Progress, State, state_of
 
 MODELS_PER_DESCENT = 256
 
+# Looking ahead needs a Hessian per forecast step. It is given up for bases with more distinct
+# products than this, and otherwise limited so that the sums of one task stay within 16 MB.
+MAX_LOOKAHEAD_PRODUCTS = 4096
+_MAX_SUMS_PER_TASK = 2_000_000
+_MAX_HORIZON = 512
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -52,58 +60,56 @@ class Learner:
     Attributes:
         start: Starting weights, zero by default. If there are fewer than the basis has terms, the
             model is confined to the leading terms, which for monomials means a lower degree.
-        positive_label: The label to tell from all others.
+        target: The label and the rows that it learns.
     """
 
     descent: Descent
     start: Sequence[float] | None = None
-    positive_label: int = 1
+    target: Target = Target()
 
 
-def measured_state(step: int, weights: np.ndarray, l2: float, totals: Totals, model_no: int = 0) -> State:
-    """Turn one model's sums into means."""
-    n_rows = int(totals.n_rows[model_no])
-    if n_rows == 0:
-        raise NoUsableRowsError
-    loss = float(totals.loss[model_no]) / n_rows
-    cost = loss + l2 * float(weights[1:] @ weights[1:]) / n_rows
-    return State(step, weights.tolist(), n_rows, loss, cost, 100.0 * float(totals.correct[model_no]) / n_rows)
+def descend(blocks: Blocks, basis: Basis, learners: Sequence[Learner], first_step: int = 0) -> Iterator[list[list[State]]]:
+    """After each scan, yield the states that it settled for each learner, beginning with ``first_step``."""
+    affordable = _MAX_SUMS_PER_TASK // (len(learners) * (basis.width + basis.n_products))
+    horizon = min(affordable, _MAX_HORIZON) if basis.n_products <= MAX_LOOKAHEAD_PRODUCTS and affordable >= 4 else 1
+    starts = [np.zeros(basis.width) if learner.start is None else learner.start for learner in learners]
 
+    def forecast_from(start: Sequence[float], descent: Descent) -> Forecast:
+        rates = descent.learning_rate * (np.arange(basis.width) < len(start))
+        update = partial(descent_step, learning_rate=rates, strengths=descent.strengths(basis.width))
+        return Forecast(padded_weights(start, basis), range(first_step, descent.steps + 1), update, horizon)
 
-def descend(
-    blocks: Blocks,
-    basis: Basis,
-    learners: Sequence[Learner],
-    members: Mapping[int, Sequence[int]] | None = None,
-    first_step: int = 0,
-) -> Iterator[list[State]]:
-    """Yield every learner's state at the start and after each step.
+    forecasts = [forecast_from(start, learner.descent) for start, learner in zip(starts, learners)]
+    while running := [no for no, forecast in enumerate(forecasts) if forecast.open_steps]:
+        points = [forecasts[no].points_to_measure() for no in running]
+        targets = [learners[no].target for no, own in zip(running, points) for _ in own]
+        totals = blocks.totals(basis, np.concatenate(points), targets, exact_curvature if horizon > 1 else None)
+        if not totals.n_rows.all():
+            raise NoUsableRowsError
+        states: list[list[State]] = [[] for _ in learners]
+        for no, own, end in zip(running, points, accumulate(map(len, points))):
+            n_rows, l2, width = totals.n_rows[end - 1], learners[no].descent.l2, len(starts[no])
+            for step, weights, loss in forecasts[no].advance(totals[end - len(own) : end]):
+                states[no].append(state_of(step, weights[:width], n_rows, loss, l2))
+        yield states
 
-    ``members`` lists, for each group of blocks, the learners that train on it; all by default.
-    """
-    settings = [learner.descent for learner in learners]
-    require(len({descent.steps for descent in settings}) == 1, "models that descend together take equally many steps")
-    starts = [np.zeros(basis.width) if learner.start is None else learner.start for learner in learners]
-    widths = [len(start) for start in starts]
-    weights = np.array([np.pad(start, (0, basis.width - len(start))) for start in starts], dtype=float)
-    rates = np.array([d.learning_rate * (np.arange(basis.width) < width) for d, width in zip(settings, widths)])
-    strengths = np.array([descent.strengths(basis.width) for descent in settings])
-    positive_labels = [learner.positive_label for learner in learners]
-    for step in range(first_step, settings[0].steps + 1):
-        totals = blocks.totals(basis, weights, positive_labels=positive_labels, members=members)
-        yield [measured_state(step, weights[no, :width], settings[no].l2, totals, no) for no, width in enumerate(widths)]
-        weights = descent_step(weights, totals.gradient, totals.n_rows[:, None], rates, strengths)
+
+def states_at(blocks: Blocks, basis: Basis, learners: Sequence[Learner], steps: Sequence[int]) -> list[dict[int, State]]:
+    """Run :func:`descend` to its end and keep each learner's states at the given steps."""
+    kept: list[dict[int, State]] = [{} for _ in learners]
+    for scan in descend(blocks, basis, learners):
+        for own, states in zip(kept, scan):
+            own.update((state.step, state) for state in states if state.step in steps)
+    return kept
 
 
-def final_states(
-    blocks: Blocks, basis: Basis, learners: Sequence[Learner], members: Mapping[int, Sequence[int]] | None = None
-) -> list[State]:
-    """Run :func:`descend` to its end, keeping only the last states."""
-    return deque(descend(blocks, basis, learners, members), maxlen=1).pop()
+def final_states(blocks: Blocks, basis: Basis, learners: Sequence[Learner]) -> list[State]:
+    ends = [learner.descent.steps for learner in learners]
+    return [states[end] for states, end in zip(states_at(blocks, basis, learners, sorted(set(ends))), ends)]
 
 
 def fit_together(examples: DataFrame, learners: Sequence[Learner], degree: int = 1) -> list[State]:
-    """Train several models on the same examples in shared passes and return their final states."""
+    """Train several models on the same examples in shared scans and return their final states."""
     with cached_blocks(examples) as blocks:
         return final_states(blocks, basis_for(degree, blocks.n_features), learners)
 
@@ -129,12 +135,12 @@ def fit_logistic(
     settings = {"solver": "descent", "descent": asdict(descent), "degree": degree, "start": start}
     saved = progress.load(settings) if progress else []
     first_step, weights = (saved[-1].step, saved[-1].weights) if saved else (0, start)
+    this_run = descent if stop_after is None else replace(descent, steps=min(descent.steps, first_step + stop_after))
     with cached_blocks(examples) as blocks:
         basis = basis_for(degree, blocks.n_features)
         require(weights is None or len(weights) == basis.width, f"expected {basis.width} starting weights")
-        run = (states[0] for states in descend(blocks, basis, [Learner(descent, weights)], first_step=first_step))
-        run = islice(run, None if stop_after is None else stop_after + 1)
-        return LogisticFit(progress.follow(settings, saved, run) if progress else list(run), degree)
+        scans = (states for (states,) in descend(blocks, basis, [Learner(this_run, weights)], first_step))
+        return LogisticFit(progress.follow(settings, saved, scans) if progress else list(chain(*scans)), degree)
 
 
 def resume_logistic(examples: DataFrame, progress: Progress) -> LogisticFit:
@@ -148,16 +154,14 @@ def continue_models(examples: DataFrame, models: DataFrame, descent: Descent = D
     """Train every model of a table further: ``model_name``, ``degree``, ``weights``, ``loss_start``, ``loss_end``."""
     schema = "model_name string, degree int, weights array<double>, loss_start double, loss_end double"
 
-    def train(page: Sequence[Row]) -> DataFrame:
-        stored = [LinearModel.from_row(row) for row in page]
-        if not stored:
-            return small_frame(examples.sparkSession, [], schema)
-        learners = [Learner(descent, model.weights, model.positive_label) for model in stored]
-        run = descend(blocks, stacked_weights(stored)[0], learners)
-        first = next(run)
-        last = deque(run, maxlen=1).pop() if descent.steps else first
-        rows = [(m.model_name, m.degree, end.weights, begin.loss, end.loss) for m, begin, end in zip(stored, first, last)]
+    def trained(stored: Sequence[LinearModel]) -> Iterator[tuple]:
+        learners = [Learner(descent, model.weights, Target(model.positive_label)) for model in stored]
+        for model, states in zip(stored, states_at(blocks, shared_basis(stored), learners, (0, descent.steps))):
+            yield model.model_name, model.degree, states[descent.steps].weights, states[0].loss, states[descent.steps].loss
+
+    def train_page(page: Sequence[Row]) -> DataFrame:
+        rows = trained([LinearModel.from_row(row) for row in page]) if page else []
         return small_frame(examples.sparkSession, rows, schema)
 
     with cached_blocks(examples) as blocks:
-        return map_pages(models, MODELS_PER_DESCENT, train)
+        return map_pages(models, MODELS_PER_DESCENT, train_page)

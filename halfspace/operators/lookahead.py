@@ -1,0 +1,131 @@
+"""Taking many gradient-descent steps per scan of the examples.
+
+Reading a row costs far more than evaluating one gradient on it, so a scan per step wastes most of
+its time. Instead, a scan measures gradient and Hessian at a *forecast* of the coming steps. The
+descent is then replayed from those measurements, which settles every step whose true weights turn
+out to lie right next to a measured point, and gives a much better forecast of the rest. This is
+Newton's method applied to the whole recurrence (Bellen and Zennaro, 1989).
+
+Every settled step still has its own gradient, summed over all rows, which agrees with the
+step-by-step one to about twelve digits. A hundred steps typically take four scans and 120
+evaluations. The first open step is always known exactly, so even an unstable descent advances by at
+least one step per scan.
+"""
+
+import math
+from bisect import bisect_right
+from collections.abc import Callable
+from itertools import takewhile
+from typing import NamedTuple
+
+import numpy as np
+
+from halfspace.operators.blocks import Totals
+
+# The distance between two weight vectors is the root mean square difference of their scores. A
+# first-order correction over a distance d leaves a mean error below d² / 20 in the probabilities.
+SETTLED_DISTANCE = 3e-6
+
+# A forecast step that the replay moved by less than this is likely to settle in the next scan.
+_STEADY_DISTANCE = 5e-3
+
+
+class SettledStep(NamedTuple):
+    """The weights after ``step`` updates, and their loss summed over all rows."""
+
+    step: int
+    weights: np.ndarray
+    loss: float
+
+
+class _Probe(NamedTuple):
+    """A forecast point, ``offset`` steps ahead, with what a scan measured there."""
+
+    offset: int
+    weights: np.ndarray
+    totals: Totals
+
+    def gradient_at(self, weights: np.ndarray) -> np.ndarray:
+        if weights is self.weights:
+            return self.totals.gradient
+        return self.totals.gradient + self.totals.hessian @ (weights - self.weights)
+
+
+class Forecast:
+    """The part of one descent that is not settled yet.
+
+    Args:
+        weights: The weights at the first of the ``open_steps``.
+        update: Maps weights, their summed gradient and the row count to the next weights.
+        horizon: How many steps to forecast. With 1 this is plain descent and needs no Hessians.
+    """
+
+    def __init__(self, weights: np.ndarray, open_steps: range, update: Callable, horizon: int):
+        self.open_steps = open_steps
+        self._update = update
+        self._horizon = horizon
+        self._path = [weights]
+        self._offsets = [0]
+        self._at_zero: Totals | None = None
+
+    def points_to_measure(self) -> list[np.ndarray]:
+        """The first scan also measures zero weights, whose Hessian holds the mean products of all terms."""
+        points = [self._path[offset] for offset in self._offsets]
+        return points if self._at_zero or self._horizon == 1 else [*points, np.zeros_like(points[0])]
+
+    @np.errstate(over="ignore", invalid="ignore")
+    def advance(self, totals: Totals) -> list[SettledStep]:
+        """Replay the descent with the totals of :meth:`points_to_measure` and return what that settles."""
+        self._at_zero = self._at_zero or totals[-1]
+        probes = [_Probe(offset, self._path[offset], totals[no]) for no, offset in enumerate(self._offsets)]
+        settled, weights = self._settle(probes)
+        self.open_steps = self.open_steps[len(settled) :]
+        path = [weights]
+        while len(path) < min(self._horizon, len(self.open_steps)):
+            gradient = _estimated_gradient(probes, len(settled) + len(path) - 1, path[-1])
+            following = self._update(path[-1], gradient, totals.n_rows[0])
+            if not np.isfinite(following).all():
+                break
+            path.append(following)
+        self._plan_scan(path, earlier=self._path[len(settled) :])
+        return settled
+
+    def _settle(self, probes: list[_Probe]) -> tuple[list[SettledStep], np.ndarray]:
+        """Follow the descent for as long as it stays next to the probes. Also returns the weights after that."""
+        settled, weights = [], probes[0].weights
+        for offset, step in enumerate(self.open_steps):
+            probe = probes[bisect_right(self._offsets, offset) - 1]
+            if offset and not (self._horizon > 1 and self._distance(weights, probe.weights) <= SETTLED_DISTANCE):
+                break
+            gradient = probe.gradient_at(weights)
+            loss = probe.totals.loss + (weights - probe.weights) @ (probe.totals.gradient + gradient) / 2
+            settled.append(SettledStep(step, weights, float(loss)))
+            weights = self._update(weights, gradient, probe.totals.n_rows)
+        return settled, weights
+
+    def _plan_scan(self, path: list[np.ndarray], earlier: list[np.ndarray]) -> None:
+        """Measure every step while the forecast is steady, and ever fewer of those beyond."""
+        steady = len(list(takewhile(lambda moved: moved <= _STEADY_DISTANCE, map(self._distance, path, earlier))))
+        sparse = (steady + gap * gap for gap in range(math.isqrt(len(path)) + 2))
+        self._offsets = sorted({*range(steady), *(min(offset, len(path) - 1) for offset in sparse)})
+        self._path = path
+
+    def _distance(self, first: np.ndarray, second: np.ndarray) -> float:
+        shift = first - second
+        return np.sqrt(abs(4 * (shift @ self._at_zero.hessian @ shift) / self._at_zero.n_rows))
+
+
+def _estimated_gradient(probes: list[_Probe], offset: int, weights: np.ndarray) -> np.ndarray:
+    """Cubic Hermite interpolation along the chord between two probes, plus a linear correction off it."""
+    index = bisect_right(probes, offset, key=lambda probe: probe.offset) - 1
+    if index == len(probes) - 1 or probes[index].offset == offset:
+        return probes[index].gradient_at(weights)
+    (start, origin, before), (stop, target, after) = probes[index : index + 2]
+    part, chord = (offset - start) / (stop - start), target - origin
+    aside = weights - origin - part * chord
+    return (
+        before.gradient
+        + part * part * (3 - 2 * part) * (after.gradient - before.gradient)
+        + (1 - part) * (before.hessian @ (aside + part * (1 - part) * chord))
+        + part * (after.hessian @ (aside - part * (1 - part) * chord))
+    )

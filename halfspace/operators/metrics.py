@@ -1,6 +1,6 @@
 """How well models do on labelled examples. All models of a table share one scan."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from halfspace.frames import map_pages, small_frame, spread
 from halfspace.functions.linear import cross_entropy
 from halfspace.functions.numeric import percentage
-from halfspace.model import LinearModel, stacked_weights
-from halfspace.operators.blocks import logistic_totals
+from halfspace.model import LinearModel, padded_weights, shared_basis
+from halfspace.operators.blocks import Target, logistic_totals
 from halfspace.operators.scoring import MODELS_PER_PAGE, score_models
 
 
@@ -54,9 +54,10 @@ def cost_gradients(examples: DataFrame, models: DataFrame, l2: float = 0.0) -> D
     """``model_name``, ``term`` and ``gradient`` of the cost in :func:`evaluate_models`; null without examples."""
     rows = spread(examples.select("features", "label"))
 
-    def gradient_rows(stored: Sequence[LinearModel]):
-        basis, weights = stacked_weights(stored)
-        totals = logistic_totals(rows, None, basis, weights, [model.positive_label for model in stored])
+    def gradient_rows(stored: Sequence[LinearModel]) -> Iterator[tuple]:
+        basis = shared_basis(stored)
+        weights = np.array([padded_weights(model.weights, basis) for model in stored])
+        totals = logistic_totals(rows, basis, weights, [Target(model.positive_label) for model in stored])
         sums = totals.gradient + 2 * l2 * weights * (np.arange(basis.width) > 0)
         for model, n_rows, model_sums in zip(stored, totals.n_rows, sums):
             for term, total in enumerate(model_sums[: len(model.weights)]):

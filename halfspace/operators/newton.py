@@ -9,6 +9,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,8 +20,8 @@ from halfspace.functions.randomness import shuffle_key
 from halfspace.kernels import Basis, exact_curvature, guarded_curvature
 from halfspace.model import LinearModel, basis_for
 from halfspace.operators.blocks import Blocks, Totals, cached_blocks
-from halfspace.operators.logistic import Descent, measured_state
-from halfspace.operators.progress import LogisticFit, Progress, State
+from halfspace.operators.logistic import Descent
+from halfspace.operators.progress import LogisticFit, Progress, State, state_of
 
 logger = logging.getLogger(__name__)
 
@@ -82,7 +83,7 @@ def fit_newton(
         basis = basis_for(degree, blocks.n_features)
         first_step, weights = (saved[-1].step, np.array(saved[-1].weights)) if saved else (0, np.zeros(basis.width))
         run = _newton_states(blocks, basis, newton, weights, first_step)
-        return LogisticFit(progress.follow(settings, saved, run) if progress else list(run), degree)
+        return LogisticFit(progress.follow(settings, saved, batched(run, 1)) if progress else list(run), degree)
 
 
 def _newton_states(
@@ -91,14 +92,14 @@ def _newton_states(
     penalty = _penalty(newton.l2, basis.width) + newton.damping * blocks.n_rows
 
     def measure(at: np.ndarray) -> tuple[Totals, float]:
-        sums = blocks.totals(basis, at[None], curvature=exact_curvature)
-        return sums, sums.loss[0] + penalty @ at**2
+        sums = blocks.totals(basis, at[None], curvature=exact_curvature)[0]
+        return sums, sums.loss + penalty @ at**2
 
     totals, objective = measure(weights)
-    yield measured_state(first_step, weights, newton.l2, totals)
+    yield state_of(first_step, weights, totals.n_rows, totals.loss, newton.l2)
     for step in range(first_step + 1, newton.max_steps + 1):
-        gradient = totals.gradient[0] + 2 * penalty * weights
-        direction = _solve(totals.hessian[0] + np.diag(2 * penalty), -gradient)
+        gradient = totals.gradient + 2 * penalty * weights
+        direction = _solve(totals.hessian + np.diag(2 * penalty), -gradient)
         slope = gradient @ direction
         if -slope / 2 <= max(newton.tolerance * objective, _NEGLIGIBLE_COST * blocks.n_rows):
             return
@@ -109,7 +110,7 @@ def _newton_states(
         else:
             break
         weights, objective = weights + length * direction, reached
-        yield measured_state(step, weights, newton.l2, totals)
+        yield state_of(step, weights, totals.n_rows, totals.loss, newton.l2)
     logger.warning("Newton's method stopped before reaching its tolerance")
 
 
@@ -141,13 +142,13 @@ def fit_minibatch(
         while passes < max_passes and gain >= tolerance:
             passes, gain = passes + 1, 0.0
             for batch in range(n_batches):
-                totals = blocks.totals(basis, weights[None], group_no=batch, curvature=guarded_curvature)
-                hessians[batch] = totals.hessian[0]
-                pulls[batch] = totals.hessian[0] @ weights - totals.gradient[0]
+                totals = blocks.only(batch).totals(basis, weights[None], curvature=guarded_curvature)[0]
+                hessians[batch] = totals.hessian
+                pulls[batch] = totals.hessian @ weights - totals.gradient
                 hessian = hessians.sum(axis=0) + np.diag(2 * _penalty(l2, basis.width))
                 move = _solve(hessian, pulls.sum(axis=0)) - weights
                 weights, gain = weights + move, gain + move @ hessian @ move / (2 * blocks.n_rows)
-        final = measured_state(passes * n_batches, weights, l2, blocks.totals(basis, weights[None]))
+        final = state_of(passes * n_batches, weights, blocks.n_rows, blocks.totals(basis, weights[None]).loss[0], l2)
     logger.info("mini-batch training took %d passes over %d rows", passes, final.n_rows)
     return MinibatchFit(LinearModel(final.weights, degree), final, passes)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfspace.frames import map_pages, pages
 from halfspace.functions.linear import sigmoid
 from halfspace.model import LinearModel, basis_for, scores_of
-from halfspace.operators.blocks import cached_blocks
+from halfspace.operators.blocks import Target, cached_blocks
 from halfspace.operators.logistic import MODELS_PER_DESCENT, Descent, Learner, final_states
 from halfspace.operators.scoring import MODELS_PER_PAGE
 from halfspace.sources.model_store import model_table
@@ -19,7 +19,7 @@ def fit_one_vs_rest(examples: DataFrame, descent: Descent = Descent()) -> DataFr
     """A table with one model per distinct label, which it has as its ``positive_label``."""
 
     def train(page: Sequence[Row]) -> DataFrame:
-        learners = [Learner(descent, positive_label=row.label) for row in page]
+        learners = [Learner(descent, target=Target(row.label)) for row in page]
         states = final_states(blocks, basis_for(1, blocks.n_features), learners)
         models = [
             LinearModel(state.weights, positive_label=row.label, model_name=f"label_{row.label}")

@@ -81,7 +81,7 @@ def train_groups_together(
     weights = np.zeros((n_groups, n_features + 1))
     updates = [0] * n_groups
     violated = set(range(n_groups))
-    score = affine_score(F.col("features"), [F.col("weights")[index] for index in range(n_features + 1)])
+    score = affine_score(F.col("features"), F.col("weights"), n_features)
     first = F.min_by(F.struct("features", "label"), F.struct(*order))
     with cached(examples) as rows:
         sizes = dict(rows.groupBy("group_no").count().collect())

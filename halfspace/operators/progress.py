@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from halfspace.errors import ResumeMismatchError, require
@@ -14,36 +15,33 @@ from halfspace.frames import small_frame
 from halfspace.model import LinearModel
 from halfspace.sources.versions import VersionedFolder
 
-_SAVED_SCHEMA = (
-    "step int, weights array<double>, n_rows bigint, loss double, cost double, accuracy double, settings string"
-)
-_TERM_SCHEMA = "term int, weight double, n_rows bigint, loss double, cost double, accuracy double"
+_SAVED_SCHEMA = "step int, weights array<double>, n_rows bigint, loss double, cost double, settings string"
+_TERM_SCHEMA = "term int, weight double, n_rows bigint, loss double, cost double"
 _HISTORY_SCHEMA = (
-    "step int, weights array<double>, loss_before double, loss_after double, "
-    "cost_before double, cost_after double, accuracy double"
+    "step int, weights array<double>, loss_before double, loss_after double, cost_before double, cost_after double"
 )
 
 
 class State(NamedTuple):
-    """The weights after ``step`` updates and how they do on the training rows.
-
-    ``loss`` is the mean cross-entropy, ``cost`` adds the L2 penalty and ``accuracy`` is a percentage.
-    """
+    """The weights after ``step`` updates, their mean cross-entropy ``loss`` and, with the L2 penalty, ``cost``."""
 
     step: int
     weights: Sequence[float]
     n_rows: int
     loss: float
     cost: float
-    accuracy: float
 
     def by_term(self, spark: SparkSession) -> DataFrame:
         """One row per ``term`` with its ``weight``, and this state's measurements repeated on each."""
-        measurements = (self.n_rows, self.loss, self.cost, self.accuracy)
-        rows = [(term, weight, *measurements) for term, weight in enumerate(self.weights)]
+        rows = [(term, weight, self.n_rows, self.loss, self.cost) for term, weight in enumerate(self.weights)]
         return small_frame(spark, rows, _TERM_SCHEMA)
 
 
+def state_of(step: int, weights: np.ndarray, n_rows: float, loss_sum: float, l2: float) -> State:
+    cost_sum = loss_sum + l2 * (weights[1:] @ weights[1:])
+    return State(step, weights.tolist(), int(n_rows), float(loss_sum / n_rows), float(cost_sum / n_rows))
+
+
 @dataclass(frozen=True)
 class LogisticFit:
     """Every state of a fit, from its starting weights (step 0) to its result."""
@@ -60,16 +58,16 @@ class LogisticFit:
         return LinearModel(self.final.weights, self.degree)
 
     def history(self, spark: SparkSession) -> DataFrame:
-        """One row per step, from 1: loss and cost before and after it, weights and accuracy after it."""
+        """One row per step, from 1: the weights after it, and loss and cost before and after."""
         rows = [
-            (after.step, after.weights, before.loss, after.loss, before.cost, after.cost, after.accuracy)
+            (after.step, after.weights, before.loss, after.loss, before.cost, after.cost)
             for before, after in pairwise(self.states)
         ]
         return small_frame(spark, rows, _HISTORY_SCHEMA)
 
 
 class Progress:
-    """A folder in which a fit saves its states and settings every ``save_every`` steps and at its end."""
+    """A folder in which a fit saves its states and settings whenever ``save_every`` steps are unsaved."""
 
     def __init__(self, spark: SparkSession, folder: str, save_every: int = 20):
         require(save_every >= 1, "save_every must be at least 1")
@@ -87,19 +85,20 @@ class Progress:
             raise ResumeMismatchError(f"cannot resume a fit with {saved[-1].settings} using {json.dumps(settings)}")
         return [State(*row[:-1]) for row in saved]
 
-    def follow(self, settings: Mapping, saved: Sequence[State], run: Iterable[State]) -> list[State]:
-        """Consume a run that starts at the last of the ``saved`` states, saving as it goes.
+    def follow(self, settings: Mapping, saved: Sequence[State], scans: Iterable[Sequence[State]]) -> list[State]:
+        """Gather the states of a run scan by scan, saving on the way and at its end.
 
-        The run's first state is measured afresh, which shows whether the data is still the same.
+        A continued run first measures the last of the ``saved`` states afresh, which shows whether
+        the data is still the same.
         """
         states, n_saved = list(saved), len(saved)
-        for state in run:
-            if saved and state.step == saved[-1].step:
-                if state.n_rows != saved[-1].n_rows or not math.isclose(state.loss, saved[-1].loss, rel_tol=1e-9):
-                    raise ResumeMismatchError("cannot resume: the examples differ from those of the saved fit")
-                continue
-            states.append(state)
-            if state.step and state.step % self._save_every == 0:
+        for first, *later in scans:
+            if not saved or first.step != saved[-1].step:
+                states.append(first)
+            elif first.n_rows != saved[-1].n_rows or not math.isclose(first.loss, saved[-1].loss, rel_tol=1e-9):
+                raise ResumeMismatchError("cannot resume: the examples differ from those of the saved fit")
+            states += later
+            if len(states) - n_saved >= self._save_every:
                 self._save(settings, states[n_saved:])
                 n_saved = len(states)
         if len(states) > n_saved:

@@ -1,14 +1,15 @@
 """Applying tables of models to rows. To apply one model, see :meth:`LinearModel.transform`."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfspace.frames import lookup, map_pages
-from halfspace.functions.linear import affine_score, sigmoid
-from halfspace.functions.numeric import all_finite
-from halfspace.model import LinearModel, scores_of
+from halfspace.functions.linear import affine_score, predicted_label
+from halfspace.model import MAX_INLINE_FEATURES, MODEL_SCHEMA, LinearModel, scores_of, shared_basis
 
 MODELS_PER_PAGE = 128
 
@@ -27,18 +28,21 @@ def apply_models(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     The prediction is a label, chosen by the model's own rule. It is null, as is the score, where
     ``features`` is not a complete, finite vector.
     """
-    score = F.col("score")
-
-    def own(field: str, data_type: str):
-        values = [getattr(model, field) for model in models]
-        shared = len(set(values)) == 1
-        return F.lit(values[0]) if shared else F.lit(values).cast(f"array<{data_type}>")[F.col("_model_no")]
-
-    positive = F.when(own("rule", "string") == "sign", score > 0).otherwise(sigmoid(score) >= 0.5)
-    prediction = F.when(positive, own("positive_label", "int")).when(score.isNotNull(), own("negative_label", "int"))
-    scored = rows.select("*", F.posexplode(scores_of(models)).alias("_model_no", "score"))
-    added = {"model_name": own("model_name", "string"), "positive_label": own("positive_label", "int")}
-    return scored.withColumns({**added, "prediction": prediction}).drop("_model_no")
+    # Catalyst folds this into one constant, so the generated code does not grow with the models.
+    listed = F.from_json(F.lit(json.dumps([asdict(model) for model in models])), f"array<struct<{MODEL_SCHEMA}>>")
+    model = F.col("_model")
+    n_terms = shared_basis(models).width - 1 if models else 0
+    if n_terms <= MAX_INLINE_FEATURES and all(each.degree == 1 for each in models):
+        score = affine_score(F.col("features"), model["weights"], n_terms)
+    else:
+        rows, score = rows.withColumn("_scores", scores_of(models)), F.col("_scores")[F.col("_model_no")]
+    prediction = predicted_label(F.col("score"), model["rule"], model["positive_label"], model["negative_label"])
+    return (
+        rows.select("*", F.posexplode(listed).alias("_model_no", "_model"))
+        .withColumns({"model_name": model["model_name"], "positive_label": model["positive_label"], "score": score})
+        .withColumn("prediction", prediction)
+        .drop("_scores", "_model_no", "_model")
+    )
 
 
 def score_models(rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -55,9 +59,7 @@ def score_by_key(rows: DataFrame, models: DataFrame, key: str, n_features: int)
 
     ``score`` is null without such a model or without finite features.
     """
-    features = F.col("features")
-    score = affine_score(features, [F.col("weights")[index] for index in range(n_features + 1)])
-    return lookup(rows, models, key).withColumn("score", F.when(all_finite(features, n_features), score))
+    return lookup(rows, models, key).withColumn("score", affine_score(F.col("features"), F.col("weights"), n_features))
 
 
 def filter_class(rows: DataFrame, label: int, model: LinearModel | None = None) -> DataFrame:

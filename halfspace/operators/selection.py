@@ -12,8 +12,8 @@ from halfspace.frames import small_frame
 from halfspace.functions.linear import sigmoid
 from halfspace.functions.polynomial import term_count
 from halfspace.model import LinearModel, basis_for, scores_of
-from halfspace.operators.blocks import cached_blocks
-from halfspace.operators.logistic import Descent, Learner, descend, final_states, fit_together
+from halfspace.operators.blocks import Target, cached_blocks
+from halfspace.operators.logistic import Descent, Learner, final_states, states_at
 from halfspace.operators.metrics import quality_aggregates
 from halfspace.operators.random_search import best_candidates, check_budgets, draw_candidates, error_counts
 from halfspace.operators.scoring import apply_models
@@ -91,12 +91,11 @@ def sweep_penalties(
     require(len(strengths) > 0 and len(step_counts) > 0, "list at least one strength and one step count")
     learners = [Learner(replace(descent, l2=l2, steps=max(step_counts))) for l2 in strengths]
     with cached_blocks(examples) as blocks:
-        rows = [
-            (l2, state.step, state.cost, state.accuracy)
-            for states in descend(blocks, basis_for(degree, blocks.n_features), learners)
-            for l2, state in zip(strengths, states)
-            if state.step in step_counts
-        ]
+        basis = basis_for(degree, blocks.n_features)
+        kept = zip(strengths, states_at(blocks, basis, learners, step_counts))
+        cases = [(l2, state) for l2, states in kept for state in states.values()]
+        accuracies = blocks.accuracies(basis, [state.weights for _, state in cases])
+    rows = [(l2, state.step, state.cost, accuracy) for (l2, state), accuracy in zip(cases, accuracies)]
     return small_frame(examples.sparkSession, rows, "l2 double, n_steps int, cost double, accuracy double")
 
 
@@ -107,21 +106,24 @@ def select_degree(train: DataFrame, test: DataFrame, descent: Descent, degrees:
     """
     require(len(set(degrees)) == len(degrees) > 0, "list at least one degree, and none twice")
     learners = [Learner(descent, start=np.zeros(term_count(degree))) for degree in degrees]
-    states = dict(zip(degrees, fit_together(train, learners, max(degrees))))
-    models = [LinearModel(state.weights, degree, model_name=str(degree)) for degree, state in states.items()]
+    with cached_blocks(train) as blocks:
+        basis = basis_for(max(degrees), blocks.n_features)
+        fitted = [state.weights for state in final_states(blocks, basis, learners)]
+        trained = dict(zip(degrees, blocks.accuracies(basis, fitted)))
+    models = [LinearModel(weights, degree, model_name=str(degree)) for degree, weights in zip(degrees, fitted)]
     tested = dict.fromkeys(degrees, (None, None))
     for row in apply_models(test, models).groupBy("model_name").agg(*quality_aggregates()).collect():
         tested[int(row.model_name)] = (row.accuracy, row.loss)
     best = max(degrees, key=lambda degree: tested[degree][0] or 0.0)
-    rows = [(degree, states[degree].accuracy, *tested[degree], degree == best) for degree in degrees]
+    rows = [(degree, trained[degree], *tested[degree], degree == best) for degree in degrees]
     schema = "degree int, train_accuracy double, test_accuracy double, test_loss double, is_best boolean"
     return small_frame(train.sparkSession, rows, schema)
 
 
 def out_of_fold_probabilities(examples: DataFrame, n_folds: int, descent: Descent, degree: int = 1) -> DataFrame:
     """Add each example's ``probability`` under the logistic model trained without its ``fold``."""
-    members = {fold: [model for model in range(n_folds) if model != fold] for fold in range(n_folds)}
+    learners = [Learner(descent, target=Target(without_group=fold)) for fold in range(n_folds)]
     with cached_blocks(examples, F.col("fold")) as blocks:
-        states = final_states(blocks, basis_for(degree, blocks.n_features), [Learner(descent)] * n_folds, members)
+        states = final_states(blocks, basis_for(degree, blocks.n_features), learners)
     scores = scores_of([LinearModel(state.weights, degree) for state in states])
     return examples.withColumn("probability", sigmoid(scores[F.col("fold")]))

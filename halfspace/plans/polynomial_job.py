@@ -23,7 +23,8 @@ class PolynomialResult:
     """The fit and the tables that the job wrote, each under its attribute's name.
 
     Attributes:
-        fit: Every training state; ``fit.final`` has the last loss, cost and accuracy.
+        fit: Every training state; ``fit.final`` has the last loss and cost.
+        accuracy: The percentage of used lines that the model predicts correctly.
         history: Weights, loss and cost per step.
         predictions: Each used line with its ``probability`` and ``prediction``.
         surface: Raw scores on a grid from each feature's minimum to its maximum.
@@ -31,6 +32,7 @@ class PolynomialResult:
     """
 
     fit: LogisticFit
+    accuracy: float
     history: DataFrame
     predictions: DataFrame
     surface: DataFrame
@@ -64,12 +66,15 @@ def run_polynomial(
     model = replace(fit.model, model_name=MODEL_NAME)
     ModelStore(spark, f"{output_folder}/models").save(model)
 
-    predictions = model.transform(examples).select("file_name", "line_no", *POINT_COLUMNS, "probability", "prediction")
+    predicted = model.transform(examples).select("file_name", "line_no", *POINT_COLUMNS, "probability", "prediction")
+    predictions = publish_table(predicted, f"{output_folder}/predictions")
+    correct = predictions.where(F.col("prediction") == F.col("label")).count()
     surface = decision_grid(examples, features, model_table(spark, [model]), grid_size).drop("model_name")
     return PolynomialResult(
         fit=fit,
+        accuracy=100.0 * correct / fit.final.n_rows,
         history=publish_table(fit.history(spark), f"{output_folder}/history"),
-        predictions=publish_table(predictions, f"{output_folder}/predictions"),
+        predictions=predictions,
         surface=publish_table(surface, f"{output_folder}/surface"),
         quarantine=quarantine,
         rows=report_rows(lines.count(), fit.final.n_rows),

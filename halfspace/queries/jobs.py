@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfspace.frames import small_frame
 from halfspace.functions.numeric import vector
 from halfspace.operators.examples import finite_rows, with_features
 from halfspace.operators.logistic import Descent, fit_logistic
+from halfspace.operators.metrics import quality_aggregates
 from halfspace.plans.comparison_job import compare_trainers
 from halfspace.plans.export_job import run_export
 from halfspace.plans.holdout_job import Holdout, HoldoutResult, run_holdout
@@ -96,6 +96,5 @@ def lineitem_revenue_classifier(spark: SparkSession, folder: str) -> DataFrame:
         vector(price / 52_500 - 1, discount * 20 - 1).alias("features"),
         (price * (1 - discount) > 50_000).cast("int").alias("label"),
     )
-    final = fit_logistic(examples, Descent(learning_rate=0.6, steps=10)).final
-    row = (*final.weights, final.n_rows, final.accuracy)
-    return small_frame(spark, [row], "w0 double, w1 double, w2 double, n_rows bigint, accuracy double")
+    model = fit_logistic(examples, Descent(learning_rate=0.6, steps=10)).model
+    return model.transform(examples).agg(*quality_aggregates()).select(*line_columns("w", model), "n_rows", "accuracy")

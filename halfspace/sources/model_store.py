@@ -6,13 +6,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from halfspace.frames import small_frame
-from halfspace.model import LinearModel
+from halfspace.model import MODEL_SCHEMA, LinearModel
 from halfspace.sources.versions import VersionedFolder
 
-MODEL_SCHEMA = (
-    "model_name string, degree int, rule string, positive_label int, negative_label int, weights array<double>"
-)
-
 
 def model_table(spark: SparkSession, models: Sequence[LinearModel]) -> DataFrame:
     """Models as rows, for the operators that score or evaluate a whole table of them."""

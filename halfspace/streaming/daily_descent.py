@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfspace.errors import require
 from halfspace.frames import cached, small_frame
-from halfspace.kernels import Affine
+from halfspace.kernels import Basis
 from halfspace.operators.blocks import cached_blocks
 from halfspace.sources.keyed_table import KeyedTable
 from halfspace.streaming.common import AVAILABLE_NOW, first_deliveries, for_each_new_batch
@@ -77,17 +77,17 @@ def _advance(rows: DataFrame, latest: _Day | None, learning_rate: float) -> Iter
     if latest and days[0].day < latest.day:
         raise ValueError(f"rows of {days[0].day} arrived after those of {latest.day}")
     with cached_blocks(rows, F.unix_date("day")) as blocks:
-        basis = Affine(blocks.n_features)
+        basis = Basis(blocks.n_features)
         zeros = np.zeros(basis.width)
         for day, day_no in days:
             if latest is None or latest.day != day:
                 inherited = np.array(latest.weights) if latest else zeros
                 latest = _Day(day, 0, 0.0, zeros, inherited, inherited)
-            totals = blocks.totals(basis, np.array([latest.weights_before]), group_no=day_no)
-            n_rows = latest.n_rows + int(totals.n_rows[0])
-            gradient_sum = latest.gradient_sum + totals.gradient[0]
+            totals = blocks.only(day_no).totals(basis, np.array([latest.weights_before]))[0]
+            n_rows = latest.n_rows + int(totals.n_rows)
+            gradient_sum = latest.gradient_sum + totals.gradient
             weights = latest.weights_before - learning_rate * gradient_sum / n_rows
-            latest = _Day(day, n_rows, latest.loss_sum + totals.loss[0], gradient_sum, latest.weights_before, weights)
+            latest = _Day(day, n_rows, latest.loss_sum + totals.loss, gradient_sum, latest.weights_before, weights)
             yield latest
 
 
