@@ -13,7 +13,7 @@ class ResumeMismatchError(ValueError):
 
 
 class EncodingError(ValueError):
-    """A vocabulary cannot be turned into named indicator columns."""
+    """A vocabulary is empty, or cannot be turned into named indicator columns."""
 
 
 def require(condition: bool, message: str) -> None:

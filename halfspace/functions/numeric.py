@@ -33,7 +33,7 @@ def all_finite(values: Column, length: int) -> Column:
     """True when an array holds exactly ``length`` numbers, all finite; false or null otherwise."""
     if length <= _SHORT_VECTOR:
         checks = [is_finite(F.get(values, index)) for index in range(length)]
-        return reduce(operator.and_, checks, F.get(values, length).isNull())
+        return reduce(operator.and_, checks, F.size(values) == length)
     # A miss in an array that holds a null gives null, so null elements never pass either.
     found = [F.array_contains(values, value) for value in (math.nan, math.inf, -math.inf)]
     return (F.size(values) == length) & ~reduce(operator.or_, found)

@@ -45,8 +45,8 @@ class EncodedModel:
         for name, divisor, weight in self.numeric_terms:
             value = F.col(quoted(name))
             score = score + F.when(is_finite(value), value / divisor * weight)
-        probability = sigmoid(sum(self.vocabulary.looked_up("weight"), score)).alias("probability")
-        return self.vocabulary.look_up(rows, "weight").select(*map(quoted, rows.columns), probability)
+        weighted, weights = self.vocabulary.look_up(rows, "weight")
+        return weighted.select(*map(quoted, rows.columns), sigmoid(sum(weights.values(), score)).alias("probability"))
 
     def save(self, folder: str) -> None:
         """Store one row per term. Intercept and numeric terms have no ``pos``, the intercept no column."""
@@ -76,8 +76,8 @@ def fit_encoded_model(
     usable = labeled_examples(rows, list(numeric), label)
     vocabulary = fit_vocabulary(usable, categorical)
     scaled = [F.col(quoted(name)) / divisor for name, divisor in numeric.items()]
-    examples = vocabulary.look_up(usable, "pos").withColumn("features", vector(*scaled, *vocabulary.looked_up("pos")))
-    with cached_blocks(examples) as blocks:
+    located, positions = vocabulary.look_up(usable, "pos")
+    with cached_blocks(located.withColumn("features", vector(*scaled, *positions.values()))) as blocks:
         (state,) = final_states(blocks, Indicators(len(numeric), vocabulary.width), [Learner(descent)])
     intercept, *weights = state.weights
     numeric_terms = [NumericTerm(name, float(numeric[name]), weight) for name, weight in zip(numeric, weights)]

@@ -48,6 +48,8 @@ class Vocabulary:
     def of(cls, entries: DataFrame) -> Self:
         size = F.sum(_BYTES_PER_ENTRY + F.coalesce(F.octet_length("category"), F.lit(0)))
         columns = sorted(entries.groupBy("column_no", "column_name").agg(size, F.count("*")).collect())
+        if not columns:
+            raise EncodingError("a vocabulary needs at least one row to be fitted on")
         return cls(entries, {name: size for _, name, size, _ in columns}, sum(count for *_, count in columns))
 
     @classmethod
@@ -62,17 +64,18 @@ class Vocabulary:
     def columns(self) -> list[str]:
         return list(self.column_bytes)
 
-    def look_up(self, rows: DataFrame, field: str) -> DataFrame:
-        """Add ``<column>_<field>`` of each row's own categories; null for one that was never seen."""
-        for name, size in self.column_bytes.items():
-            category = F.col("category").try_cast(rows.schema[name].dataType)
-            own = self.entries.where(F.col("column_name") == name)
-            rows = lookup(rows, own.select(category.alias(name), F.col(field).alias(f"{name}_{field}")), name, size)
-        return rows
+    def look_up(self, rows: DataFrame, field: str) -> tuple[DataFrame, dict[str, Column]]:
+        """Join ``field`` of each row's own categories on, under working names.
 
-    def looked_up(self, field: str) -> list[Column]:
-        """The columns that :meth:`look_up` added."""
-        return [F.col(quoted(f"{name}_{field}")) for name in self.columns]
+        Returns the joined rows and, per encoded column, the value; null for an unseen category.
+        """
+        found = {}
+        for column_no, (name, size) in enumerate(self.column_bytes.items()):
+            category, value = F.col("category").try_cast(rows.schema[name].dataType), f"_looked_up_{column_no}"
+            own = self.entries.where(F.col("column_name") == name)
+            rows = lookup(rows, own.select(category.alias(name), F.col(field).alias(value)), name, size)
+            found[name] = F.col(value)
+        return rows, found
 
 
 def string_columns(rows: DataFrame) -> list[str]:
@@ -81,9 +84,7 @@ def string_columns(rows: DataFrame) -> list[str]:
 
 def fit_vocabulary(rows: DataFrame, columns: Sequence[str] | None = None) -> Vocabulary:
     """Find the categories of ``columns``, by default all string columns, in one scan."""
-    columns = string_columns(rows) if columns is None else columns
-    fitted = _numbered(_categories(rows, columns))
-    return Vocabulary(fitted.entries, {name: fitted.column_bytes.get(name, 0) for name in columns}, fitted.width)
+    return _numbered(_categories(rows, string_columns(rows) if columns is None else columns))
 
 
 def merge_vocabulary(vocabulary: Vocabulary, rows: DataFrame) -> Vocabulary:
@@ -104,23 +105,20 @@ def encode_positions(rows: DataFrame, vocabulary: Vocabulary, strict: bool = Fal
     A value outside the vocabulary gets a null position, and ``unseen_column`` names the first such
     column of its row. With ``strict``, it fails the job instead.
     """
-    misses = [F.when(pos.isNull(), name) for name, pos in zip(vocabulary.columns, vocabulary.looked_up("pos"))]
-    encoded = vocabulary.look_up(rows, "pos").withColumn("unseen_column", F.coalesce(*misses, F.lit(None).cast("string")))
-    if not strict:
-        return encoded
-    message = F.concat(F.lit("unseen category in column "), "unseen_column")
-    return encoded.where(F.when(F.col("unseen_column").isNull(), True).otherwise(F.raise_error(message)))
+    located, positions, unseen_column = _locate(rows, vocabulary, strict)
+    named = [position.alias(f"{name}_pos") for name, position in positions.items()]
+    return located.select(*map(quoted, rows.columns), *named, unseen_column)
 
 
 def encode_indicators(rows: DataFrame, vocabulary: Vocabulary, strict: bool = False) -> DataFrame:
     """The dense encoding: like :func:`encode_positions`, but as ``indicators``, one 0/1 array or null."""
+    located, positions, unseen_column = _locate(rows, vocabulary, strict)
     runs, filled = [], F.lit(0)
-    for pos in vocabulary.looked_up("pos"):
-        runs += [F.array_repeat(F.lit(0.0), (pos - filled).cast("int")), F.array(F.lit(1.0))]
-        filled = pos + 1
+    for position in positions.values():
+        runs += [F.array_repeat(F.lit(0.0), (position - filled).cast("int")), F.array(F.lit(1.0))]
+        filled = position + 1
     indicators = F.concat(*runs, F.array_repeat(F.lit(0.0), (vocabulary.width - filled).cast("int")))
-    encoded = encode_positions(rows, vocabulary, strict)
-    return encoded.select(*map(quoted, rows.columns), "unseen_column", indicators.alias("indicators"))
+    return located.select(*map(quoted, rows.columns), unseen_column, indicators.alias("indicators"))
 
 
 def encode_columns(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -136,8 +134,19 @@ def encode_columns(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     names = [*kept, *(entry.output_name for entry in entries)]
     if repeated := [name for name, count in Counter(names).items() if count > 1]:
         raise EncodingError(f"the encoded table would have these column names twice: {repeated}")
-    indicators = [f"double({quoted(f'{entry.column_name}_pos')} = {entry.pos})" for entry in entries]
-    return encode_positions(rows, vocabulary, strict=True).selectExpr(*map(quoted, kept), *indicators).toDF(*names)
+    located, positions, _ = _locate(rows, vocabulary, strict=True)
+    indicators = [(positions[entry.column_name] == entry.pos).cast("double") for entry in entries]
+    return located.select(*map(quoted, kept), *indicators).toDF(*names)
+
+
+def _locate(rows: DataFrame, vocabulary: Vocabulary, strict: bool) -> tuple[DataFrame, dict[str, Column], Column]:
+    """The joined rows, each encoded column's position, and the name of the first column without one."""
+    located, positions = vocabulary.look_up(rows, "pos")
+    unseen = F.coalesce(*[F.when(position.isNull(), name) for name, position in positions.items()])
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("unseen category in column "), unseen))
+        located = located.where(F.when(unseen.isNull(), True).otherwise(failure))
+    return located, positions, unseen.alias("unseen_column")
 
 
 def _categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

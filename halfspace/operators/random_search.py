@@ -154,7 +154,7 @@ def approx_best_candidate(
     evidence = math.log(4 * n_candidates / failure_chance) / 2
 
     def sample(size: float, stage: int) -> DataFrame:
-        return examples if size >= n_rows else examples.sample(size / n_rows, seed=2 * seed + stage)
+        return examples if size >= n_rows else examples.sample(fraction=size / n_rows, seed=2 * seed + stage)
 
     screened = materialize(error_counts(sample(screening_rows, 0), candidates, (), positive_label), "screening")
     fewest, sampled = screened.agg(F.min("errors"), F.max("n_rows")).first()

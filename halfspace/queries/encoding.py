@@ -37,8 +37,8 @@ def one_hot_sparse(spark: SparkSession, folder: str) -> DataFrame:
     staff = read_table(spark, folder, "employees")
     vocabulary = fit_vocabulary(staff, [*string_columns(staff), "team_id"])
     width = F.lit(vocabulary.width).cast("bigint").alias("width")
-    encoded = encode_positions(staff, vocabulary).select("employee_id", width, *vocabulary.looked_up("pos"))
-    return encoded.withColumnRenamed("team_id_pos", "team_pos")
+    positions = ["gender_pos", "remarks_pos", "department_pos", F.col("team_id_pos").alias("team_pos")]
+    return encode_positions(staff, vocabulary).select("employee_id", width, *positions)
 
 
 def vocabulary_merge(spark: SparkSession, folder: str) -> DataFrame:

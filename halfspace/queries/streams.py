@@ -33,7 +33,7 @@ def stream_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     output = scratch_folder(spark, "encoded-hires")
     vocabulary = fit_vocabulary(read_table(spark, folder, "employees"))
     one_hot.start(stream_table(spark, folder, "new_hires"), vocabulary, output).awaitTermination()
-    positions = [pos.cast("int") for pos in vocabulary.looked_up("pos")]
+    positions = [F.col(f"{name}_pos").cast("int") for name in vocabulary.columns]
     return one_hot.read(spark, output).select("employee_id", *positions, "accepted")
 
 

@@ -32,8 +32,8 @@ def tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def duck(tables: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables}/{name}.parquet'")
-    return connection
+def duck(tables: str) -> Iterator[duckdb.DuckDBPyConnection]:
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables}/{name}.parquet'")
+        yield connection
