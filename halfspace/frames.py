@@ -16,8 +16,10 @@ from halfspace.sources.scratch import materialize, scratch_folder
 MAX_BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 10_000
 
-_SMALL_BYTES_PER_CORE = 1 << 20
-_MIN_BYTES_PER_TASK = 1 << 17
+# Spark cuts no file finer than 4 MB, so less input than this per core leaves cores idle.
+_SMALL_BYTES_PER_CORE = 3 << 20
+_MIN_BYTES_PER_TASK = 200_000
+_BYTES_PER_SPLIT = 128 << 20
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -32,28 +34,30 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and other sources that ``rows`` is computed from. It runs no job."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
+def expected_partitions(rows: DataFrame) -> int:
+    """Roughly how many tasks a scan of ``rows`` takes. Asking for the exact number would run its shuffles."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, min(input_bytes(rows) // _BYTES_PER_SPLIT, 1000 * cores))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small table between several tasks before heavy per-row work.
 
     A table big enough to fill the cluster by itself is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
+    size = input_bytes(rows)
     if size >= cores * _SMALL_BYTES_PER_CORE:
         return rows
     return rows.repartition(max(2, min(cores, -(-size // _MIN_BYTES_PER_TASK))))
 
 
-def spread_groups(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by ``key`` into a fixed number of tasks, ahead of heavy per-group work.
-
-    Adaptive execution sizes tasks by bytes, and would merge groups that take long to train.
-    """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, key)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a ``with`` block, unless the caller already does."""

@@ -1,5 +1,6 @@
 """Checks and small arithmetic on doubles and feature vectors."""
 
+import json
 import math
 import operator
 from functools import reduce
@@ -18,6 +19,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A list of any size or depth as one literal. ``F.lit`` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def vector(*columns: str | Column) -> Column:
     """Pack numeric columns into one ``array<double>``."""
     values = [F.col(quoted(column)) if isinstance(column, str) else column for column in columns]

@@ -10,6 +10,7 @@ and PyArrow.
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Examples and models are worked off in tiles of about this many scores, which stay in a core's cache.
 TILE_CELLS = 1 << 15
 
+UNUSABLE_FEATURES = "feature vectors must be finite and equally long; validate the rows first"
+
 # Beyond this margin the loss is exactly straight or nil, and exp would soon overflow.
 _SATURATED = 300.0
 
@@ -137,7 +140,7 @@ def feature_matrix(features: pa.ListArray) -> np.ndarray:
     lengths = pc.min_max(features.value_lengths())
     values = features.flatten().to_numpy(zero_copy_only=False)
     if features.null_count or lengths["min"] != lengths["max"] or not np.isfinite(values).all():
-        raise ValueError("feature vectors must be finite and equally long; validate the rows first")
+        raise ValueError(UNUSABLE_FEATURES)
     return values.reshape(len(features), -1).T
 
 
@@ -158,6 +161,12 @@ def key_runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBa
     return (batch[start:stop] for start, stop in zip(edges, edges[1:]))
 
 
+def key_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[list, Iterator]]:
+    """Each stretch of rows with one key, as that key's values and the runs that it spans. Nothing is buffered."""
+    runs = (run for batch in batches for run in key_runs(batch, keys))
+    return groupby(runs, key=lambda run: [run[key][0].as_py() for key in keys])
+
+
 def slices(length: int, step: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, length, step))
 
@@ -262,8 +271,32 @@ def leading_scores(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return scores
 
 
-def positive_side_counts(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each plain model, how many of the examples have a score above zero."""
+def positive_side_counts(features: np.ndarray, weights: np.ndarray, max_splits: int = 24) -> np.ndarray:
+    """For each plain model, how many of the examples have a score above zero.
+
+    In the plane, a line that leaves all four corners of the points' bounding box on one side does so
+    with every point. Only the other lines are passed on to the two halves of the box, which spares
+    most of the scores of random lines.
+    """
+    n_features, n_rows = features.shape
+    if n_features != 2 or n_rows * len(weights) <= TILE_CELLS:
+        return _count_above_zero(features, weights)
+    (left, bottom), (right, top) = features.min(axis=1), features.max(axis=1)
+    w0, w1, w2 = weights.T
+    corners_above = sum(w0 + w1 * x1 + w2 * x2 > 0 for x1 in (left, right) for x2 in (bottom, top))
+    counts = n_rows * (corners_above == 4)
+    crossing = np.flatnonzero(corners_above % 4)
+    if len(crossing) <= 16 or n_rows * len(crossing) <= 8 * TILE_CELLS or not max_splits:
+        counts[crossing] = _count_above_zero(features, weights[crossing])
+        return counts
+    longer_side = features[int(top - bottom > right - left)]
+    lower = longer_side <= longer_side.mean()
+    for half in (lower, ~lower):
+        counts[crossing] += positive_side_counts(features.compress(half, axis=1), weights[crossing], max_splits - 1)
+    return counts
+
+
+def _count_above_zero(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     counts = np.zeros(len(weights), dtype=np.int64)
     for terms in row_chunks(Basis(len(features)).expand(features), len(features)):
         for models in slices(len(weights), TILE_CELLS // terms.shape[1]):

@@ -8,7 +8,7 @@ only those sums come back. The cache keeps its lineage, so a lost executor's blo
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from typing import NamedTuple
 
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from halfspace.errors import NoUsableRowsError, require
-from halfspace.frames import spread
+from halfspace.frames import expected_partitions, spread
 from halfspace.kernels import Basis, example_matrix, key_runs, logistic_sums
 from halfspace.model import padded_weights
 
-# With more partitions than this, partial sums are merged on the executors first.
-MAX_DIRECT_PARTIALS = 64
+# Partial sums are merged in a tree, in which no task and no final result gets more than about this many.
+FAN_IN = 32
 
 # Every pass pays a fixed price per task, so tasks should be neither tiny nor much larger than the rest.
 _MIN_CELLS_PER_TASK = 25_000
@@ -89,16 +89,14 @@ class Blocks:
     n_rows: int
     n_features: int
 
-    def only(self, group_no: int) -> "Blocks":
-        """The blocks of one group. ``n_rows`` still counts those of all."""
-        return replace(self, frame=self.frame.where(f"group_no = {group_no}"))
-
     def totals(
         self, basis: Basis, weights: np.ndarray, targets: Sequence[Target] = (), curvature: Callable | None = None
     ) -> Totals:
         return logistic_totals(self.frame, basis, weights, targets, curvature, self.n_partitions)
 
-    def accuracies(self, basis: Basis, fitted: Sequence[Sequence[float]], targets: Sequence[Target] = ()) -> list[float]:
+    def accuracies(
+        self, basis: Basis, fitted: Sequence[Sequence[float]], targets: Sequence[Target] = ()
+    ) -> list[float]:
         """The percentage of its examples that each weight vector predicts correctly."""
         totals = self.totals(basis, np.array([padded_weights(weights, basis) for weights in fitted]), targets)
         return (100.0 * totals.correct / totals.n_rows).tolist()
@@ -145,9 +143,10 @@ def logistic_totals(
         yield pa.record_batch({"sums": [total_of(batches).tobytes()]})
 
     partials = rows.mapInArrow(add_examples, _SUMS_SCHEMA)
-    if n_partitions is None or n_partitions > MAX_DIRECT_PARTIALS:
-        mergers = math.isqrt(n_partitions or rows.sparkSession.sparkContext.defaultParallelism)
-        partials = partials.repartition(mergers, F.spark_partition_id()).mapInArrow(add_partials, _SUMS_SCHEMA)
+    n_partials = n_partitions or expected_partitions(rows)
+    while n_partials > FAN_IN:
+        n_partials = math.ceil(n_partials / FAN_IN)
+        partials = partials.repartition(n_partials, F.spark_partition_id()).mapInArrow(add_partials, _SUMS_SCHEMA)
     return Totals(basis, total_of(partials.toArrow().to_batches()))
 
 

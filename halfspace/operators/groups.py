@@ -2,10 +2,11 @@
 
 A group of at most ``max_task_rows`` rows is trained from start to finish inside one task. Larger
 groups never meet in a task: they stay where they lie and advance together in shared Spark jobs.
-Both ways give the same model.
+Both ways give the same model, and a null key is a group like any other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfspace.errors import require
-from halfspace.frames import lookup, map_pages, small_frame, spread_groups
-from halfspace.kernels import example_matrix, group_descent, group_perceptron, logistic_sums
+from halfspace.frames import cached, expected_partitions, lookup, map_pages, small_frame
+from halfspace.kernels import example_matrix, group_descent, group_perceptron, key_groups, logistic_sums
 from halfspace.model import basis_for
 from halfspace.operators.blocks import Target, cached_blocks
 from halfspace.operators.logistic import Descent, Learner, final_states
@@ -26,7 +27,9 @@ from halfspace.sources.scratch import materialize
 # A group is small if it has at most this many rows, and its expanded terms take at most 128 MB.
 MAX_TASK_ROWS = 250_000
 MAX_TASK_CELLS = 16_000_000
+
 LARGE_GROUPS_PER_PAGE = 4096
+_RESULTS_PER_BATCH = 1024
 
 
 def logistic_per_group(
@@ -37,16 +40,12 @@ def logistic_per_group(
     degree: int = 1,
     max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
-    """A table of models: ``key``, ``weights``, ``n_rows``, ``loss``, ``cost``, ``accuracy`` and ``degree``.
-
-    A null key is a group like any other.
-    """
+    """A table of models: ``key``, ``weights``, ``n_rows``, ``loss``, ``cost``, ``accuracy`` and ``degree``."""
     basis = basis_for(degree, n_features)
     learning_rate, steps, l2 = descent.learning_rate, descent.steps, descent.l2
     strengths = descent.strengths(basis.width)
 
-    def fit_small(group: pa.Table) -> tuple:
-        matrix = example_matrix(group.combine_chunks().to_batches()[0])
+    def fit_small(matrix: np.ndarray) -> tuple:
         weights = group_descent(basis, matrix, learning_rate, steps, strengths)
         n_rows, loss, *_, correct = logistic_sums(basis, matrix, weights[None], np.ones(1), None)[0].tolist()
         penalty = l2 * (weights[1:] @ weights[1:])
@@ -57,12 +56,12 @@ def logistic_per_group(
         with cached_blocks(rows, F.col("group_no")) as blocks:
             states = final_states(blocks, basis, [Learner(descent, target=target) for target in targets])
             accuracies = blocks.accuracies(basis, [state.weights for state in states], targets)
-        return [(state.weights, state.n_rows, state.loss, state.cost, share) for state, share in zip(states, accuracies)]
+        return [(s.weights, s.n_rows, s.loss, s.cost, accuracy) for s, accuracy in zip(states, accuracies)]
 
-    schema = "weights array<double>, n_rows bigint, loss double, cost double, accuracy double"
     rows = examples.select(key, "features", "label")
-    limit = min(max_task_rows, MAX_TASK_CELLS // basis.width)
-    return _fit_groups(rows, key, limit, schema, fit_small, fit_large).withColumn("degree", F.lit(degree))
+    large = _large_groups(rows, key, min(max_task_rows, MAX_TASK_CELLS // basis.width))
+    schema = "weights array<double>, n_rows bigint, loss double, cost double, accuracy double"
+    return _fit_groups(rows, key, large, schema, fit_small, fit_large).withColumn("degree", F.lit(degree))
 
 
 def perceptron_per_group(
@@ -76,32 +75,45 @@ def perceptron_per_group(
     """A table of ``key``, ``n_rows``, ``weights``, ``updates`` and ``separated``.
 
     Each group is trained until no row violates its weights (``separated``) or for ``max_updates``.
+    Only the first copy of a point can ever be the first violation, so if any group is large, copies
+    are merged beforehand; on a grid of points that usually leaves only small groups.
     """
     require(max_updates >= 0, "the number of updates cannot be negative")
-    sorting = [(name, "ascending") for name in order]
 
-    def fit_small(group: pa.Table) -> tuple:
-        ordered = group.sort_by(sorting, null_placement="at_start").combine_chunks()
-        return group.num_rows, *group_perceptron(example_matrix(ordered.to_batches()[0]), max_updates)
+    def fit_small(matrix: np.ndarray) -> tuple:
+        return group_perceptron(matrix, max_updates)
 
     def fit_large(rows: DataFrame, n_groups: int) -> list[tuple]:
-        return train_groups_together(rows, n_groups, n_features, order, max_updates)
+        with cached(rows):
+            return train_groups_together(rows, n_groups, n_features, ["place"], max_updates)
 
-    schema = "n_rows bigint, weights array<double>, updates int, separated boolean"
-    rows = examples.select(*dict.fromkeys([key, *order, "features", "label"]))
     limit = min(max_task_rows, MAX_TASK_CELLS // (n_features + 1))
-    return _fit_groups(rows, key, limit, schema, fit_small, fit_large)
+    points = examples.select(key, "features", "label", F.struct(*order).alias("place"))
+    if (large := _large_groups(points, key, limit)) is not None:
+        points = materialize(points.groupBy(key, "features", "label").agg(F.min("place").alias("place")), "points")
+        large = _large_groups(points, key, limit)
+    schema = "weights array<double>, updates int, separated boolean"
+    fits = _fit_groups(points, key, large, schema, fit_small, fit_large, order=["place"])
+    sizes = examples.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("n_rows"))
+    return fits.join(sizes, F.col(key).eqNullSafe(F.col("_key"))).select(key, "n_rows", *fits.columns[1:])
+
+
+def _large_groups(rows: DataFrame, key: str, max_task_rows: int) -> DataFrame | None:
+    """The keys with too many rows for one task, each with its ``_size``; ``None`` if there are none."""
+    large = rows.groupBy(key).agg(F.count("*").alias("_size")).where(F.col("_size") > max_task_rows)
+    return None if large.isEmpty() else materialize(large, "large-groups")
 
 
 def _fit_groups(
     rows: DataFrame,
     key: str,
-    max_task_rows: int,
+    large: DataFrame | None,
     result_schema: str,
-    fit_small: Callable[[pa.Table], tuple],
+    fit_small: Callable[[np.ndarray], tuple],
     fit_large: Callable[[DataFrame, int], list[tuple]],
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Send each group to ``fit_small`` whole, or with its page of large groups to ``fit_large``.
+    """Send each group to ``fit_small`` as one matrix, or with its page of large groups to ``fit_large``.
 
     ``fit_large`` gets rows whose ``group_no`` counts from 0, and returns one result per number.
     """
@@ -110,12 +122,18 @@ def _fit_groups(
     schema = StructType([*StructType().add(key, key_type), *StructType.fromDDL(result_schema)])
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_in_task(group: pa.Table) -> pa.Table:
-        values = (group[key][0].as_py(), *fit_small(group))
-        return pa.table([[value] for value in values], schema=arrow_schema)
+    def fit_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fits = (
+            (value, *fit_small(np.hstack([example_matrix(run) for run in runs])))
+            for (value,), runs in key_groups(batches, [key])
+        )
+        for results in batched(fits, _RESULTS_PER_BATCH):
+            yield pa.record_batch([list(values) for values in zip(*results)], schema=arrow_schema)
 
     def fit_in_tasks(small: DataFrame) -> DataFrame:
-        return spread_groups(small, key).groupBy(key).applyInArrow(fit_in_task, schema)
+        # The task count is fixed because adaptive execution goes by bytes and would merge slow tasks.
+        by_group = small.repartition(expected_partitions(rows), key)
+        return by_group.sortWithinPartitions(key, *order).mapInArrow(fit_each, schema)
 
     def fit_page(page: Sequence[Row]) -> DataFrame:
         keys = [row[key] for row in page]
@@ -123,9 +141,7 @@ def _fit_groups(
         results = fit_large(lookup(rows, numbers, key).where(F.col("group_no").isNotNull()), len(keys))
         return small_frame(spark, [(value, *result) for value, result in zip(keys, results)], schema)
 
-    large = rows.groupBy(key).agg(F.count("*").alias("_size")).where(F.col("_size") > max_task_rows)
-    if large.isEmpty():
+    if large is None:
         return fit_in_tasks(rows)
-    large = materialize(large, "large-groups")
     small = lookup(rows, large, key).where(F.col("_size").isNull()).drop("_size")
     return fit_in_tasks(small).unionByName(map_pages(large, LARGE_GROUPS_PER_PAGE, fit_page))

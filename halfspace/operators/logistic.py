@@ -18,17 +18,11 @@ from halfspace.frames import map_pages, small_frame
 from halfspace.kernels import Basis, descent_step, exact_curvature
 from halfspace.model import LinearModel, basis_for, padded_weights, shared_basis
 from halfspace.operators.blocks import Blocks, Target, cached_blocks
-from halfspace.operators.lookahead import Forecast
+from halfspace.operators.lookahead import Forecast, affordable_horizon
 from halfspace.operators.progress import LogisticFit, Progress, State, state_of
 
 MODELS_PER_DESCENT = 256
 
-# Looking ahead needs a Hessian per forecast step. It is given up for bases with more distinct
-# products than this, and otherwise limited so that the sums of one task stay within 16 MB.
-MAX_LOOKAHEAD_PRODUCTS = 4096
-_MAX_SUMS_PER_TASK = 2_000_000
-_MAX_HORIZON = 512
-
 
 @dataclass(frozen=True)
 class Descent:
@@ -68,10 +62,11 @@ class Learner:
     target: Target = Target()
 
 
-def descend(blocks: Blocks, basis: Basis, learners: Sequence[Learner], first_step: int = 0) -> Iterator[list[list[State]]]:
+def descend(
+    blocks: Blocks, basis: Basis, learners: Sequence[Learner], first_step: int = 0
+) -> Iterator[list[list[State]]]:
     """After each scan, yield the states that it settled for each learner, beginning with ``first_step``."""
-    affordable = _MAX_SUMS_PER_TASK // (len(learners) * (basis.width + basis.n_products))
-    horizon = min(affordable, _MAX_HORIZON) if basis.n_products <= MAX_LOOKAHEAD_PRODUCTS and affordable >= 4 else 1
+    horizon = affordable_horizon(basis, len(learners))
     starts = [np.zeros(basis.width) if learner.start is None else learner.start for learner in learners]
 
     def forecast_from(start: Sequence[float], descent: Descent) -> Forecast:
@@ -94,7 +89,9 @@ def descend(blocks: Blocks, basis: Basis, learners: Sequence[Learner], first_ste
         yield states
 
 
-def states_at(blocks: Blocks, basis: Basis, learners: Sequence[Learner], steps: Sequence[int]) -> list[dict[int, State]]:
+def states_at(
+    blocks: Blocks, basis: Basis, learners: Sequence[Learner], steps: Sequence[int]
+) -> list[dict[int, State]]:
     """Run :func:`descend` to its end and keep each learner's states at the given steps."""
     kept: list[dict[int, State]] = [{} for _ in learners]
     for scan in descend(blocks, basis, learners):
@@ -157,7 +154,8 @@ def continue_models(examples: DataFrame, models: DataFrame, descent: Descent = D
     def trained(stored: Sequence[LinearModel]) -> Iterator[tuple]:
         learners = [Learner(descent, model.weights, Target(model.positive_label)) for model in stored]
         for model, states in zip(stored, states_at(blocks, shared_basis(stored), learners, (0, descent.steps))):
-            yield model.model_name, model.degree, states[descent.steps].weights, states[0].loss, states[descent.steps].loss
+            first, last = states[0], states[descent.steps]
+            yield model.model_name, model.degree, last.weights, first.loss, last.loss
 
     def train_page(page: Sequence[Row]) -> DataFrame:
         rows = trained([LinearModel.from_row(row) for row in page]) if page else []

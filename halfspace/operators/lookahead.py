@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from halfspace.kernels import Basis
 from halfspace.operators.blocks import Totals
 
 # The distance between two weight vectors is the root mean square difference of their scores. A
@@ -29,6 +30,12 @@ SETTLED_DISTANCE = 3e-6
 # A forecast step that the replay moved by less than this is likely to settle in the next scan.
 _STEADY_DISTANCE = 5e-3
 
+# Each forecast step needs a Hessian. Looking ahead is given up for bases with more distinct products
+# than this, and otherwise limited so that the sums of one task stay within about 16 MB.
+MAX_PRODUCTS = 4096
+_MAX_SUMS_PER_TASK = 2_000_000
+_MAX_HORIZON = 512
+
 
 class SettledStep(NamedTuple):
     """The weights after ``step`` updates, and their loss summed over all rows."""
@@ -38,8 +45,8 @@ class SettledStep(NamedTuple):
     loss: float
 
 
-class _Probe(NamedTuple):
-    """A forecast point, ``offset`` steps ahead, with what a scan measured there."""
+class Probe(NamedTuple):
+    """A forecast point, ``offset`` steps ahead, with the sums that a scan measured there."""
 
     offset: int
     weights: np.ndarray
@@ -50,6 +57,22 @@ class _Probe(NamedTuple):
             return self.totals.gradient
         return self.totals.gradient + self.totals.hessian @ (weights - self.weights)
 
+    def loss_at(self, weights: np.ndarray) -> float:
+        mean_gradient = (self.totals.gradient + self.gradient_at(weights)) / 2
+        return float(self.totals.loss + (weights - self.weights) @ mean_gradient)
+
+
+def score_distance(first: np.ndarray, second: np.ndarray, at_zero: Totals) -> float:
+    """At zero weights the Hessian is a quarter of the summed products of all terms, which gives the distance."""
+    shift = first - second
+    return np.sqrt(abs(4 * (shift @ at_zero.hessian @ shift) / at_zero.n_rows))
+
+
+def affordable_horizon(basis: Basis, n_models: int) -> int:
+    """How many steps each of several models can forecast in one scan; 1 if Hessians cost too much."""
+    horizon = min(_MAX_SUMS_PER_TASK // (n_models * (basis.width + basis.n_products)), _MAX_HORIZON)
+    return horizon if basis.n_products <= MAX_PRODUCTS and horizon >= 4 else 1
+
 
 class Forecast:
     """The part of one descent that is not settled yet.
@@ -77,7 +100,7 @@ class Forecast:
     def advance(self, totals: Totals) -> list[SettledStep]:
         """Replay the descent with the totals of :meth:`points_to_measure` and return what that settles."""
         self._at_zero = self._at_zero or totals[-1]
-        probes = [_Probe(offset, self._path[offset], totals[no]) for no, offset in enumerate(self._offsets)]
+        probes = [Probe(offset, self._path[offset], totals[no]) for no, offset in enumerate(self._offsets)]
         settled, weights = self._settle(probes)
         self.open_steps = self.open_steps[len(settled) :]
         path = [weights]
@@ -90,17 +113,15 @@ class Forecast:
         self._plan_scan(path, earlier=self._path[len(settled) :])
         return settled
 
-    def _settle(self, probes: list[_Probe]) -> tuple[list[SettledStep], np.ndarray]:
+    def _settle(self, probes: list[Probe]) -> tuple[list[SettledStep], np.ndarray]:
         """Follow the descent for as long as it stays next to the probes. Also returns the weights after that."""
         settled, weights = [], probes[0].weights
         for offset, step in enumerate(self.open_steps):
             probe = probes[bisect_right(self._offsets, offset) - 1]
-            if offset and not (self._horizon > 1 and self._distance(weights, probe.weights) <= SETTLED_DISTANCE):
+            if offset and not self._distance(weights, probe.weights) <= SETTLED_DISTANCE:
                 break
-            gradient = probe.gradient_at(weights)
-            loss = probe.totals.loss + (weights - probe.weights) @ (probe.totals.gradient + gradient) / 2
-            settled.append(SettledStep(step, weights, float(loss)))
-            weights = self._update(weights, gradient, probe.totals.n_rows)
+            settled.append(SettledStep(step, weights, probe.loss_at(weights)))
+            weights = self._update(weights, probe.gradient_at(weights), probe.totals.n_rows)
         return settled, weights
 
     def _plan_scan(self, path: list[np.ndarray], earlier: list[np.ndarray]) -> None:
@@ -111,11 +132,10 @@ class Forecast:
         self._path = path
 
     def _distance(self, first: np.ndarray, second: np.ndarray) -> float:
-        shift = first - second
-        return np.sqrt(abs(4 * (shift @ self._at_zero.hessian @ shift) / self._at_zero.n_rows))
+        return score_distance(first, second, self._at_zero) if self._horizon > 1 else math.inf
 
 
-def _estimated_gradient(probes: list[_Probe], offset: int, weights: np.ndarray) -> np.ndarray:
+def _estimated_gradient(probes: list[Probe], offset: int, weights: np.ndarray) -> np.ndarray:
     """Cubic Hermite interpolation along the chord between two probes, plus a linear correction off it."""
     index = bisect_right(probes, offset, key=lambda probe: probe.offset) - 1
     if index == len(probes) - 1 or probes[index].offset == offset:

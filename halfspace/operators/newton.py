@@ -15,13 +15,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfspace.errors import require
+from halfspace.errors import NoUsableRowsError, require
+from halfspace.frames import spread
 from halfspace.functions.randomness import shuffle_key
 from halfspace.kernels import Basis, exact_curvature, guarded_curvature
 from halfspace.model import LinearModel, basis_for
-from halfspace.operators.blocks import Blocks, Totals, cached_blocks
+from halfspace.operators.blocks import Blocks, Totals, cached_blocks, logistic_totals
 from halfspace.operators.logistic import Descent
 from halfspace.operators.progress import LogisticFit, Progress, State, state_of
+from halfspace.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -128,27 +130,34 @@ def fit_minibatch(
 
     Every batch keeps the quadratic approximation of its loss from its last visit, and an update
     moves to the minimum of their sum (incremental Newton; Rodomanov and Kropotov, 2016). Training
-    ends when a whole pass gains less than ``tolerance`` in cost, or after ``max_passes``.
+    ends when a whole pass gains less than ``tolerance`` in cost, or after ``max_passes``. The
+    batches are written apart once, so that an update reads no rows but its own.
     """
     require(l2 > 0, "mini-batch training needs a positive L2 strength")
     require(n_batches >= 1 and max_passes >= 1, "n_batches and max_passes must be at least 1")
-    batch_of_row = F.pmod(shuffle_key(F.col(id_column), seed, "minibatch"), F.lit(n_batches))
-    with cached_blocks(examples, batch_of_row) as blocks:
-        basis = basis_for(degree, blocks.n_features)
-        weights = np.zeros(basis.width)
-        hessians = np.zeros((n_batches, basis.width, basis.width))
-        pulls = np.zeros((n_batches, basis.width))
-        passes, gain = 0, math.inf
-        while passes < max_passes and gain >= tolerance:
-            passes, gain = passes + 1, 0.0
-            for batch in range(n_batches):
-                totals = blocks.only(batch).totals(basis, weights[None], curvature=guarded_curvature)[0]
-                hessians[batch] = totals.hessian
-                pulls[batch] = totals.hessian @ weights - totals.gradient
-                hessian = hessians.sum(axis=0) + np.diag(2 * _penalty(l2, basis.width))
-                move = _solve(hessian, pulls.sum(axis=0)) - weights
-                weights, gain = weights + move, gain + move @ hessian @ move / (2 * blocks.n_rows)
-        final = state_of(passes * n_batches, weights, blocks.n_rows, blocks.totals(basis, weights[None]).loss[0], l2)
+    batch_of_row = F.pmod(shuffle_key(F.col(id_column), seed, "minibatch"), F.lit(n_batches)).alias("batch")
+    stored = materialize(spread(examples).select("features", "label", batch_of_row), "batches", partition_by="batch")
+    if (first := stored.first()) is None:
+        raise NoUsableRowsError
+    basis = basis_for(degree, len(first.features))
+    weights = np.zeros(basis.width)
+    hessians = np.zeros((n_batches, basis.width, basis.width))
+    pulls = np.zeros((n_batches, basis.width))
+    passes, gain = 0, math.inf
+    while passes < max_passes and gain >= tolerance:
+        gain_sum = n_rows = 0.0
+        for batch in range(n_batches):
+            rows = stored.where(F.col("batch") == batch)
+            totals = logistic_totals(rows, basis, weights[None], curvature=guarded_curvature)[0]
+            hessians[batch], pulls[batch] = totals.hessian, totals.hessian @ weights - totals.gradient
+            hessian = hessians.sum(axis=0) + np.diag(2 * _penalty(l2, basis.width))
+            move = _solve(hessian, pulls.sum(axis=0)) - weights
+            weights = weights + move
+            gain_sum += move @ hessian @ move / 2
+            n_rows += totals.n_rows
+        passes, gain = passes + 1, gain_sum / n_rows
+    totals = logistic_totals(stored, basis, weights[None])[0]
+    final = state_of(passes * n_batches, weights, totals.n_rows, totals.loss, l2)
     logger.info("mini-batch training took %d passes over %d rows", passes, final.n_rows)
     return MinibatchFit(LinearModel(final.weights, degree), final, passes)
 

@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfspace.frames import lookup, small_frame
-from halfspace.functions.numeric import quoted
+from halfspace.functions.numeric import constant, quoted
 from halfspace.operators.examples import union_classes
 from halfspace.sources.scratch import materialize
 
@@ -29,12 +28,11 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], output: str = "r
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ranges.withColumn("_place", F.monotonically_increasing_id()), "sorted")
-    placed = placed.withColumn("_range", F.shiftright("_place", _ROW_BITS))
-    sizes = sorted(placed.groupBy("_range").count().collect())
-    starts = accumulate((size for _, size in sizes), initial=0)
-    shifts = [(range_no, start - (range_no << _ROW_BITS)) for (range_no, _), start in zip(sizes, starts)]
-    shifted = lookup(placed, small_frame(rows.sparkSession, shifts, "_range bigint, _shift bigint"), "_range")
-    return shifted.select((F.col("_place") + F.col("_shift")).alias(output), *map(quoted, rows.columns))
+    range_no = F.shiftright("_place", _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(range_no).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    position = constant(starts, "array<bigint>")[range_no] + F.col("_place") % (1 << _ROW_BITS)
+    return placed.select(position.alias(output), *map(quoted, rows.columns))
 
 
 def stack_classes(tables: Mapping[int, DataFrame], id_column: str) -> DataFrame:

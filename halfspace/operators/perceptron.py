@@ -1,8 +1,8 @@
 """The perceptron, with one update per step.
 
 A step finds the first row, in a given order, that the weights fail to put strictly on its own side
-and adds that row to them. The search is a distributed minimum; the updates are sequential by
-nature, so each costs one job. Label 1 is the positive class and any other label the negative one.
+and adds that row to them. The search is a distributed minimum over all rows; the updates are
+sequential by nature. Label 1 is the positive class and any other label the negative one.
 """
 
 from collections.abc import Sequence
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from halfspace.errors import NoUsableRowsError, require
 from halfspace.frames import cached, lookup, small_frame
 from halfspace.functions.linear import affine_score
+from halfspace.kernels import UNUSABLE_FEATURES
 from halfspace.model import LinearModel
 from halfspace.operators.scoring import score_models
 
+EARLIEST_ROWS = 32
+
 
 @dataclass(frozen=True)
 class PerceptronStep:
@@ -54,53 +57,63 @@ def fit_perceptron(
 ) -> PerceptronFit:
     """Take ``steps`` steps from zero weights. ``order`` must tell all rows apart.
 
-    Once no row violates, the remaining steps are recorded without being run.
+    The first scan finds the earliest few rows, not just the first. A violation among those precedes
+    any other, so only a step that finds none there needs another scan of the whole table. Once no
+    row violates at all, the remaining steps are recorded without being run.
     """
     require(steps >= 1, "the perceptron needs at least one step")
-    with cached(examples.select(*dict.fromkeys([*order, "features", "label"]))) as rows:
-        found = rows.orderBy(*order).first()
-        if found is None:
-            raise NoUsableRowsError
-        trace = [PerceptronStep(found, (0.0 + _correction(found)).tolist())]
+    examples = examples.select(*dict.fromkeys([*order, "features", "label"]))
+    earliest = examples.orderBy(*order).take(EARLIEST_ROWS)
+    if not earliest:
+        raise NoUsableRowsError
+    require(all(row.features and np.isfinite(_correction(row)).all() for row in earliest), UNUSABLE_FEATURES)
+    weights, trace = np.zeros(len(earliest[0].features) + 1), []
+    with cached(examples) as rows:
         while len(trace) < steps:
-            weights = trace[-1].weights
-            if found is not None:
-                scored = rows.withColumn("_score", _checked(LinearModel(weights).score()))
-                found = scored.where(violates(F.col("_score"))).drop("_score").orderBy(*order).first()
-            trace.append(PerceptronStep(found, weights if found is None else (weights + _correction(found)).tolist()))
-    return PerceptronFit(LinearModel(trace[-1].weights, rule="sign", negative_label=negative_label), trace)
+            known = next((row for row in earliest if _margin(row, weights) <= 0), None)
+            found = known or _first_violation(rows, weights, order)
+            if found is None:
+                break
+            weights = weights + _correction(found)
+            trace.append(PerceptronStep(found, weights.tolist()))
+    trace += [PerceptronStep(None, weights.tolist())] * (steps - len(trace))
+    return PerceptronFit(LinearModel(weights, rule="sign", negative_label=negative_label), trace)
 
 
 def train_groups_together(
     examples: DataFrame, n_groups: int, n_features: int, order: Sequence[str], max_updates: int
-) -> list[tuple[int, list[float], int, bool]]:
+) -> list[tuple[list[float], int, bool]]:
     """One perceptron per ``group_no``, all advanced by the same job in each step.
 
-    Returns each group's row count, weights, number of updates and whether it ended separated.
+    Returns each group's weights, number of updates and whether it ended separated.
     """
     weights = np.zeros((n_groups, n_features + 1))
     updates = [0] * n_groups
     violated = set(range(n_groups))
     score = affine_score(F.col("features"), F.col("weights"), n_features)
     first = F.min_by(F.struct("features", "label"), F.struct(*order))
-    with cached(examples) as rows:
-        sizes = dict(rows.groupBy("group_no").count().collect())
-        for step in range(max_updates + 1):
-            current = [(no, weights[no]) for no in violated]
-            models = small_frame(rows.sparkSession, current, "group_no int, weights array<double>")
-            found = lookup(rows, models, "group_no").where(violates(score)).groupBy("group_no").agg(first).collect()
-            violated = {no for no, _ in found}
-            if step == max_updates or not violated:
-                break
-            for no, row in found:
-                weights[no] += _correction(row)
-                updates[no] += 1
-    return [(sizes[no], weights[no].tolist(), updates[no], no not in violated) for no in range(n_groups)]
+    for step in range(max_updates + 1):
+        current = [(no, weights[no]) for no in violated]
+        models = small_frame(examples.sparkSession, current, "group_no int, weights array<double>")
+        found = lookup(examples, models, "group_no").where(violates(score)).groupBy("group_no").agg(first).collect()
+        violated = {no for no, _ in found}
+        if step == max_updates or not violated:
+            break
+        for no, row in found:
+            weights[no] += _correction(row)
+            updates[no] += 1
+    return [(weights[no].tolist(), updates[no], no not in violated) for no in range(n_groups)]
 
 
 def _correction(row: Row) -> np.ndarray:
     return (1.0 if row.label == 1 else -1.0) * np.array([1.0, *row.features], dtype=float)
 
 
-def _checked(score: Column) -> Column:
-    return F.coalesce(score, F.raise_error("feature vectors must be finite and equally long; validate the rows first"))
+def _margin(row: Row, weights: np.ndarray) -> float:
+    """Added from left to right, as Spark does, so that both agree on a point that lies on the boundary."""
+    return np.cumsum(_correction(row) * weights)[-1]
+
+
+def _first_violation(rows: DataFrame, weights: np.ndarray, order: Sequence[str]) -> Row | None:
+    score = F.coalesce(LinearModel(weights).score(), F.raise_error(UNUSABLE_FEATURES))
+    return rows.where(violates(score)).orderBy(*order).first()

@@ -8,7 +8,7 @@ is above zero. Tasks return one count per candidate and group, never one row per
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,14 @@ from pyspark.sql.types import StructType
 from halfspace.errors import NoUsableRowsError, require
 from halfspace.frames import map_pages, small_frame, spread
 from halfspace.functions.randomness import normal
-from halfspace.kernels import example_matrix, key_runs, positive_side_counts
+from halfspace.kernels import example_matrix, key_groups, positive_side_counts
 from halfspace.model import LinearModel
 from halfspace.sources.scratch import materialize
 
 CANDIDATES_PER_PAGE = 16_384
 
+# Counting gets cheaper per row the more rows it sees together.
+_BATCHES_AT_ONCE = 16
 _COUNTS = ("n_rows", "false_negatives", "false_positives")
 
 
@@ -68,16 +70,16 @@ def error_counts(
         weights = np.array([row.weights for row in page])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            runs = (run for batch in batches for run in key_runs(batch, keys))
-            for _, group in groupby(runs, key=lambda run: [run[key][0].as_py() for key in keys]):
+            for _, runs in key_groups(batches, keys):
                 counts = np.zeros((3, len(ids)), dtype=np.int64)
-                for run in group:
-                    matrix = example_matrix(run)
+                for gathered in batched(runs, _BATCHES_AT_ONCE):
+                    matrix = np.hstack([example_matrix(run) for run in gathered])
                     positive = matrix[-1] == positive_label
-                    counts[0] += run.num_rows
+                    counts[0] += len(positive)
                     counts[1] += positive.sum() - positive_side_counts(matrix[:-1].compress(positive, 1), weights)
                     counts[2] += positive_side_counts(matrix[:-1].compress(~positive, 1), weights)
-                yield pa.record_batch([*(pa.repeat(run[key][0], len(ids)) for key in keys), ids, *counts], names)
+                key_columns = [pa.repeat(gathered[0][key][0], len(ids)) for key in keys]
+                yield pa.record_batch([*key_columns, ids, *counts], names)
 
         return rows.mapInArrow(count, schema)
 

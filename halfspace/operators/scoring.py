@@ -1,6 +1,5 @@
 """Applying tables of models to rows. To apply one model, see :meth:`LinearModel.transform`."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from halfspace.frames import lookup, map_pages
 from halfspace.functions.linear import affine_score, predicted_label
+from halfspace.functions.numeric import constant
 from halfspace.model import MAX_INLINE_FEATURES, MODEL_SCHEMA, LinearModel, scores_of, shared_basis
 
 MODELS_PER_PAGE = 128
@@ -28,8 +28,7 @@ def apply_models(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     The prediction is a label, chosen by the model's own rule. It is null, as is the score, where
     ``features`` is not a complete, finite vector.
     """
-    # Catalyst folds this into one constant, so the generated code does not grow with the models.
-    listed = F.from_json(F.lit(json.dumps([asdict(model) for model in models])), f"array<struct<{MODEL_SCHEMA}>>")
+    listed = constant([asdict(model) for model in models], f"array<struct<{MODEL_SCHEMA}>>")
     model = F.col("_model")
     n_terms = shared_basis(models).width - 1 if models else 0
     if n_terms <= MAX_INLINE_FEATURES and all(each.degree == 1 for each in models):

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfspace.frames import spread
 from halfspace.operators.encoding import (
     Vocabulary,
     encode_columns,
@@ -49,7 +50,7 @@ def run_one_hot(rows: DataFrame, output_folder: str) -> EncodingResult:
     vocabulary = fit_vocabulary(rows)
     table = VersionedFolder(rows.sparkSession, f"{output_folder}/encoded")
     with session_settings(rows.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        table.publish(encode_columns(rows, vocabulary))
+        table.publish(encode_columns(spread(rows), vocabulary))
     vocabulary.save(f"{output_folder}/vocabulary")
     encoded = encode_indicators(rows, vocabulary).drop(*vocabulary.columns, "unseen_column")
     return EncodingResult(vocabulary, table.latest_path(), encoded)

@@ -38,7 +38,8 @@ def holdout_evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train and test errors of random search, its budget cross-validated on all readings."""
     readings = read_table(spark, folder, "animal_readings")
     settings = Holdout(positive_label=DOG, validate_on_test_rows=True)
-    return _holdout_errors(run_holdout(readings, "reading_id", PET_FEATURES, settings, scratch_folder(spark, "holdout")))
+    output = scratch_folder(spark, "holdout")
+    return _holdout_errors(run_holdout(readings, "reading_id", PET_FEATURES, settings, output))
 
 
 def holdout_evaluate(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,8 @@ def select_best_k(spark: SparkSession, folder: str) -> DataFrame:
 def lambda_steps_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Training cost and accuracy of the degree-15 model for five L2 strengths and four step counts."""
     strengths, step_counts = (0, 1, 7, 50, 500), (12, 24, 48, 96)
-    sweep = selection.sweep_penalties(inputs.ring_examples(spark, folder), L2_DESCENT, strengths, step_counts, L2_DEGREE)
+    examples = inputs.ring_examples(spark, folder)
+    sweep = selection.sweep_penalties(examples, L2_DESCENT, strengths, step_counts, L2_DEGREE)
     return sweep.select(F.col("l2").cast("int").alias("lam"), "n_steps", "cost", "accuracy")
 
 

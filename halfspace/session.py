@@ -9,8 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Training runs one short Python job per step; TCP loopback adds tens of milliseconds to each.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # Recording a call site for every Column operation makes building expressions several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -5,13 +5,18 @@ cannot name a line's number or fault, keeps trailing comments and takes ``0.25d`
 Files that the library exports are written and read back with the CSV source itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfspace.frames import lookup
 from halfspace.functions.numeric import all_finite
+from halfspace.kernels import key_groups
+from halfspace.sources.scratch import materialize
 from halfspace.sources.versions import VersionedFolder
 
 POINT_COLUMNS = ("feature1", "feature2", "label")
@@ -29,23 +34,34 @@ _EXPORT_OPTIONS = {"header": "true", "nanValue": "NaN", "positiveInf": "Infinity
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line_text`` of every file in a folder.
 
-    Large files stay split across tasks: lines are counted per split, and each line's number is its
-    place in its split plus the lengths of the splits before it.
+    No line is shuffled, and large files stay split across tasks. A line's number is its place in its
+    split plus the lengths of the splits before it, which a second scan of just those files counts.
     """
     text = spark.read.schema("line_text string").text(folder, lineSep="\n")
-    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    lines = text.select(
-        escaped_name.alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("sequence"),
-        "line_text",
-    )
-    splits = lines.groupBy("file", "split").agg(F.count("*").alias("length"), F.max("sequence").alias("last"))
-    last_line_no = F.sum("length").over(Window.partitionBy("file").orderBy("split"))
-    shifts = splits.select("file", "split", (last_line_no - F.col("last")).alias("shift"))
-    return lines.join(shifts, ["file", "split"]).select(
-        F.url_decode("file").alias("file_name"), (F.col("sequence") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    start = F.col("_metadata.file_block_start").alias("start")
+
+    def number_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in key_groups(batches, ["file_name", "start"]):
+            seen = 0
+            for run in runs:
+                yield run.append_column("place", pa.array(seen + np.arange(1, run.num_rows + 1)))
+                seen += run.num_rows
+
+    schema = "file_name string, start bigint, line_text string, place bigint"
+    lines = text.select(name, start, "line_text").mapInArrow(number_within_splits, schema)
+    splits = text.where(F.col("_metadata.file_size") > _smallest_split(spark)).groupBy(name, start).count()
+    before = F.sum("count").over(Window.partitionBy("file_name").orderBy("start")) - F.col("count")
+    split = F.struct("file_name", "start").alias("split")
+    offsets = materialize(splits.select(split, before.alias("before")), "line-offsets")
+    line_no = F.col("place") + F.coalesce("before", F.lit(0))
+    return lookup(lines.select("*", split), offsets, "split").select("file_name", line_no.alias("line_no"), "line_text")
+
+
+def _smallest_split(spark: SparkSession) -> int:
+    """Spark never splits a file of at most this many bytes."""
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> DataFrame:
@@ -71,11 +87,11 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> Dat
         .when(F.size(F.split(content, ",", len(columns) + 1)) != len(columns), "field_count")
         .otherwise("not_number")
     )
-    # The one-element explode keeps Catalyst from copying the parse into every later filter.
+    # The one-element explodes keep Catalyst from copying the parse into every later filter.
     parsed = (
         lines.withColumn("_content", F.substring_index("line_text", "#", 1))
         .withColumn("_values", F.explode_outer(F.array(numbers)))
-        .withColumn("status", status)
+        .withColumn("status", F.explode_outer(F.array(status)))
     )
     typed = [F.when(F.col("status") == "ok", values[index]).alias(name) for index, name in enumerate(columns)]
     return parsed.select(*lines.columns, "status", *typed)

@@ -14,7 +14,7 @@ from halfspace.session import session_settings
 AVAILABLE_NOW = MappingProxyType({"availableNow": True})
 
 # The ids seen so far outgrow any heap, so state lives in RocksDB and only its changes are uploaded.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -65,5 +65,7 @@ def for_each_new_batch(
 
 
 def _start(writer: DataStreamWriter, rows: DataFrame, folder: str, trigger: Mapping) -> StreamingQuery:
-    with session_settings(rows.sparkSession, _STATE_SETTINGS):
+    spark = rows.sparkSession
+    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    with session_settings(spark, unset):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()

@@ -2,10 +2,12 @@
 
 A day's step is a sum over its rows at weights that the earlier days have fixed. The sum is stored
 with the day, so a day that arrives in several batches gives the same model as one that arrives whole.
+A backlog of many days is worked off in a few scans, in the way of :mod:`halfspace.operators.lookahead`.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from datetime import date
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfspace.errors import require
 from halfspace.frames import cached, small_frame
-from halfspace.kernels import Basis
-from halfspace.operators.blocks import cached_blocks
+from halfspace.kernels import Basis, exact_curvature
+from halfspace.operators.blocks import Blocks, Target, cached_blocks
+from halfspace.operators.lookahead import SETTLED_DISTANCE, Probe, affordable_horizon, score_distance
 from halfspace.sources.keyed_table import KeyedTable
 from halfspace.streaming.common import AVAILABLE_NOW, first_deliveries, for_each_new_batch
 
@@ -27,12 +30,25 @@ _SCHEMA = (
 
 
 class _Day(NamedTuple):
-    day: date
+    """The sums over a day's rows so far, at the weights that the day began with, and the step that they make."""
+
+    day: date | None
     n_rows: int
     loss_sum: float
-    gradient_sum: Sequence[float]
-    weights_before: Sequence[float]
-    weights: Sequence[float]
+    gradient_sum: np.ndarray
+    weights_before: np.ndarray
+    weights: np.ndarray
+
+    def on(self, day: date) -> "_Day":
+        """This same day, or a new and still empty one that begins where this one ended."""
+        return self if day == self.day else _Day(day, 0, 0.0, np.zeros(len(self.weights)), self.weights, self.weights)
+
+    def adding(self, probe: Probe, learning_rate: float) -> "_Day":
+        n_rows = self.n_rows + int(probe.totals.n_rows)
+        loss_sum = self.loss_sum + probe.loss_at(self.weights_before)
+        gradient_sum = self.gradient_sum + probe.gradient_at(self.weights_before)
+        weights = self.weights_before - learning_rate * gradient_sum / n_rows
+        return _Day(self.day, n_rows, loss_sum, gradient_sum, self.weights_before, weights)
 
 
 def start(
@@ -53,9 +69,8 @@ def start(
     table = _table(spark, folder)
 
     def apply(batch_no: int, batch: DataFrame) -> None:
-        latest = None if table.last_batch() is None else _Day(*table.read().orderBy(F.desc("day")).first())
         with cached(batch.drop(id_column)) as rows:
-            days = list(_advance(rows, latest, learning_rate))
+            days = list(_advance(rows, _latest_day(table), learning_rate))
         if days:
             table.upsert(batch_no, small_frame(spark, days, _SCHEMA))
 
@@ -70,25 +85,47 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _advance(rows: DataFrame, latest: _Day | None, learning_rate: float) -> Iterator[_Day]:
-    """The new state of each day in a batch, in order. Each takes one pass over its own rows."""
-    days = sorted(rows.select("day", F.unix_date("day")).distinct().collect())
-    if not days:
+    """The new state of each day in a batch, in order."""
+    day_numbers = dict(sorted(rows.select("day", F.unix_date("day")).distinct().collect()))
+    if not day_numbers:
         return
-    if latest and days[0].day < latest.day:
-        raise ValueError(f"rows of {days[0].day} arrived after those of {latest.day}")
+    if latest and min(day_numbers) < latest.day:
+        raise ValueError(f"rows of {min(day_numbers)} arrived after those of {latest.day}")
     with cached_blocks(rows, F.unix_date("day")) as blocks:
         basis = Basis(blocks.n_features)
         zeros = np.zeros(basis.width)
-        for day, day_no in days:
-            if latest is None or latest.day != day:
-                inherited = np.array(latest.weights) if latest else zeros
-                latest = _Day(day, 0, 0.0, zeros, inherited, inherited)
-            totals = blocks.only(day_no).totals(basis, np.array([latest.weights_before]))[0]
-            n_rows = latest.n_rows + int(totals.n_rows)
-            gradient_sum = latest.gradient_sum + totals.gradient
-            weights = latest.weights_before - learning_rate * gradient_sum / n_rows
-            latest = _Day(day, n_rows, latest.loss_sum + totals.loss, gradient_sum, latest.weights_before, weights)
-            yield latest
+        latest = latest or _Day(None, 0, 0.0, zeros, zeros, zeros)
+        for window in batched(day_numbers.items(), affordable_horizon(basis, n_models=2)):
+            settled = _settle(blocks, basis, dict(window), latest, learning_rate)
+            yield from settled
+            latest = settled[-1]
+
+
+def _settle(blocks: Blocks, basis: Basis, days: Mapping[date, int], latest: _Day, learning_rate: float) -> list[_Day]:
+    """Measure each day at a forecast of its starting weights and at zero, and replay, until all forecasts hold."""
+    settled: list[_Day] = []
+    forecasts = dict.fromkeys(days, latest.on(min(days)).weights_before)
+    while forecasts:
+        points = [point for weights in forecasts.values() for point in (weights, np.zeros(basis.width))]
+        targets = [Target(only_group=days[day]) for day in forecasts for _ in range(2)]
+        totals = blocks.totals(basis, np.array(points), targets, exact_curvature if len(forecasts) > 1 else None)
+        state, revised = settled[-1] if settled else latest, {}
+        for offset, (day, forecast) in enumerate(forecasts.items()):
+            state = state.on(day).adding(Probe(offset, forecast, totals[2 * offset]), learning_rate)
+            missed_by = offset and score_distance(state.weights_before, forecast, totals[2 * offset + 1])
+            if missed_by <= SETTLED_DISTANCE and not revised:
+                settled.append(state)
+            else:
+                revised[day] = state.weights_before
+        forecasts = revised
+    return settled
+
+
+def _latest_day(table: KeyedTable) -> _Day | None:
+    if table.last_batch() is None:
+        return None
+    day, n_rows, loss_sum, *vectors = table.read().orderBy(F.desc("day")).first()
+    return _Day(day, n_rows, loss_sum, *map(np.array, vectors))
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -1,10 +1,13 @@
 """Slow, plain NumPy statements of what the library computes, sharing no code with it."""
 
+from collections.abc import Callable
+
 import numpy as np
-from duckdb import DuckDBPyConnection
 
 from halfspace.queries import equivalent_sql
 
+RunSql = Callable[[str], list[tuple]]
+
 USABLE_PETS = "label IN (0, 1) AND isfinite(whisker_length) AND isfinite(ear_flappiness_index)"
 
 
@@ -13,7 +16,8 @@ def with_ones(features: np.ndarray) -> np.ndarray:
 
 
 def monomials(features: np.ndarray, degree: int) -> np.ndarray:
-    powers = sorted(((i, j) for i, j in np.ndindex(degree + 1, degree + 1) if i + j <= degree), key=lambda p: (sum(p), p[1]))
+    pairs = [pair for pair in np.ndindex(degree + 1, degree + 1) if sum(pair) <= degree]
+    powers = sorted(pairs, key=lambda pair: (sum(pair), pair[1]))
     return np.prod(np.asarray(features, dtype=float)[:, None] ** np.array(powers), axis=2)
 
 
@@ -48,7 +52,8 @@ def least_cost(design: np.ndarray, labels: np.ndarray, l2: float) -> float:
     weights = np.zeros(design.shape[1])
     for _ in range(60):
         p = probability(design @ weights)
-        weights -= np.linalg.solve(design.T * (p * (1 - p)) @ design + ridge, (p - labels) @ design + ridge @ weights) / 2
+        hessian = design.T * (p * (1 - p)) @ design + ridge
+        weights -= np.linalg.solve(hessian, (p - labels) @ design + ridge @ weights) / 2
     return cost(design, labels, weights, l2)
 
 
@@ -75,29 +80,29 @@ def share_of_better_lines(features: np.ndarray, labels: np.ndarray, line) -> flo
     return float(np.mean([line_errors(features, labels, rival) < errors for rival in rivals]))
 
 
-def load(duck: DuckDBPyConnection, sql: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def load(duck: RunSql, sql: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids, features and labels from a statement that selects just these."""
-    ids, features, labels = zip(*duck.execute(sql).fetchall())
+    ids, features, labels = zip(*duck(sql))
     return np.array(ids), np.array(features, dtype=float), np.array(labels, dtype=int)
 
 
-def pets(duck: DuckDBPyConnection, distinct: bool = False):
+def pets(duck: RunSql, distinct: bool = False):
     """Usable readings in order of arrival."""
     source = "(SELECT DISTINCT * FROM animal_readings)" if distinct else "animal_readings"
     columns = "reading_id, [whisker_length, ear_flappiness_index], label"
     return load(duck, f"SELECT {columns} FROM {source} WHERE {USABLE_PETS} ORDER BY received_at, reading_id")
 
 
-def ring(duck: DuckDBPyConnection, key: str = "point_id"):
+def ring(duck: RunSql, key: str = "point_id"):
     usable = "label IN (0, 1) AND isfinite(feature1) AND isfinite(feature2)"
     return load(duck, f"SELECT {key}, [feature1, feature2], label FROM ring_points WHERE {usable} ORDER BY point_id")
 
 
-def wide(duck: DuckDBPyConnection):
+def wide(duck: RunSql):
     usable = "len(cells) = 41 AND len([c FOR c IN cells IF isfinite(c)]) = 41 AND cells[41] IN (0, 1)"
     return load(duck, f"SELECT row_id, cells[1:40], cells[41] FROM feature_rows WHERE {usable} ORDER BY row_id")
 
 
-def csv_points(duck: DuckDBPyConnection):
+def csv_points(duck: RunSql):
     parsed = equivalent_sql()["read_labeled_csv"]
     return load(duck, f"SELECT line_no, [feature1, feature2], label FROM ({parsed}) WHERE status = 'ok'")

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from halfspace.session import build_session
 from halfspace.sources.tables import SCHEMAS
 from tests.awkward import write_awkward_tables
+from tests.brute_force import RunSql
 
 
 @pytest.fixture(scope="session")
@@ -32,8 +33,13 @@ def tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def duck(tables: str) -> Iterator[duckdb.DuckDBPyConnection]:
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables}/{name}.parquet'")
-        yield connection
+def duck(tables: str) -> RunSql:
+    """Runs a statement in DuckDB, with each table as a view, and returns its rows."""
+
+    def run(statement: str) -> list[tuple]:
+        with duckdb.connect() as connection:
+            for name in SCHEMAS:
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{tables}/{name}.parquet'")
+            return connection.execute(statement).fetchall()
+
+    return run

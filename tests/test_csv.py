@@ -22,11 +22,16 @@ def test_each_kind_of_line_gets_its_status(spark):
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split_across_tasks(spark, tmp_path):
-    files = {"long.csv": [f"{no},0.5,1\r" for no in range(2000)], "a b+c%20é.csv": ["", "x\ry", "", "last"], "empty": []}
+    files = {
+        "long.csv": [f"{no},0.5,1\r" for no in range(2000)],
+        "a b+c%20é.csv": ["", "x\ry", "", "last"],
+        "empty": [],
+    }
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode())
     expected = [(name, no, text) for name, lines in files.items() for no, text in enumerate(lines, start=1)]
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "10"}):
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "10"}
+    with session_settings(spark, tiny_splits):
         assert sorted(read_lines(spark, str(tmp_path)).collect()) == sorted(expected)
 
 

@@ -11,8 +11,8 @@ from halfspace.operators import profiling
 from halfspace.operators.examples import labeled_examples, matrix_examples, matrix_status, split_features_label
 from halfspace.operators.features import clip_features, polynomial_features
 from halfspace.operators.inspection import boundary_lines, class_density_grid
-from halfspace.sources.synthetic import add_boundary_noise, gaussian_classes, ring_classes
 from halfspace.session import session_settings
+from halfspace.sources.synthetic import add_boundary_noise, gaussian_classes, ring_classes
 from tests.helpers import assert_same_rows, physical_plan
 
 
@@ -68,7 +68,7 @@ def test_validation_reaches_the_parquet_scan(spark, tmp_path):
 
 
 def test_loss_stays_exact_where_the_probability_saturates(spark):
-    cases = [(1000.0, False, 1000.0), (-1000.0, True, 1000.0), (1000.0, True, 0.0), (0.0, True, log(2)), (None, True, None)]
+    cases = [(1e3, False, 1e3), (-1e3, True, 1e3), (1e3, True, 0.0), (0.0, True, log(2)), (None, True, None)]
     rows = small_frame(spark, cases, "score double, positive boolean, loss double")
     assert_same_rows(rows.withColumn("loss", cross_entropy(rows.score, rows.positive)).collect(), cases)
 

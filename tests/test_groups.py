@@ -29,7 +29,8 @@ def test_logistic_per_group(spark, monkeypatch, max_task_rows, page):
         measures = plain.cost(*own, weights), plain.cost(*own, weights, 7.0), plain.accuracy(*own, weights)
         expected.append((key, weights.tolist(), size, *measures, 3))
     rows = grouped_examples(spark, features, labels)
-    assert_same_rows(groups.logistic_per_group(rows, "key", 2, Descent(0.6, 12, 7.0), 3, max_task_rows).collect(), expected)
+    fits = groups.logistic_per_group(rows, "key", 2, Descent(0.6, 12, 7.0), 3, max_task_rows)
+    assert_same_rows(fits.collect(), expected)
 
 
 @pytest.mark.parametrize("max_task_rows", [1000, 20])
@@ -42,5 +43,6 @@ def test_perceptron_per_group(spark, max_task_rows):
         weights, *outcome = plain.perceptron(plain.with_ones(features[KEYS == key]), labels[KEYS == key], 8)
         expected.append((key, size, weights.tolist(), *outcome))
     assert {row[-1] for row in expected if row[1] > 50} == {True, False}
-    fits = groups.perceptron_per_group(grouped_examples(spark, features, labels), "key", 2, ["row_id"], 8, max_task_rows)
+    rows = grouped_examples(spark, features, labels)
+    fits = groups.perceptron_per_group(rows, "key", 2, ["row_id"], 8, max_task_rows)
     assert_same_rows(fits.collect(), expected)

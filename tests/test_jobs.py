@@ -97,7 +97,8 @@ def test_polynomial_job_writes_everything_and_continues_a_stopped_run(spark, tmp
     predictions = sorted(read_published(spark, f"{output}/predictions").collect())
     assert_allclose([row.probability for row in predictions], plain.probability(design @ weights))
     across, up = np.linspace(features.min(axis=0), features.max(axis=0), 3).T
-    grid = [(i, j, a, b, plain.monomials([[a, b]], 4)[0] @ weights) for i, a in enumerate(across) for j, b in enumerate(up)]
+    cells = [(i, j, across[i], up[j]) for i, j in np.ndindex(3, 3)]
+    grid = [(*cell, plain.monomials([cell[2:]], 4)[0] @ weights) for cell in cells]
     assert_same_rows(read_published(spark, f"{output}/surface").collect(), grid)
 
 

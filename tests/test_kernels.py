@@ -55,3 +55,13 @@ def test_runs_cover_the_batch_and_change_key_at_every_cut(keys):
 def test_unvalidated_vectors_are_refused(vectors):
     with pytest.raises(ValueError, match="validate"):
         kernels.feature_matrix(pa.array(vectors))
+
+
+@pytest.mark.parametrize("grid", [None, 1.0, 100.0])
+def test_pruned_counts_equal_scoring_every_pair(grid):
+    generator = np.random.default_rng(2)
+    features, weights = generator.standard_cauchy((2, 6000)) + 6, generator.normal(size=(700, 3))
+    if grid:
+        features, weights = features // grid * 0.1, np.rint(2 * weights) * 0.3
+    scores = weights[:, :1] + weights[:, 1:2] * features[0] + weights[:, 2:] * features[1]
+    assert (kernels.positive_side_counts(features, weights) == (scores > 0).sum(axis=1)).all()

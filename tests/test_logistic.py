@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfspace import frames
 from halfspace.errors import NoUsableRowsError, ResumeMismatchError
-from halfspace.operators import blocks, logistic, one_vs_rest
+from halfspace.operators import blocks, lookahead, one_vs_rest
 from halfspace.operators.logistic import Descent, Learner, fit_logistic, fit_together, resume_logistic
 from halfspace.operators.newton import Newton, fit_minibatch, fit_newton
 from halfspace.operators.progress import Progress
@@ -74,7 +74,7 @@ def test_a_hundred_steps_take_a_handful_of_scans(examples, scans):
 
 
 def test_without_lookahead_each_step_is_one_scan(examples, scans, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_LOOKAHEAD_PRODUCTS", 0)
+    monkeypatch.setattr(lookahead, "MAX_PRODUCTS", 0)
     descent = Descent(0.6, 5)
     assert_follows(fit_logistic(examples, descent), plain.with_ones(FEATURES), LABELS, descent)
     assert scans == [1] * 6
@@ -108,12 +108,13 @@ def test_a_long_descent_and_its_newton_stand_in(spark, scans):
 
 
 def test_partial_sums_may_be_merged_on_the_executors(examples, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_DIRECT_PARTIALS", 1)
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
+    monkeypatch.setattr(blocks, "_MAX_CELLS_PER_TASK", 150)
     assert_follows(fit_logistic(examples, Descent(0.6, 10)), plain.with_ones(FEATURES), LABELS, Descent(0.6, 10))
 
 
 def test_a_lopsided_input_is_spread_over_the_tasks(spark, monkeypatch):
-    monkeypatch.setattr(frames, "estimated_bytes", lambda rows: 1 << 40)
+    monkeypatch.setattr(frames, "input_bytes", lambda rows: 1 << 40)
     rows = spark.range(0, 200_000, 1, 1).selectExpr("array(double(id), 1D) AS features", "int(id % 2) AS label")
     with blocks.cached_blocks(rows) as packed:
         sizes = [size for _, size in packed.frame.groupBy(F.spark_partition_id()).sum("n_rows").collect()]

@@ -5,9 +5,16 @@ from pyspark.errors import PySparkException
 
 from halfspace.errors import NoUsableRowsError
 from halfspace.frames import small_frame
+from halfspace.operators import perceptron
 from halfspace.operators.perceptron import fit_perceptron
 from halfspace.plans.perceptron_job import run_perceptron
-from tests.helpers import examples_frame
+from tests import brute_force as plain
+from tests.helpers import examples_frame, noisy_classes
+
+
+@pytest.fixture(autouse=True, params=[32, 1], ids=["all rows among the earliest", "most rows found by scans"])
+def earliest_rows(request, monkeypatch):
+    monkeypatch.setattr(perceptron, "EARLIEST_ROWS", request.param)
 
 
 def test_the_trace_worked_by_hand(spark):
@@ -33,8 +40,14 @@ def test_the_trace_worked_by_hand(spark):
     assert (result.rows.used, result.rows.left_out) == (6, 1)
 
 
+def test_wide_features_match_the_plain_loop(spark):
+    features, labels = noisy_classes(100, n_features=30)
+    fit = fit_perceptron(examples_frame(spark, features, labels).repartition(3), ["row_id"], steps=6)
+    assert fit.model.weights == pytest.approx(plain.perceptron(plain.with_ones(features), labels, 6)[0])
+
+
 def test_unusable_input_fails_clearly(spark):
     with pytest.raises(NoUsableRowsError):
         fit_perceptron(examples_frame(spark, [], []), ["row_id"])
-    with pytest.raises(PySparkException, match="validate the rows first"):
+    with pytest.raises((ValueError, PySparkException), match="validate the rows first"):
         fit_perceptron(examples_frame(spark, [[1.0], [math.nan]], [0, 1]), ["row_id"])

@@ -13,9 +13,9 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 @pytest.mark.parametrize("name", equivalent_sql())
 def test_query_matches_its_sql(spark, tables, duck, name):
     result = all_queries()[name](spark, tables)
-    expected = duck.execute(equivalent_sql()[name])
+    statement = equivalent_sql()[name]
 
     columns = [(column, DUCKDB_TYPES.get(kind, kind.upper())) for column, kind in result.dtypes]
-    assert columns == [(column, str(kind)) for column, kind, *_ in expected.description]
-    assert_same_rows(result.collect(), expected.fetchall())
+    assert columns == [described[:2] for described in duck(f"DESCRIBE {statement}")]
+    assert_same_rows(result.collect(), duck(statement))
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]

@@ -38,7 +38,8 @@ def test_error_counts_for_wide_features_and_any_number_of_pages(spark, monkeypat
 
 
 def test_the_earliest_of_equal_candidates_wins(spark, examples):
-    candidates = small_frame(spark, [(no, [0.0, 0.0, 0.0]) for no in (9, 4, 6)], "candidate_id long, weights array<double>")
+    equal_lines = [(no, [0.0, 0.0, 0.0]) for no in (9, 4, 6)]
+    candidates = small_frame(spark, equal_lines, "candidate_id long, weights array<double>")
     fit = fit_random_search(examples, candidates)
     assert (fit.candidate_id, fit.errors, fit.n_rows) == (4, LABELS.sum(), 150)
 
@@ -79,7 +80,8 @@ def test_bad_budgets_are_rejected(budgets):
 
 
 def test_sampled_search_stays_within_its_tolerance_and_repeats(spark):
-    pets, candidates = labeled_examples(gaussian_classes(spark, 100_000), list(PET_MEANS)), draw_candidates(spark, 200, 2)
+    pets = labeled_examples(gaussian_classes(spark, 100_000), list(PET_MEANS))
+    candidates = draw_candidates(spark, 200, 2)
     rates = column(error_counts(pets, candidates), "errors", "candidate_id") / 200_000
     found, again = (random_search.approx_best_candidate(pets, candidates, tolerance=0.04).first() for _ in range(2))
     assert found == again and found.n_rows == 200_000

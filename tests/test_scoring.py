@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 from math import inf, nan
 
 import numpy as np
@@ -65,11 +66,8 @@ def test_gradient_matches_finite_differences_of_the_cost(spark):
     features, labels = noisy_classes(80)
     model = random_model(3)
     gradients = metrics.cost_gradients(examples_frame(spark, features, labels), model_table(spark, [model]), l2=7.0)
-    design = plain.monomials(features, 3)
-    slopes = [
-        (plain.cost(design, labels, model.weights + nudge, 7) - plain.cost(design, labels, model.weights - nudge, 7)) / 2e-6
-        for nudge in 1e-6 * np.eye(10)
-    ]
+    cost = partial(plain.cost, plain.monomials(features, 3), labels, l2=7)
+    slopes = [(cost(model.weights + nudge) - cost(model.weights - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(10)]
     assert_allclose(column(gradients, "gradient", "term"), slopes, atol=1e-8)
 
 

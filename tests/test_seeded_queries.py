@@ -11,7 +11,7 @@ from tests.helpers import assert_same_rows
 
 
 def row_count(duck, table):
-    return duck.execute(f"SELECT count(*) FROM {table}").fetchall()[0][0]
+    return duck(f"SELECT count(*) FROM {table}")[0][0]
 
 
 def assert_mean(values, expected):
@@ -37,7 +37,8 @@ def test_gaussian_classes(spark, tables, duck):
     assert result.label.tolist() == [0] * size + [1] * size
     for label, means in enumerate([(5, 8), (8, 5)]):
         noise = result[result.label == label][["whisker_length", "ear_flappiness_index"]].to_numpy() - means
-        measured = [*noise.mean(axis=0), *noise.std(axis=0), *(abs(noise) <= 1).mean(axis=0), np.corrcoef(noise.T)[0, 1]]
+        within_one, correlation = (abs(noise) <= 1).mean(axis=0), np.corrcoef(noise.T)[0, 1]
+        measured = [*noise.mean(axis=0), *noise.std(axis=0), *within_one, correlation]
         assert measured == pytest.approx([0, 0, 1, 1, 0.6827, 0.6827, 0], abs=5 / math.sqrt(size))
 
 
@@ -52,7 +53,7 @@ def test_ring_classes(spark, tables, duck):
 
 def test_boundary_noise(spark, tables, duck):
     result = sources.boundary_noise(spark, tables)
-    given = duck.execute("SELECT 'given', point_id, feature1, feature2, label FROM ring_points").fetchall()
+    given = duck("SELECT 'given', point_id, feature1, feature2, label FROM ring_points")
     assert_same_rows(result.where("origin = 'given'").collect(), given, tolerance=0)
     for origin, label, mean_square in (("inner_noise", 0, 0.09263), ("outer_noise", 1, 0.20513)):
         noise = result.where(result.origin == origin).toPandas()
@@ -63,7 +64,7 @@ def test_boundary_noise(spark, tables, duck):
 
 def test_train_test_split(spark, tables, duck):
     rows = sorted(preparation.train_test_split(spark, tables).collect())
-    readings = duck.execute("SELECT DISTINCT reading_id, label FROM animal_readings").fetchall()
+    readings = duck("SELECT DISTINCT reading_id, label FROM animal_readings")
     assert_same_rows([row[:2] for row in rows], readings)
     held_out = np.array([row.split == "test" for row in rows])
     assert held_out.sum() == math.ceil(len(readings) / 5)
@@ -72,7 +73,7 @@ def test_train_test_split(spark, tables, duck):
 
 def test_kfold_assign(spark, tables, duck):
     rows = sorted(preparation.kfold_assign(spark, tables).collect())
-    points = duck.execute("SELECT point_id, label FROM ring_points WHERE label IN (0, 1)").fetchall()
+    points = duck("SELECT point_id, label FROM ring_points WHERE label IN (0, 1)")
     assert_same_rows([row[:2] for row in rows], points)
     for label in (0, 1):
         folds = np.array([row.fold for row in rows if row.label == label])
@@ -99,7 +100,8 @@ def test_random_search_job(spark, tables, duck):
     line = rows[0][3:6]
     along = enumerate(np.linspace(2, 10, 100))
     errors = plain.line_errors(features, labels, line)
-    assert_same_rows(rows, [(no, x1, -(line[0] + line[1] * x1) / line[2], *line, errors, len(labels)) for no, x1 in along])
+    expected = [(no, x1, -(line[0] + line[1] * x1) / line[2], *line, errors, len(labels)) for no, x1 in along]
+    assert_same_rows(rows, expected)
     assert plain.share_of_better_lines(features, labels, line) <= 0.15
 
 
@@ -119,7 +121,8 @@ def test_cross_validate(spark, tables, duck):
     result = selection.cross_validate(spark, tables).toPandas().sort_values(["k", "fold"])
     budgets = [1, 10, 50, 100, 200, 250]
     sizes = sum(np.array([len(part) for part in np.array_split(labels[labels == label], 5)]) for label in (0, 1))
-    assert result[["k", "fold", "validation_rows"]].values.tolist() == [[k, *fold] for k in budgets for fold in enumerate(sizes)]
+    layout = [[k, *fold] for k in budgets for fold in enumerate(sizes)]
+    assert result[["k", "fold", "validation_rows"]].values.tolist() == layout
     assert result.theta0.is_unique
     for row in result.itertuples():
         line = (row.theta0, row.theta1, row.theta2)
@@ -132,7 +135,7 @@ def test_cross_validate(spark, tables, duck):
 
 def test_approx_random_search(spark, tables, duck):
     _, features, labels = plain.pets(duck)
-    lines = duck.execute("SELECT * FROM candidate_lines").fetchall()
+    lines = duck("SELECT * FROM candidate_lines")
     rates = {line[0]: plain.line_errors(features, labels, line[1:]) / len(labels) for line in lines}
     (result,) = training.approx_random_search(spark, tables).collect()
     assert result.n_rows == len(labels)
@@ -144,13 +147,13 @@ def test_approx_encoded_width(spark, tables, duck):
     rows = encoding.approx_encoded_width(spark, tables).collect()
     assert sorted(row.column_name for row in rows) == ["department", "gender", "remarks", "team_id"]
     for name, null_rows, categories in rows:
-        values = [value for (value,) in duck.execute(f"SELECT {name} FROM employees").fetchall()]
+        values = [value for (value,) in duck(f"SELECT {name} FROM employees")]
         assert null_rows == values.count(None)
         assert categories == pytest.approx(len(set(values)), rel=0.05, abs=1)
 
 
 def test_approx_feature_ranges(spark, tables, duck):
-    matrix = np.array(duck.execute("SELECT cells FROM feature_rows WHERE len(cells) = 41").fetchall(), dtype=float)[:, 0]
+    matrix = np.array(duck("SELECT cells FROM feature_rows WHERE len(cells) = 41"), dtype=float)[:, 0]
     rows = sorted(inspection.approx_feature_ranges(spark, tables).collect())
     assert [row.pos for row in rows] == list(range(40))
     for pos, n_values, *estimates in rows:

@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,8 +20,7 @@ def test_the_test_set_has_exactly_its_size(spark, n_rows, share, held_out):
 
 
 @pytest.mark.parametrize(
-    "operator",
-    [splitting.train_test_split, splitting.assign_folds, lambda *args, seed: splitting.sample_per_class(*args, 20, seed)],
+    "operator", [splitting.train_test_split, splitting.assign_folds, partial(splitting.sample_per_class, size=20)]
 )
 def test_only_the_seed_changes_the_outcome(spark, operator):
     rows = labeled_ids(spark, 300, 200)
@@ -33,7 +33,8 @@ def test_only_the_seed_changes_the_outcome(spark, operator):
     ("zeros", "ones", "sizes"), [(7, 12, [[2, 2, 1, 1, 1], [3, 3, 2, 2, 2]]), (2, 0, [[1, 1, 0, 0, 0], [0] * 5])]
 )
 def test_classes_of_any_size_are_dealt_evenly(spark, zeros, ones, sizes):
-    dealt = Counter((row.label, row.fold) for row in splitting.assign_folds(labeled_ids(spark, zeros, ones), "id").collect())
+    folded = splitting.assign_folds(labeled_ids(spark, zeros, ones), "id")
+    dealt = Counter((row.label, row.fold) for row in folded.collect())
     assert [[dealt[label, fold] for fold in range(5)] for label in (0, 1)] == sizes
 
 

@@ -59,9 +59,9 @@ def test_batches_and_restarts_change_nothing(spark, tables, duck, tmp_path, monk
         if no in (1, 2):
             forget_last_batch(output)
 
-    assert_same_rows(result.collect(), duck.execute(equivalent_sql()[name]).fetchall())
+    assert_same_rows(result.collect(), duck(equivalent_sql()[name]))
     if name == "stream_csv_scoring":
-        lines = duck.execute(equivalent_sql()["read_labeled_csv"]).fetchall()
+        lines = duck(equivalent_sql()["read_labeled_csv"])
         scored = csv_scoring.read_scored(spark, str(output)).select("file_name", "line_no", F.lit("ok"))
         quarantined = csv_scoring.read_quarantine(spark, str(output)).drop("line_text")
         assert_same_rows(scored.union(quarantined).collect(), [line[:3] for line in lines])

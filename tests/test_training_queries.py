@@ -115,7 +115,8 @@ def test_polynomial_holdout_selection(spark, tables, duck):
     for degree in (1, 2, 6, 15, 20):
         train, test = (plain.monomials(features, degree), labels), (plain.monomials(test_features, degree), test_labels)
         weights = regularised(*train)
-        rows.append((degree, plain.accuracy(*train, weights), plain.accuracy(*test, weights), plain.cost(*test, weights)))
+        accuracies = plain.accuracy(*train, weights), plain.accuracy(*test, weights)
+        rows.append((degree, *accuracies, plain.cost(*test, weights)))
     best = max(rows, key=lambda row: row[2])
     expected = [(*row, row is best) for row in rows]
     assert_same_rows(selection.polynomial_holdout_selection(spark, tables).collect(), expected)
@@ -138,7 +139,7 @@ def test_out_of_fold_predictions(spark, tables, duck, wide):
 def test_trainer_comparison(spark, tables, duck):
     _, features, labels = plain.pets(duck, distinct=True)
     design, cut = plain.with_ones(features), len(labels) * 4 // 5
-    lines = duck.execute("SELECT theta0, theta1, theta2 FROM candidate_lines ORDER BY candidate_id").fetchall()
+    lines = duck("SELECT theta0, theta1, theta2 FROM candidate_lines ORDER BY candidate_id")
     searched = min(lines, key=lambda line: plain.line_errors(features[:cut], labels[:cut], line))
     trainers = {
         "random_search": (searched, lambda scores: scores <= 0),
@@ -165,7 +166,7 @@ def test_embeddings_one_vs_rest(spark, tables, duck):
 
 def test_encode_train_score(spark, tables, duck):
     columns = "CASE WHEN isfinite(experience_years) THEN experience_years END AS years, remarks, department"
-    staff = duck.execute(f"SELECT {columns}, promoted FROM employees WHERE promoted IN (0, 1) AND years NOTNULL").fetchall()
+    staff = duck(f"SELECT {columns}, promoted FROM employees WHERE promoted IN (0, 1) AND years NOTNULL")
     remarks, departments = (list({row[index] for row in staff}) for index in (1, 2))
 
     def terms(years, remark, department):
@@ -173,7 +174,7 @@ def test_encode_train_score(spark, tables, duck):
 
     weights = regularised(np.array([terms(*row[:3]) for row in staff]), np.array([row[3] for row in staff]))
     expected = []
-    for employee_id, *values in duck.execute(f"SELECT DISTINCT employee_id, {columns} FROM new_hires").fetchall():
+    for employee_id, *values in duck(f"SELECT DISTINCT employee_id, {columns} FROM new_hires"):
         known = values[0] is not None and values[1] in remarks and values[2] in departments
         chance = float(plain.probability(weights @ terms(*values))) if known else None
         expected.append((employee_id, chance, chance >= 0.5 if known else None))
