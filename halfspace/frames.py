@@ -1,5 +1,6 @@
 """General DataFrame helpers that keep every transfer out of a table bounded in size."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import batched, chain, islice
@@ -19,7 +20,8 @@ HOT_KEYS = 10_000
 # Spark cuts no file finer than 4 MB, so less input than this per core leaves cores idle.
 _SMALL_BYTES_PER_CORE = 3 << 20
 _MIN_BYTES_PER_TASK = 200_000
-_BYTES_PER_SPLIT = 128 << 20
+_BYTES_PER_TASK = 64 << 20
+_UNKNOWN_SIZE = (1 << 63) - 1
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -34,28 +36,30 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files and other sources that ``rows`` is computed from. It runs no job."""
+def input_bytes(rows: DataFrame) -> int | None:
+    """The size of the files and other sources that ``rows`` is computed from, if Spark knows it."""
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    size = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return size if size < _UNKNOWN_SIZE else None
 
 
 def expected_partitions(rows: DataFrame) -> int:
-    """Roughly how many tasks a scan of ``rows`` takes. Asking for the exact number would run its shuffles."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, min(input_bytes(rows) // _BYTES_PER_SPLIT, 1000 * cores))
+    """Roughly how many tasks suit ``rows``. Asking for its actual partitions would run its shuffles."""
+    spark, size = rows.sparkSession, input_bytes(rows)
+    by_size = int(spark.conf.get("spark.sql.shuffle.partitions")) if size is None else size // _BYTES_PER_TASK
+    return max(spark.sparkContext.defaultParallelism, by_size)
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small table between several tasks before heavy per-row work.
 
-    A table big enough to fill the cluster by itself is returned as it is, without a shuffle.
+    A table with enough bytes or files to fill the cluster by itself is returned as it is, unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
-    if size >= cores * _SMALL_BYTES_PER_CORE:
+    if size is None or size >= cores * _SMALL_BYTES_PER_CORE or len(rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(max(2, min(cores, -(-size // _MIN_BYTES_PER_TASK))))
+    return rows.repartition(max(2, min(cores, math.ceil(size / _MIN_BYTES_PER_TASK))))
 
 
 @contextmanager

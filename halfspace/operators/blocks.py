@@ -168,7 +168,7 @@ def cached_blocks(examples: DataFrame, group_no: Column | None = None) -> Iterat
             caches.close()
             frame, sizes, n_features = _pack(rows.repartition(wanted), grouped, caches)
         n_partitions = frame.rdd.getNumPartitions()
-        if n_partitions >= 2 * wanted:
+        if n_partitions >= 2 * wanted and cells < n_partitions * _MAX_CELLS_PER_TASK / 16:
             frame, n_partitions = frame.coalesce(wanted), wanted
         yield Blocks(frame, n_partitions, sum(sizes), n_features)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfspace.functions.numeric import all_finite, quoted, vector
+from halfspace.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -52,6 +53,15 @@ def labeled_examples(rows: DataFrame, columns: Sequence[str], label: str = "labe
     return finite_rows(rows, columns).where(is_binary(given)).withColumn("label", given.cast("int"))
 
 
+def distinct_examples(rows: DataFrame, id_column: str, columns: Sequence[str]) -> DataFrame:
+    """:func:`labeled_examples` with each id once, materialised so that later scans skip the shuffle.
+
+    Rows with equal ids must be copies.
+    """
+    distinct = labeled_examples(rows, columns).select(id_column, *map(quoted, columns), "label").distinct()
+    return with_features(materialize(distinct, "examples"), columns)
+
+
 def split_features_label(rows: DataFrame, cells: str = "cells") -> DataFrame:
     """Replace a positional array with ``features`` (all cells but the last) and ``label`` (the last).
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfspace.errors import require
@@ -56,6 +56,23 @@ def decision_grid(points: DataFrame, columns: Sequence[str], models: DataFrame,
     return score_models(with_features(grid, ["grid_a", "grid_b"]), models).select("model_name", *grid.columns, "score")
 
 
+def zero_crossings(surface: DataFrame) -> DataFrame:
+    """Points (``a``, ``b``) of each model's boundary, curved or not, read off a :func:`decision_grid`.
+
+    There is one wherever the score changes side between grid point (``i``, ``j``) and the next one
+    ``along`` axis ``a`` or ``b``, placed by linear interpolation.
+    """
+
+    def crossings(axis: str, moving: str, fixed: str) -> DataFrame:
+        line = Window.partitionBy("model_name", fixed).orderBy(moving)
+        pairs = surface.withColumn("next", F.lead(F.struct("grid_a", "grid_b", "score")).over(line))
+        points = [f"grid_{x} + (next.grid_{x} - grid_{x}) * score / (score - next.score) AS {x}" for x in "ab"]
+        crossed = pairs.where("(score >= 0) != (next.score >= 0)")
+        return crossed.selectExpr("model_name", "i", "j", f"'{axis}' AS along", *points)
+
+    return crossings("a", moving="i", fixed="j").union(crossings("b", moving="j", fixed="i"))
+
+
 def class_density_grid(examples: DataFrame, columns: Sequence[str], size: int = 50) -> DataFrame:
     """``label_0_rows`` and ``label_1_rows`` in each occupied cell ``(i, j)`` of a grid over two columns."""
 

@@ -169,4 +169,4 @@ def _penalty(l2: float, width: int) -> np.ndarray:
 def _solve(hessian: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Solve a possibly singular system, first evening out terms of very different magnitude."""
     scale = np.sqrt(np.where(hessian.diagonal() > 0, hessian.diagonal(), 1.0))
-    return np.linalg.lstsq(hessian / np.outer(scale, scale), target / scale)[0] / scale
+    return np.linalg.solve(hessian / np.outer(scale, scale) + 1e-12 * np.eye(len(scale)), target / scale) / scale

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfspace.errors import NoUsableRowsError, require
-from halfspace.frames import cached, lookup, small_frame
+from halfspace.frames import cached, lookup, map_pages, small_frame
 from halfspace.functions.linear import affine_score
 from halfspace.kernels import UNUSABLE_FEATURES
 from halfspace.model import LinearModel
-from halfspace.operators.scoring import score_models
+from halfspace.operators.scoring import MODELS_PER_PAGE
 
 EARLIEST_ROWS = 32
 
@@ -48,8 +48,16 @@ def violates(score: Column) -> Column:
 def first_violations(examples: DataFrame, models: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per model and group, the columns of the first violating row; nulls where none violates."""
     others = [name for name in examples.columns if name not in (*by, *order, "features")]
-    first = F.min(F.when(violates(F.col("score")), F.struct(*order, *others))).alias("first")
-    return score_models(examples, models).groupBy("model_name", *by).agg(first).select("model_name", *by, "first.*")
+    row = F.struct(*order, *others)
+
+    def search(page: Sequence[Row]) -> DataFrame:
+        names = F.array(*[F.lit(model.model_name) for model in page]).cast("array<string>")
+        scores = [LinearModel.from_row(model).score() for model in page] or [F.lit(0.0)]
+        firsts = F.array(*[F.min(F.when(violates(score), row)) for score in scores]).alias("firsts")
+        found = examples.groupBy(*by).agg(firsts).select("*", F.posexplode(names).alias("model_no", "model_name"))
+        return found.withColumn("first", F.col("firsts")[F.col("model_no")]).select("model_name", *by, "first.*")
+
+    return map_pages(models, MODELS_PER_PAGE, search)
 
 
 def fit_perceptron(

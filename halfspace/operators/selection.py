@@ -1,5 +1,6 @@
 """Choosing between settings. Every setting and fold of one call shares the same scans."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -19,6 +20,8 @@ from halfspace.operators.random_search import best_candidates, check_budgets, dr
 from halfspace.operators.scoring import apply_models
 from halfspace.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # The search budgets that cross-validation compares unless told otherwise.
 SEARCH_BUDGETS = (1, 10, 50, 100, 200, 250)
 
@@ -76,6 +79,7 @@ def cross_validate_budgets(
     if not means:
         raise NoUsableRowsError
     best_k = min(budgets, key=means.get)
+    logger.info("mean validation errors by budget: %s; best: %d", {k: means[k] for k in budgets}, best_k)
     summary = [(k, means[k], k == best_k) for k in budgets]
     schema = "k int, mean_errors double, is_best boolean"
     return BudgetChoice(folds, small_frame(examples.sparkSession, summary, schema), best_k)

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfspace.model import LinearModel
-from halfspace.operators.examples import RowReport, labeled_examples, report_rows, with_features
+from halfspace.operators.examples import RowReport, distinct_examples, report_rows
 from halfspace.operators.inspection import model_boundary
 from halfspace.operators.profiling import Range
 from halfspace.operators.random_search import draw_candidates, fit_random_search
 from halfspace.operators.selection import SEARCH_BUDGETS, BudgetChoice, cross_validate_budgets, fresh_candidates
 from halfspace.operators.splitting import assign_folds, train_test_split
-from halfspace.sources.scratch import materialize
 from halfspace.sources.versions import publish_table
 
 
@@ -71,8 +70,8 @@ def run_holdout(
     ``membership`` and ``test_predictions`` are written there.
     """
     spark = rows.sparkSession
-    unique = materialize(labeled_examples(rows, columns).select(id_column, *columns, "label").distinct(), "examples")
-    examples = train_test_split(with_features(unique, columns), id_column, settings.test_share, settings.split_seed)
+    distinct = distinct_examples(rows, id_column, columns)
+    examples = train_test_split(distinct, id_column, settings.test_share, settings.split_seed)
     is_test = F.col("split") == "test"
     validates = F.lit(settings.validate_on_test_rows) | ~is_test
     folded = assign_folds(examples.where(validates), id_column, settings.n_folds, settings.split_seed)
@@ -93,5 +92,5 @@ def run_holdout(
         membership = publish_table(membership, f"{output_folder}/membership")
         test_predictions = publish_table(test_predictions, f"{output_folder}/test_predictions")
     boundary = model_boundary(spark, fit.model, settings.x1_range)
-    report = report_rows(rows.count(), unique.count())
+    report = report_rows(rows.count(), distinct.count())
     return HoldoutResult(fit.model, errors, choice, membership, test_predictions, boundary, report)

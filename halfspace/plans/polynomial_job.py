@@ -10,9 +10,8 @@ from halfspace.operators.inspection import decision_grid
 from halfspace.operators.logistic import Descent, fit_logistic
 from halfspace.operators.newton import Newton, fit_newton
 from halfspace.operators.progress import LogisticFit, Progress
-from halfspace.sources.labeled_csv import FAULTS, POINT_COLUMNS, bad_lines, parse_lines, read_lines
+from halfspace.sources.labeled_csv import POINT_COLUMNS, bad_lines, parse_folder
 from halfspace.sources.model_store import ModelStore, model_table
-from halfspace.sources.scratch import materialize
 from halfspace.sources.versions import publish_table
 
 MODEL_NAME = "polynomial"
@@ -55,9 +54,7 @@ def run_polynomial(
     so running a stopped job again continues its training. The model is stored in ``models``.
     """
     features = POINT_COLUMNS[:-1]
-    parsed = parse_lines(read_lines(spark, csv_folder))
-    faulty_text = F.when(F.col("status").isin(*FAULTS), F.col("line_text"))
-    lines = materialize(parsed.withColumn("line_text", faulty_text), "parsed-lines")
+    lines = parse_folder(spark, csv_folder)
     quarantine = publish_table(bad_lines(lines), f"{output_folder}/quarantine")
     examples = labeled_examples(lines, features)
 

@@ -1,5 +1,6 @@
 """A stored table of each animal's current prediction, kept up to date as readings arrive."""
 
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,8 @@ from halfspace.model import LinearModel
 from halfspace.sources.keyed_table import KeyedTable
 
 _SCHEMA = "animal_id bigint, measured_at timestamp_ntz, reading_id bigint, score double, prediction int"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def current_predictions(spark: SparkSession, folder: str) -> KeyedTable:
@@ -30,9 +32,9 @@ def load_predictions(readings: DataFrame, model: LinearModel, folder: str, n_bat
     received = F.col("received_at")
     loaded_until = table.last_batch()
     waiting = readings if loaded_until is None else readings.where(received >= _instant(loaded_until))
-    span = [F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), end(received)) for end in (F.min, F.max)]
-    first, last = waiting.agg(*span).first()
-    if first is not None:
+    span = waiting.agg(F.min(received), F.max(received)).first()
+    if None not in tuple(span):
+        first, last = ((instant - _EPOCH) // _MICROSECOND for instant in span)
         scored = model.transform(waiting).where(F.col("score").isNotNull())
         cuts = [first - 1 + (last - first + 1) * part // n_batches for part in range(n_batches + 1)]
         for start, end in pairwise(cuts):
@@ -43,4 +45,5 @@ def load_predictions(readings: DataFrame, model: LinearModel, folder: str, n_bat
 
 
 def _instant(microseconds: int) -> Column:
-    return F.expr(f"{_EPOCH} + INTERVAL {microseconds} MICROSECONDS")
+    """Written as text, because a datetime literal would be read in the local time zone."""
+    return F.lit((_EPOCH + microseconds * _MICROSECOND).isoformat()).cast("timestamp_ntz")

@@ -38,6 +38,11 @@ def decision_grid(spark: SparkSession, folder: str) -> DataFrame:
     return inspection.decision_grid(points, RING_FEATURES, stored_models(spark, folder, "ring"))
 
 
+def decision_contour(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ring model's curved boundary: the points where its score crosses zero on the decision grid."""
+    return inspection.zero_crossings(decision_grid(spark, folder))
+
+
 def class_density_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The ring points of each class counted on a 50 by 50 grid: a scatter plot for any number of rows."""
     return inspection.class_density_grid(ring_examples(spark, folder), RING_FEATURES)

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from halfspace.frames import lookup
 from halfspace.operators import selection
-from halfspace.operators.examples import labeled_examples, with_features
+from halfspace.operators.examples import labeled_examples
 from halfspace.operators.random_search import within_budgets
 from halfspace.operators.selection import SEARCH_BUDGETS
 from halfspace.operators.splitting import assign_folds
+from halfspace.plans.cross_validation_job import run_cross_validation
 from halfspace.queries import inputs
 from halfspace.queries.inputs import DOG, L2_DEGREE, L2_DESCENT, PET_FEATURES, RING_FEATURES
 from halfspace.sources.labeled_csv import parse_lines
-from halfspace.sources.scratch import materialize
+from halfspace.sources.scratch import scratch_folder
 from halfspace.sources.tables import read_table
 
 N_FOLDS = 5
@@ -20,10 +21,8 @@ N_FOLDS = 5
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold cross-validation of each search budget, with fresh random lines for every fold."""
-    unique = inputs.pet_examples(spark, folder).select("reading_id", *PET_FEATURES, "label").distinct()
-    folded = assign_folds(with_features(materialize(unique, "readings"), PET_FEATURES), "reading_id", N_FOLDS)
-    entrants = selection.fresh_candidates(spark, SEARCH_BUDGETS, N_FOLDS, len(PET_FEATURES))
-    choice = selection.cross_validate_budgets(folded, entrants, SEARCH_BUDGETS, positive_label=DOG)
+    readings, output = read_table(spark, folder, "animal_readings"), scratch_folder(spark, "cross-validation")
+    choice = run_cross_validation(readings, "reading_id", PET_FEATURES, positive_label=DOG, output_folder=output).choice
     errors = ["train_errors", "validation_errors", "mean_errors"]
     report = lookup(choice.folds, choice.budgets, "k")
     return report.select("k", "fold", "validation_rows", *inputs.line_columns("theta"), *errors, "is_best")

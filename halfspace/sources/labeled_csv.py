@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halfspace.frames import lookup
-from halfspace.functions.numeric import all_finite
+from halfspace.frames import expected_partitions, lookup
+from halfspace.functions.numeric import all_finite, quoted
 from halfspace.kernels import key_groups
 from halfspace.sources.scratch import materialize
 from halfspace.sources.versions import VersionedFolder
@@ -31,39 +31,6 @@ _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _EXPORT_OPTIONS = {"header": "true", "nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line_text`` of every file in a folder.
-
-    No line is shuffled, and large files stay split across tasks. A line's number is its place in its
-    split plus the lengths of the splits before it, which a second scan of just those files counts.
-    """
-    text = spark.read.schema("line_text string").text(folder, lineSep="\n")
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
-    start = F.col("_metadata.file_block_start").alias("start")
-
-    def number_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in key_groups(batches, ["file_name", "start"]):
-            seen = 0
-            for run in runs:
-                yield run.append_column("place", pa.array(seen + np.arange(1, run.num_rows + 1)))
-                seen += run.num_rows
-
-    schema = "file_name string, start bigint, line_text string, place bigint"
-    lines = text.select(name, start, "line_text").mapInArrow(number_within_splits, schema)
-    splits = text.where(F.col("_metadata.file_size") > _smallest_split(spark)).groupBy(name, start).count()
-    before = F.sum("count").over(Window.partitionBy("file_name").orderBy("start")) - F.col("count")
-    split = F.struct("file_name", "start").alias("split")
-    offsets = materialize(splits.select(split, before.alias("before")), "line-offsets")
-    line_no = F.col("place") + F.coalesce("before", F.lit(0))
-    return lookup(lines.select("*", split), offsets, "split").select("file_name", line_no.alias("line_no"), "line_text")
-
-
-def _smallest_split(spark: SparkSession) -> int:
-    """Spark never splits a file of at most this many bytes."""
-    settings = spark._jsparkSession.sessionState().conf()
-    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
-
-
 def parse_lines(lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> DataFrame:
     """Add ``status`` and one double per column to each line; the doubles are null unless it is ``ok``.
 
@@ -97,6 +64,46 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> Dat
     return parsed.select(*lines.columns, "status", *typed)
 
 
+def parse_folder(spark: SparkSession, folder: str, columns: Sequence[str] = POINT_COLUMNS) -> DataFrame:
+    """:func:`parse_lines` for every file in a folder, keeping ``line_text`` only where it is faulty.
+
+    The files are read once, into a scratch table. No line is shuffled and large files stay split
+    across tasks: a line's number is its place in its split plus the lengths of the splits before it.
+    """
+    lines = _lines_by_split(spark, folder).withColumn("line_no", F.when(F.col("start") == 0, F.col("place")))
+    faulty_text = F.when(F.col("status").isin(*FAULTS), F.col("line_text"))
+    parsed = materialize(parse_lines(lines, columns).withColumn("line_text", faulty_text), "parsed-lines")
+    if not parsed.where(F.col("start") > 0).isEmpty():
+        split = F.struct("file_name", "start").alias("split")
+        lengths = parsed.where("is_split").groupBy("file_name", "start").count()
+        before = F.sum("count").over(Window.partitionBy("file_name").orderBy("start")) - F.col("count")
+        offsets = materialize(lengths.select(split, before.alias("before")), "line-offsets")
+        placed = lookup(parsed.select("*", split), offsets, "split")
+        parsed = placed.withColumn("line_no", F.expr("coalesce(before, 0) + place"))
+    return parsed.select("file_name", "line_no", "line_text", "status", *map(quoted, columns))
+
+
+def _lines_by_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line with the byte at which its split starts and its ``place`` there, from 1."""
+
+    def add_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in key_groups(batches, ["file_name", "start"]):
+            seen = 0
+            for run in runs:
+                yield run.append_column("place", pa.array(seen + np.arange(1, run.num_rows + 1)))
+                seen += run.num_rows
+
+    text = spark.read.schema("line_text string").text(folder, lineSep="\n")
+    lines = text.selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS start",
+        "_metadata.file_block_length < _metadata.file_size AS is_split",
+        "line_text",
+    )
+    # Tasks are sized by bytes alone, or thousands of tiny files would leave as many tiny outputs.
+    return lines.coalesce(expected_partitions(text)).mapInArrow(add_places, f"{lines.schema.toDDL()}, place bigint")
+
+
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine: where each stands, its ``reason`` and its text."""
     faulty = parsed.where(F.col("status").isin(*FAULTS))
@@ -112,13 +119,13 @@ def read_labeled_csv(
         source: A folder of CSV files, or a table of ``file_name``, ``line_no`` and ``line_text``.
         strict: Fail the job at a bad line, naming it, instead of reporting it in ``status``.
     """
-    lines = read_lines(spark, source) if isinstance(source, str) else source
+    parsed = parse_folder(spark, source, columns) if isinstance(source, str) else parse_lines(source, columns)
     status = F.col("status")
     keep = ~status.isin(*SKIPPED)
     if strict:
         message = F.format_string("bad CSV line %s:%d (%s)", "file_name", "line_no", status)
         keep = F.when(status.isin(*FAULTS), F.raise_error(message)).otherwise(keep)
-    return parse_lines(lines, columns).where(keep).drop("line_text")
+    return parsed.where(keep).drop("line_text")
 
 
 def check_files(lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> DataFrame:

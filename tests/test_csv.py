@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 
 from halfspace.frames import small_frame
 from halfspace.session import session_settings
-from halfspace.sources.labeled_csv import export_csv, parse_lines, read_export, read_labeled_csv, read_lines
+from halfspace.sources.labeled_csv import export_csv, parse_folder, parse_lines, read_export, read_labeled_csv
 from halfspace.sources.tables import SCHEMAS
 from tests.awkward import CSV_LINES
 
@@ -29,10 +29,12 @@ def test_lines_keep_their_numbers_when_a_file_is_split_across_tasks(spark, tmp_p
     }
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode())
-    expected = [(name, no, text) for name, lines in files.items() for no, text in enumerate(lines, start=1)]
+    expected = [("long.csv", no + 1, None, "ok", no, 0.5, 1) for no in range(2000)]
+    for no, text in enumerate(files["a b+c%20é.csv"], start=1):
+        expected.append(("a b+c%20é.csv", no, text or None, "field_count" if text else "blank", None, None, None))
     tiny_splits = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "10"}
     with session_settings(spark, tiny_splits):
-        assert sorted(read_lines(spark, str(tmp_path)).collect()) == sorted(expected)
+        assert sorted(parse_folder(spark, str(tmp_path)).collect()) == sorted(expected)
 
 
 def test_a_folder_with_other_columns_is_read_and_strict_mode_names_the_bad_line(spark, tmp_path):
@@ -58,3 +60,12 @@ def test_an_export_keeps_every_bit_and_replaces_the_earlier_one(spark, tmp_path)
     returned = sorted(read_export(spark, str(tmp_path), rows.schema).collect())
     assert bits(row.value for row in returned) == bits(values)
     assert [file.read_text().splitlines()[0] for file in Path(path).glob("*.csv")] == ["id,value"] * 3
+
+
+def test_numbering_holds_when_the_split_size_follows_the_folder_size(spark, tmp_path):
+    sizes = {"long.csv": 4000, **{f"short-{no}.csv": 5 for no in range(30)}}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("".join(f"{no},0.5,1\n" for no in range(1, size + 1)))
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1000", "spark.sql.files.minPartitionNum": "8"}):
+        rows = read_labeled_csv(spark, str(tmp_path))
+        assert rows.where("line_no = feature1").count() == sum(sizes.values())
