@@ -6,15 +6,15 @@ The names most often needed are gathered here; see the subpackages for the rest.
 from halfspace.model import LinearModel
 from halfspace.operators.encoding import Vocabulary, encode_columns, encode_indicators, encode_positions, fit_vocabulary
 from halfspace.operators.examples import labeled_examples, matrix_examples, with_features
-from halfspace.operators.logistic import Descent, fit_logistic
 from halfspace.operators.metrics import evaluate_models
-from halfspace.operators.newton import Newton, fit_newton
-from halfspace.operators.perceptron import fit_perceptron
-from halfspace.operators.random_search import draw_candidates, fit_random_search
 from halfspace.operators.splitting import assign_folds, train_test_split
 from halfspace.session import build_session
 from halfspace.sources.labeled_csv import read_labeled_csv
 from halfspace.sources.model_store import ModelStore, model_table
+from halfspace.training.logistic import Descent, fit_logistic
+from halfspace.training.newton import Newton, fit_newton
+from halfspace.training.perceptron import fit_perceptron
+from halfspace.training.random_search import draw_candidates, fit_random_search
 
 __all__ = [
     "Descent",

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfspace.errors import require
 from halfspace.model import LinearModel
-from halfspace.operators.logistic import Descent
-from halfspace.operators.newton import Newton
+from halfspace.plans.cross_validation_job import run_cross_validation
 from halfspace.plans.export_job import run_export
 from halfspace.plans.holdout_job import Holdout, run_holdout
 from halfspace.plans.logistic_job import run_logistic
@@ -18,11 +17,14 @@ from halfspace.plans.one_hot_jobs import run_one_hot
 from halfspace.plans.perceptron_job import run_perceptron
 from halfspace.plans.polynomial_job import run_polynomial
 from halfspace.plans.random_search_job import run_random_search
+from halfspace.plans.validation_job import run_validation
 from halfspace.queries.catalog import all_queries
 from halfspace.session import build_session
 from halfspace.sources.model_store import ModelStore
 from halfspace.sources.synthetic import add_boundary_noise, ring_classes
 from halfspace.sources.versions import publish_table
+from halfspace.training.logistic import Descent
+from halfspace.training.newton import Newton
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -56,6 +58,15 @@ def holdout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _deliver(options, result.model, "errors", result.errors)
 
 
+def cross_validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Estimate the error of each search budget by k-fold cross-validation."""
+    settings = (options.budgets, options.folds, options.split_seed, options.seed, options.positive_label)
+    rows = spark.read.parquet(options.input)
+    choice = run_cross_validation(rows, options.id, options.features, *settings, options.output).choice
+    publish_table(choice.folds, f"{options.output}/folds")
+    return publish_table(choice.budgets, f"{options.output}/budgets").orderBy("k")
+
+
 def perceptron(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Trace the perceptron over a table of positive and one of negative points."""
     positives, negatives = spark.read.parquet(options.positives), spark.read.parquet(options.negatives)
@@ -84,6 +95,11 @@ def one_hot(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return entries.select("pos", "column_name", "category", "output_name").orderBy("pos")
 
 
+def validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Sort a table whose cells column holds features and then a label into usable and faulty rows."""
+    return run_validation(spark.read.parquet(options.input), options.id, options.width, options.output).summary
+
+
 def export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish a table of feature1, feature2 and label as clipped CSV."""
     return run_export(spark.read.parquet(options.input), options.output).summary
@@ -119,15 +135,20 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
         return subparser
 
+    folding = {"folds": 5, "split_seed": 42, "seed": 0, "positive_label": 1}
     search_parser = add(random_search, "input", "output", budget=100, seed=0, positive_label=1)
-    holdout_parser = add(holdout, "input", "output", test_share=0.2, folds=5, split_seed=42, seed=0, positive_label=1)
-    holdout_parser.add_argument("--budgets", type=int, nargs="+", default=Holdout.budgets, help="default: %(default)s")
+    holdout_parser = add(holdout, "input", "output", test_share=0.2, **folding)
+    folds_parser = add(cross_validate, "input", "output", **folding)
     perceptron_parser = add(perceptron, "positives", "negatives", "output", steps=10)
     logistic_parser = add(logistic, "input", "output", rate=0.01, steps=100)
-    for subparser in (search_parser, holdout_parser, perceptron_parser, logistic_parser):
+    validate_parser = add(validate, "input", "output")
+    validate_parser.add_argument("--width", type=int, required=True, help="how many features a row must have")
+    for subparser in (search_parser, holdout_parser, folds_parser, perceptron_parser, logistic_parser):
         subparser.add_argument("--features", nargs=2, required=True, metavar="COLUMN", help="the two feature columns")
-    for subparser in (holdout_parser, perceptron_parser):
+    for subparser in (holdout_parser, folds_parser, perceptron_parser, validate_parser):
         subparser.add_argument("--id", required=True, metavar="COLUMN", help="the column that identifies a row")
+    for subparser in (holdout_parser, folds_parser):
+        subparser.add_argument("--budgets", type=int, nargs="+", default=Holdout.budgets, help="default: %(default)s")
 
     polynomial_parser = add(polynomial, "input", "output", degree=15, rate=0.6, steps=48, l2=7.0)
     polynomial_parser.add_argument("--newton", action="store_true", help="train to the optimum instead of by steps")
@@ -146,4 +167,4 @@ def _deliver(options: argparse.Namespace, model: LinearModel, table_name: str, t
     """Store a job's model under the command's name, and write its main table."""
     store = ModelStore(table.sparkSession, f"{options.output}/models")
     store.save(replace(model, model_name=options.command.__name__))
-    return publish_table(table, f"{options.output}/{table_name}")
+    return publish_table(table, f"{options.output}/{table_name}").orderBy(table.columns[0])

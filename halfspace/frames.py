@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from itertools import batched, chain, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -100,24 +100,30 @@ def map_pages(table: DataFrame, page_size: int, compute: Callable[[Sequence[Row]
 def lookup(rows: DataFrame, table: DataFrame, key: str, table_bytes: int | None = None) -> DataFrame:
     """Add the other columns of ``table``, whose ``key`` is unique, to ``rows``. Null matches null.
 
-    A small table is broadcast. Of a large one, only the entries for the most frequent keys are; the
-    rows that find their entry there are salted so that they scatter in the shuffle join that serves
-    the rest. A stream's frequent keys cannot be counted beforehand, so it takes the plain join.
+    A small table is broadcast and a large one joined by shuffle, with the hot keys kept out of the
+    way. A stream takes the plain join, because its batch size already bounds any key's rows.
     """
     values = [name for name in table.columns if name != key]
     entries = table.select(F.col(quoted(key)).alias("_key"), F.struct(*map(quoted, values)).alias("_entry"))
     row_key = F.col(quoted(key))
-    matches = row_key.eqNullSafe(F.col("_key"))
     if (estimated_bytes(table) if table_bytes is None else table_bytes) <= MAX_BROADCAST_BYTES:
-        joined = rows.join(F.broadcast(entries), matches, "left")
+        joined = rows.join(F.broadcast(entries), row_key.eqNullSafe(F.col("_key")), "left")
     elif rows.isStreaming:
-        joined = rows.join(entries, matches, "left")
+        joined = rows.join(entries, row_key.eqNullSafe(F.col("_key")), "left")
     else:
-        frequent = rows.groupBy(row_key).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows")).limit(HOT_KEYS)
-        hot = materialize(entries.join(frequent, matches, "left_semi").toDF("_hot_key", "_hot_entry"), "hot-keys")
-        salt = F.when(F.col("_hot_entry").isNotNull(), F.spark_partition_id() + 1).otherwise(0)
-        served = rows.join(F.broadcast(hot), row_key.eqNullSafe(F.col("_hot_key")), "left")
-        salted = served.withColumn("_salted", F.struct(row_key.alias("key"), salt.alias("salt")))
-        unsalted = entries.withColumn("_salted", F.struct(F.col("_key").alias("key"), F.lit(0).alias("salt")))
-        joined = salted.join(unsalted, "_salted", "left").withColumn("_entry", F.coalesce("_hot_entry", "_entry"))
+        joined = _join_around_hot_keys(rows, entries, row_key)
     return joined.select(*map(quoted, rows.columns), "_entry.*")
+
+
+def _join_around_hot_keys(rows: DataFrame, entries: DataFrame, row_key: Column) -> DataFrame:
+    """Serve the most frequent keys, known or not, by broadcast, and salt their rows to scatter in the shuffle."""
+    frequent = rows.groupBy(row_key.alias("_hot_key")).agg(F.count("*").alias("_hot_rows"))
+    hottest = frequent.orderBy(F.desc("_hot_rows")).limit(HOT_KEYS)
+    answered = hottest.join(entries, F.col("_hot_key").eqNullSafe(F.col("_key")), "left")
+    hot = materialize(answered.selectExpr("_hot_key", "_hot_rows", "_entry AS _hot_entry"), "hot-keys")
+    served = rows.join(F.broadcast(hot), row_key.eqNullSafe(F.col("_hot_key")), "left")
+
+    salt = F.when(F.col("_hot_rows").isNotNull(), F.spark_partition_id() + 1).otherwise(0)
+    salted = served.withColumn("_salted", F.struct(row_key.alias("key"), salt.alias("salt")))
+    unsalted = entries.withColumn("_salted", F.struct(F.col("_key").alias("key"), F.lit(0).alias("salt")))
+    return salted.join(unsalted, "_salted", "left").withColumn("_entry", F.coalesce("_hot_entry", "_entry"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from halfspace.functions.numeric import all_finite
-from halfspace.kernels import monomial_exponents
+from halfspace.kernels.bases import monomial_exponents
 
 
 def term_count(degree: int) -> int:

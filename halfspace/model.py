@@ -13,7 +13,8 @@ from halfspace.errors import require
 from halfspace.functions.linear import affine_score, predicted_label, sigmoid
 from halfspace.functions.numeric import all_finite
 from halfspace.functions.polynomial import polynomial_score, term_count
-from halfspace.kernels import Basis, Polynomial, score_lists
+from halfspace.kernels.bases import Basis, Polynomial
+from halfspace.kernels.scoring import score_lists
 
 MODEL_SCHEMA = (
     "model_name string, degree int, rule string, positive_label int, negative_label int, weights array<double>"

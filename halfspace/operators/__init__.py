@@ -1,4 +1,4 @@
-"""DataFrame operators for each stage of binary linear classification.
+"""DataFrame operators for everything before and after training.
 
 They share two layouts. *Examples* have a ``features`` column (``array<double>``) and a ``label``;
 other columns pass through. A table of *models* has ``model_name`` and ``weights``, intercept

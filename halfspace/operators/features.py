@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfspace.errors import require
 from halfspace.functions.numeric import clip, is_finite, quoted
-from halfspace.kernels import monomial_exponents
+from halfspace.kernels.bases import monomial_exponents
 
 
 def add_intercept(rows: DataFrame, output: str = "features") -> DataFrame:

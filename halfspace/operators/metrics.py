@@ -10,8 +10,8 @@ from halfspace.frames import map_pages, small_frame, spread
 from halfspace.functions.linear import cross_entropy
 from halfspace.functions.numeric import percentage
 from halfspace.model import LinearModel, padded_weights, shared_basis
-from halfspace.operators.blocks import Target, logistic_totals
 from halfspace.operators.scoring import MODELS_PER_PAGE, score_models
+from halfspace.training.blocks import Target, logistic_totals
 
 
 def quality_aggregates(positive_label: Column | int = 1) -> list[Column]:

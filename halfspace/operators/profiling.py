@@ -10,6 +10,8 @@ from halfspace.functions.numeric import is_finite, quoted
 
 Range = tuple[float | None, float | None]
 
+_MAX_SKETCHES = 8192
+
 
 def class_counts(rows: DataFrame) -> DataFrame:
     """``n_rows`` per ``label``, null included, and a row with ``is_total`` set for the whole table."""
@@ -49,7 +51,9 @@ def approx_feature_quantiles(
     Each estimate is an actual value whose rank is off by at most ``rank_error * n_values``.
     """
     estimates = F.percentile_approx("value", list(quantiles.values()), int(1 / rank_error)).alias("estimates")
-    values = _finite_values(spread(rows.select("features")), n_features)
+    # One task merges all sketches of a feature, so their number must not grow with the table.
+    n_sketches = max(_MAX_SKETCHES, rows.sparkSession.sparkContext.defaultParallelism)
+    values = _finite_values(spread(rows.select("features")).coalesce(n_sketches), n_features)
     summary = values.groupBy("pos").agg(F.count("value").alias("n_values"), estimates)
     return summary.select("pos", "n_values", *[F.col("estimates")[i].alias(name) for i, name in enumerate(quantiles)])
 

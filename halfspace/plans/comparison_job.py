@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfspace.frames import lookup
-from halfspace.operators.logistic import Descent, fit_logistic
 from halfspace.operators.metrics import quality_aggregates
-from halfspace.operators.perceptron import fit_perceptron
-from halfspace.operators.random_search import fit_random_search
 from halfspace.operators.scoring import apply_models
 from halfspace.operators.splitting import ordered_split
 from halfspace.sources.model_store import model_table
+from halfspace.training.logistic import Descent, fit_logistic
+from halfspace.training.perceptron import fit_perceptron
+from halfspace.training.random_search import fit_random_search
 
 
 def compare_trainers(

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from halfspace.operators.examples import distinct_examples
-from halfspace.operators.selection import SEARCH_BUDGETS, BudgetChoice, cross_validate_budgets, fresh_candidates
 from halfspace.operators.splitting import assign_folds
 from halfspace.sources.versions import publish_table
+from halfspace.training.selection import SEARCH_BUDGETS, BudgetChoice, cross_validate_budgets, fresh_candidates
 
 
 @dataclass(frozen=True)

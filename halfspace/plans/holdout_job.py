@@ -10,10 +10,10 @@ from halfspace.model import LinearModel
 from halfspace.operators.examples import RowReport, distinct_examples, report_rows
 from halfspace.operators.inspection import model_boundary
 from halfspace.operators.profiling import Range
-from halfspace.operators.random_search import draw_candidates, fit_random_search
-from halfspace.operators.selection import SEARCH_BUDGETS, BudgetChoice, cross_validate_budgets, fresh_candidates
 from halfspace.operators.splitting import assign_folds, train_test_split
 from halfspace.sources.versions import publish_table
+from halfspace.training.random_search import draw_candidates, fit_random_search
+from halfspace.training.selection import SEARCH_BUDGETS, BudgetChoice, cross_validate_budgets, fresh_candidates
 
 
 @dataclass(frozen=True)

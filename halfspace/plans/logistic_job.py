@@ -11,8 +11,8 @@ from halfspace.functions.linear import boundary_x2
 from halfspace.model import LinearModel
 from halfspace.operators.examples import RowReport, labeled_examples, report_rows
 from halfspace.operators.inspection import padded
-from halfspace.operators.logistic import Descent, fit_logistic
 from halfspace.operators.profiling import column_ranges
+from halfspace.training.logistic import Descent, fit_logistic
 
 
 @dataclass(frozen=True)

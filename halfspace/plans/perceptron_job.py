@@ -11,8 +11,8 @@ from halfspace.frames import small_frame
 from halfspace.functions.linear import boundary_kind, boundary_x2, vertical_x1
 from halfspace.model import LinearModel
 from halfspace.operators.examples import RowReport, finite_rows, report_rows, union_classes
-from halfspace.operators.perceptron import fit_perceptron
 from halfspace.operators.profiling import Range
+from halfspace.training.perceptron import fit_perceptron
 
 
 @dataclass(frozen=True)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from halfspace.operators.examples import RowReport, labeled_examples, report_rows
 from halfspace.operators.inspection import decision_grid
-from halfspace.operators.logistic import Descent, fit_logistic
-from halfspace.operators.newton import Newton, fit_newton
-from halfspace.operators.progress import LogisticFit, Progress
 from halfspace.sources.labeled_csv import POINT_COLUMNS, bad_lines, parse_folder
 from halfspace.sources.model_store import ModelStore, model_table
 from halfspace.sources.versions import publish_table
+from halfspace.training.logistic import Descent, fit_logistic
+from halfspace.training.newton import Newton, fit_newton
+from halfspace.training.progress import LogisticFit, Progress
 
 MODEL_NAME = "polynomial"
 

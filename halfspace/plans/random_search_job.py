@@ -9,7 +9,7 @@ from halfspace.model import LinearModel
 from halfspace.operators.examples import RowReport, labeled_examples, report_rows
 from halfspace.operators.inspection import model_boundary
 from halfspace.operators.profiling import Range
-from halfspace.operators.random_search import draw_candidates, fit_random_search
+from halfspace.training.random_search import draw_candidates, fit_random_search
 
 
 @dataclass(frozen=True)

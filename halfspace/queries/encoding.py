@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfspace.operators import profiling
-from halfspace.operators.encoded_model import EncodedModel, fit_encoded_model
 from halfspace.operators.encoding import encode_indicators, encode_positions, fit_vocabulary, string_columns
 from halfspace.plans.one_hot_jobs import apply_saved_vocabulary, extend_saved_vocabulary
 from halfspace.queries.inputs import L2_DESCENT, likely
 from halfspace.sources.scratch import scratch_folder
 from halfspace.sources.tables import read_table
+from halfspace.training.encoded_model import EncodedModel, fit_encoded_model
 
 
 def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:

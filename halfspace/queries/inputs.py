@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from halfspace.functions.numeric import vector
 from halfspace.model import LinearModel
 from halfspace.operators.examples import finite_rows, labeled_examples, matrix_examples, union_classes
-from halfspace.operators.logistic import Descent
 from halfspace.operators.scoring import find_model
 from halfspace.sources.tables import read_table
+from halfspace.training.logistic import Descent
 
 DOG, CAT = 0, 1
 PET_FEATURES = ("whisker_length", "ear_flappiness_index")

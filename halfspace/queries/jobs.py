@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from halfspace.functions.numeric import vector
 from halfspace.operators.examples import finite_rows, with_features
-from halfspace.operators.logistic import Descent, fit_logistic
 from halfspace.operators.metrics import quality_aggregates
 from halfspace.plans.comparison_job import compare_trainers
 from halfspace.plans.export_job import run_export
@@ -19,6 +18,7 @@ from halfspace.queries import inputs
 from halfspace.queries.inputs import DOG, PET_FEATURES, POINT_FEATURES, WIDE_FEATURES, line_columns
 from halfspace.sources.scratch import scratch_folder
 from halfspace.sources.tables import read_table
+from halfspace.training.logistic import Descent, fit_logistic
 
 
 def random_search_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from halfspace.frames import lookup
 from halfspace.operators import metrics
-from halfspace.operators.perceptron import first_violations
-from halfspace.operators.random_search import error_counts
 from halfspace.queries import inputs
 from halfspace.queries.inputs import DOG, L2_DESCENT, POINT_ORDER, pet_examples, ring_examples, stored_models
 from halfspace.sources.tables import read_table
+from halfspace.training.perceptron import first_violations
+from halfspace.training.random_search import error_counts
 
 
 def misclassification_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfspace.frames import lookup
-from halfspace.operators import selection
 from halfspace.operators.examples import labeled_examples
-from halfspace.operators.random_search import within_budgets
-from halfspace.operators.selection import SEARCH_BUDGETS
 from halfspace.operators.splitting import assign_folds
 from halfspace.plans.cross_validation_job import run_cross_validation
 from halfspace.queries import inputs
@@ -15,6 +12,9 @@ from halfspace.queries.inputs import DOG, L2_DEGREE, L2_DESCENT, PET_FEATURES, R
 from halfspace.sources.labeled_csv import parse_lines
 from halfspace.sources.scratch import scratch_folder
 from halfspace.sources.tables import read_table
+from halfspace.training import selection
+from halfspace.training.random_search import within_budgets
+from halfspace.training.selection import SEARCH_BUDGETS
 
 N_FOLDS = 5
 

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from halfspace.frames import small_frame
 from halfspace.functions.numeric import all_finite
-from halfspace.kernels import monomial_exponents
-from halfspace.operators.groups import logistic_per_group, perceptron_per_group
-from halfspace.operators.logistic import Descent, Learner, continue_models, fit_logistic, fit_together, resume_logistic
-from halfspace.operators.newton import Newton, fit_minibatch, fit_newton
-from halfspace.operators.one_vs_rest import fit_one_vs_rest, predict_one_vs_rest
-from halfspace.operators.perceptron import fit_perceptron
-from halfspace.operators.progress import Progress
-from halfspace.operators.random_search import approx_best_candidate, best_candidates, best_per_budget, error_counts
-from halfspace.operators.selection import SEARCH_BUDGETS
+from halfspace.kernels.bases import monomial_exponents
 from halfspace.queries import inputs
 from halfspace.queries.inputs import DOG, L2_DEGREE, L2_DESCENT, PLAIN_DESCENT, line_columns
 from halfspace.sources.model_store import ModelStore
 from halfspace.sources.scratch import scratch_folder
 from halfspace.sources.tables import read_table
 from halfspace.sources.versions import publish_table
+from halfspace.training.groups import logistic_per_group, perceptron_per_group
+from halfspace.training.logistic import Descent, Learner, continue_models, fit_logistic, fit_together, resume_logistic
+from halfspace.training.newton import Newton, fit_minibatch, fit_newton
+from halfspace.training.one_vs_rest import fit_one_vs_rest, predict_one_vs_rest
+from halfspace.training.perceptron import fit_perceptron
+from halfspace.training.progress import Progress
+from halfspace.training.random_search import approx_best_candidate, best_candidates, best_per_budget, error_counts
+from halfspace.training.selection import SEARCH_BUDGETS
 
 
 def random_search_fit(spark: SparkSession, folder: str) -> DataFrame:

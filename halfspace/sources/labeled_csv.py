@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from halfspace.frames import expected_partitions, lookup
 from halfspace.functions.numeric import all_finite, quoted
-from halfspace.kernels import key_groups
+from halfspace.kernels.batches import key_groups
 from halfspace.sources.scratch import materialize
 from halfspace.sources.versions import VersionedFolder
 

@@ -2,7 +2,7 @@
 
 A day's step is a sum over its rows at weights that the earlier days have fixed. The sum is stored
 with the day, so a day that arrives in several batches gives the same model as one that arrives whole.
-A backlog of many days is worked off in a few scans, in the way of :mod:`halfspace.operators.lookahead`.
+A backlog of many days is worked off in a few scans, in the way of :mod:`halfspace.training.lookahead`.
 """
 
 from collections.abc import Iterator, Mapping
@@ -17,11 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfspace.errors import require
 from halfspace.frames import cached, small_frame
-from halfspace.kernels import Basis, exact_curvature
-from halfspace.operators.blocks import Blocks, Target, cached_blocks
-from halfspace.operators.lookahead import SETTLED_DISTANCE, Probe, affordable_horizon, score_distance
+from halfspace.kernels.bases import Basis
+from halfspace.kernels.learning import exact_curvature
 from halfspace.sources.keyed_table import KeyedTable
 from halfspace.streaming.common import AVAILABLE_NOW, first_deliveries, for_each_new_batch
+from halfspace.training.blocks import Blocks, Target, cached_blocks
+from halfspace.training.lookahead import SETTLED_DISTANCE, Probe, affordable_horizon, score_distance
 
 _SCHEMA = (
     "day date, n_rows bigint, loss_sum double, gradient_sum array<double>, "

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfspace.operators.random_search import best_candidates, error_counts
 from halfspace.sources.versions import VersionedFolder
 from halfspace.streaming.common import AVAILABLE_NOW, first_deliveries, for_each_new_batch
+from halfspace.training.random_search import best_candidates, error_counts
 
 _SCHEMA = "day date, candidate_id bigint, n_rows bigint, errors bigint"
 

@@ -1,6 +1,6 @@
-"""The distributed pass that all logistic solvers share.
+"""The distributed scan that all logistic solvers share.
 
-Examples are packed once into dense blocks and cached. A pass sends the current weights to the
+Examples are packed once into dense blocks and cached. A scan sends the current weights to the
 tasks, each task adds up loss, gradient and (if asked) Hessian over its blocks for every model, and
 only those sums come back. The cache keeps its lineage, so a lost executor's blocks are rebuilt.
 """
@@ -20,13 +20,16 @@ from pyspark.sql.types import BinaryType, StructType
 
 from halfspace.errors import NoUsableRowsError, require
 from halfspace.frames import expected_partitions, spread
-from halfspace.kernels import Basis, example_matrix, key_runs, logistic_sums
+from halfspace.kernels.bases import Basis
+from halfspace.kernels.batches import example_matrix, key_runs
+from halfspace.kernels.learning import logistic_sums
 from halfspace.model import padded_weights
 
-# Partial sums are merged in a tree, in which no task and no final result gets more than about this many.
+# Partial sums are merged in a tree, about this many at a time, until few and small enough to fetch.
 FAN_IN = 32
+_MAX_FETCHED_CELLS = 4_000_000
 
-# Every pass pays a fixed price per task, so tasks should be neither tiny nor much larger than the rest.
+# Every scan pays a fixed price per task, so tasks should be neither tiny nor much larger than the rest.
 _MIN_CELLS_PER_TASK = 25_000
 _MAX_CELLS_PER_TASK = 32_000_000
 
@@ -66,12 +69,12 @@ class Totals:
 
     @property
     def correct(self) -> np.ndarray:
-        """Only a pass without curvature counts correct predictions."""
+        """Only a scan without curvature counts correct predictions."""
         return self.sums[..., -1]
 
     @cached_property
     def hessian(self) -> np.ndarray:
-        """Only a pass with curvature has Hessians."""
+        """Only a scan with curvature has Hessians."""
         return self.sums[..., 2 + self.basis.width :].take(_product_positions(self.basis), axis=-1)
 
 
@@ -118,6 +121,7 @@ def logistic_totals(
         n_partitions: How many partitions ``rows`` has, if known.
     """
     shape = (len(weights), 2 + basis.width + (basis.n_products if curvature else 1))
+    # As floats, a missing group becomes NaN, which equals no group.
     positives, only, without = np.array(targets or [Target()] * len(weights), dtype=float).T
 
     def matrices(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -144,7 +148,7 @@ def logistic_totals(
 
     partials = rows.mapInArrow(add_examples, _SUMS_SCHEMA)
     n_partials = n_partitions or expected_partitions(rows)
-    while n_partials > FAN_IN:
+    while n_partials > max(1, min(FAN_IN, _MAX_FETCHED_CELLS // math.prod(shape))):
         n_partials = math.ceil(n_partials / FAN_IN)
         partials = partials.repartition(n_partials, F.spark_partition_id()).mapInArrow(add_partials, _SUMS_SCHEMA)
     return Totals(basis, total_of(partials.toArrow().to_batches()))
@@ -154,7 +158,7 @@ def logistic_totals(
 def cached_blocks(examples: DataFrame, group_no: Column | None = None) -> Iterator[Blocks]:
     """Pack and cache examples for the length of a ``with`` block.
 
-    ``group_no`` is a small integer, such as a fold, by which passes can tell the examples apart. A
+    ``group_no`` is a small integer, such as a fold, by which scans can tell the examples apart. A
     group stays spread over all the partitions that hold its rows, however large it is.
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism

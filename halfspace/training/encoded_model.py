@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from halfspace.frames import lookup, small_frame
 from halfspace.functions.linear import sigmoid
 from halfspace.functions.numeric import is_finite, quoted, vector
-from halfspace.kernels import Indicators
-from halfspace.operators.blocks import cached_blocks
+from halfspace.kernels.bases import Indicators
 from halfspace.operators.encoding import ENTRY_SCHEMA, Vocabulary, fit_vocabulary
 from halfspace.operators.examples import labeled_examples
-from halfspace.operators.logistic import Descent, Learner, final_states
 from halfspace.sources.versions import VersionedFolder
+from halfspace.training.blocks import cached_blocks
+from halfspace.training.logistic import Descent, Learner, final_states
 
 _STORED_SCHEMA = f"{ENTRY_SCHEMA}, weight double, divisor double"
 

@@ -17,12 +17,13 @@ from pyspark.sql.types import StructType
 
 from halfspace.errors import require
 from halfspace.frames import cached, expected_partitions, lookup, map_pages, small_frame
-from halfspace.kernels import example_matrix, group_descent, group_perceptron, key_groups, logistic_sums
+from halfspace.kernels.batches import example_matrix, key_groups
+from halfspace.kernels.learning import group_descent, group_perceptron, logistic_sums
 from halfspace.model import basis_for
-from halfspace.operators.blocks import Target, cached_blocks
-from halfspace.operators.logistic import Descent, Learner, final_states
-from halfspace.operators.perceptron import train_groups_together
 from halfspace.sources.scratch import materialize
+from halfspace.training.blocks import Target, cached_blocks
+from halfspace.training.logistic import Descent, Learner, final_states
+from halfspace.training.perceptron import train_groups_together
 
 # A group is small if it has at most this many rows, and its expanded terms take at most 128 MB.
 MAX_TASK_ROWS = 250_000

@@ -1,6 +1,6 @@
 """Logistic regression by full-batch gradient descent, with optional monomials and L2 penalty.
 
-Each scan of the cached examples advances many steps (see :mod:`halfspace.operators.lookahead`), and
+Each scan of the cached examples advances many steps (see :mod:`halfspace.training.lookahead`), and
 models that learn from the same table descend together. A sweep, a set of folds or one model per
 class therefore takes about as many Spark jobs as a single fit.
 """
@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, Row
 
 from halfspace.errors import NoUsableRowsError, require
 from halfspace.frames import map_pages, small_frame
-from halfspace.kernels import Basis, descent_step, exact_curvature
+from halfspace.kernels.bases import Basis
+from halfspace.kernels.learning import descent_step, exact_curvature
 from halfspace.model import LinearModel, basis_for, padded_weights, shared_basis
-from halfspace.operators.blocks import Blocks, Target, cached_blocks
-from halfspace.operators.lookahead import Forecast, affordable_horizon
-from halfspace.operators.progress import LogisticFit, Progress, State, state_of
+from halfspace.training.blocks import Blocks, Target, cached_blocks
+from halfspace.training.lookahead import Forecast, affordable_horizon
+from halfspace.training.progress import LogisticFit, Progress, State, state_of
 
 MODELS_PER_DESCENT = 256
 

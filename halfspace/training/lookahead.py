@@ -20,8 +20,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from halfspace.kernels import Basis
-from halfspace.operators.blocks import Totals
+from halfspace.kernels.bases import Basis
+from halfspace.training.blocks import Totals
 
 # The distance between two weight vectors is the root mean square difference of their scores. A
 # first-order correction over a distance d leaves a mean error below d² / 20 in the probabilities.

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from halfspace.errors import NoUsableRowsError, require
 from halfspace.frames import spread
 from halfspace.functions.randomness import shuffle_key
-from halfspace.kernels import Basis, exact_curvature, guarded_curvature
+from halfspace.kernels.bases import Basis
+from halfspace.kernels.learning import exact_curvature, guarded_curvature
 from halfspace.model import LinearModel, basis_for
-from halfspace.operators.blocks import Blocks, Totals, cached_blocks, logistic_totals
-from halfspace.operators.logistic import Descent
-from halfspace.operators.progress import LogisticFit, Progress, State, state_of
 from halfspace.sources.scratch import materialize
+from halfspace.training.blocks import Blocks, Totals, cached_blocks, logistic_totals
+from halfspace.training.logistic import Descent
+from halfspace.training.progress import LogisticFit, Progress, State, state_of
 
 logger = logging.getLogger(__name__)
 

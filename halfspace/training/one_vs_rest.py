@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from halfspace.frames import map_pages, pages
 from halfspace.functions.linear import sigmoid
 from halfspace.model import LinearModel, basis_for, scores_of
-from halfspace.operators.blocks import Target, cached_blocks
-from halfspace.operators.logistic import MODELS_PER_DESCENT, Descent, Learner, final_states
 from halfspace.operators.scoring import MODELS_PER_PAGE
 from halfspace.sources.model_store import model_table
 from halfspace.sources.scratch import materialize
+from halfspace.training.blocks import Target, cached_blocks
+from halfspace.training.logistic import MODELS_PER_DESCENT, Descent, Learner, final_states
 
 
 def fit_one_vs_rest(examples: DataFrame, descent: Descent = Descent()) -> DataFrame:

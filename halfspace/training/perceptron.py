@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from halfspace.errors import NoUsableRowsError, require
 from halfspace.frames import cached, lookup, map_pages, small_frame
 from halfspace.functions.linear import affine_score
-from halfspace.kernels import UNUSABLE_FEATURES
+from halfspace.kernels.batches import UNUSABLE_FEATURES
 from halfspace.model import LinearModel
 from halfspace.operators.scoring import MODELS_PER_PAGE
 

@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 from halfspace.errors import NoUsableRowsError, require
 from halfspace.frames import map_pages, small_frame, spread
 from halfspace.functions.randomness import normal
-from halfspace.kernels import example_matrix, key_groups, positive_side_counts
+from halfspace.kernels.batches import example_matrix, key_groups
+from halfspace.kernels.scoring import positive_side_counts
 from halfspace.model import LinearModel
 from halfspace.sources.scratch import materialize
 

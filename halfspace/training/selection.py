@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfspace.errors import NoUsableRowsError, require
@@ -13,12 +13,12 @@ from halfspace.frames import small_frame
 from halfspace.functions.linear import sigmoid
 from halfspace.functions.polynomial import term_count
 from halfspace.model import LinearModel, basis_for, scores_of
-from halfspace.operators.blocks import Target, cached_blocks
-from halfspace.operators.logistic import Descent, Learner, final_states, states_at
 from halfspace.operators.metrics import quality_aggregates
-from halfspace.operators.random_search import best_candidates, check_budgets, draw_candidates, error_counts
 from halfspace.operators.scoring import apply_models
 from halfspace.sources.scratch import materialize
+from halfspace.training.blocks import Target, cached_blocks
+from halfspace.training.logistic import Descent, Learner, final_states, states_at
+from halfspace.training.random_search import best_candidates, check_budgets, draw_candidates, error_counts
 
 logger = logging.getLogger(__name__)
 
@@ -62,19 +62,9 @@ def cross_validate_budgets(
     for one fold only, that ``fold``. One scan counts every candidate's errors in every fold; its
     training errors for a fold are then its total less that fold's own.
     """
-    candidates = entrants.select("candidate_id", "weights").distinct()
-    counts = materialize(error_counts(examples, candidates, ["fold"], positive_label), "fold-errors")
-    totals = counts.groupBy("candidate_id").agg(F.sum("errors").alias("total_errors"))
-    inside = counts.where(F.col("fold").isNotNull()).select(
-        "candidate_id", "fold", F.col("n_rows").alias("validation_rows"), F.col("errors").alias("validation_errors")
-    )
-    trials = entrants.join(totals, "candidate_id")
-    if "fold" in entrants.columns:
-        trials = trials.join(inside, ["candidate_id", "fold"], "left").fillna(0)
-    else:
-        trials = trials.join(inside, "candidate_id")
-    trials = trials.withColumn("train_errors", F.col("total_errors") - F.col("validation_errors"))
-    folds = materialize(best_candidates(trials.drop("total_errors"), ["k", "fold"], "train_errors"), "fold-winners")
+    trials = _fresh_trials if "fold" in entrants.columns else _shared_trials
+    winners = best_candidates(trials(examples, entrants, positive_label), ["k", "fold"], "train_errors")
+    folds = materialize(winners, "fold-winners")
     means = dict(folds.groupBy("k").avg("validation_errors").collect())
     if not means:
         raise NoUsableRowsError
@@ -85,6 +75,34 @@ def cross_validate_budgets(
     return BudgetChoice(folds, small_frame(examples.sparkSession, summary, schema), best_k)
 
 
+def _fresh_trials(examples: DataFrame, entrants: DataFrame, positive_label: int) -> DataFrame:
+    """Each entrant's errors outside and inside the one fold that it competes for, even an empty one."""
+    counts = error_counts(examples.withColumnRenamed("fold", "counted_in"), entrants, ["counted_in"], positive_label)
+    inside = F.col("counted_in").eqNullSafe(F.col("fold")).cast("int")
+    return (
+        entrants.join(counts, "candidate_id")
+        .groupBy(*entrants.columns)
+        .agg(
+            F.sum((1 - inside) * F.col("errors")).alias("train_errors"),
+            F.sum(inside * F.col("errors")).alias("validation_errors"),
+            F.sum(inside * F.col("n_rows")).alias("validation_rows"),
+        )
+    )
+
+
+def _shared_trials(examples: DataFrame, entrants: DataFrame, positive_label: int) -> DataFrame:
+    """Each entrant's errors outside and inside every fold that has examples."""
+    counts = error_counts(examples, entrants.select("candidate_id", "weights").distinct(), ["fold"], positive_label)
+    per_fold = counts.select(
+        "candidate_id",
+        "fold",
+        (F.sum("errors").over(Window.partitionBy("candidate_id")) - F.col("errors")).alias("train_errors"),
+        F.col("errors").alias("validation_errors"),
+        F.col("n_rows").alias("validation_rows"),
+    )
+    return entrants.join(per_fold.where(F.col("fold").isNotNull()), "candidate_id")
+
+
 def sweep_penalties(
     examples: DataFrame, descent: Descent, strengths: Sequence[float], step_counts: Sequence[int], degree: int = 1
 ) -> DataFrame:

@@ -40,6 +40,18 @@ def test_training_commands_store_a_model_and_a_table(spark, pets, tmp_path, comm
     assert read_published(spark, f"{tmp_path}/{table}").count() == n_rows
 
 
+def test_cross_validation_writes_the_folds_that_it_used(spark, pets, tmp_path):
+    main(["cross-validate", pets, str(tmp_path), "--id", "row_id", "--budgets", "3", "--folds", "3", *FEATURES])
+    sizes = read_published(spark, f"{tmp_path}/membership").groupBy("fold").count()
+    validated = read_published(spark, f"{tmp_path}/folds").select("fold", "validation_rows")
+    assert sorted(sizes.collect()) == sorted(validated.collect()) == [(0, 8), (1, 6), (2, 6)]
+
+
+def test_validation_writes_every_row(spark, tables, tmp_path):
+    main(["validate", f"{tables}/feature_rows.parquet", str(tmp_path), "--id", "row_id", "--width", "40"])
+    assert read_published(spark, str(tmp_path)).count() == spark.read.parquet(f"{tables}/feature_rows.parquet").count()
+
+
 def test_a_query_is_run_by_name(spark, tables, tmp_path):
     main(["query", "class_counts", tables, "--output", str(tmp_path)])
     assert read_published(spark, str(tmp_path)).columns == ["is_total", "label", "n_rows"]

@@ -41,6 +41,7 @@ def test_a_folder_with_other_columns_is_read_and_strict_mode_names_the_bad_line(
     (tmp_path / "good.csv").write_text("a.1,b,c,y\n# note\n1, 2, 3, 1\n")
     columns = ["a.1", "b", "c", "y"]
     assert read_labeled_csv(spark, str(tmp_path), columns, strict=True).collect() == [("good.csv", 3, "ok", 1, 2, 3, 1)]
+    # The second line is cut short on purpose.
     (tmp_path / "bad.csv").write_text("1,2,3,0\n1,2,3\n")
     assert read_labeled_csv(spark, str(tmp_path), columns).count() == 3
     with pytest.raises(SparkRuntimeException, match=r"bad.csv:2 \(field_count\)"):

@@ -8,10 +8,10 @@ from halfspace import Descent, frames
 from halfspace.errors import EncodingError
 from halfspace.frames import small_frame
 from halfspace.operators import encoding
-from halfspace.operators.encoded_model import EncodedModel, fit_encoded_model
 from halfspace.operators.encoding import Vocabulary, encode_columns, encode_positions, fit_vocabulary
 from halfspace.plans.one_hot_jobs import apply_saved_vocabulary, extend_saved_vocabulary, run_one_hot
 from halfspace.session import session_settings
+from halfspace.training.encoded_model import EncodedModel, fit_encoded_model
 from tests.helpers import assert_same_rows, physical_plan
 
 

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from halfspace.frames import small_frame
-from halfspace.operators import groups
-from halfspace.operators.logistic import Descent
+from halfspace.training import groups
+from halfspace.training.logistic import Descent
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, noisy_classes
 

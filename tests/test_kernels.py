@@ -5,18 +5,21 @@ from hypothesis import given
 from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 
-from halfspace import kernels
-from halfspace.operators.blocks import Totals
+from halfspace.kernels.bases import Basis, Indicators, Polynomial
+from halfspace.kernels.batches import feature_matrix, key_runs
+from halfspace.kernels.learning import exact_curvature, logistic_sums
+from halfspace.kernels.scoring import positive_side_counts
+from halfspace.training.blocks import Totals
 from tests import brute_force as plain
 from tests.helpers import noisy_classes
 
 FEATURES, LABELS = noisy_classes(5000)
 POSITIONS = np.random.default_rng(0).integers([0, 3], [3, 7], (5000, 2))
 BASES = {
-    "plain": (kernels.Basis(2), FEATURES, plain.with_ones(FEATURES)),
-    "polynomial": (kernels.Polynomial(4), FEATURES, plain.monomials(FEATURES, 4)),
+    "plain": (Basis(2), FEATURES, plain.with_ones(FEATURES)),
+    "polynomial": (Polynomial(4), FEATURES, plain.monomials(FEATURES, 4)),
     "indicators": (
-        kernels.Indicators(2, 7),
+        Indicators(2, 7),
         np.hstack([FEATURES, POSITIONS]),
         plain.with_ones(np.hstack([FEATURES, np.eye(7)[POSITIONS].sum(axis=1)])),
     ),
@@ -31,8 +34,8 @@ def test_sums_match_the_formulas_for_mild_and_saturated_models(kind, n_models):
     weights[-1] *= 5000
     positives = np.arange(n_models) % 2
     matrix = np.vstack([features.T, LABELS])
-    curved = Totals(basis, kernels.logistic_sums(basis, matrix, weights, positives, kernels.exact_curvature))
-    flat = Totals(basis, kernels.logistic_sums(basis, matrix, weights, positives, None))
+    curved = Totals(basis, logistic_sums(basis, matrix, weights, positives, exact_curvature))
+    flat = Totals(basis, logistic_sums(basis, matrix, weights, positives, None))
     for no, (own, positive) in enumerate(zip(weights, positives)):
         targets, chances = LABELS == positive, plain.probability(design @ own)
         assert_allclose(curved[no].loss / len(LABELS), plain.cost(design, targets, own))
@@ -45,7 +48,7 @@ def test_sums_match_the_formulas_for_mild_and_saturated_models(kind, n_models):
 def test_runs_cover_the_batch_and_change_key_at_every_cut(keys):
     schema = pa.schema({"number": pa.int64(), "text": pa.string()})
     batch = pa.RecordBatch.from_pylist([dict(zip(schema.names, key)) for key in keys], schema)
-    runs = [[tuple(row.values()) for row in run.to_pylist()] for run in kernels.key_runs(batch, schema.names)]
+    runs = [[tuple(row.values()) for row in run.to_pylist()] for run in key_runs(batch, schema.names)]
     assert sum(runs, []) == keys
     assert all(len(set(run)) == 1 for run in runs)
     assert all(first[0] != second[0] for first, second in zip(runs, runs[1:]))
@@ -54,7 +57,7 @@ def test_runs_cover_the_batch_and_change_key_at_every_cut(keys):
 @pytest.mark.parametrize("vectors", [[[1.0], None], [[1.0], [1.0, 2.0]], [[1.0], [None]], [[1.0], [np.inf]]])
 def test_unvalidated_vectors_are_refused(vectors):
     with pytest.raises(ValueError, match="validate"):
-        kernels.feature_matrix(pa.array(vectors))
+        feature_matrix(pa.array(vectors))
 
 
 @pytest.mark.parametrize("grid", [None, 1.0, 100.0])
@@ -64,4 +67,4 @@ def test_pruned_counts_equal_scoring_every_pair(grid):
     if grid:
         features, weights = features // grid * 0.1, np.rint(2 * weights) * 0.3
     scores = weights[:, :1] + weights[:, 1:2] * features[0] + weights[:, 2:] * features[1]
-    assert (kernels.positive_side_counts(features, weights) == (scores > 0).sum(axis=1)).all()
+    assert (positive_side_counts(features, weights) == (scores > 0).sum(axis=1)).all()

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from halfspace import frames
 from halfspace.errors import NoUsableRowsError, ResumeMismatchError
-from halfspace.operators import blocks, lookahead, one_vs_rest
-from halfspace.operators.logistic import Descent, Learner, fit_logistic, fit_together, resume_logistic
-from halfspace.operators.newton import Newton, fit_minibatch, fit_newton
-from halfspace.operators.progress import Progress
 from halfspace.sources.synthetic import add_boundary_noise, ring_classes
+from halfspace.training import blocks, lookahead, one_vs_rest
+from halfspace.training.logistic import Descent, Learner, fit_logistic, fit_together, resume_logistic
+from halfspace.training.newton import Newton, fit_minibatch, fit_newton
+from halfspace.training.progress import Progress
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, examples_frame, noisy_classes
 
@@ -121,6 +121,18 @@ def test_a_lopsided_input_is_spread_over_the_tasks(spark, monkeypatch):
     assert sum(sizes) == 200_000 and max(sizes) <= 3 * 200_000 / spark.sparkContext.defaultParallelism
 
 
+def test_lost_blocks_are_rebuilt_between_scans(spark, examples, monkeypatch):
+    scan = blocks.logistic_totals
+
+    def after_losing_every_block(*arguments):
+        for lost in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            lost.unpersist(True)
+        return scan(*arguments)
+
+    monkeypatch.setattr(blocks, "logistic_totals", after_losing_every_block)
+    assert_follows(fit_logistic(examples, Descent(0.6, 30)), plain.with_ones(FEATURES), LABELS, Descent(0.6, 30))
+
+
 def test_nothing_stays_cached_after_success_or_failure(spark, examples, scans):
     before = len(spark.sparkContext._jsc.getPersistentRDDs())
     fit_logistic(examples, Descent(steps=1))

@@ -5,9 +5,9 @@ from pyspark.errors import PySparkException
 
 from halfspace.errors import NoUsableRowsError
 from halfspace.frames import small_frame
-from halfspace.operators import perceptron
-from halfspace.operators.perceptron import fit_perceptron
 from halfspace.plans.perceptron_job import run_perceptron
+from halfspace.training import perceptron
+from halfspace.training.perceptron import fit_perceptron
 from tests import brute_force as plain
 from tests.helpers import examples_frame, noisy_classes
 

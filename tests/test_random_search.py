@@ -4,10 +4,10 @@ from pyspark.sql import functions as F
 
 from halfspace.errors import NoUsableRowsError
 from halfspace.frames import small_frame
-from halfspace.operators import random_search, selection
 from halfspace.operators.examples import labeled_examples
-from halfspace.operators.random_search import draw_candidates, error_counts, fit_random_search
 from halfspace.sources.synthetic import PET_MEANS, gaussian_classes
+from halfspace.training import random_search, selection
+from halfspace.training.random_search import draw_candidates, error_counts, fit_random_search
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, column, examples_frame, noisy_classes
 
