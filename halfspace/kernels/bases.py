@@ -51,7 +51,7 @@ class Basis:
         """
         left, right = self.factors(terms)
         size = self.n_factors
-        if n_models < size:
+        if 2 * n_models < size:
             distinct = np.add.outer(np.arange(size), np.arange(size)) < size
             return lambda row_weights: np.stack([((right * row) @ left.T)[distinct] for row in row_weights])
         products = np.empty((self.n_products, terms.shape[1]))

@@ -36,7 +36,7 @@ def logistic_sums(
     sums = np.zeros((len(weights), 2 + width + (basis.n_products if curvature else 1)))
     sums[:, 0] = matrix.shape[1]
     labels, label_no = np.unique(positive_labels, return_inverse=True)
-    for chunk in row_chunks(matrix, min(basis.n_products, 512)):
+    for chunk in row_chunks(matrix, min(basis.n_products, 1024)):
         terms = basis.expand(chunk[:-1])
         product_sums = basis.product_sums(terms, len(weights)) if curvature else None
         signs_by_label = 2.0 * (chunk[-1] == labels[:, None]) - 1.0

@@ -19,20 +19,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from halfspace.errors import NoUsableRowsError, require
-from halfspace.frames import expected_partitions, spread
+from halfspace.frames import cached, expected_partitions, spread
 from halfspace.kernels.bases import Basis
-from halfspace.kernels.batches import example_matrix, key_runs
+from halfspace.kernels.batches import UNUSABLE_FEATURES, example_matrix, key_runs
 from halfspace.kernels.learning import logistic_sums
 from halfspace.model import padded_weights
+from halfspace.sources.scratch import checkpointed
 
 # Partial sums are merged in a tree, about this many at a time, until few and small enough to fetch.
 FAN_IN = 32
 _MAX_FETCHED_CELLS = 4_000_000
 
-# Every scan pays a fixed price per task, so tasks should be neither tiny nor much larger than the rest.
+# Every scan pays a fixed price per task, so tiny partitions are joined into tasks of a sensible size.
 _MIN_CELLS_PER_TASK = 25_000
+_TINY_PARTITION_CELLS = 500_000
 _MAX_CELLS_PER_TASK = 32_000_000
 
+# A partition with this many times a core's share of the rows would hold up every scan, which is worth a shuffle.
+_STRAGGLER_FACTOR = 1.75
+
 _BLOCK_SCHEMA = "group_no int, n_rows int, n_features int, block binary"
 _SUMS_SCHEMA = StructType().add("sums", BinaryType())
 
@@ -161,25 +166,30 @@ def cached_blocks(examples: DataFrame, group_no: Column | None = None) -> Iterat
     ``group_no`` is a small integer, such as a fold, by which scans can tell the examples apart. A
     group stays spread over all the partitions that hold its rows, however large it is.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    grouped = group_no is not None
-    rows = examples.select((group_no if grouped else F.lit(0)).cast("int").alias("group_no"), "features", "label")
     with ExitStack() as caches:
-        frame, sizes, n_features = _pack(spread(rows), grouped, caches)
-        cells = sum(sizes) * (n_features + 1)
-        wanted = max(2, min(cores, math.ceil(cells / _MIN_CELLS_PER_TASK)), math.ceil(cells / _MAX_CELLS_PER_TASK))
-        if max(sizes) > 3 * sum(sizes) / wanted:
-            caches.close()
-            frame, sizes, n_features = _pack(rows.repartition(wanted), grouped, caches)
+        frame = caches.enter_context(cached(_packed(examples, group_no)))
+        layout = frame.groupBy(F.spark_partition_id(), "n_features").agg(F.sum("n_rows").alias("n_rows")).collect()
+        if not layout:
+            raise NoUsableRowsError
+        require(len({part.n_features for part in layout}) == 1, UNUSABLE_FEATURES)
+        n_rows, n_features = sum(part.n_rows for part in layout), layout[0].n_features
+
+        cells = n_rows * (n_features + 1)
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        busy_cores = min(cores, math.ceil(cells / _MIN_CELLS_PER_TASK))
+        wanted = max(2, busy_cores, math.ceil(cells / _MAX_CELLS_PER_TASK))
         n_partitions = frame.rdd.getNumPartitions()
-        if n_partitions >= 2 * wanted and cells < n_partitions * _MAX_CELLS_PER_TASK / 16:
+        if max(part.n_rows for part in layout) > _STRAGGLER_FACTOR * n_rows / busy_cores:
+            # Blocks rebuilt after a failure might hold other rows, so they are pinned before they are dealt out.
+            pinned = checkpointed(frame)
+            caches.close()
+            frame, n_partitions = caches.enter_context(cached(pinned.repartition(wanted))), wanted
+        elif n_partitions >= 2 * wanted and cells < n_partitions * _TINY_PARTITION_CELLS:
             frame, n_partitions = frame.coalesce(wanted), wanted
-        yield Blocks(frame, n_partitions, sum(sizes), n_features)
-
+        yield Blocks(frame, n_partitions, n_rows, n_features)
 
-def _pack(rows: DataFrame, grouped: bool, caches: ExitStack) -> tuple[DataFrame, list[int], int]:
-    """Cache ``rows`` as blocks. Returns them, the rows in each partition and the number of features."""
 
+def _packed(examples: DataFrame, group_no: Column | None) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in key_runs(batch, ["group_no"]):
@@ -193,10 +203,6 @@ def _pack(rows: DataFrame, grouped: bool, caches: ExitStack) -> tuple[DataFrame,
                     }
                 )
 
-    frame = (rows.sortWithinPartitions("group_no") if grouped else rows).mapInArrow(pack, _BLOCK_SCHEMA).persist()
-    caches.callback(frame.unpersist)
-    layout = frame.groupBy(F.spark_partition_id(), "n_features").agg(F.sum("n_rows").alias("n_rows")).collect()
-    if not layout:
-        raise NoUsableRowsError
-    require(len({part.n_features for part in layout}) == 1, "feature vectors must be equally long")
-    return frame, [part.n_rows for part in layout], layout[0].n_features
+    group = F.lit(0) if group_no is None else group_no.cast("int")
+    rows = spread(examples.select(group.alias("group_no"), "features", "label"))
+    return (rows if group_no is None else rows.sortWithinPartitions("group_no")).mapInArrow(pack, _BLOCK_SCHEMA)

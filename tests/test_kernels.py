@@ -26,7 +26,7 @@ BASES = {
 }
 
 
-@pytest.mark.parametrize("n_models", [2, 30])
+@pytest.mark.parametrize("n_models", [1, 2, 30])
 @pytest.mark.parametrize("kind", BASES)
 def test_sums_match_the_formulas_for_mild_and_saturated_models(kind, n_models):
     basis, features, design = BASES[kind]
