@@ -35,6 +35,11 @@ def is_finite(value: Column) -> Column:
     return (value > -math.inf) & (value < math.inf)
 
 
+def is_binary(label: Column) -> Column:
+    """Whether a label is 0 or 1. Two comparisons, because ``isin`` can tell ``-0.0`` from ``0.0``."""
+    return (label == 0) | (label == 1)
+
+
 def all_finite(values: Column, length: int) -> Column:
     """True when an array holds exactly ``length`` numbers, all finite; false or null otherwise."""
     if length <= _SHORT_VECTOR:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfspace.functions.numeric import all_finite, quoted, vector
+from halfspace.functions.numeric import all_finite, is_binary, quoted, vector
 from halfspace.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -37,11 +37,6 @@ def with_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", vector(*columns))
 
 
-def is_binary(label: Column) -> Column:
-    """Compared one by one because ``isin`` tells ``-0.0`` from ``0.0``."""
-    return (label == 0) | (label == 1)
-
-
 def finite_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with finite values in all ``columns``, which are packed into ``features``."""
     return with_features(rows, columns).where(all_finite(F.col("features"), len(columns)))

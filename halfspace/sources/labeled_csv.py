@@ -9,12 +9,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from halfspace.frames import expected_partitions, lookup
-from halfspace.functions.numeric import all_finite, quoted
+from halfspace.functions.numeric import all_finite, is_binary, quoted
 from halfspace.kernels.batches import key_groups
 from halfspace.sources.scratch import materialize
 from halfspace.sources.versions import VersionedFolder
@@ -44,11 +45,9 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> Dat
 
     content, values = F.col("_content"), F.col("_values")
     numbers = F.when(content.rlike(holds(*[_DECIMAL] * len(columns))), F.split(content, ",").cast("array<double>"))
+    label_status = F.when(is_binary(values[len(columns) - 1]), "ok").otherwise("bad_label")
     status = (
-        F.when(
-            all_finite(values, len(columns)),
-            F.when((values[len(columns) - 1] == 0) | (values[len(columns) - 1] == 1), "ok").otherwise("bad_label"),
-        )
+        F.when(all_finite(values, len(columns)), label_status)
         .when(content.rlike(holds("")), "blank")
         .when((F.col("line_no") == 1) & content.rlike(holds(*[rf"\Q{name}\E" for name in columns])), "header")
         .when(F.size(F.split(content, ",", len(columns) + 1)) != len(columns), "field_count")
@@ -64,27 +63,12 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> Dat
     return parsed.select(*lines.columns, "status", *typed)
 
 
-def parse_folder(spark: SparkSession, folder: str, columns: Sequence[str] = POINT_COLUMNS) -> DataFrame:
-    """:func:`parse_lines` for every file in a folder, keeping ``line_text`` only where it is faulty.
+def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of a folder's files, as a table or a stream, ready for :func:`parse_splits`.
 
-    The files are read once, into a scratch table. No line is shuffled and large files stay split
-    across tasks: a line's number is its place in its split plus the lengths of the splits before it.
+    Large files stay split across tasks, so a line has no number yet. It has the byte at which its
+    split starts, ``start``, and its ``place`` in that split, from 1.
     """
-    lines = _lines_by_split(spark, folder).withColumn("line_no", F.when(F.col("start") == 0, F.col("place")))
-    faulty_text = F.when(F.col("status").isin(*FAULTS), F.col("line_text"))
-    parsed = materialize(parse_lines(lines, columns).withColumn("line_text", faulty_text), "parsed-lines")
-    if not parsed.where(F.col("start") > 0).isEmpty():
-        split = F.struct("file_name", "start").alias("split")
-        lengths = parsed.where("is_split").groupBy("file_name", "start").count()
-        before = F.sum("count").over(Window.partitionBy("file_name").orderBy("start")) - F.col("count")
-        offsets = materialize(lengths.select(split, before.alias("before")), "line-offsets")
-        placed = lookup(parsed.select("*", split), offsets, "split")
-        parsed = placed.withColumn("line_no", F.expr("coalesce(before, 0) + place"))
-    return parsed.select("file_name", "line_no", "line_text", "status", *map(quoted, columns))
-
-
-def _lines_by_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line with the byte at which its split starts and its ``place`` there, from 1."""
 
     def add_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs in key_groups(batches, ["file_name", "start"]):
@@ -93,15 +77,40 @@ def _lines_by_split(spark: SparkSession, folder: str) -> DataFrame:
                 yield run.append_column("place", pa.array(seen + np.arange(1, run.num_rows + 1)))
                 seen += run.num_rows
 
-    text = spark.read.schema("line_text string").text(folder, lineSep="\n")
+    text = reader.schema("line_text string").text(folder, lineSep="\n")
     lines = text.selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS start",
         "_metadata.file_block_length < _metadata.file_size AS is_split",
         "line_text",
     )
-    # Tasks are sized by bytes alone, or thousands of tiny files would leave as many tiny outputs.
-    return lines.coalesce(expected_partitions(text)).mapInArrow(add_places, f"{lines.schema.toDDL()}, place bigint")
+    if not lines.isStreaming:
+        # Tasks are sized by bytes alone, or thousands of tiny files would leave hundreds of tiny outputs.
+        lines = lines.coalesce(expected_partitions(text))
+    return lines.mapInArrow(add_places, f"{lines.schema.toDDL()}, place bigint")
+
+
+def parse_folder(spark: SparkSession, folder: str, columns: Sequence[str] = POINT_COLUMNS) -> DataFrame:
+    """:func:`parse_lines` for every file in a folder, keeping ``line_text`` only where it is faulty."""
+    return parse_splits(folder_lines(spark.read, folder), columns)
+
+
+def parse_splits(placed_lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> DataFrame:
+    """Parse and number the :func:`folder_lines` of whole files, reading them once into a scratch table.
+
+    No line is shuffled: its number is its place in its split plus the lengths of the splits before it.
+    """
+    lines = placed_lines.withColumn("line_no", F.when(F.col("start") == 0, F.col("place")))
+    faulty_text = F.when(F.col("status").isin(*FAULTS), F.col("line_text"))
+    parsed = materialize(parse_lines(lines, columns).withColumn("line_text", faulty_text), "parsed-lines")
+    if not parsed.where(F.col("start") > 0).isEmpty():
+        split = F.struct("file_name", "start").alias("split")
+        lengths = parsed.where("is_split").groupBy("file_name", "start").count()
+        before = F.sum("count").over(Window.partitionBy("file_name").orderBy("start")) - F.col("count")
+        offsets = materialize(lengths.select(split, before.alias("before")), "line-offsets")
+        placed = lookup(parsed.select("*", split), offsets, "split")
+        parsed = placed.withColumn("line_no", F.expr("coalesce(before, 0) + place"))
+    return parsed.select("file_name", "line_no", "line_text", "status", *map(quoted, columns))
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfspace.frames import small_frame
 from halfspace.model import MODEL_SCHEMA, LinearModel
+from halfspace.sources.files import list_folder
 from halfspace.sources.versions import VersionedFolder
 
+_PREFIX = "model-"
+
 
 def model_table(spark: SparkSession, models: Sequence[LinearModel]) -> DataFrame:
     """Models as rows, for the operators that score or evaluate a whole table of them."""
@@ -30,5 +33,11 @@ class ModelStore:
     def load(self, model_name: str) -> LinearModel:
         return LinearModel.from_row(self._versions(model_name).read_latest().first())
 
+    def table(self) -> DataFrame:
+        """The current model of every name, as a table of models."""
+        entries = (entry for entry in list_folder(self._spark, self._folder) if entry.startswith(_PREFIX))
+        current = (VersionedFolder(self._spark, f"{self._folder}/{entry}").latest() for entry in entries)
+        return self._spark.read.schema(MODEL_SCHEMA).parquet(*[version.path for version in current if version])
+
     def _versions(self, model_name: str) -> VersionedFolder:
-        return VersionedFolder(self._spark, f"{self._folder}/model-{quote(model_name, safe='')}", MODEL_SCHEMA)
+        return VersionedFolder(self._spark, f"{self._folder}/{_PREFIX}{quote(model_name, safe='')}", MODEL_SCHEMA)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from halfspace.sources.files import list_folder, path_exists
+
 _VERSION_NAME = re.compile(r"v(-?\d+)-[0-9a-f]+")
 
 
@@ -35,15 +37,12 @@ class VersionedFolder:
 
     def newest_first(self) -> Iterator[Version]:
         """The complete versions, checked one at a time so that a long history stays cheap."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        root = hadoop_path(self.folder)
-        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        names = [entry.getPath().getName() for entry in files.listStatus(root)] if files.exists(root) else []
+        names = list_folder(self.spark, self.folder)
         attempts = [(int(match[1]), name) for name in names if (match := _VERSION_NAME.fullmatch(name))]
         previous = None
         for number, name in sorted(attempts, reverse=True):
             path = f"{self.folder}/{name}"
-            if number != previous and files.exists(hadoop_path(f"{path}/_SUCCESS")):
+            if number != previous and path_exists(self.spark, f"{path}/_SUCCESS"):
                 previous = number
                 yield Version(number, path)
 

@@ -1,6 +1,10 @@
-"""Parse and score CSV lines as they land, and keep each file's accuracy."""
+"""Parse and score CSV lines as they land, and keep each file's accuracy.
 
-from collections.abc import Mapping
+Each batch appends its scored lines, its bad lines and its counts per file. The counts only ever add
+up, so the stream needs no state however many files it has seen.
+"""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +14,7 @@ from halfspace.frames import cached
 from halfspace.functions.numeric import percentage
 from halfspace.model import LinearModel
 from halfspace.operators.examples import with_features
-from halfspace.sources.labeled_csv import POINT_COLUMNS, bad_lines, parse_lines
+from halfspace.sources.labeled_csv import POINT_COLUMNS, bad_lines, folder_lines, parse_lines, parse_splits
 from halfspace.sources.versions import VersionedFolder
 from halfspace.streaming.common import AVAILABLE_NOW, for_each_new_batch
 
@@ -18,24 +22,15 @@ _COUNTS = ("n_lines", "n_used", "correct")
 
 
 def start(lines: DataFrame, model: LinearModel, folder: str, trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
-    """Consume a stream of ``file_name``, ``line_no`` and ``line_text``, in any order.
+    """Consume a stream of ``file_name``, ``line_no`` and ``line_text``, in any order."""
+    return _start(lines, parse_lines, model, folder, trigger)
 
-    Each batch appends its scored lines, its bad lines and its counts per file. The counts only
-    ever add up, so the stream needs no state however many files it has seen.
-    """
-    spark = lines.sparkSession
-    scored = model.transform(with_features(parse_lines(lines), POINT_COLUMNS[:-1])).drop("features")
-    used = F.col("status") == "ok"
-    counts = (F.count("*"), F.count_if(used), F.count_if(F.col("prediction") == F.col("label")))
-    file_counts = _file_counts(spark, folder)
 
-    def apply(batch_no: int, batch: DataFrame) -> None:
-        with cached(batch.withColumn("line_text", F.when(~used, F.col("line_text")))) as rows:
-            VersionedFolder(spark, f"{folder}/scored").commit(batch_no, rows.where(used).drop("line_text", "status"))
-            VersionedFolder(spark, f"{folder}/quarantine").commit(batch_no, bad_lines(rows))
-            file_counts.commit(batch_no, rows.groupBy("file_name").agg(*counts).toDF("file_name", *_COUNTS))
-
-    return for_each_new_batch(scored, folder, trigger, apply, file_counts.has_reached)
+def start_on_files(
+    spark: SparkSession, landing_folder: str, model: LinearModel, folder: str, trigger: Mapping = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Consume the CSV files that appear in a folder. Each must be complete when it appears."""
+    return _start(folder_lines(spark.readStream, landing_folder), parse_splits, model, folder, trigger)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +49,24 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return VersionedFolder(spark, f"{folder}/quarantine").read_all()
 
 
+def _start(
+    lines: DataFrame, parse: Callable[[DataFrame], DataFrame], model: LinearModel, folder: str, trigger: Mapping
+) -> StreamingQuery:
+    spark = lines.sparkSession
+    used = F.col("status") == "ok"
+    counts = (F.count("*"), F.count_if(used), F.count_if(F.col("prediction") == F.col("label")))
+    file_counts = _file_counts(spark, folder)
+
+    def apply(batch_no: int, batch: DataFrame) -> None:
+        scored = model.transform(with_features(parse(batch), POINT_COLUMNS[:-1])).drop("features")
+        with cached(scored.withColumn("line_text", F.when(~used, F.col("line_text")))) as rows:
+            VersionedFolder(spark, f"{folder}/scored").commit(batch_no, rows.where(used).drop("line_text", "status"))
+            VersionedFolder(spark, f"{folder}/quarantine").commit(batch_no, bad_lines(rows))
+            file_counts.commit(batch_no, rows.groupBy("file_name").agg(*counts).toDF("file_name", *_COUNTS))
+
+    return for_each_new_batch(lines, folder, trigger, apply, file_counts.has_reached)
+
+
 def _file_counts(spark: SparkSession, folder: str) -> VersionedFolder:
     schema = "file_name string, n_lines bigint, n_used bigint, correct bigint"
     return VersionedFolder(spark, f"{folder}/file_counts", schema)

@@ -1,3 +1,4 @@
+import random
 import struct
 from math import inf, nan
 from pathlib import Path
@@ -21,6 +22,30 @@ def test_each_kind_of_line_gets_its_status(spark):
     assert values == [(0.25, -0.5, 1), (0.5, 0.5, 1), (0, 0, 0), (0.1, 0.2, 1)]
 
 
+def plain_parse(line: str) -> tuple:
+    fields = [field.strip(" \t\r") for field in line.partition("#")[0].split(",")]
+    if len(fields) != 3:
+        return "blank" if fields == [""] else "field_count", None, None, None
+    try:
+        values = [float(field) if set(field) <= set("0123456789+-.eE") else nan for field in fields]
+    except ValueError:
+        values = [nan]
+    if not np.isfinite(values).all():
+        return "not_number", None, None, None
+    return ("ok", *values) if values[2] in (0, 1) else ("bad_label", None, None, None)
+
+
+def test_random_lines_parse_as_python_parses_them(spark):
+    # Made-up lines, most of them corrupted on purpose.
+    pieces = [*"0101010123456789....+--eE", "308", "9007199254740993", " ", " ", "\t", "\r", "#", ",", "d", "\x00", "_"]
+    chooser = random.Random(0)
+    texts = [",".join("".join(chooser.choices(pieces, k=size)) for size in (5, 2, 1)) for _ in range(20_000)]
+    lines = small_frame(spark, [("f", no, text) for no, text in enumerate(texts)], SCHEMAS["csv_lines"])
+    parsed = parse_lines(lines.repartition(4)).collect()
+    assert len({row.status for row in parsed}) == 5
+    assert [row for row in parsed if row[3:] != plain_parse(row.line_text)] == []
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split_across_tasks(spark, tmp_path):
     files = {
         "long.csv": [f"{no},0.5,1\r" for no in range(2000)],

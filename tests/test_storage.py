@@ -54,6 +54,7 @@ def test_saving_a_model_replaces_only_its_namesake(spark, tmp_path):
     for model in (first, other, newer):
         store.save(model)
     assert (store.load(first.model_name), store.load("other")) == (newer, other)
+    assert {LinearModel.from_row(row) for row in store.table().collect()} == {newer, other}
     with pytest.raises(FileNotFoundError):
         store.load("absent")
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from halfspace import LinearModel
 from halfspace.frames import small_frame
 from halfspace.queries import equivalent_sql, streams
 from halfspace.session import session_settings
@@ -67,6 +68,25 @@ def test_batches_and_restarts_change_nothing(spark, tables, duck, tmp_path, monk
         assert_same_rows(scored.union(quarantined).collect(), [line[:3] for line in lines])
 
 
+def test_csv_files_are_scored_as_they_land(spark, tmp_path):
+    # The last line of each file is deliberately corrupted for the test.
+    files = {
+        "first.csv": ["feature1,feature2,label", "0.5,0,1", "-0.5,0,1", "oops"],
+        "long one.csv": [*["0.5, 0.25, 1\r"] * 300, "0.5,0,7"],
+    }
+    (landing := tmp_path / "landing").mkdir()
+    output = tmp_path / "output"
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        for name, lines in files.items():
+            (landing / name).write_text("\n".join(lines))
+            csv_scoring.start_on_files(spark, str(landing), LinearModel([0, 1, 0]), str(output)).awaitTermination()
+            forget_last_batch(output)
+    totals = sorted(csv_scoring.read(spark, str(output)).collect())
+    assert totals == [("first.csv", 4, 2, 1, 50.0), ("long one.csv", 301, 300, 300, 100.0)]
+    quarantine = sorted(csv_scoring.read_quarantine(spark, str(output)).collect())
+    assert quarantine == [("first.csv", 4, "field_count", "oops"), ("long one.csv", 301, "bad_label", "0.5,0,7")]
+
+
 def test_a_day_that_arrives_out_of_order_fails_the_descent(spark, tmp_path):
     schema = "id int, received date, features array<double>, label int"
 
