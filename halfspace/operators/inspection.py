@@ -1,5 +1,6 @@
 """The numbers behind the usual plots of a two-feature classifier, as tables."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,8 @@ from halfspace.operators.profiling import Range, column_ranges
 from halfspace.operators.scoring import score_models
 from halfspace.sources.model_store import model_table
 
+_GRID_CELLS_PER_TASK = 100_000
+
 
 def padded(ends: Range, padding: float = 1.0) -> Range:
     """A range widened on both sides, so that a boundary reaches past the outermost points."""
@@ -49,7 +52,8 @@ def decision_grid(points: DataFrame, columns: Sequence[str], models: DataFrame,
     ``i`` and ``j`` number the grid's values from each column's minimum to its maximum.
     """
     range_a, range_b = column_ranges(points, columns)
-    cells = points.sparkSession.range(size * size).selectExpr(f"int(id div {size}) AS i", f"int(id % {size}) AS j")
+    cell_ids = points.sparkSession.range(0, size * size, 1, math.ceil(size * size / _GRID_CELLS_PER_TASK))
+    cells = cell_ids.selectExpr(f"int(id div {size}) AS i", f"int(id % {size}) AS j")
     grid = cells.withColumns(
         {"grid_a": evenly_spaced(F.col("i"), size, *range_a), "grid_b": evenly_spaced(F.col("j"), size, *range_b)}
     )

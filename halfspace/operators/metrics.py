@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from halfspace.frames import map_pages, small_frame, spread
+from halfspace.frames import map_pages, small_frame
 from halfspace.functions.linear import cross_entropy
 from halfspace.functions.numeric import percentage
 from halfspace.model import LinearModel, padded_weights, shared_basis
@@ -52,7 +52,7 @@ def confusion_counts(examples: DataFrame, models: DataFrame, by: Sequence[str] =
 
 def cost_gradients(examples: DataFrame, models: DataFrame, l2: float = 0.0) -> DataFrame:
     """``model_name``, ``term`` and ``gradient`` of the cost in :func:`evaluate_models`; null without examples."""
-    rows = spread(examples.select("features", "label"))
+    rows = examples.select("features", "label")
 
     def gradient_rows(stored: Sequence[LinearModel]) -> Iterator[tuple]:
         basis = shared_basis(stored)

@@ -66,28 +66,16 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> Dat
 def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of a folder's files, as a table or a stream, ready for :func:`parse_splits`.
 
-    Large files stay split across tasks, so a line has no number yet. It has the byte at which its
-    split starts, ``start``, and its ``place`` in that split, from 1.
+    Large files stay split across tasks, so a line has no number yet, only the byte at which its
+    split starts.
     """
-
-    def add_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in key_groups(batches, ["file_name", "start"]):
-            seen = 0
-            for run in runs:
-                yield run.append_column("place", pa.array(seen + np.arange(1, run.num_rows + 1)))
-                seen += run.num_rows
-
     text = reader.schema("line_text string").text(folder, lineSep="\n")
-    lines = text.selectExpr(
+    return text.selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS start",
         "_metadata.file_block_length < _metadata.file_size AS is_split",
         "line_text",
     )
-    if not lines.isStreaming:
-        # Tasks are sized by bytes alone, or thousands of tiny files would leave hundreds of tiny outputs.
-        lines = lines.coalesce(expected_partitions(text))
-    return lines.mapInArrow(add_places, f"{lines.schema.toDDL()}, place bigint")
 
 
 def parse_folder(spark: SparkSession, folder: str, columns: Sequence[str] = POINT_COLUMNS) -> DataFrame:
@@ -95,12 +83,12 @@ def parse_folder(spark: SparkSession, folder: str, columns: Sequence[str] = POIN
     return parse_splits(folder_lines(spark.read, folder), columns)
 
 
-def parse_splits(placed_lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> DataFrame:
+def parse_splits(split_lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> DataFrame:
     """Parse and number the :func:`folder_lines` of whole files, reading them once into a scratch table.
 
-    No line is shuffled: its number is its place in its split plus the lengths of the splits before it.
+    A line's number is its place in its split plus the lengths of the splits before it.
     """
-    lines = placed_lines.withColumn("line_no", F.when(F.col("start") == 0, F.col("place")))
+    lines = _with_places(split_lines).withColumn("line_no", F.when(F.col("start") == 0, F.col("place")))
     faulty_text = F.when(F.col("status").isin(*FAULTS), F.col("line_text"))
     parsed = materialize(parse_lines(lines, columns).withColumn("line_text", faulty_text), "parsed-lines")
     if not parsed.where(F.col("start") > 0).isEmpty():
@@ -113,6 +101,24 @@ def parse_splits(placed_lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS
     return parsed.select("file_name", "line_no", "line_text", "status", *map(quoted, columns))
 
 
+def _with_places(lines: DataFrame) -> DataFrame:
+    """Add each line's ``place`` in its split, from 1. Only a mass of tiny files is shuffled, into fewer tasks."""
+    split = ["file_name", "start"]
+
+    def add_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in key_groups(batches, split):
+            seen = 0
+            for run in runs:
+                yield run.append_column("place", pa.array(seen + np.arange(1, run.num_rows + 1)))
+                seen += run.num_rows
+
+    tasks = expected_partitions(lines)
+    if lines.rdd.getNumPartitions() > 2 * tasks:
+        in_file_order = lines.withColumn("sequence", F.monotonically_increasing_id())
+        lines = in_file_order.repartition(tasks, *split).sortWithinPartitions("sequence").drop("sequence")
+    return lines.mapInArrow(add_places, f"{lines.schema.toDDL()}, place bigint")
+
+
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine: where each stands, its ``reason`` and its text."""
     faulty = parsed.where(F.col("status").isin(*FAULTS))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfspace.errors import NoUsableRowsError, require
-from halfspace.frames import map_pages, small_frame, spread
+from halfspace.frames import map_pages, small_frame
 from halfspace.functions.randomness import normal
 from halfspace.kernels.batches import example_matrix, key_groups
 from halfspace.kernels.scoring import positive_side_counts
@@ -59,7 +59,7 @@ def error_counts(
     Without ``by``, every candidate gets a row even if there are no examples.
     """
     keys = list(by)
-    rows = spread(examples.select(*keys, "features", "label"))
+    rows = examples.select(*keys, "features", "label")
     rows = rows.sortWithinPartitions(*keys) if keys else rows
     schema = StructType([rows.schema[key] for key in keys])
     for name in ("candidate_id", *_COUNTS):

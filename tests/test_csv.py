@@ -88,10 +88,12 @@ def test_an_export_keeps_every_bit_and_replaces_the_earlier_one(spark, tmp_path)
     assert [file.read_text().splitlines()[0] for file in Path(path).glob("*.csv")] == ["id,value"] * 3
 
 
-def test_numbering_holds_when_the_split_size_follows_the_folder_size(spark, tmp_path):
+@pytest.mark.parametrize("n_splits", ["8", "200"], ids=["numbered in place", "gathered into fewer tasks"])
+def test_numbering_holds_when_the_split_size_follows_the_folder_size(spark, tmp_path, n_splits):
     sizes = {"long.csv": 4000, **{f"short-{no}.csv": 5 for no in range(30)}}
     for name, size in sizes.items():
         (tmp_path / name).write_text("".join(f"{no},0.5,1\n" for no in range(1, size + 1)))
-    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1000", "spark.sql.files.minPartitionNum": "8"}):
+    settings = {"spark.sql.files.openCostInBytes": "1000", "spark.sql.files.minPartitionNum": n_splits}
+    with session_settings(spark, settings):
         rows = read_labeled_csv(spark, str(tmp_path))
         assert rows.where("line_no = feature1").count() == sum(sizes.values())
