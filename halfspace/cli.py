@@ -30,6 +30,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print the first rows of its result."""
     parser = build_parser()
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")

@@ -21,7 +21,7 @@ def sigmoid(score: Column) -> Column:
 
 def predicted_label(score: Column, rule: Column | str, positive: Column | int, negative: Column | int) -> Column:
     """The positive label for a score above zero (rule ``sign``) or else a probability of at least one half."""
-    is_positive = F.when(F.lit(rule) == "sign", score > 0).otherwise(sigmoid(score) >= 0.5)
+    is_positive = F.when(F.lit(rule == "sign"), score > 0).otherwise(sigmoid(score) >= 0.5)
     return F.when(is_positive, positive).when(score.isNotNull(), negative)
 
 

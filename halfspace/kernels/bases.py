@@ -25,15 +25,19 @@ class Basis:
         return self.n_factors * (self.n_factors + 1) // 2
 
     def expand(self, features: np.ndarray) -> np.ndarray:
+        """The ``terms`` that the other methods take, with one column per example."""
         return np.vstack([np.ones(features.shape[1]), features])
 
     def scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """One row of scores per model."""
         return weights @ terms
 
     def weighted_sums(self, terms: np.ndarray, row_weights: np.ndarray) -> np.ndarray:
+        """Per model, each term summed over the examples with that model's row weights."""
         return row_weights @ terms.T
 
     def factors(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``left`` and ``right`` factors of the distinct products."""
         return terms, terms[::-1]
 
     def factor_indices(self) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +45,8 @@ class Basis:
         lower, upper = np.sort(np.indices((self.width, self.width)), axis=0)
         return lower, self.width - 1 - upper
 
-    def product_position(self, left, right):
+    def product_position(self, left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarray:
+        """Where the product of two factors stands among the distinct ones, which run by right and then left."""
         return right * self.n_factors - right * (right - 1) // 2 + left
 
     def product_sums(self, terms: np.ndarray, n_models: int) -> Callable[[np.ndarray], np.ndarray]:

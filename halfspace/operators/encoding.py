@@ -46,6 +46,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, entries: DataFrame) -> Self:
+        """Wrap a table of entries, measuring each column so that lookups know whether they may broadcast it."""
         size = F.sum(_BYTES_PER_ENTRY + F.coalesce(F.octet_length("category"), F.lit(0)))
         columns = sorted(entries.groupBy("column_no", "column_name").agg(size, F.count("*")).collect())
         if not columns:
@@ -54,6 +55,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The vocabulary last saved in ``folder``."""
         return cls.of(VersionedFolder(spark, folder, ENTRY_SCHEMA).read_latest())
 
     def save(self, folder: str) -> None:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfspace.frames import lookup
 from halfspace.operators import profiling
-from halfspace.operators.encoding import encode_indicators, encode_positions, fit_vocabulary, string_columns
+from halfspace.operators.encoding import encode_columns, encode_positions, fit_vocabulary, string_columns
 from halfspace.plans.one_hot_jobs import apply_saved_vocabulary, extend_saved_vocabulary
-from halfspace.queries.inputs import L2_DESCENT, likely
+from halfspace.queries.inputs import L2_DESCENT, PET_FEATURES, boolean_prediction
 from halfspace.sources.scratch import scratch_folder
 from halfspace.sources.tables import read_table
 from halfspace.training.encoded_model import EncodedModel, fit_encoded_model
@@ -19,10 +20,11 @@ def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
-    """The new hires encoded with a vocabulary of their own, in one step and without storing either."""
-    hires = read_table(spark, folder, "new_hires")
-    vocabulary = fit_vocabulary(hires)
-    return encode_indicators(hires, vocabulary).drop(*vocabulary.columns, "unseen_column")
+    """Each reading with its shelter's district as named 0/1 columns, one per district that occurs."""
+    districts = read_table(spark, folder, "shelters").select("shelter_id", "district")
+    readings = lookup(read_table(spark, folder, "animal_readings"), districts, "shelter_id")
+    rows = readings.select("reading_id", *PET_FEATURES, "label", "district")
+    return encode_columns(rows, fit_vocabulary(rows))
 
 
 def one_hot_apply_fitted(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +61,7 @@ def encode_train_score(spark: SparkSession, folder: str) -> DataFrame:
     saved = scratch_folder(spark, "promotion-model")
     fit_encoded_model(staff, "promoted", {"experience_years": 10.0}, ["remarks", "department"], L2_DESCENT).save(saved)
     scored = EncodedModel.load(spark, saved).transform(read_table(spark, folder, "new_hires"))
-    return scored.select("employee_id", "probability").distinct().select("*", likely())
+    return scored.select("employee_id", "probability").distinct().select("*", boolean_prediction())
 
 
 def _saved_staff_vocabulary(spark: SparkSession, folder: str) -> str:

@@ -30,10 +30,12 @@ def pet_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ring_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled ring points with both features, unclipped."""
     return labeled_examples(read_table(spark, folder, "ring_points"), RING_FEATURES)
 
 
 def wide_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide rows that hold 40 finite features and a 0/1 label."""
     return matrix_examples(read_table(spark, folder, "feature_rows"), WIDE_FEATURES)
 
 
@@ -43,10 +45,12 @@ def point_tables(spark: SparkSession, folder: str) -> dict[int, DataFrame]:
 
 
 def point_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The points of both class tables that have both coordinates."""
     return finite_rows(union_classes(point_tables(spark, folder)), POINT_FEATURES)
 
 
 def stored_models(spark: SparkSession, folder: str, family: str) -> DataFrame:
+    """The hand-set models for one kind of rows: ``pets``, ``points``, ``ring`` or ``wide``."""
     return read_table(spark, folder, "linear_models").where(F.col("family") == family).drop("family")
 
 
@@ -66,6 +70,6 @@ def line_columns(prefix: str, model: LinearModel | None = None) -> list[Column]:
     return [weights[index].alias(f"{prefix}{index}") for index in range(3)]
 
 
-def likely() -> Column:
+def boolean_prediction() -> Column:
     """``prediction`` as a boolean: whether ``probability`` is at least one half."""
     return (F.col("probability") >= 0.5).alias("prediction")

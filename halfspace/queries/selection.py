@@ -54,4 +54,4 @@ def out_of_fold_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable wide row predicted by a regularised model trained on the other four folds."""
     folded = assign_folds(inputs.wide_examples(spark, folder), "row_id", N_FOLDS)
     predicted = selection.out_of_fold_probabilities(folded, N_FOLDS, L2_DESCENT)
-    return predicted.select("row_id", "label", "fold", "probability", inputs.likely())
+    return predicted.select("row_id", "label", "fold", "probability", inputs.boolean_prediction())

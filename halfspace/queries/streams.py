@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from halfspace.operators.encoding import fit_vocabulary
 from halfspace.operators.examples import labeled_examples, with_features
-from halfspace.queries.inputs import DOG, PET_FEATURES, likely, line_columns, stored_candidates, stored_model
+from halfspace.queries.inputs import (
+    DOG,
+    PET_FEATURES,
+    boolean_prediction,
+    line_columns,
+    stored_candidates,
+    stored_model,
+)
 from halfspace.sources.scratch import scratch_folder
 from halfspace.sources.tables import read_table, stream_table
 from halfspace.streaming import csv_scoring, daily_descent, daily_metrics, one_hot, predictions, running_search
@@ -25,7 +32,7 @@ def stream_predictions(spark: SparkSession, folder: str) -> DataFrame:
     readings = with_features(stream_table(spark, folder, "animal_readings"), PET_FEATURES)
     rows = readings.select("reading_id", "animal_id", "features")
     predictions.start(rows, "reading_id", stored_model(spark, folder, "pets_main"), output).awaitTermination()
-    return predictions.read(spark, output).select("reading_id", "animal_id", "probability", likely())
+    return predictions.read(spark, output).select("reading_id", "animal_id", "probability", boolean_prediction())
 
 
 def stream_one_hot(spark: SparkSession, folder: str) -> DataFrame:

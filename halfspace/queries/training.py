@@ -95,7 +95,7 @@ def polynomial_logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Each labelled ring point's prediction under a quadratic model trained on all of them."""
     examples = inputs.ring_examples(spark, folder)
     model = fit_logistic(examples, Descent(learning_rate=0.6, steps=100), degree=2).model
-    return model.transform(examples).select("point_id", "label", "probability", inputs.likely())
+    return model.transform(examples).select("point_id", "label", "probability", inputs.boolean_prediction())
 
 
 def polynomial_l2_logistic_fit(spark: SparkSession, folder: str) -> DataFrame:

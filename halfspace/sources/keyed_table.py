@@ -39,6 +39,7 @@ class KeyedTable:
         return max((version.number for version in self._live_versions()), default=None)
 
     def has_reached(self, batch: int) -> bool:
+        """Whether this batch or a later one was applied completely."""
         last = self.last_batch()
         return last is not None and last >= batch
 
@@ -58,6 +59,7 @@ class KeyedTable:
             self._snapshots.commit(live[0].number, self.read())
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         live = self._live_versions()
         rows = self._snapshots.read([version.path for version in live])
         return self._newest_per_key(rows) if len(live) > 1 else rows

@@ -31,6 +31,7 @@ class ModelStore:
         self._versions(model.model_name).publish(model_table(self._spark, [model]))
 
     def load(self, model_name: str) -> LinearModel:
+        """The model last saved under this name. Raises ``FileNotFoundError`` if there is none."""
         return LinearModel.from_row(self._versions(model_name).read_latest().first())
 
     def table(self) -> DataFrame:

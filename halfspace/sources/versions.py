@@ -76,9 +76,11 @@ class VersionedFolder:
         self.commit(latest.number + 1 if latest else 1, rows, **options)
 
     def read_latest(self) -> DataFrame:
+        """The rows of the current version. Raises ``FileNotFoundError`` if there is none."""
         return self.read([self.latest_path()])
 
     def read_all(self) -> DataFrame:
+        """The rows of all complete versions together."""
         return self.read([version.path for version in self.newest_first()])
 
     def read(self, paths: list[str]) -> DataFrame:

@@ -17,4 +17,5 @@ def start(rows: DataFrame, vocabulary: Vocabulary, folder: str, trigger: Mapping
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
+    """The encoded rows of all completed batches."""
     return spark.read.parquet(f"{folder}/table")

@@ -18,4 +18,5 @@ def start(
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
+    """The predictions of all completed batches."""
     return spark.read.parquet(f"{folder}/table")

@@ -100,6 +100,7 @@ class Blocks:
     def totals(
         self, basis: Basis, weights: np.ndarray, targets: Sequence[Target] = (), curvature: Callable | None = None
     ) -> Totals:
+        """:func:`logistic_totals` over these blocks."""
         return logistic_totals(self.frame, basis, weights, targets, curvature, self.n_partitions)
 
     def accuracies(

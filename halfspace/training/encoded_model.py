@@ -58,6 +58,7 @@ class EncodedModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model last saved in ``folder``."""
         stored = VersionedFolder(spark, folder, _STORED_SCHEMA).read_latest()
         plain = stored.where(F.col("pos").isNull()).select("column_no", *NumericTerm._fields)
         intercept, *numeric_terms = (NumericTerm(*row[1:]) for row in sorted(plain.collect()))

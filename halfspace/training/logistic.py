@@ -102,6 +102,7 @@ def states_at(
 
 
 def final_states(blocks: Blocks, basis: Basis, learners: Sequence[Learner]) -> list[State]:
+    """Run :func:`descend` to its end and keep each learner's last state."""
     ends = [learner.descent.steps for learner in learners]
     return [states[end] for states, end in zip(states_at(blocks, basis, learners, sorted(set(ends))), ends)]
 

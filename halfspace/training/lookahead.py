@@ -53,11 +53,13 @@ class Probe(NamedTuple):
     totals: Totals
 
     def gradient_at(self, weights: np.ndarray) -> np.ndarray:
+        """The summed gradient at nearby weights, to first order."""
         if weights is self.weights:
             return self.totals.gradient
         return self.totals.gradient + self.totals.hessian @ (weights - self.weights)
 
     def loss_at(self, weights: np.ndarray) -> float:
+        """The summed loss at nearby weights, to second order."""
         mean_gradient = (self.totals.gradient + self.gradient_at(weights)) / 2
         return float(self.totals.loss + (weights - self.weights) @ mean_gradient)
 

@@ -1,7 +1,7 @@
 """Second-order logistic solvers, for when the optimum matters more than a fixed number of steps.
 
-A pass also sums the Hessian, which has ``width²`` entries, so these suit up to a few thousand
-terms. In return they need about ten passes where gradient descent needs tens of thousands. Both
+A scan also sums the Hessian, which has ``width²`` entries, so these suit up to a few thousand
+terms. In return they need about ten steps where gradient descent needs tens of thousands. Both
 minimise the mean cross-entropy plus ``l2 / n`` times the squared weights without the intercept.
 """
 

@@ -32,6 +32,8 @@ class PerceptronStep:
 
 @dataclass(frozen=True)
 class PerceptronFit:
+    """The final model and every step that led to it."""
+
     model: LinearModel
     steps: Sequence[PerceptronStep]
 

@@ -38,6 +38,7 @@ class State(NamedTuple):
 
 
 def state_of(step: int, weights: np.ndarray, n_rows: float, loss_sum: float, l2: float) -> State:
+    """Turn a summed loss into the mean loss and cost."""
     cost_sum = loss_sum + l2 * (weights[1:] @ weights[1:])
     return State(step, weights.tolist(), int(n_rows), float(loss_sum / n_rows), float(cost_sum / n_rows))
 

@@ -10,6 +10,7 @@ from halfspace.frames import small_frame
 from halfspace.operators import encoding
 from halfspace.operators.encoding import Vocabulary, encode_columns, encode_positions, fit_vocabulary
 from halfspace.plans.one_hot_jobs import apply_saved_vocabulary, extend_saved_vocabulary, run_one_hot
+from halfspace.queries.encoding import one_hot_encode
 from halfspace.session import session_settings
 from halfspace.training.encoded_model import EncodedModel, fit_encoded_model
 from tests.helpers import assert_same_rows, physical_plan
@@ -26,6 +27,15 @@ def test_kept_columns_come_first_then_sorted_categories(spark):
     assert sorted(encoded.collect()) == [(1, 0, 1, 0, 1, 0), (2, 1, 0, 0, 0, 1), (3, 1, 0, 1, 0, 0)]
 
 
+def test_readings_get_one_named_column_per_district(spark, tables, duck):
+    kept = ["reading_id", "whisker_length", "ear_flappiness_index", "label"]
+    rows = duck(f"SELECT {', '.join(kept)}, district FROM animal_readings LEFT JOIN shelters USING (shelter_id)")
+    districts = sorted({row[-1] for row in rows}, key=lambda district: (district is None, district))
+    encoded = one_hot_encode(spark, tables)
+    assert encoded.columns == kept + [f"district_{'nan' if name is None else name}" for name in districts]
+    assert_same_rows(encoded.collect(), [(*row[:-1], *(float(row[-1] == name) for name in districts)) for row in rows])
+
+
 def test_the_written_table_keeps_awkward_names_apart(spark, tmp_path):
     values = ["", "A", "a", "a.b, `c`", "～", "\U0001f31f", None]
     schema = "`the.id` int, `x y.z` string, `x y.z_pos` int, indicators int, unseen_column int"

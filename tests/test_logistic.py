@@ -194,6 +194,18 @@ def test_newton_agrees_with_mllib_even_after_a_crash(spark, examples, scans, tmp
     assert_allclose(fit.final.weights, [expected.intercept, *expected.coefficients], atol=1e-6)
 
 
+def test_newton_is_not_stalled_by_a_far_point_with_huge_monomials(spark):
+    points = ring_classes(spark, 20_000).toPandas()
+    features, labels = points[["feature1", "feature2"]].to_numpy(), points.label.to_numpy()
+    labels[::20] = 1 - labels[::20]
+    without = fit_newton(examples_frame(spark, features, labels), Newton(l2=7.0), degree=15).final
+    features = np.vstack([features, [[3.0, 0.0], [0.0, -3.0], [2.5, 2.5]]])
+    design = plain.monomials(features, 15)
+    labels = np.append(labels, design[-3:] @ without.weights > 0)
+    fit = fit_newton(examples_frame(spark, features, labels), Newton(l2=7.0), degree=15)
+    assert fit.final.cost <= plain.cost(design, labels, without.weights, 7.0) * (1 + 1e-6)
+
+
 def test_newton_ends_on_one_class_and_on_collinear_features(spark):
     assert fit_newton(examples_frame(spark, FEATURES[:20], [1] * 20), Newton(l2=7.0)).final.cost < 1e-9
     doubled = fit_newton(examples_frame(spark, np.hstack([FEATURES, FEATURES]), LABELS))

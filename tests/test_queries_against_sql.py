@@ -1,5 +1,7 @@
 """Every query that has an SQL statement returns what DuckDB makes of it, from a plan that scales."""
 
+from pathlib import Path
+
 import pytest
 
 from halfspace.queries import equivalent_sql
@@ -19,3 +21,8 @@ def test_query_matches_its_sql(spark, tables, duck, name):
     assert columns == [described[:2] for described in duck(f"DESCRIBE {statement}")]
     assert_same_rows(result.collect(), duck(statement))
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name, query in all_queries().items() if f"| {query.__doc__} |" not in listing] == []
