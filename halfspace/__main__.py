@@ -1,3 +1,6 @@
+"""Lets ``python -m halfspace`` run the command line."""
+
 from halfspace.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -15,13 +15,18 @@ from halfspace.training.blocks import Target, logistic_totals
 
 
 def quality_aggregates(positive_label: Column | int = 1) -> list[Column]:
-    """``n_rows``, ``correct``, ``accuracy`` (a percentage) and mean ``loss`` of scored examples."""
-    correct = F.count_if(F.col("prediction") == F.col("label"))
+    """``n_rows``, ``correct``, ``accuracy`` (a percentage) and mean ``loss`` of scored examples.
+
+    A row without a score or a label fails the job, since skipping it would quietly skew the figures.
+    """
+    unusable = F.raise_error("examples need a label and finite features; validate the rows first")
+    correct = F.count_if(F.coalesce(F.col("prediction") == F.col("label"), unusable))
+    loss = F.coalesce(cross_entropy(F.col("score"), F.col("label") == positive_label), unusable)
     return [
         F.count("*").alias("n_rows"),
         correct.alias("correct"),
         percentage(correct, F.count("*")).alias("accuracy"),
-        F.avg(cross_entropy(F.col("score"), F.col("label") == positive_label)).alias("loss"),
+        F.avg(loss).alias("loss"),
     ]
 
 

@@ -1,6 +1,6 @@
 """Exact positions in a global order, without funnelling the table through one task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfspace.frames import cached
 from halfspace.functions.numeric import constant, quoted
 from halfspace.operators.examples import union_classes
 from halfspace.sources.scratch import materialize
@@ -56,32 +57,37 @@ def keys_at_ranks(
     """For each of a few integer strata, the 64-bit keys that stand at given ranks in rising order.
 
     ``ranks_of`` maps a stratum's size to the wanted ranks, counted from 1. This is a radix select:
-    each pass counts the keys by a few more leading bits, within the brackets that hold a wanted
-    rank. No row is shuffled, and evenly spread keys take two passes up to 10^8 rows and four up to
-    10^15.
+    each pass over the cached keys counts them by a few more leading bits, within the brackets that
+    hold a wanted rank. No row is shuffled, and evenly spread keys take two passes up to 10^8 rows
+    and four up to 10^15.
     """
-    keyed = rows.select(stratum.alias("stratum"), key.alias("key"))
-    shift = 64 - _BITS_PER_PASS
-    counts = _prefix_counts(keyed, shift)
-    brackets = [
-        _narrow(value, rank, *counts[value]) for value in counts for rank in ranks_of(int(counts[value][1].sum()))
-    ]
-    while brackets and shift > 0:
-        inside = keyed.where(F.shiftright("key", shift).isin([bracket.prefix for bracket in brackets]))
-        listable = all(bracket.size <= _MAX_LISTED_KEYS for bracket in brackets)
-        bits = shift if listable else min(shift, _BITS_PER_PASS)
-        shift -= bits
-        counts = _prefix_counts(inside, shift)
-        for index, bracket in enumerate(brackets):
-            prefixes, sizes = counts[bracket.stratum]
-            own = prefixes >> bits == bracket.prefix
-            brackets[index] = _narrow(bracket.stratum, bracket.rank, prefixes[own], sizes[own])
+    with cached(rows.select(stratum.alias("stratum"), key.alias("key"))) as keyed:
+        shift = 64 - _BITS_PER_PASS
+        brackets = [
+            _narrow(value, rank, prefixes, sizes)
+            for value, (prefixes, sizes) in _prefix_counts(keyed, shift).items()
+            for rank in ranks_of(int(sizes.sum()))
+        ]
+        while brackets and shift > 0:
+            listable = all(bracket.size <= _MAX_LISTED_KEYS for bracket in brackets)
+            bits = shift if listable else min(shift, _BITS_PER_PASS)
+            brackets, shift = list(_refined(keyed, brackets, shift, bits)), shift - bits
     found: dict[int, list[int]] = {}
     for bracket in brackets:
         found.setdefault(bracket.stratum, []).append(bracket.prefix)
     return found
 
 
+def _refined(keyed: DataFrame, brackets: Sequence[_Bracket], shift: int, bits: int) -> Iterator[_Bracket]:
+    """Settle ``bits`` more of the ``shift`` bits that the brackets leave open, in one pass."""
+    inside = keyed.where(F.shiftright("key", shift).isin([bracket.prefix for bracket in brackets]))
+    counts = _prefix_counts(inside, shift - bits)
+    for bracket in brackets:
+        prefixes, sizes = counts[bracket.stratum]
+        own = prefixes >> bits == bracket.prefix
+        yield _narrow(bracket.stratum, bracket.rank, prefixes[own], sizes[own])
+
+
 def _prefix_counts(keyed: DataFrame, shift: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Per stratum, the occurring key prefixes in rising order and how many keys have each."""
     table: pa.Table = keyed.groupBy("stratum", F.shiftright("key", shift).alias("prefix")).count().toArrow()

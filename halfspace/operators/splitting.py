@@ -2,7 +2,7 @@
 
 Rows are put in the order of a seeded hash of their id. The few hash values at which the parts meet
 are found by counting, after which assigning a row is a comparison: the table is never sorted or
-shuffled. The input is scanned more than once, so materialise it first if it is costly to compute.
+shuffled. The input is scanned once for that, and again whenever the result is used.
 """
 
 import math
@@ -56,11 +56,11 @@ def assign_folds(
     balance of the whole table.
     """
     require(n_folds >= 2, "cross-validation needs at least two folds")
-    labeled = rows.where(F.col("label").isin(*labels))
-    key = shuffle_key(F.col(id_column), seed, "fold")
+    labeled = rows.where(F.col("label").isin(*labels)).withColumn("_key", shuffle_key(F.col(id_column), seed, "fold"))
+    key = F.col("_key")
     cuts = keys_at_ranks(labeled, key, F.col("label"), lambda size: list(accumulate(fold_sizes(size, n_folds)))[:-1])
     folds = {label: sum((key > cut).cast("int") for cut in keys) for label, keys in cuts.items()}
-    return labeled.withColumn("fold", _by_label(folds).cast("int"))
+    return labeled.withColumn("fold", _by_label(folds).cast("int")).drop("_key")
 
 
 def sample_per_class(

@@ -101,8 +101,9 @@ def perceptron_per_group(
 
 def _large_groups(rows: DataFrame, key: str, max_task_rows: int) -> DataFrame | None:
     """The keys with too many rows for one task, each with its ``_size``; ``None`` if there are none."""
-    large = rows.groupBy(key).agg(F.count("*").alias("_size")).where(F.col("_size") > max_task_rows)
-    return None if large.isEmpty() else materialize(large, "large-groups")
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
+    large = materialize(sizes.where(F.col("_size") > max_task_rows), "large-groups")
+    return None if large.isEmpty() else large
 
 
 def _fit_groups(

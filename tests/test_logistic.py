@@ -118,7 +118,7 @@ def test_a_lopsided_input_is_spread_over_the_tasks(spark, monkeypatch):
     rows = spark.range(0, 200_000, 1, 1).selectExpr("array(double(id), 1D) AS features", "int(id % 2) AS label")
     with blocks.cached_blocks(rows) as packed:
         sizes = [size for _, size in packed.frame.groupBy(F.spark_partition_id()).sum("n_rows").collect()]
-    assert sum(sizes) == 200_000 and max(sizes) <= 3 * 200_000 / spark.sparkContext.defaultParallelism
+    assert sum(sizes) == 200_000 and max(sizes) <= 2 * 200_000 / min(spark.sparkContext.defaultParallelism, 16)
 
 
 def test_lost_blocks_are_rebuilt_between_scans(spark, examples, monkeypatch):

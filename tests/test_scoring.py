@@ -5,6 +5,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.errors import SparkRuntimeException
 
 from halfspace import LinearModel, evaluate_models, model_table
 from halfspace.frames import small_frame
@@ -62,6 +63,13 @@ def test_no_models_and_no_examples_are_handled(spark):
     assert nothing.collect() == [("model", 0, 0, None, None, None, None)]
 
 
+@pytest.mark.parametrize("figure", ["accuracy", "loss"])
+def test_metrics_refuse_rows_that_they_cannot_score(spark, figure):
+    examples = examples_frame(spark, [[1.0, 2.0], [nan, 2.0]], [0, 1])
+    with pytest.raises(SparkRuntimeException, match="validate the rows first"):
+        evaluate_models(examples, model_table(spark, [random_model(1)])).select(figure).collect()
+
+
 def test_gradient_matches_finite_differences_of_the_cost(spark):
     features, labels = noisy_classes(80)
     model = random_model(3)
