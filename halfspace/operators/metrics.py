@@ -39,7 +39,8 @@ def evaluate_models(examples: DataFrame, models: DataFrame, l2: float = 0.0) ->
     measured = score_models(examples, models).groupBy("model_name").agg(*quality_aggregates(F.col("positive_label")))
     squares = F.aggregate(F.slice("weights", 2, F.size("weights")), F.lit(0.0), lambda total, w: total + w * w)
     penalty = l2 * squares / F.col("n_rows")
-    return models.join(measured, "model_name", "left").select(
+    every_model = models.select("model_name", "weights").join(measured, "model_name", "left")
+    return every_model.select(
         "model_name",
         *[F.coalesce(name, F.lit(0)).alias(name) for name in ("n_rows", "correct")],
         "accuracy",

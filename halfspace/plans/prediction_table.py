@@ -26,6 +26,7 @@ def load_predictions(readings: DataFrame, model: LinearModel, folder: str, n_bat
     The outstanding span of ``received_at`` is cut into ``n_batches``. A batch is numbered by the
     microsecond at which it ends, so the table itself records how far it has got: after a stop, or
     when more readings have arrived, the next call continues from there with whatever cuts it likes.
+    ``received_at`` must therefore be the time of arrival, however long ago a reading was measured.
     """
     require(n_batches >= 1, "n_batches must be at least 1")
     table = current_predictions(readings.sparkSession, folder)

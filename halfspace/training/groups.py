@@ -41,7 +41,7 @@ def logistic_per_group(
     degree: int = 1,
     max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
-    """A table of models: ``key``, ``weights``, ``n_rows``, ``loss``, ``cost``, ``accuracy`` and ``degree``."""
+    """A table of models, named after their ``key``, each with its ``n_rows``, ``loss``, ``cost`` and ``accuracy``."""
     basis = basis_for(degree, n_features)
     learning_rate, steps, l2 = descent.learning_rate, descent.steps, descent.l2
     strengths = descent.strengths(basis.width)
@@ -62,7 +62,9 @@ def logistic_per_group(
     rows = examples.select(key, "features", "label")
     large = _large_groups(rows, key, min(max_task_rows, MAX_TASK_CELLS // basis.width))
     schema = "weights array<double>, n_rows bigint, loss double, cost double, accuracy double"
-    return _fit_groups(rows, key, large, schema, fit_small, fit_large).withColumn("degree", F.lit(degree))
+    fits = _fit_groups(rows, key, large, schema, fit_small, fit_large)
+    model_name = F.coalesce(F.concat(F.lit(f"{key}="), F.col(key).cast("string")), F.lit(f"no {key}"))
+    return fits.withColumns({"degree": F.lit(degree), "model_name": model_name})
 
 
 def perceptron_per_group(

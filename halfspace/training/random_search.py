@@ -26,8 +26,9 @@ from halfspace.sources.scratch import materialize
 
 CANDIDATES_PER_PAGE = 16_384
 
-# Counting gets cheaper per row the more rows it sees together.
-_BATCHES_AT_ONCE = 16
+# In the plane, counting gets cheaper per row the more rows it sees together.
+_PLANAR_BATCHES_AT_ONCE = 16
+
 _COUNTS = ("n_rows", "false_negatives", "false_positives")
 
 
@@ -69,11 +70,12 @@ def error_counts(
     def count_page(page: Sequence[Row]) -> DataFrame:
         ids = np.array([row.candidate_id for row in page], dtype=np.int64)
         weights = np.array([row.weights for row in page])
+        at_once = _PLANAR_BATCHES_AT_ONCE if weights.shape[-1] == 3 else 1
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, runs in key_groups(batches, keys):
                 counts = np.zeros((3, len(ids)), dtype=np.int64)
-                for gathered in batched(runs, _BATCHES_AT_ONCE):
+                for gathered in batched(runs, at_once):
                     matrix = np.hstack([example_matrix(run) for run in gathered])
                     positive = matrix[-1] == positive_label
                     counts[0] += len(positive)

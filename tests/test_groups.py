@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from halfspace import evaluate_models
 from halfspace.frames import small_frame
 from halfspace.training import groups
 from halfspace.training.logistic import Descent
@@ -27,12 +28,20 @@ def test_logistic_per_group(spark, monkeypatch, max_task_rows, page):
         own = plain.monomials(features[KEYS == key], 3), labels[KEYS == key]
         weights = plain.descent_path(*own, 0.6, 12, 7.0)[-1]
         measures = plain.cost(*own, weights), plain.cost(*own, weights, 7.0), plain.accuracy(*own, weights)
-        expected.append((key, weights.tolist(), size, *measures, 3))
+        expected.append((key, weights.tolist(), size, *measures, 3, "no key" if key is None else f"key={key}"))
     rows = grouped_examples(spark, features, labels)
     fits = groups.logistic_per_group(rows, "key", 2, Descent(0.6, 12, 7.0), 3, max_task_rows)
     assert_same_rows(fits.collect(), expected)
 
 
+def test_group_models_can_be_evaluated_like_any_others(spark):
+    rows = grouped_examples(spark, *noisy_classes(len(KEYS)))
+    hot_model = groups.logistic_per_group(rows, "key", 2, Descent(0.6, 12, 7.0), 3).where("key = 'hot'")
+    figures = ["model_name", "n_rows", "loss", "cost", "accuracy"]
+    evaluated = evaluate_models(rows.where("key = 'hot'"), hot_model, l2=7.0)
+    assert_same_rows(evaluated.select(figures).collect(), hot_model.select(figures).collect())
+
+
 @pytest.mark.parametrize("max_task_rows", [1000, 20])
 def test_perceptron_per_group(spark, max_task_rows):
     features = np.random.default_rng(1).integers(-4, 5, (len(KEYS), 2)).astype(float)
