@@ -4,7 +4,8 @@ WITH terms AS (
     WHERE family = 'ring'
 ),
 scored AS (
-    SELECT point_id, model_name, sum(weight * pow(a, power_a) * pow(b, power_b)) FILTER (isfinite(a) AND isfinite(b)) AS s
+    SELECT point_id, model_name,
+           sum(weight * pow(a, power_a) * pow(b, power_b)) FILTER (isfinite(a) AND isfinite(b)) AS s
     FROM (SELECT point_id, feature1 AS a, feature2 AS b FROM ring_points), terms
     GROUP BY point_id, model_name
 )

@@ -180,7 +180,8 @@ def cached_blocks(examples: DataFrame, group_no: Column | None = None) -> Iterat
         busy_cores = min(cores, math.ceil(cells / _MIN_CELLS_PER_TASK))
         wanted = max(2, busy_cores, math.ceil(cells / _MAX_CELLS_PER_TASK))
         n_partitions = frame.rdd.getNumPartitions()
-        if max(part.n_rows for part in layout) > _STRAGGLER_FACTOR * n_rows / busy_cores:
+        largest = max(part.n_rows for part in layout) * (n_features + 1)
+        if largest > max(_TINY_PARTITION_CELLS, _STRAGGLER_FACTOR * cells / busy_cores):
             # Blocks rebuilt after a failure might hold other rows, so they are pinned before they are dealt out.
             pinned = checkpointed(frame)
             caches.close()
