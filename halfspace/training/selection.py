@@ -1,8 +1,9 @@
-"""Choosing between settings. Every setting and fold of one call shares the same scans."""
+"""Choosing between settings. The settings and folds of one call share their scans."""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,11 +13,11 @@ from halfspace.errors import NoUsableRowsError, require
 from halfspace.frames import small_frame
 from halfspace.functions.linear import sigmoid
 from halfspace.functions.polynomial import term_count
-from halfspace.model import LinearModel, basis_for, scores_of
+from halfspace.model import LinearModel, basis_for, scores_of, shared_basis
 from halfspace.operators.metrics import quality_aggregates
 from halfspace.operators.scoring import apply_models
 from halfspace.sources.scratch import materialize
-from halfspace.training.blocks import Target, cached_blocks
+from halfspace.training.blocks import Blocks, Target, cached_blocks
 from halfspace.training.logistic import Descent, Learner, final_states, states_at
 from halfspace.training.random_search import best_candidates, check_budgets, draw_candidates, error_counts
 
@@ -127,12 +128,10 @@ def select_degree(train: DataFrame, test: DataFrame, descent: Descent, degrees:
     The best has the highest test accuracy, the first listed on ties.
     """
     require(len(set(degrees)) == len(degrees) > 0, "list at least one degree, and none twice")
-    learners = [Learner(descent, start=np.zeros(term_count(degree))) for degree in degrees]
     with cached_blocks(train) as blocks:
-        basis = basis_for(max(degrees), blocks.n_features)
-        fitted = [state.weights for state in final_states(blocks, basis, learners)]
-        trained = dict(zip(degrees, blocks.accuracies(basis, fitted)))
-    models = [LinearModel(weights, degree, model_name=str(degree)) for degree, weights in zip(degrees, fitted)]
+        models = _fit_degrees(blocks, descent, degrees)
+        accuracies = blocks.accuracies(shared_basis(models), [model.weights for model in models])
+    trained = {model.degree: accuracy for model, accuracy in zip(models, accuracies)}
     tested = dict.fromkeys(degrees, (None, None))
     for row in apply_models(test, models).groupBy("model_name").agg(*quality_aggregates()).collect():
         tested[int(row.model_name)] = (row.accuracy, row.loss)
@@ -142,6 +141,17 @@ def select_degree(train: DataFrame, test: DataFrame, descent: Descent, degrees:
     return small_frame(train.sparkSession, rows, schema)
 
 
+def _fit_degrees(blocks: Blocks, descent: Descent, degrees: Sequence[int]) -> list[LinearModel]:
+    """Models that descend together all cost as much as the widest, so much narrower ones go by themselves."""
+    models = []
+    for _, members in groupby(sorted(degrees), key=lambda degree: 2 * degree > max(degrees)):
+        tier = list(members)
+        learners = [Learner(descent, start=np.zeros(term_count(degree))) for degree in tier]
+        states = final_states(blocks, basis_for(max(tier), blocks.n_features), learners)
+        models += [LinearModel(state.weights, degree, model_name=str(degree)) for degree, state in zip(tier, states)]
+    return models
+
+
 def out_of_fold_probabilities(examples: DataFrame, n_folds: int, descent: Descent, degree: int = 1) -> DataFrame:
     """Add each example's ``probability`` under the logistic model trained without its ``fold``."""
     learners = [Learner(descent, target=Target(without_group=fold)) for fold in range(n_folds)]
