@@ -1,7 +1,8 @@
 """SentencePiece normalisation that records which source byte each normalised byte came from."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,6 +11,14 @@ SPACE_SYMBOL = "▁"
 _SPACE = ord(" ")
 
 
+class Rewritten(NamedTuple):
+    """New bytes, made of replacements that each have a start in the source and a size, possibly 0."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
 class CharacterMap:
     """A model's compiled replacement rules: a double-array trie over UTF-8, then NUL-terminated replacements."""
 
@@ -26,12 +35,10 @@ class CharacterMap:
         self._terminators = np.flatnonzero(self._replacements == 0)
         self._protected = sorted(protected, key=len)
 
-    def rewrite(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the longest rule at each place, left to right. Returns the new bytes and the offset of their rule."""
-        data = np.frombuffer(text, np.uint8)
-        starts = np.flatnonzero((data & 0xC0) != 0x80)
+    def rewrite(self, text: bytes) -> Rewritten:
+        """Apply the longest rule at each place, from left to right. A character without a rule stays."""
         # A rule consumes `taken` bytes and copies `given` bytes from `origin` in text + replacements.
-        taken = np.diff(starts, append=len(data))
+        data, starts, taken = _unchanged(text)
         given, origin = taken.copy(), starts.copy()
         for matched, length, replacement in self._matches(data, starts):
             taken[matched], origin[matched] = length, len(data) + replacement
@@ -43,16 +50,17 @@ class CharacterMap:
                 taken[at], given[at], origin[at] = len(symbol), len(symbol), place
 
         following = np.searchsorted(starts, starts + taken)
-        free_from = 0
+        applied, free_from = np.ones(len(starts), bool), 0
         for at in np.flatnonzero(following > np.arange(len(starts)) + 1):
             if at >= free_from:
                 free_from = following[at]
-                given[at + 1 : free_from] = 0
+                applied[at + 1 : free_from] = False
 
+        given, origin = given[applied], origin[applied]
         copied = np.repeat(origin - (np.cumsum(given) - given), given) + np.arange(given.sum())
-        return np.concatenate([data, self._replacements])[copied], np.repeat(starts, given).astype(np.int32)
+        return Rewritten(np.concatenate([data, self._replacements])[copied], starts[applied], given)
 
-    def _matches(self, data: np.ndarray, starts: np.ndarray):
+    def _matches(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """Walk the trie from all starts at once, yielding the rules that fit in order of rising length."""
         walking = np.arange(len(starts))
         node, length = np.full(len(starts), self._offset[0]), 0
@@ -79,11 +87,10 @@ class Normalizer:
 
     def normalize(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and the source offset of each of its bytes and of its end."""
-        if self.character_map:
-            data, source = self.character_map.rewrite(text)
-        else:
-            data, source = np.frombuffer(text, np.uint8), np.arange(len(text), dtype=np.int32)
-        if self.remove_extra_spaces:
+        data, starts, sizes = self.character_map.rewrite(text) if self.character_map else _unchanged(text)
+        source, opening = np.repeat(starts.astype(np.int32), sizes), 0
+        if self.remove_extra_spaces and len(data):
+            opening = starts[np.argmin((sizes == 1) & (np.resize(data, len(sizes)) == _SPACE))]
             kept = ~_extra_spaces(data, source)
             data, source = data[kept], source[kept]
         if not text or (self.remove_extra_spaces and not len(data)):
@@ -93,7 +100,7 @@ class Normalizer:
         normal = data.tobytes().replace(b" ", space)
         source = np.append(np.repeat(source, 1 + (len(space) - 1) * (data == _SPACE)), np.int32(len(text)))
         if self.add_dummy_space and not self.space_is_suffix:
-            normal, source = space + normal, np.concatenate([source[:1].repeat(len(space)), source])
+            normal, source = space + normal, np.concatenate([np.full(len(space), opening, np.int32), source])
         end = len(normal)
         while self.remove_extra_spaces and normal.endswith(space, 0, end):
             end -= len(space)
@@ -103,6 +110,12 @@ class Normalizer:
         return normal, source
 
 
+def _unchanged(text: bytes) -> Rewritten:
+    data = np.frombuffer(text, np.uint8)
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    return Rewritten(data, starts, np.diff(starts, append=len(data)))
+
+
 def _extra_spaces(data: np.ndarray, source: np.ndarray) -> np.ndarray:
     """The spaces at the head of a replacement that opens the text or follows another space."""
     is_space = data == _SPACE
