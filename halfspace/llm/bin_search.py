@@ -1,10 +1,12 @@
 """Packing one bounded group of lengths into bins: best fit first, then swap-based local search."""
 
 from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterable
 from itertools import combinations_with_replacement
 
 _DONORS = 16
+_FRESH_STARTS = 12
 
 
 class Bin:
@@ -21,7 +23,8 @@ class Bin:
         self.fill = sum(self.lengths)
         distinct = sorted(set(self.lengths))
         pairs = (pair for pair in combinations_with_replacement(distinct, 2) if self._holds(*pair))
-        self.offers = {sum(pair): pair for pair in pairs} | {length: (length,) for length in distinct} | {0: ()}
+        self.pairs = {sum(pair): pair for pair in pairs}
+        self.offers = self.pairs | {length: (length,) for length in distinct} | {0: ()}
         # Bit n of a mask is set if n tokens can leave as one piece, or as one or two.
         self.single_mask = sum(1 << length for length in distinct)
         self.offer_mask = sum(1 << amount for amount in self.offers)
@@ -48,23 +51,47 @@ def improve(packing: list[list[int]], capacity: int) -> list[list[int]]:
     """Exchange pieces between underfull bins while that raises the sum of squared fills. Fullest bins come first.
 
     Every underfull bin trades with each of the emptiest ones, so that free room gathers in these until
-    they vanish. The sum is a bounded integer that each exchange raises, so the search ends.
+    they vanish. If the search sticks while a whole bin's room is still free, underfull bins swap single
+    pieces for equally long pairs from full bins, which opens new trades, and it starts afresh.
     """
-    full = [lengths for lengths in packing if sum(lengths) == capacity]
+    full = [list(lengths) for lengths in packing if sum(lengths) == capacity]
     underfull = [Bin(list(lengths)) for lengths in packing if sum(lengths) < capacity]
-    improved = True
-    while improved:
-        improved = False
-        underfull.sort(key=lambda one: -one.fill)
-        for donor in reversed(underfull[-_DONORS:]):
-            for taker in underfull:
-                while taker is not donor and _trade(taker, donor, capacity):
-                    improved = True
-        full += [one.lengths for one in underfull if one.fill == capacity]
-        underfull = [one for one in underfull if one.lengths and one.fill < capacity]
+    for _ in range(_FRESH_STARTS):
+        while _sweep(underfull, capacity):
+            full += [one.lengths for one in underfull if one.fill == capacity]
+            underfull = [one for one in underfull if 0 < one.fill < capacity]
+        if sum(capacity - one.fill for one in underfull) < capacity or not _break_up(underfull, full):
+            break
     return full + [one.lengths for one in underfull]
 
 
+def _sweep(underfull: list[Bin], capacity: int) -> bool:
+    underfull.sort(key=lambda one: -one.fill)
+    traded = False
+    for donor in reversed(underfull[-_DONORS:]):
+        for taker in underfull:
+            while taker is not donor and _trade(taker, donor, capacity):
+                traded = True
+    return traded
+
+
+def _break_up(underfull: list[Bin], full: list[list[int]]) -> bool:
+    """Make two-for-one exchanges that leave every fill as it is. Returns whether there were any."""
+    holders, swapped = defaultdict(list), False
+    for holder in map(Bin, full):
+        for amount in holder.pairs:
+            holders[amount].append(holder)
+    for one in reversed(underfull):
+        for length in list(one.lengths):
+            while holders[length]:
+                if pair := (holder := holders[length].pop()).pairs.get(length):
+                    holder.exchange(pair, (length,))
+                    one.exchange((length,), pair)
+                    swapped = True
+                    break
+    return swapped
+
+
 def _trade(taker: Bin, donor: Bin, capacity: int) -> bool:
     """Make the move, one-for-one or two-for-one exchange that fills ``taker`` most, if it raises the squares."""
     fitting = (2 << capacity - taker.fill) - 1
