@@ -1,7 +1,7 @@
 """Exact top-k search by inner product: tiled matrix products, partial selection and a merge tree."""
 
 import math
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,41 +77,58 @@ def _count_blocks(rows: DataFrame, block_values: int, values_per_row: int = 1) -
 
 def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
     """Put each row into one part of its own side and send it to every part of the other."""
-    parted = rows.withColumn(own, F.pmod(F.hash("id", "vector"), n_own))
+    parted = rows.withColumn(own, F.pmod(F.hash("id", F.spark_partition_id()), n_own))
     return parted.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
 
 
-def _tile_search(k: int, exclude_own_id: bool):
+def _tile_search(k: int, exclude_own_id: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
         query_ids, ids = queries["id"].to_numpy(), shard["id"].to_numpy()
-        left, right = _matrices(queries["vector"].combine_chunks(), shard["vector"].combine_chunks())
-        step = max(1, _SCORES_PER_PRODUCT // max(len(ids), 1))
+        matrices = _matrices(queries["vector"].combine_chunks(), shard["vector"].combine_chunks())
         orders, hits = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for start in range(0, len(left), step):
-            products = (left[start : start + step] @ right.T).clip(_LONG.min, _LONG.max).astype(np.int64)
-            for query_id, scores in zip(query_ids[start:], products):
-                own = slice(*map(partial(np.searchsorted, ids, query_id), ("left", "right")))
-                best = _best_places(scores, k, own if exclude_own_id else slice(0, 0))
-                orders.append(~scores[best])
-                hits.append(ids[best])
+        for query_id, scores in zip(query_ids, _score_rows(*matrices)):
+            own = slice(np.searchsorted(ids, query_id), np.searchsorted(ids, query_id, "right"))
+            best = _best_places(scores, k, own if exclude_own_id else slice(0, 0))
+            orders.append(~scores[best])
+            hits.append(ids[best])
         pairs = pa.StructArray.from_arrays([np.concatenate(orders), np.concatenate(hits)], ["order", "id"])
         lists = pa.ListArray.from_arrays(np.cumsum([len(found) for found in hits], dtype=np.int32), pairs)
-        return pa.table({"query_id": query_ids, "version": queries["version"], "shard": queries["shard"], "hits": lists})
+        keys = {"query_id": query_ids, "version": queries["version"], "shard": queries["shard"]}
+        return pa.table(keys | {"hits": lists})
 
     return search
 
 
 def _matrices(*sides: pa.ListArray) -> list[np.ndarray]:
-    """Both sides as matrices of one width: doubles where every score is exact in them, else Python integers."""
+    """Both sides as integer matrices, as wide as the components that they can have in common."""
     lengths = [side.value_lengths().to_numpy() for side in sides]
     width = min(int(length.max(initial=0)) for length in lengths)
     matrices = [np.zeros((len(side), width), np.int64) for side in sides]
     for side, length, matrix in zip(sides, lengths, matrices):
         present = np.arange(width) < length[:, None]
         matrix[present] = side.values.to_numpy()[(side.offsets.to_numpy()[:-1, None] + np.arange(width))[present]]
-    bound = width * math.prod(max(int(matrix.max(initial=0)), -int(matrix.min(initial=0))) for matrix in matrices)
-    return [matrix.astype(np.float64 if bound < _EXACT_IN_DOUBLES else object) for matrix in matrices]
+    return matrices
+
+
+def _score_rows(left: np.ndarray, right: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of ``left @ right.T``, tile by tile. Vectors too large for exact doubles use Python integers."""
+    limit = math.isqrt(_EXACT_IN_DOUBLES // max(left.shape[1], 1))
+    doubles = right.astype(np.float64).T
+    huge_columns = (np.abs(doubles) > limit).any(axis=0)
+    step = max(1, _SCORES_PER_PRODUCT // max(len(right), 1))
+
+    def exact(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return (first.astype(object) @ second.astype(object).T).clip(_LONG.min, _LONG.max)
+
+    for tile in np.split(left, range(step, len(left), step)):
+        with np.errstate(invalid="ignore"):
+            scores = (tile.astype(np.float64) @ doubles).astype(np.int64)
+        if huge_columns.any():
+            scores[:, huge_columns] = exact(tile, right[huge_columns])
+        if (huge_rows := ((tile > limit) | (tile < -limit)).any(axis=1)).any():
+            scores[huge_rows] = exact(tile[huge_rows], right)
+        yield from scores
 
 
 def _best_places(scores: np.ndarray, k: int, excluded: slice) -> np.ndarray:
