@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from halfspace.errors import require
 from halfspace.functions.numeric import quoted
 from halfspace.llm.bin_search import best_fit_decreasing, improve
+from halfspace.llm.joins import join_groups
 from halfspace.sources.scratch import materialize
 
 _RESULTS = ("sequence_id", "offset")
@@ -33,7 +34,7 @@ def pack_pieces(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Sequences are gapless from offset 0.
 
-    ``key_cols`` decide the groups and all ties, so the packing does not depend on partitioning.
+    Unique ``key_cols`` decide the groups and all ties, so the packing does not depend on partitioning.
     Repeated rows and null keys are packed like any other piece. A piece whose length is null or not
     between 1 and ``capacity`` fits no sequence and gets nulls. No pieces give no sequences.
     """
@@ -47,7 +48,8 @@ def pack_pieces(
         F.struct(*others).alias("piece"),
     )
     stored = materialize(numbered, "pieces")
-    first, n_groups = _place(stored.where(F.col("length").between(1, capacity)), capacity, group_size, first_group=0)
+    fitting = _scatter_repeats(stored.where(F.col("length").between(1, capacity)).drop("piece"))
+    first, n_groups = _place(fitting, capacity, group_size, first_group=0)
     first = materialize(first, "places")
     second, _ = _place(first.where("in_last"), capacity, group_size, first_group=n_groups)
     places = first.where("NOT in_last").union(second).select("row", *_RESULTS)
@@ -62,6 +64,13 @@ def assemble_sequences(packed: DataFrame, ids_col: str = "ids") -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
 
 
+def _scatter_repeats(pieces: DataFrame) -> DataFrame:
+    """Give pieces with equal keys lots of their own, so that a flood of them does not swell one group."""
+    repeated = pieces.groupBy("lot").agg(F.count("*").alias("group_rows")).where("group_rows > 1")
+    marked = join_groups(pieces, repeated.withColumn("is_repeat", F.lit(True)), "lot", spread_by="row", how="left")
+    return marked.withColumn("lot", F.expr("if(is_repeat, xxhash64(lot, row), lot)"))
+
+
 def _place(pieces: DataFrame, capacity: int, group_size: int, first_group: int) -> tuple[DataFrame, int]:
     n_groups = max(1, math.ceil(pieces.count() / group_size))
     grouped = pieces.select("row", "lot", "length", (first_group + F.pmod("lot", n_groups)).alias("group"))

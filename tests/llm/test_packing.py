@@ -1,6 +1,6 @@
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, chain
 
 import numpy as np
@@ -63,10 +63,17 @@ def test_odd_pieces_and_clashing_columns(spark):
     packed = pack_pieces(pieces, 10)
     assert packed.columns == ["doc_id", "piece", "length", "row", "sequence_id", "offset"]
     assert sorted(row.doc_id for row in packed.where("sequence_id IS NULL").collect()) == [2, 3, 4]
-    assert count_gapless_sequences(placed := packed.dropna(subset="sequence_id").collect(), 10) == 1 and len(placed) == 3
+    placed = packed.dropna(subset="sequence_id").collect()
+    assert (count_gapless_sequences(placed, 10), len(placed)) == (1, 3)
     assert pack_pieces(pieces.limit(0), 10).collect() == []
 
 
+def test_a_flood_of_equal_pieces_is_shared_out_over_groups(spark):
+    pieces = spark.range(2000).selectExpr("7 AS doc_id", "0 AS piece", "5 AS length")
+    groups = Counter(row.sequence_id >> 32 for row in pack_pieces(pieces, 10, group_size=200).collect())
+    assert groups.total() == 2000 and max(groups.values()) < 300
+
+
 @pytest.mark.parametrize(("name", "by_word"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_assembled_sequences_hold_exactly_the_tokenizer_ids(spark, name, by_word):
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, " ".join(invented_words(3000, 0)), " ".join(ODD_TEXTS[1:-1])]
@@ -77,7 +84,8 @@ def test_assembled_sequences_hold_exactly_the_tokenizer_ids(spark, name, by_word
     for row in sorted(packed.collect()):
         assert row.start == len(restored[row.doc_id]) == 64 * row.piece
         restored[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     assert list(restored.values()) == [[*encoding.ids, 1] for encoding in encodings]
 
 
