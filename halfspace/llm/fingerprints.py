@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfspace.errors import require
+from halfspace.frames import MAX_BROADCAST_BYTES, lookup
 from halfspace.functions.numeric import constant, quoted
 from halfspace.llm.batches import text_of
-from halfspace.llm.joins import join_side
+from halfspace.llm.joins import is_small
+from halfspace.sources.scratch import materialize
 
 # The share of the lexicon in each subset, from all of it down to about a thousandth.
 SUBSET_SHARES = tuple(2 ** (-index / 3) for index in range(32))
@@ -49,8 +51,8 @@ def fingerprint_texts(
 
     Equal texts have equal signatures. A text with fewer than ``min_terms`` terms of the lexicon would
     resemble too many others, so its first hash covers all its terms; null and empty texts share one.
-    Rows that agree in ``key_cols``, null or not, and in their terms are returned once. Only lexicon
-    terms are shuffled, and nothing is if ``docs`` is already partitioned by one of the keys.
+    Rows that agree in ``key_cols``, null or not, and in their terms are returned once. With a broadcast
+    lexicon only its terms are shuffled, and nothing is if ``docs`` is already partitioned by a key.
     """
     require(len(shares) > 0 and all(0 < share <= 1 for share in shares), "shares must lie between 0 and 1")
     others = [name for name in docs.columns if name.lower() not in (text_col.lower(), "signatures")]
@@ -64,8 +66,8 @@ def fingerprint_texts(
     # The other columns ride on one extra element of each document instead of on every term.
     hashed = named.withColumn("all_terms", F.xxhash64(F.sort_array("terms")))
     exploded = hashed.withColumn("term", F.explode_outer(F.array_prepend("terms", F.lit(None).cast("bigint"))))
-    band = join_side(lexicon.select("term"), "lexicon").withColumn("in_band", F.lit(True))
-    kept = exploded.join(band, "term", "left").where("in_band OR term IS NULL")
+    band = materialize(lexicon.select("term", F.lit(True).alias("in_band")), "lexicon")
+    kept = _look_up_terms(exploded.drop("terms"), band).where("in_band OR term IS NULL")
     documents = kept.groupBy("all_terms", *keys).agg(
         F.sort_array(F.collect_set("term")).alias("terms"),
         F.first(F.when(F.col("term").isNull(), F.col("carried")), ignorenulls=True).alias("carried"),
@@ -93,6 +95,13 @@ def as_text(signatures: Column) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda value: F.hex(value)), ":", ""))
 
 
+def _look_up_terms(rows: DataFrame, band: DataFrame) -> DataFrame:
+    """Broadcast a lexicon of ordinary size. A larger one is joined by shuffle, with the commonest terms salted."""
+    if is_small(band):
+        return rows.join(F.broadcast(band), "term", "left")
+    return lookup(rows, band, "term", table_bytes=MAX_BROADCAST_BYTES + 1)
+
+
 def _terms(text_col: str) -> Column:
     words = F.regexp_extract_all(F.lower(text_of(text_col)), F.lit(_TERM), 0)
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
