@@ -30,7 +30,12 @@ _GNU_NAMES = {
 }
 _GNU_VERSIONS = {"GPL": ("2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0"), "AGPL": ("3.0",)}
 _PUBLISHER = "(as published by the free software foundation )?(either )?"
-_COMMONS_ELEMENTS = {"BY": "by|attribution", "NC": "nc|non ?commercial", "ND": "nd|no ?deriv\\w*", "SA": "sa|share ?alike"}
+_COMMONS_ELEMENTS = {
+    "BY": "by|attribution",
+    "NC": "nc|non ?commercial",
+    "ND": "nd|no ?deriv[a-z]*",
+    "SA": "sa|share ?alike",
+}
 _COMMONS_CATEGORIES = {
     "BY": "permissive",
     "BY-SA": "copyleft",
@@ -81,11 +86,12 @@ RIGHTS_RESERVED = "rights-reserved"
 # Each name above, then the telling words of the standard licence texts.
 SENTENCES = (
     *(Sentence(f"under-{spdx_id}", "under", _UNDER + name) for spdx_id, _, name in _NAMED),
+    Sentence("unspecified-grant", "under", f"{_UNDER}(\\S+ ){{0,6}}(license|[al]?gpl)"),
     Sentence(DENIAL, "under", "(not|never|no longer) (be )?(licensed|released|distributed|available) under"),
     Sentence(RIGHTS_RESERVED, "reserved", "all rights reserved"),
     Sentence("mit-grant", "permission", "permission is hereby granted free of charge to any person obtaining a copy"),
     Sentence("mit-notice", "permission", "this permission notice shall be included in all copies"),
-    Sentence("isc-grant", "permission", "permission to use copy modify and (or )?distribute this software for any purpose"),
+    Sentence("isc-grant", "permission", "permission to use copy modify and (or )?distribute this software"),
     Sentence("bsd-grant", "redistribution", "redistribution and use in source and binary forms"),
     Sentence("bsd-source", "redistribution", "redistributions of source code must retain"),
     Sentence("bsd-binary", "redistribution", "redistributions in binary form must reproduce"),

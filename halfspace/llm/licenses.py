@@ -64,7 +64,8 @@ def _evidence(text: Column, known: Sequence[Sentence]) -> Column:
         places = [F.regexp_instr(sentence["text"], F.lit(f" (?:{one.pattern}) ")).alias("at") for one in known]
         hits = F.array(*[F.struct(at, F.lit(one.identifier).alias("identifier")) for at, one in zip(places, known)])
         in_order = F.sort_array(F.filter(hits, lambda hit: hit["at"] > 0))["identifier"]
-        return F.transform(in_order, lambda one: F.struct(sentence["number"].alias("sentence"), one.alias("identifier")))
+        number = sentence["number"].alias("sentence")
+        return F.transform(in_order, lambda identifier: F.struct(number, identifier.alias("identifier")))
 
     def normalized(sentence: Column, number: Column) -> Column:
         plain = reduce(lambda words, rewrite: F.regexp_replace(words, *rewrite), _REWRITES, sentence)

@@ -36,6 +36,7 @@ CASES = {
     "Licensed under a Creative Commons Attribution-ShareAlike 3.0 License.": (["CC-BY-SA-3.0"], "copyleft"),
     "Released under the MIT License. " * 3: (["MIT"], "permissive"),
     "This is not licensed under the MIT License. All rights reserved.": ([], "proprietary"),
+    "Distributed under the Made-Up Source License.": ([], "unknown"),
     "She studied at MIT under a professor. Her driving license expired.": ([], "none"),
     "Filler under way. " * 20_000 + "no stop " * 100_000 + "under GPLv3": (["GPL-3.0"], "copyleft"),
     **dict.fromkeys(ODD_TEXTS, ([], "none")),
@@ -53,5 +54,6 @@ def test_each_notice_gets_its_licences(spark):
 def test_own_rules_and_the_evidence_for_them(spark):
     sentences = [Sentence("keep", "retain", "retain this notice"), Sentence("beer", "beer", "buy me a beer")]
     docs = text_frame(spark, ["Hello. Retain this notice! Unknown words. Buy me a\nbeer."])
-    (row,) = scan_licenses(docs, sentences=sentences, rules=[Rule("Beerware", "permissive", ("keep", "beer"))]).collect()
+    rules = [Rule("Beerware", "permissive", ("keep", "beer"))]
+    (row,) = scan_licenses(docs, sentences=sentences, rules=rules).collect()
     assert (row.licenses, row.evidence) == (["Beerware"], [(1, "keep"), (3, "beer")])
