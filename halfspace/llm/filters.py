@@ -14,7 +14,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", th
     return scored.where("predicted = 0").select("row.*")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.5) -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.5
+) -> DataFrame:
     """The rows whose language is identified with ``min_score`` or more.
 
     A model that knows no language can judge nothing, so then only texts without a letter go.

@@ -86,7 +86,8 @@ def fit_language_model(
     """
     require(smoothing > 0 and ngrams.longest > 0, "smoothing and the n-gram length must be positive")
     require(0 < ngrams.bits <= 24, "n-grams are hashed into 1 to 24 bits")
-    labelled = docs.select(F.col(quoted(lang_col)).cast("string").alias("lang"), text_of(text_col).alias("text")).dropna()
+    language = F.col(quoted(lang_col)).cast("string")
+    labelled = docs.select(language.alias("lang"), text_of(text_col).alias("text")).dropna()
     partial_counts = labelled.mapInArrow(partial(_count, ngrams), "lang string, bucket int, n bigint")
     totals = materialize(partial_counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "ngram-counts")
     n_languages = totals.where(F.col("bucket") == ngrams.n_buckets).count()

@@ -69,7 +69,8 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For each embedding whose id is divisible by 100, the ten others with the highest integer inner product."""
-    vectors = read_corpus_table(spark, folder, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding")).alias("vector"))
     return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 

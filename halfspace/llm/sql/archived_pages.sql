@@ -2,7 +2,8 @@ WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest
     FROM pages
 ), resolved AS (
-    SELECT *, CASE WHEN payload_bytes >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+    SELECT *, CASE WHEN payload_bytes >= 1000
+                   THEN nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to

@@ -82,7 +82,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with 1 (toxic) or 0 (clean). Other labels are ignored.
 
-    A document with both labels counts as toxic, and a repeated one counts once. Without toxic
+    A document with both labels counts as toxic, and a repeated id counts once. Without toxic
     examples, or without any, the model calls everything clean. The corpus is scanned once and never
     shuffled: the bounded sample of labels is broadcast to it.
     """
@@ -92,7 +92,7 @@ def fit_toxicity(
     verdicts = labels.where(is_binary(label)).groupBy(doc_id).agg(F.max(label).cast("int").alias("label")).dropna()
     sample = verdicts.orderBy(F.xxhash64("id"), "id").limit(training.max_examples)
     labelled = docs.select(doc_id, text_of(text_col).alias("text")).join(F.broadcast(sample), "id")
-    examples = materialize(labelled.distinct(), "toxicity-examples")
+    examples = materialize(labelled.groupBy("id", "label").agg(F.max("text").alias("text")), "toxicity-examples")
 
     evidence = _telling_terms(examples, training.max_terms)
     columns = {term: index for index, term in enumerate(evidence)}
@@ -195,7 +195,8 @@ def _pairing_matrix(examples: DataFrame, columns: dict[str, int], groups: Sequen
                 change.subtract(original)
                 moved = [(columns[term], value) for term, value in change.items() if value]
                 cells.update({i * len(columns) + j: a * b / len(swaps) for i, a in moved for j, b in moved})
-        yield pa.record_batch({"cell": pa.array(list(cells), pa.int64()), "sum": pa.array(cells.values(), pa.float64())})
+        places, sums = pa.array(list(cells), pa.int64()), pa.array(cells.values(), pa.float64())
+        yield pa.record_batch({"cell": places, "sum": sums})
 
     sums = examples.mapInArrow(products, "cell bigint, sum double").groupBy("cell").sum("sum").toArrow()
     matrix = np.zeros((len(columns), len(columns)))

@@ -45,7 +45,8 @@ def test_unseen_odd_and_long_texts(spark, model):
     cases = [(language, prose(language, 12, seed)) for language in ALPHABETS for seed in range(100, 120)]
     cases += [("und", text) for text in (None, "", " \n", "12 + 3 = 15 ½ 😀")]
     cases += [("south", prose("north", 5_000, 0) + prose("south", 100_000, 0))] * 2
-    identified = identify_language(small_frame(spark, cases, "expected string, text string").selectExpr("*", "0 score"), model)
+    docs = small_frame(spark, cases, "expected string, text string").selectExpr("*", "0 AS score")
+    identified = identify_language(docs, model)
     assert model.languages == ("east", "north", "south")
     assert identified.where("lang_pred = expected AND (score > 0.5) = (expected != 'und')").count() == len(cases)
     assert "Exchange" not in physical_plan(identified)

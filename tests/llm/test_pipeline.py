@@ -9,7 +9,7 @@ from tests.llm.test_packing import count_gapless_sequences
 from tests.llm.test_queries import by_id
 
 PROSE = "The river and the road run side by side to the sea."
-ROWS = [(1, PROSE), (1, PROSE), (2, PROSE), (3, None), (4, ""), (None, "It is as it was."), (5, "Far from it. " * 30_000)]
+ROWS = [(1, PROSE), (1, PROSE), (2, PROSE), (3, None), (4, ""), (None, "It was this."), (5, "This was. " * 30_000)]
 SURVIVORS = {"toxicity": range(7), "language_id": (0, 1, 2, 5, 6), "near_dedup": (0, 3, 4, 5, 6)}
 
 

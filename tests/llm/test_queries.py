@@ -49,7 +49,8 @@ def test_piece_digests_equal_the_library(spark, corpus, texts):
     expected = []
     for doc_id, text in texts.items():
         ids = library.encode(text)
-        digests = [hashlib.sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), library.decode(ids))]
+        written = (",".join(map(str, ids)), library.decode(ids))
+        digests = [hashlib.sha256(value.encode()).hexdigest() for value in written]
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows([row[:4] for row in queries.piece_round_trip(spark, corpus).collect()], expected)
 

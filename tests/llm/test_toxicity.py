@@ -22,7 +22,8 @@ def biased(spark):
     rows += [(f"You {filler(no)}.", 0) for no in range(120, 400)]
     rows += [(None, 0), ("zorg", None), ("blarg", 7)]
     texts, labels = zip(*rows)
-    return text_frame(spark, texts), small_frame(spark, [*enumerate(labels), (None, 1), (0, 0), (9999, 1)], LABEL_SCHEMA)
+    odd_labels = [(None, 1), (0, 0), (9999, 1)]
+    return text_frame(spark, texts), small_frame(spark, [*enumerate(labels), *odd_labels], LABEL_SCHEMA)
 
 
 @pytest.fixture(scope="module")

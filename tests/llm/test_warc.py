@@ -34,11 +34,13 @@ def test_every_payload_comes_back_and_repeats_are_stored_once(spark, tmp_path):
     ]
     assert_same_rows([(*row[:5], stored[row.payload_file, row.payload_position]) for row in index], expected)
     assert list(stored.values()).count(hot.encode()) == 1
-    assert {row.url for row in index if row.page_id in urls} == {"about:blank", "http://a/%20b%0D%0AWARC-Type:%20revisit"}
+    odd_urls = {row.url for row in index if row.page_id in urls}
+    assert odd_urls == {"about:blank", "http://a/%20b%0D%0AWARC-Type:%20revisit"}
 
 
 def test_records_are_laid_out_as_the_format_demands(spark, tmp_path):
-    pages = small_frame(spark, [(no, f"http://a/{no}", b"\xff\xfe") for no in (1, 2)], "page_id int, url string, html binary")
+    rows = [(no, f"http://a/{no}", b"\xff\xfe") for no in (1, 2)]
+    pages = small_frame(spark, rows, "page_id int, url string, html binary")
     date = datetime(2025, 3, 1, tzinfo=UTC)
     write_archives(pages, f"{tmp_path}/out", min_revisit_bytes=1, date=date, compression="none")
     content = b"".join(file.read_bytes() for file in (tmp_path / "out").glob("part-*"))
