@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from itertools import batched, chain, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from halfspace.sources.scratch import materialize, scratch_folder
 
 MAX_BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 10_000
+_HOT_BYTES = 16 << 20
+_STREAM_SALTS = 8
 
 # Spark cuts no file finer than 4 MB, so less input than this per core leaves cores idle.
 _SMALL_BYTES_PER_CORE = 3 << 20
@@ -101,18 +103,22 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, table_bytes: int | None
     """Add the other columns of ``table``, whose ``key`` is unique, to ``rows``. Null matches null.
 
     A small table is broadcast and a large one joined by shuffle, with the hot keys kept out of the
-    way. A stream takes the plain join, because its batch size already bounds any key's rows.
+    way. A stream's hot keys cannot be counted beforehand, so there every key is salted a few ways.
     """
     values = [name for name in table.columns if name != key]
     entries = table.select(F.col(quoted(key)).alias("_key"), F.struct(*map(quoted, values)).alias("_entry"))
-    row_key = F.col(quoted(key))
+    # The rows' columns go by their positions meanwhile, so that no name can clash with a working one.
+    numbered = rows.toDF(*[f"_{index}" for index in range(len(rows.columns))])
+    row_key = F.col(f"_{rows.columns.index(key)}")
     if (estimated_bytes(table) if table_bytes is None else table_bytes) <= MAX_BROADCAST_BYTES:
-        joined = rows.join(F.broadcast(entries), row_key.eqNullSafe(F.col("_key")), "left")
+        joined = numbered.join(F.broadcast(entries), row_key.eqNullSafe(F.col("_key")), "left")
     elif rows.isStreaming:
-        joined = rows.join(entries, row_key.eqNullSafe(F.col("_key")), "left")
+        repeated = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+        salted = numbered.withColumn("_task", F.spark_partition_id() % _STREAM_SALTS)
+        joined = salted.join(repeated, row_key.eqNullSafe(F.col("_key")) & (F.col("_task") == F.col("_salt")), "left")
     else:
-        joined = _join_around_hot_keys(rows, entries, row_key)
-    return joined.select(*map(quoted, rows.columns), "_entry.*")
+        joined = _join_around_hot_keys(numbered, entries, row_key)
+    return joined.select(*numbered.columns, "_entry.*").toDF(*rows.columns, *values)
 
 
 def _join_around_hot_keys(rows: DataFrame, entries: DataFrame, row_key: Column) -> DataFrame:
@@ -120,7 +126,10 @@ def _join_around_hot_keys(rows: DataFrame, entries: DataFrame, row_key: Column)
     frequent = rows.groupBy(row_key.alias("_hot_key")).agg(F.count("*").alias("_hot_rows"))
     hottest = frequent.orderBy(F.desc("_hot_rows")).limit(HOT_KEYS)
     answered = hottest.join(entries, F.col("_hot_key").eqNullSafe(F.col("_key")), "left")
-    hot = materialize(answered.selectExpr("_hot_key", "_hot_rows", "_entry AS _hot_entry"), "hot-keys")
+    entry_bytes = F.octet_length(F.struct("_hot_key", "_entry").cast("string"))
+    bytes_so_far = F.sum(entry_bytes).over(Window.orderBy(F.desc("_hot_rows"), "_hot_key"))
+    fitting = answered.withColumn("_bytes", bytes_so_far).where(F.col("_bytes") <= _HOT_BYTES)
+    hot = materialize(fitting.selectExpr("_hot_key", "_hot_rows", "_entry AS _hot_entry"), "hot-keys")
     served = rows.join(F.broadcast(hot), row_key.eqNullSafe(F.col("_hot_key")), "left")
 
     salt = F.when(F.col("_hot_rows").isNotNull(), F.spark_partition_id() + 1).otherwise(0)
