@@ -12,6 +12,10 @@ class ResumeMismatchError(ValueError):
     """Saved training progress belongs to other settings or other data."""
 
 
+class NotConvergedError(ValueError):
+    """A solver that should reach the optimum ran out of steps or could make no more progress."""
+
+
 class EncodingError(ValueError):
     """A vocabulary is empty, or cannot be turned into named indicator columns."""
 

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 # Examples and models are worked off in tiles of about this many scores, which stay in a core's cache.
 TILE_CELLS = 1 << 15
 
+BINARY_LABELS = (0, 1)
+
 UNUSABLE_FEATURES = "feature vectors must be finite and equally long; validate the rows first"
 
 
@@ -22,10 +24,12 @@ def feature_matrix(features: pa.ListArray) -> np.ndarray:
     return values.reshape(len(features), -1).T
 
 
-def example_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    """The ``features`` and ``label`` of a batch as one row-major matrix, labels last."""
+def example_matrix(batch: pa.RecordBatch, labels: Sequence[int] | None = BINARY_LABELS) -> np.ndarray:
+    """The ``features`` and ``label`` of a batch as one row-major matrix, labels last. ``None`` admits any label."""
     if batch["label"].null_count:
         raise ValueError("labels must not be null; validate the rows first")
+    if labels is not None and not np.isin(batch["label"].to_numpy(), labels, kind="sort").all():
+        raise ValueError(f"labels must be one of {tuple(labels)}; validate the rows first")
     return np.ascontiguousarray(np.vstack([feature_matrix(batch["features"]), batch["label"].to_numpy()]), float)
 
 

@@ -63,7 +63,8 @@ def cost_gradients(examples: DataFrame, models: DataFrame, l2: float = 0.0) -> D
     def gradient_rows(stored: Sequence[LinearModel]) -> Iterator[tuple]:
         basis = shared_basis(stored)
         weights = np.array([padded_weights(model.weights, basis) for model in stored])
-        totals = logistic_totals(rows, basis, weights, [Target(model.positive_label) for model in stored])
+        targets, own_bases = zip(*[(Target(model.positive_label), shared_basis([model])) for model in stored])
+        totals = logistic_totals(rows, basis, weights, targets, labels=None, own_bases=own_bases)
         sums = totals.gradient + 2 * l2 * weights * (np.arange(basis.width) > 0)
         for model, n_rows, model_sums in zip(stored, totals.n_rows, sums):
             for term, total in enumerate(model_sums[: len(model.weights)]):

@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, StructType
 from halfspace.errors import NoUsableRowsError, require
 from halfspace.frames import cached, expected_partitions, spread
 from halfspace.kernels.bases import Basis
-from halfspace.kernels.batches import UNUSABLE_FEATURES, example_matrix, key_runs
+from halfspace.kernels.batches import BINARY_LABELS, UNUSABLE_FEATURES, example_matrix, key_runs
 from halfspace.kernels.learning import logistic_sums
 from halfspace.model import padded_weights
 from halfspace.sources.scratch import checkpointed
@@ -118,6 +118,8 @@ def logistic_totals(
     targets: Sequence[Target] = (),
     curvature: Callable | None = None,
     n_partitions: int | None = None,
+    labels: Sequence[int] | None = BINARY_LABELS,
+    own_bases: Sequence[Basis] = (),
 ) -> Totals:
     """One scan of blocks or plain examples, for all rows of ``weights`` at once.
 
@@ -125,14 +127,19 @@ def logistic_totals(
         targets: One per row of ``weights``, or none for the default.
         curvature: One of the curvature functions of :mod:`halfspace.kernels`, to get Hessians.
         n_partitions: How many partitions ``rows`` has, if known.
+        labels: The labels that plain examples may have; blocks were checked when they were packed.
+        own_bases: For each row of ``weights``, the leading part of ``basis`` that it is measured in,
+            so that an overflow in a term that it lacks cannot reach it. Gives no Hessians.
     """
+    require(not (own_bases and curvature), "models with their own bases have no shared Hessian")
+    parts = {own: np.array([own == other for other in own_bases]) for own in own_bases} or {basis: True}
     shape = (len(weights), 2 + basis.width + (basis.n_products if curvature else 1))
     # As floats, a missing group becomes NaN, which equals no group.
     positives, only, without = np.array(targets or [Target()] * len(weights), dtype=float).T
 
     def matrices(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         if "block" not in batch.schema.names:
-            yield 0, example_matrix(batch)
+            yield 0, example_matrix(batch, labels)
             return
         for group_no, n_rows, block in zip(batch["group_no"].to_pylist(), batch["n_rows"].to_pylist(), batch["block"]):
             yield group_no, np.frombuffer(block.as_buffer()).reshape(-1, n_rows)
@@ -141,8 +148,12 @@ def logistic_totals(
         sums = np.zeros(shape)
         for batch in batches:
             for group_no, matrix in matrices(batch):
-                models = np.flatnonzero((np.isnan(only) | (only == group_no)) & (without != group_no))
-                sums[models] += logistic_sums(basis, matrix, weights[models], positives[models], curvature)
+                learning = (np.isnan(only) | (only == group_no)) & (without != group_no)
+                for part, members in parts.items():
+                    models, split = np.flatnonzero(learning & members), 2 + part.width
+                    found = logistic_sums(part, matrix, weights[models, : part.width], positives[models], curvature)
+                    sums[models, :split] += found[:, :split]
+                    sums[models, 2 + basis.width :] += found[:, split:]
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
     def total_of(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -161,14 +172,17 @@ def logistic_totals(
 
 
 @contextmanager
-def cached_blocks(examples: DataFrame, group_no: Column | None = None) -> Iterator[Blocks]:
+def cached_blocks(
+    examples: DataFrame, group_no: Column | None = None, labels: Sequence[int] | None = BINARY_LABELS
+) -> Iterator[Blocks]:
     """Pack and cache examples for the length of a ``with`` block.
 
     ``group_no`` is a small integer, such as a fold, by which scans can tell the examples apart. A
-    group stays spread over all the partitions that hold its rows, however large it is.
+    group stays spread over all the partitions that hold its rows, however large it is. A label other
+    than ``labels`` fails the job, unless that is ``None``.
     """
     with ExitStack() as caches:
-        frame = caches.enter_context(cached(_packed(examples, group_no)))
+        frame = caches.enter_context(cached(_packed(examples, group_no, labels)))
         layout = frame.groupBy(F.spark_partition_id(), "n_features").agg(F.sum("n_rows").alias("n_rows")).collect()
         if not layout:
             raise NoUsableRowsError
@@ -191,11 +205,11 @@ def cached_blocks(examples: DataFrame, group_no: Column | None = None) -> Iterat
         yield Blocks(frame, n_partitions, n_rows, n_features)
 
 
-def _packed(examples: DataFrame, group_no: Column | None) -> DataFrame:
+def _packed(examples: DataFrame, group_no: Column | None, labels: Sequence[int] | None) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in key_runs(batch, ["group_no"]):
-                matrix = example_matrix(run)
+                matrix = example_matrix(run, labels)
                 yield pa.record_batch(
                     {
                         "group_no": run["group_no"][:1],

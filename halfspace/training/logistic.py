@@ -8,7 +8,8 @@ class therefore takes about as many Spark jobs as a single fit.
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import accumulate, chain
+from itertools import accumulate, chain, groupby
+from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Row
 from halfspace.errors import NoUsableRowsError, require
 from halfspace.frames import map_pages, small_frame
 from halfspace.kernels.bases import Basis
+from halfspace.kernels.batches import BINARY_LABELS
 from halfspace.kernels.learning import descent_step, exact_curvature
 from halfspace.model import LinearModel, basis_for, padded_weights, shared_basis
 from halfspace.training.blocks import Blocks, Target, cached_blocks
@@ -64,10 +66,10 @@ class Learner:
 
 
 def descend(
-    blocks: Blocks, basis: Basis, learners: Sequence[Learner], first_step: int = 0
+    blocks: Blocks, basis: Basis, learners: Sequence[Learner], first_step: int = 0, look_ahead: bool = True
 ) -> Iterator[list[list[State]]]:
     """After each scan, yield the states that it settled for each learner, beginning with ``first_step``."""
-    horizon = affordable_horizon(basis, len(learners))
+    horizon = affordable_horizon(basis, len(learners)) if look_ahead else 1
     starts = [np.zeros(basis.width) if learner.start is None else learner.start for learner in learners]
 
     def forecast_from(start: Sequence[float], descent: Descent) -> Forecast:
@@ -120,8 +122,9 @@ def fit_logistic(
     start: Sequence[float] | None = None,
     progress: Progress | None = None,
     stop_after: int | None = None,
+    look_ahead: bool = True,
 ) -> LogisticFit:
-    """Train one model, taking label 1 for positive.
+    """Train one model, taking label 1 for positive. A label other than 0 and 1 fails the job.
 
     Args:
         degree: Above 1, fit the monomials of the two features up to this degree.
@@ -129,6 +132,8 @@ def fit_logistic(
         progress: Where to save while training. A fit found there is continued, provided that it has
             the same settings and examples.
         stop_after: End this run after so many steps of its own, leaving the rest to a later one.
+        look_ahead: Take many steps per scan. Without it each step is a scan, which needs a few times
+            less arithmetic and is the better choice when scans are long and the features many.
     """
     start = None if start is None else [float(weight) for weight in start]
     settings = {"solver": "descent", "descent": asdict(descent), "degree": degree, "start": start}
@@ -138,7 +143,7 @@ def fit_logistic(
     with cached_blocks(examples) as blocks:
         basis = basis_for(degree, blocks.n_features)
         require(weights is None or len(weights) == basis.width, f"expected {basis.width} starting weights")
-        scans = (states for (states,) in descend(blocks, basis, [Learner(this_run, weights)], first_step))
+        scans = (states for (states,) in descend(blocks, basis, [Learner(this_run, weights)], first_step, look_ahead))
         return LogisticFit(progress.follow(settings, saved, scans) if progress else list(chain(*scans)), degree)
 
 
@@ -149,8 +154,13 @@ def resume_logistic(examples: DataFrame, progress: Progress) -> LogisticFit:
     return fit_logistic(examples, Descent(**settings["descent"]), settings["degree"], settings["start"], progress)
 
 
-def continue_models(examples: DataFrame, models: DataFrame, descent: Descent = Descent()) -> DataFrame:
-    """Train every model of a table further: ``model_name``, ``degree``, ``weights``, ``loss_start``, ``loss_end``."""
+def continue_models(
+    examples: DataFrame, models: DataFrame, descent: Descent = Descent(), labels: Sequence[int] | None = BINARY_LABELS
+) -> DataFrame:
+    """Train every model of a table further: ``model_name``, ``degree``, ``weights``, ``loss_start``, ``loss_end``.
+
+    Models of one degree share their scans. For one-vs-rest models, ``labels=None`` admits any label.
+    """
     schema = "model_name string, degree int, weights array<double>, loss_start double, loss_end double"
 
     def trained(stored: Sequence[LinearModel]) -> Iterator[tuple]:
@@ -160,8 +170,9 @@ def continue_models(examples: DataFrame, models: DataFrame, descent: Descent = D
             yield model.model_name, model.degree, last.weights, first.loss, last.loss
 
     def train_page(page: Sequence[Row]) -> DataFrame:
-        rows = trained([LinearModel.from_row(row) for row in page]) if page else []
+        by_degree = groupby(sorted(map(LinearModel.from_row, page), key=attrgetter("degree")), attrgetter("degree"))
+        rows = chain.from_iterable(trained(list(alike)) for _, alike in by_degree)
         return small_frame(examples.sparkSession, rows, schema)
 
-    with cached_blocks(examples) as blocks:
+    with cached_blocks(examples, labels=labels) as blocks:
         return map_pages(models, MODELS_PER_DESCENT, train_page)

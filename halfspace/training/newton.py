@@ -9,13 +9,13 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import batched
+from itertools import batched, count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfspace.errors import NoUsableRowsError, require
+from halfspace.errors import NotConvergedError, NoUsableRowsError, require
 from halfspace.frames import spread
 from halfspace.functions.randomness import shuffle_key
 from halfspace.kernels.bases import Basis
@@ -79,7 +79,11 @@ class MinibatchFit:
 def fit_newton(
     examples: DataFrame, newton: Newton = Newton(), degree: int = 1, progress: Progress | None = None
 ) -> LogisticFit:
-    """Train to the optimum. With ``progress``, save on the way and continue a fit found there."""
+    """Train to the optimum. With ``progress``, save on the way and continue a fit found there.
+
+    Raises:
+        NotConvergedError: If the tolerance is not reached within ``max_steps``, or no step lowers the cost.
+    """
     settings = {"solver": "newton", "newton": asdict(newton), "degree": degree}
     saved = progress.load(settings) if progress else []
     with cached_blocks(examples) as blocks:
@@ -100,21 +104,23 @@ def _newton_states(
 
     totals, objective = measure(weights)
     yield state_of(first_step, weights, totals.n_rows, totals.loss, newton.l2)
-    for step in range(first_step + 1, newton.max_steps + 1):
+    for step in count(first_step + 1):
         gradient = totals.gradient + 2 * penalty * weights
         direction = _solve(totals.hessian + np.diag(2 * penalty), -gradient)
         slope = gradient @ direction
         if -slope / 2 <= max(newton.tolerance * objective, _NEGLIGIBLE_COST * blocks.n_rows):
             return
+        shortfall = f"a further step would still gain {-slope / 2 / objective:.1e} of the cost"
+        if step > newton.max_steps:
+            raise NotConvergedError(f"Newton's method used up its {newton.max_steps} steps; {shortfall}")
         for length in 0.5 ** np.arange(_MAX_HALVINGS):
             totals, reached = measure(weights + length * direction)
             if reached <= objective + _SUFFICIENT_DECREASE * length * slope:
                 break
         else:
-            break
+            raise NotConvergedError(f"Newton's method is stuck at step {step}, though {shortfall}; scale the features")
         weights, objective = weights + length * direction, reached
         yield state_of(step, weights, totals.n_rows, totals.loss, newton.l2)
-    logger.warning("Newton's method stopped before reaching its tolerance")
 
 
 def fit_minibatch(

@@ -27,7 +27,7 @@ def fit_one_vs_rest(examples: DataFrame, descent: Descent = Descent()) -> DataFr
         ]
         return model_table(examples.sparkSession, models).drop("negative_label")
 
-    with cached_blocks(examples) as blocks:
+    with cached_blocks(examples, labels=None) as blocks:
         return map_pages(examples.select("label").distinct(), MODELS_PER_DESCENT, train)
 
 

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from halfspace import frames
-from halfspace.errors import NoUsableRowsError, ResumeMismatchError
+from halfspace.errors import NotConvergedError, NoUsableRowsError, ResumeMismatchError
 from halfspace.sources.synthetic import add_boundary_noise, ring_classes
 from halfspace.training import blocks, lookahead, one_vs_rest
 from halfspace.training.logistic import Descent, Learner, fit_logistic, fit_together, resume_logistic
@@ -232,3 +232,19 @@ def test_more_classes_than_one_page_give_the_same_predictions(spark, monkeypatch
     monkeypatch.setattr(one_vs_rest, "MODELS_PER_DESCENT", 3)
     monkeypatch.setattr(one_vs_rest, "MODELS_PER_PAGE", 2)
     assert_same_rows(predictions(), at_once)
+
+
+@pytest.mark.parametrize("fit", [fit_logistic, fit_newton, lambda rows: fit_minibatch(rows, "row_id", l2=1.0)])
+def test_binary_fits_refuse_a_third_label(spark, fit):
+    with pytest.raises(PythonException, match=r"labels must be one of \(0, 1\)"):
+        fit(examples_frame(spark, FEATURES, [*LABELS[:-1], 7]))
+
+
+def test_an_unconverged_newton_fit_raises(spark):
+    with pytest.raises(NotConvergedError, match="used up its 1 steps"):
+        fit_newton(examples_frame(spark, FEATURES, LABELS), Newton(max_steps=1))
+
+
+def test_the_plain_loop_can_be_chosen(spark):
+    fit = fit_logistic(examples_frame(spark, FEATURES, LABELS), Descent(0.6, 3), look_ahead=False)
+    assert_allclose(fit.final.weights, plain.descent_path(plain.with_ones(FEATURES), LABELS, 0.6, 3)[-1], rtol=1e-13)
