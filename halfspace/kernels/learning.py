@@ -85,10 +85,12 @@ def group_descent(
     return weights
 
 
-def group_perceptron(matrix: np.ndarray, max_updates: int) -> tuple[np.ndarray, int, bool]:
+def group_perceptron(
+    matrix: np.ndarray, max_updates: int, start: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, int, bool]:
     """Weights, update count and success of a perceptron on one small, ordered group."""
     signed = np.where(matrix[-1] == 1, 1.0, -1.0) * np.vstack([np.ones(matrix.shape[1]), matrix[:-1]])
-    weights = np.zeros(len(signed))
+    weights = np.zeros(len(signed)) + start
     for updates in range(max_updates + 1):
         violations = weights @ signed <= 0
         first = violations.argmax()

@@ -1,7 +1,7 @@
 """One model per group, for any mix of many small groups and a few huge ones.
 
 A group of at most ``max_task_rows`` rows is trained from start to finish inside one task. Larger
-groups never meet in a task: they stay where they lie and advance together in shared Spark jobs.
+groups never meet in a task: they stay spread out and advance together in shared Spark jobs.
 Both ways give the same model, and a null key is a group like any other.
 """
 
@@ -16,14 +16,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfspace.errors import require
-from halfspace.frames import cached, expected_partitions, lookup, map_pages, small_frame
+from halfspace.frames import expected_partitions, lookup, map_pages, small_frame
 from halfspace.kernels.batches import example_matrix, key_groups
 from halfspace.kernels.learning import group_descent, group_perceptron, logistic_sums
 from halfspace.model import basis_for
 from halfspace.sources.scratch import materialize
 from halfspace.training.blocks import Target, cached_blocks
 from halfspace.training.logistic import Descent, Learner, final_states
-from halfspace.training.perceptron import train_groups_together
+from halfspace.training.perceptron import checked, train_groups_together
 
 # A group is small if it has at most this many rows, and its expanded terms take at most 128 MB.
 MAX_TASK_ROWS = 250_000
@@ -52,8 +52,8 @@ def logistic_per_group(
         penalty = l2 * (weights[1:] @ weights[1:])
         return weights, int(n_rows), loss / n_rows, (loss + penalty) / n_rows, 100.0 * correct / n_rows
 
-    def fit_large(rows: DataFrame, n_groups: int) -> list[tuple]:
-        targets = [Target(only_group=group_no) for group_no in range(n_groups)]
+    def fit_large(rows: DataFrame, sizes: Sequence[int]) -> list[tuple]:
+        targets = [Target(only_group=group_no) for group_no in range(len(sizes))]
         with cached_blocks(rows, F.col("group_no")) as blocks:
             states = final_states(blocks, basis, [Learner(descent, target=target) for target in targets])
             accuracies = blocks.accuracies(basis, [state.weights for state in states], targets)
@@ -79,19 +79,20 @@ def perceptron_per_group(
 
     Each group is trained until no row violates its weights (``separated``) or for ``max_updates``.
     Only the first copy of a point can ever be the first violation, so if any group is large, copies
-    are merged beforehand; on a grid of points that usually leaves only small groups.
+    are merged beforehand; on a grid of points that usually leaves only small groups. Positive points
+    have label 1, and negative ones 0 or -1.
     """
     require(max_updates >= 0, "the number of updates cannot be negative")
 
     def fit_small(matrix: np.ndarray) -> tuple:
         return group_perceptron(matrix, max_updates)
 
-    def fit_large(rows: DataFrame, n_groups: int) -> list[tuple]:
-        with cached(rows):
-            return train_groups_together(rows, n_groups, n_features, ["place"], max_updates)
+    def fit_large(rows: DataFrame, sizes: Sequence[int]) -> list[tuple]:
+        return train_groups_together(rows, sizes, n_features, ["place"], max_updates, head_rows=limit)
 
     limit = min(max_task_rows, MAX_TASK_CELLS // (n_features + 1))
-    points = examples.select(key, "features", "label", F.struct(*order).alias("place"))
+    is_positive, place = (F.col("label") == 1).cast("int").alias("label"), F.struct(*order).alias("place")
+    points = checked(examples, n_features, labels=(1, 0, -1)).select(key, "features", is_positive, place)
     if (large := _large_groups(points, key, limit)) is not None:
         points = materialize(points.groupBy(key, "features", "label").agg(F.min("place").alias("place")), "points")
         large = _large_groups(points, key, limit)
@@ -114,12 +115,12 @@ def _fit_groups(
     large: DataFrame | None,
     result_schema: str,
     fit_small: Callable[[np.ndarray], tuple],
-    fit_large: Callable[[DataFrame, int], list[tuple]],
+    fit_large: Callable[[DataFrame, Sequence[int]], list[tuple]],
     order: Sequence[str] = (),
 ) -> DataFrame:
     """Send each group to ``fit_small`` as one matrix, or with its page of large groups to ``fit_large``.
 
-    ``fit_large`` gets rows whose ``group_no`` counts from 0, and returns one result per number.
+    ``fit_large`` gets rows whose ``group_no`` counts from 0 and each group's size, and returns a result for each.
     """
     spark = rows.sparkSession
     key_type = rows.schema[key].dataType
@@ -142,7 +143,7 @@ def _fit_groups(
     def fit_page(page: Sequence[Row]) -> DataFrame:
         keys = [row[key] for row in page]
         numbers = small_frame(spark, enumerate(keys), StructType().add("group_no", "integer").add(key, key_type))
-        results = fit_large(lookup(rows, numbers, key).where(F.col("group_no").isNotNull()), len(keys))
+        results = fit_large(lookup(rows, numbers, key).dropna(subset="group_no"), [row["_size"] for row in page])
         return small_frame(spark, [(value, *result) for value, result in zip(keys, results)], schema)
 
     if large is None:

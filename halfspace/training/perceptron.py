@@ -2,25 +2,33 @@
 
 A step finds the first row, in a given order, that the weights fail to put strictly on its own side
 and adds that row to them. The search is a distributed minimum over all rows; the updates are
-sequential by nature. Label 1 is the positive class and any other label the negative one.
+sequential by nature. Label 1 is the positive class.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfspace.errors import NoUsableRowsError, require
 from halfspace.frames import cached, lookup, map_pages, small_frame
 from halfspace.functions.linear import affine_score
-from halfspace.kernels.batches import UNUSABLE_FEATURES
+from halfspace.functions.numeric import all_finite, constant
+from halfspace.kernels.batches import UNUSABLE_FEATURES, example_matrix
+from halfspace.kernels.learning import group_perceptron
 from halfspace.model import LinearModel
+from halfspace.operators.ordering import number_rows
 from halfspace.operators.scoring import MODELS_PER_PAGE
+from halfspace.sources.scratch import materialize
 
 EARLIEST_ROWS = 32
 
+_RANGE_GROWTH = 8
+_HEAD_SCHEMA = "no bigint, weights array<double>, made bigint, clean boolean"
+
 
 @dataclass(frozen=True)
 class PerceptronStep:
@@ -67,17 +75,18 @@ def fit_perceptron(
 ) -> PerceptronFit:
     """Take ``steps`` steps from zero weights. ``order`` must tell all rows apart.
 
-    The first scan finds the earliest few rows, not just the first. A violation among those precedes
-    any other, so only a step that finds none there needs another scan of the whole table. Once no
-    row violates at all, the remaining steps are recorded without being run.
+    The first scan checks every row: a label other than 1 and ``negative_label``, or a faulty vector,
+    fails the job wherever it stands. It also finds the earliest few rows. A violation among those
+    precedes any other, so only a step that finds none there needs another scan of the whole table.
+    Once no row violates at all, the remaining steps are recorded without being run.
     """
     require(steps >= 1, "the perceptron needs at least one step")
     examples = examples.select(*dict.fromkeys([*order, "features", "label"]))
-    earliest = examples.orderBy(*order).take(EARLIEST_ROWS)
-    if not earliest:
+    if (any_row := examples.first()) is None:
         raise NoUsableRowsError
-    require(all(row.features and np.isfinite(_correction(row)).all() for row in earliest), UNUSABLE_FEATURES)
-    weights, trace = np.zeros(len(earliest[0].features) + 1), []
+    require(bool(any_row.features), UNUSABLE_FEATURES)
+    earliest = checked(examples, len(any_row.features), (1, negative_label)).orderBy(*order).take(EARLIEST_ROWS)
+    weights, trace = np.zeros(len(any_row.features) + 1), []
     with cached(examples) as rows:
         while len(trace) < steps:
             known = next((row for row in earliest if _margin(row, weights) <= 0), None)
@@ -90,29 +99,73 @@ def fit_perceptron(
     return PerceptronFit(LinearModel(weights, rule="sign", negative_label=negative_label), trace)
 
 
+def checked(examples: DataFrame, n_features: int, labels: Sequence[int]) -> DataFrame:
+    """The same rows, but reading one with another label or a faulty vector fails the job."""
+    bad_label = F.raise_error(f"labels must be one of {tuple(labels)}; validate the rows first")
+    label_is_known = F.when(F.col("label").isin(*labels), True).otherwise(bad_label)
+    usable = F.when(all_finite(F.col("features"), n_features), label_is_known)
+    return examples.where(usable.otherwise(F.raise_error(UNUSABLE_FEATURES)))
+
+
 def train_groups_together(
-    examples: DataFrame, n_groups: int, n_features: int, order: Sequence[str], max_updates: int
+    examples: DataFrame, sizes: Sequence[int], n_features: int, order: Sequence[str], max_updates: int, head_rows: int
 ) -> list[tuple[list[float], int, bool]]:
-    """One perceptron per ``group_no``, all advanced by the same job in each step.
+    """The weights, number of updates and success of one perceptron per ``group_no``, whose ``sizes`` are given.
 
-    Returns each group's weights, number of updates and whether it ended separated.
+    Each group is stored in ordered ranges of growing length. A task trains on the first, of
+    ``head_rows`` rows, for as long as that holds a violation. Only then are the later ranges searched,
+    in order and up to the last if need be. Finished groups are read no more.
     """
-    weights = np.zeros((n_groups, n_features + 1))
-    updates = [0] * n_groups
-    violated = set(range(n_groups))
-    score = affine_score(F.col("features"), F.col("weights"), n_features)
-    first = F.min_by(F.struct("features", "label"), F.struct(*order))
-    for step in range(max_updates + 1):
-        current = [(no, weights[no]) for no in violated]
-        models = small_frame(examples.sparkSession, current, "group_no int, weights array<double>")
-        found = lookup(examples, models, "group_no").where(violates(score)).groupBy("group_no").agg(first).collect()
-        violated = {no for no, _ in found}
-        if step == max_updates or not violated:
-            break
-        for no, row in found:
-            weights[no] += _correction(row)
-            updates[no] += 1
-    return [(weights[no].tolist(), updates[no], no not in violated) for no in range(n_groups)]
+    ranges, n_ranges = _ordered_ranges(examples, sizes, order, head_rows)
+    weights, updates = np.zeros((len(sizes), n_features + 1)), [0] * len(sizes)
+    active, separated = set(range(len(sizes))), set()
+
+    def train_head(head: pa.Table) -> pa.Table:
+        (batch,) = head.sort_by("row_no").combine_chunks().to_batches()
+        no = batch["group_no"][0].as_py()
+        reached, made, clean = group_perceptron(example_matrix(batch, None), max_updates - updates[no], weights[no])
+        return pa.table({"no": [no], "weights": [reached], "made": [made], "clean": [clean]})
+
+    while active:
+        heads = ranges.where((F.col("range_no") == 0) & F.col("group_no").isin(active)).groupBy("group_no")
+        searching, active = set(), set()
+        for head in heads.applyInArrow(train_head, _HEAD_SCHEMA).collect():
+            weights[head.no] = head.weights
+            updates[head.no] += head.made
+            if head.clean:
+                searching.add(head.no)
+        for range_no in range(1, n_ranges):
+            in_range = ranges.where(F.col("range_no") == range_no)
+            for no, row in _first_per_group(in_range, {no: weights[no] for no in searching}, n_features):
+                searching.remove(no)
+                if updates[no] < max_updates:
+                    weights[no] += _correction(row)
+                    updates[no] += 1
+                    active.add(no)
+        separated |= searching
+    return [(weights[no].tolist(), updates[no], no in separated) for no in range(len(sizes))]
+
+
+def _ordered_ranges(
+    examples: DataFrame, sizes: Sequence[int], order: Sequence[str], head_rows: int
+) -> tuple[DataFrame, int]:
+    """The examples with ``row_no``, stored by ``range_no``, and the number of ranges of the largest group."""
+    ends = [max(head_rows, 1)]
+    while ends[-1] < max(sizes):
+        ends.append(ends[-1] * _RANGE_GROWTH)
+    place = F.col("row_no") - constant(np.cumsum([0, *sizes]).tolist(), "array<bigint>")[F.col("group_no")]
+    range_no = sum((place >= end).cast("int") for end in ends).alias("range_no")
+    ranged = number_rows(examples, ["group_no", *order]).select("group_no", "row_no", "features", "label", range_no)
+    return materialize(ranged, "ordered-ranges", partition_by="range_no"), len(ends)
+
+
+def _first_per_group(rows: DataFrame, weights: dict[int, np.ndarray], n_features: int) -> list[Row]:
+    if not weights:
+        return []
+    models = small_frame(rows.sparkSession, weights.items(), "group_no int, weights array<double>")
+    candidates = lookup(rows.where(F.col("group_no").isin(*weights)), models, "group_no")
+    violations = candidates.where(violates(affine_score(F.col("features"), F.col("weights"), n_features)))
+    return violations.groupBy("group_no").agg(F.min_by(F.struct("features", "label"), "row_no")).collect()
 
 
 def _correction(row: Row) -> np.ndarray:

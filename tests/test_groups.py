@@ -5,7 +5,7 @@ import pytest
 
 from halfspace import evaluate_models
 from halfspace.frames import small_frame
-from halfspace.training import groups
+from halfspace.training import groups, perceptron
 from halfspace.training.logistic import Descent
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, noisy_classes
@@ -55,3 +55,21 @@ def test_perceptron_per_group(spark, max_task_rows):
     rows = grouped_examples(spark, features, labels)
     fits = groups.perceptron_per_group(rows, "key", 2, ["row_id"], 8, max_task_rows)
     assert_same_rows(fits.collect(), expected)
+
+
+def test_large_real_valued_sets_are_searched_beyond_their_head_only_when_it_is_clean(spark, monkeypatch):
+    features, labels = noisy_classes(len(KEYS))
+    hot = np.flatnonzero(KEYS == "hot")
+    features[hot, 0] += np.where(labels[hot] == 1, 9, -9)
+    features[hot[-1]], labels[hot[-1]] = (-2.5, 0.0), 1
+    expected = []
+    for key, size in SIZES.items():
+        weights, *outcome = plain.perceptron(plain.with_ones(features[KEYS == key]), labels[KEYS == key], 100)
+        expected.append((key, size, weights.tolist(), *outcome))
+    assert expected[0][-1] and expected[1][-2:] == (100, False)
+
+    searched, search = [], perceptron._first_per_group
+    monkeypatch.setattr(perceptron, "_first_per_group", lambda *given: searched.extend(given[1]) or search(*given))
+    fits = groups.perceptron_per_group(grouped_examples(spark, features, labels), "key", 2, ["row_id"], 100, 50)
+    assert_same_rows(fits.collect(), expected)
+    assert len(set(searched)) == 1 and 1 < len(searched) <= expected[0][-2]

@@ -51,3 +51,12 @@ def test_unusable_input_fails_clearly(spark):
         fit_perceptron(examples_frame(spark, [], []), ["row_id"])
     with pytest.raises((ValueError, PySparkException), match="validate the rows first"):
         fit_perceptron(examples_frame(spark, [[1.0], [math.nan]], [0, 1]), ["row_id"])
+
+
+@pytest.mark.parametrize("position", [4, 49])
+@pytest.mark.parametrize(("vector", "label"), [([math.nan, 0.0], 1), ([1.0], 1), ([1.0, 1.0], 7)])
+def test_a_faulty_row_fails_the_fit_wherever_it_stands(spark, position, vector, label):
+    features, labels = (values.tolist() for values in noisy_classes(50))
+    features[position], labels[position] = vector, label
+    with pytest.raises(PySparkException, match="validate the rows first"):
+        fit_perceptron(examples_frame(spark, features, labels), ["row_id"])
