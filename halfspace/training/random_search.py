@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from halfspace.errors import NoUsableRowsError, require
 from halfspace.frames import map_pages, small_frame
-from halfspace.functions.randomness import normal
-from halfspace.kernels.batches import example_matrix, key_groups
+from halfspace.functions.randomness import normal, uniform
+from halfspace.kernels.batches import BINARY_LABELS, example_matrix, key_groups
 from halfspace.kernels.scoring import positive_side_counts
 from halfspace.model import LinearModel
 from halfspace.sources.scratch import materialize
@@ -29,6 +29,8 @@ CANDIDATES_PER_PAGE = 16_384
 # In the plane, counting gets cheaper per row the more rows it sees together.
 _PLANAR_BATCHES_AT_ONCE = 16
 
+_COPIES_PER_RUN = 1 << 16
+
 _COUNTS = ("n_rows", "false_negatives", "false_positives")
 
 
@@ -53,15 +55,22 @@ def draw_candidates(
 
 
 def error_counts(
-    examples: DataFrame, candidates: DataFrame, by: Sequence[str] = (), positive_label: int = 1
+    examples: DataFrame,
+    candidates: DataFrame,
+    by: Sequence[str] = (),
+    positive_label: int = 1,
+    labels: Sequence[int] = BINARY_LABELS,
+    few_groups: bool = False,
 ) -> DataFrame:
     """``n_rows``, ``false_negatives``, ``false_positives`` and ``errors`` per group and candidate.
 
-    Without ``by``, every candidate gets a row even if there are no examples.
+    Without ``by``, every candidate gets a row even if there are no examples. With ``few_groups``, such
+    as folds, tasks tell the groups apart batch by batch instead of sorting their whole partition. A
+    label other than ``labels`` fails the job.
     """
     keys = list(by)
     rows = examples.select(*keys, "features", "label")
-    rows = rows.sortWithinPartitions(*keys) if keys else rows
+    rows = rows.sortWithinPartitions(*keys) if keys and not few_groups else rows
     schema = StructType([rows.schema[key] for key in keys])
     for name in ("candidate_id", *_COUNTS):
         schema = schema.add(name, "long")
@@ -73,10 +82,14 @@ def error_counts(
         at_once = _PLANAR_BATCHES_AT_ONCE if weights.shape[-1] == 3 else 1
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if few_groups:
+                tables = map(pa.Table.from_batches, batched(batches, 4 * at_once))
+                order = [(key, "ascending") for key in keys]
+                batches = (batch for table in tables for batch in table.sort_by(order).to_batches())
             for _, runs in key_groups(batches, keys):
                 counts = np.zeros((3, len(ids)), dtype=np.int64)
                 for gathered in batched(runs, at_once):
-                    matrix = np.hstack([example_matrix(run) for run in gathered])
+                    matrix = np.hstack([example_matrix(run, labels) for run in gathered])
                     positive = matrix[-1] == positive_label
                     counts[0] += len(positive)
                     counts[1] += positive.sum() - positive_side_counts(matrix[:-1].compress(positive, 1), weights)
@@ -123,10 +136,14 @@ def best_per_budget(
 
 
 def fit_random_search(
-    examples: DataFrame, candidates: DataFrame, positive_label: int = 1, negative_label: int = 0
+    examples: DataFrame, candidates: DataFrame, positive_label: int = 1, negative_label: int | None = None
 ) -> SearchFit:
-    """The candidate with the fewest errors, as a model that records which label lies on which side."""
-    counts = error_counts(examples, candidates, positive_label=positive_label)
+    """The candidate with the fewest errors, as a model that records which label lies on which side.
+
+    The negative label is 0 by default, or 1 if the positive one is 0.
+    """
+    negative_label = int(not positive_label) if negative_label is None else negative_label
+    counts = error_counts(examples, candidates, (), positive_label, labels=(negative_label, positive_label))
     best = best_candidates(counts).join(candidates, "candidate_id").first()
     require(best is not None, "a search needs at least one candidate")
     if best.n_rows == 0:
@@ -150,6 +167,9 @@ def approx_best_candidate(
     it, except with ``failure_chance``. A small sample first rules out the candidates that trail the
     leader by more than Hoeffding's bound allows. The rest meet on a sample just large enough for
     the tolerance, or on all rows of a smaller table.
+
+    A row's draws are a hash of its values and its number among equal rows. Partitioning therefore
+    changes nothing, and the copies of a flooded row are still sampled independently.
     """
     n_rows, n_candidates = examples.count(), candidates.count()
     require(n_candidates >= 1, "a search needs at least one candidate")
@@ -158,13 +178,23 @@ def approx_best_candidate(
     # On m sampled rows, all rates of both stages lie within sqrt(evidence / m) of the truth.
     evidence = math.log(4 * n_candidates / failure_chance) / 2
 
-    def sample(size: float, stage: int) -> DataFrame:
-        return examples if size >= n_rows else examples.sample(fraction=size / n_rows, seed=2 * seed + stage)
+    sizes = {"screens": screening_rows, "decides": evidence / (tolerance / 2) ** 2}
+    identity = F.struct("features", "label", "copy")
+    draws = {stage: uniform(identity, seed, stage) < size / n_rows for stage, size in sizes.items()}
+    sample = materialize(_numbered_copies(examples).withColumns(draws).where("screens OR decides"), "sample")
 
-    screened = materialize(error_counts(sample(screening_rows, 0), candidates, (), positive_label), "screening")
+    screened = materialize(error_counts(sample.where("screens"), candidates, (), positive_label), "screening")
     fewest, sampled = screened.agg(F.min("errors"), F.max("n_rows")).first()
     close = screened.where(F.col("errors") <= fewest + 2 * math.sqrt(evidence * sampled))
     finalists = candidates.join(close, "candidate_id", "left_semi")
-    best = fit_random_search(sample(evidence / (tolerance / 2) ** 2, 1), finalists, positive_label)
+    best = fit_random_search(sample.where("decides"), finalists, positive_label)
     row = (n_rows, best.candidate_id, best.errors / best.n_rows)
     return small_frame(examples.sparkSession, [row], "n_rows bigint, candidate_id bigint, error_rate double")
+
+
+def _numbered_copies(examples: DataFrame) -> DataFrame:
+    """Every row with ``copy``, its number among equal rows. Copies are counted before the shuffle, not sent."""
+    counted = examples.groupBy("features", "label").count()
+    runs = counted.withColumn("run", F.expr(f"explode(sequence(0, count - 1, {_COPIES_PER_RUN}))"))
+    copy = F.expr(f"explode(sequence(run, least(run + {_COPIES_PER_RUN}, count) - 1))")
+    return runs.select("features", "label", copy.alias("copy"))

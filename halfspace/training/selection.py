@@ -78,7 +78,8 @@ def cross_validate_budgets(
 
 def _fresh_trials(examples: DataFrame, entrants: DataFrame, positive_label: int) -> DataFrame:
     """Each entrant's errors outside and inside the one fold that it competes for, even an empty one."""
-    counts = error_counts(examples.withColumnRenamed("fold", "counted_in"), entrants, ["counted_in"], positive_label)
+    rows = examples.withColumnRenamed("fold", "counted_in")
+    counts = error_counts(rows, entrants, ["counted_in"], positive_label, few_groups=True)
     inside = F.col("counted_in").eqNullSafe(F.col("fold")).cast("int")
     return (
         entrants.join(counts, "candidate_id")
@@ -93,7 +94,8 @@ def _fresh_trials(examples: DataFrame, entrants: DataFrame, positive_label: int)
 
 def _shared_trials(examples: DataFrame, entrants: DataFrame, positive_label: int) -> DataFrame:
     """Each entrant's errors outside and inside every fold that has examples."""
-    counts = error_counts(examples, entrants.select("candidate_id", "weights").distinct(), ["fold"], positive_label)
+    candidates = entrants.select("candidate_id", "weights").distinct()
+    counts = error_counts(examples, candidates, ["fold"], positive_label, few_groups=True)
     per_fold = counts.select(
         "candidate_id",
         "fold",

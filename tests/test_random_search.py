@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from halfspace.errors import NoUsableRowsError
@@ -87,3 +88,18 @@ def test_sampled_search_stays_within_its_tolerance_and_repeats(spark):
     assert found == again and found.n_rows == 200_000
     assert rates[found.candidate_id] <= rates.min() + 0.04
     assert 0 < abs(found.error_rate - rates[found.candidate_id]) <= 0.02
+
+
+def test_sampled_search_ignores_partitioning_and_samples_the_copies_of_a_flooded_row(spark):
+    clean = labeled_examples(gaussian_classes(spark, 50_000), list(PET_MEANS)).select("features", "label")
+    pets, candidates = clean.union(spark.range(70_000).selectExpr("array(5D, 8D)", "1")), draw_candidates(spark, 200, 2)
+    rates = column(error_counts(pets, candidates), "errors", "candidate_id") / 170_000
+    layouts = (pets.repartition(n_partitions) for n_partitions in (3, 11))
+    found, again = (random_search.approx_best_candidate(rows, candidates, tolerance=0.04).first() for rows in layouts)
+    assert found == again and rates[found.candidate_id] <= rates.min() + 0.04
+    assert 0 < abs(found.error_rate - rates[found.candidate_id]) <= 0.02
+
+
+def test_a_third_label_fails_the_search(spark, examples):
+    with pytest.raises(PythonException, match=r"labels must be one of \(0, 1\)"):
+        fit_random_search(examples.withColumn("label", F.col("fold")), draw_candidates(spark, 3, 2))
