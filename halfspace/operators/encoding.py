@@ -4,6 +4,7 @@ Categories are numbered from 0 through all columns: by column, then by value, wi
 Strings sort by code point and integers numerically. No category is dropped or normalised.
 """
 
+import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from halfspace.functions.numeric import quoted
 from halfspace.operators.ordering import number_rows
 from halfspace.sources.versions import VersionedFolder
 
-# A table with more columns than this is unworkable; positions and indicator arrays have no limit.
+# The default guard against an unworkably wide table; positions and indicator arrays have no limit.
 MAX_NAMED_COLUMNS = 10_000
 
 ENTRY_SCHEMA = (
@@ -72,8 +73,8 @@ class Vocabulary:
         Returns the joined rows and, per encoded column, the value; null for an unseen category.
         """
         found = {}
-        for column_no, (name, size) in enumerate(self.column_bytes.items()):
-            category, value = F.col("category").try_cast(rows.schema[name].dataType), f"_looked_up_{column_no}"
+        for name, size in self.column_bytes.items():
+            category, value = F.col("category").try_cast(rows.schema[name].dataType), f"found_{uuid.uuid4().hex}"
             own = self.entries.where(F.col("column_name") == name)
             rows = lookup(rows, own.select(category.alias(name), F.col(field).alias(value)), name, size)
             found[name] = F.col(value)
@@ -105,43 +106,60 @@ def encode_positions(rows: DataFrame, vocabulary: Vocabulary, strict: bool = Fal
     """The sparse encoding: add ``<column>_pos``, the position of each of a row's ones. Works on streams.
 
     A value outside the vocabulary gets a null position, and ``unseen_column`` names the first such
-    column of its row. With ``strict``, it fails the job instead.
+    column of its row. With ``strict``, it fails the job instead. An input column that has the name of
+    a result raises :class:`EncodingError`.
     """
-    located, positions, unseen_column = _locate(rows, vocabulary, strict)
+    require_distinct([*rows.columns, *(f"{name}_pos" for name in vocabulary.columns), "unseen_column"])
+    located, positions, unseen_column = locate(rows, vocabulary, strict)
     named = [position.alias(f"{name}_pos") for name, position in positions.items()]
     return located.select(*map(quoted, rows.columns), *named, unseen_column)
 
 
 def encode_indicators(rows: DataFrame, vocabulary: Vocabulary, strict: bool = False) -> DataFrame:
     """The dense encoding: like :func:`encode_positions`, but as ``indicators``, one 0/1 array or null."""
-    located, positions, unseen_column = _locate(rows, vocabulary, strict)
-    runs, filled = [], F.lit(0)
-    for position in positions.values():
-        runs += [F.array_repeat(F.lit(0.0), (position - filled).cast("int")), F.array(F.lit(1.0))]
-        filled = position + 1
-    indicators = F.concat(*runs, F.array_repeat(F.lit(0.0), (vocabulary.width - filled).cast("int")))
-    return located.select(*map(quoted, rows.columns), unseen_column, indicators.alias("indicators"))
+    require_distinct([*rows.columns, "unseen_column", "indicators"])
+    located, positions, unseen_column = locate(rows, vocabulary, strict)
+    return located.select(*map(quoted, rows.columns), unseen_column, indicator_array(positions, vocabulary))
 
 
-def encode_columns(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_columns(rows: DataFrame, vocabulary: Vocabulary, max_columns: int = MAX_NAMED_COLUMNS) -> DataFrame:
     """Replace the encoded columns with one named 0/1 column per category, after the kept columns.
 
     An unseen category fails the job. Names may differ only in case, so selecting or writing them
     can need ``spark.sql.caseSensitive``.
     """
-    if vocabulary.width > MAX_NAMED_COLUMNS:
-        raise EncodingError(f"{vocabulary.width} categories are too many for named columns; use encode_positions")
-    entries = sorted(vocabulary.entries.select("pos", "column_name", "output_name").collect())
     kept = [name for name in rows.columns if name not in vocabulary.columns]
-    names = [*kept, *(entry.output_name for entry in entries)]
+    located, positions, _ = locate(rows, vocabulary, strict=True)
+    return located.select(*named_columns(kept, positions, vocabulary, max_columns))
+
+
+def indicator_array(positions: Mapping[str, Column], vocabulary: Vocabulary) -> Column:
+    """``indicators``: a 0/1 value per category, with ones at the given positions."""
+    runs, filled = [], F.lit(0)
+    for position in positions.values():
+        runs += [F.array_repeat(F.lit(0.0), (position - filled).cast("int")), F.array(F.lit(1.0))]
+        filled = position + 1
+    return F.concat(*runs, F.array_repeat(F.lit(0.0), (vocabulary.width - filled).cast("int"))).alias("indicators")
+
+
+def named_columns(
+    kept: Sequence[str], positions: Mapping[str, Column], vocabulary: Vocabulary, max_columns: int
+) -> list[Column]:
+    """The ``kept`` columns, then a named 0/1 column per category, of which there may be ``max_columns``."""
+    if vocabulary.width > max_columns:
+        raise EncodingError(f"{vocabulary.width} categories are too many; raise max_columns or use encode_positions")
+    entries = sorted(vocabulary.entries.select("pos", "column_name", "output_name").collect())
+    require_distinct([*kept, *(entry.output_name for entry in entries)])
+    indicators = [(positions[column] == pos).cast("double").alias(name) for pos, column, name in entries]
+    return [*(F.col(quoted(name)) for name in kept), *indicators]
+
+
+def require_distinct(names: Sequence[str]) -> None:
     if repeated := [name for name, count in Counter(names).items() if count > 1]:
         raise EncodingError(f"the encoded table would have these column names twice: {repeated}")
-    located, positions, _ = _locate(rows, vocabulary, strict=True)
-    indicators = [(positions[entry.column_name] == entry.pos).cast("double") for entry in entries]
-    return located.select(*map(quoted, kept), *indicators).toDF(*names)
 
 
-def _locate(rows: DataFrame, vocabulary: Vocabulary, strict: bool) -> tuple[DataFrame, dict[str, Column], Column]:
+def locate(rows: DataFrame, vocabulary: Vocabulary, strict: bool) -> tuple[DataFrame, dict[str, Column], Column]:
     """The joined rows, each encoded column's position, and the name of the first column without one."""
     located, positions = vocabulary.look_up(rows, "pos")
     unseen = F.coalesce(*[F.when(position.isNull(), name) for name, position in positions.items()])

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfspace.frames import spread
+from halfspace.functions.numeric import quoted
 from halfspace.operators.encoding import (
+    MAX_NAMED_COLUMNS,
     Vocabulary,
-    encode_columns,
     encode_indicators,
     fit_vocabulary,
+    indicator_array,
+    locate,
     merge_vocabulary,
+    named_columns,
     position_changes,
 )
-from halfspace.session import session_settings
+from halfspace.sources.scratch import scratch_folder
 from halfspace.sources.versions import VersionedFolder, publish_table
 
 
@@ -25,7 +29,8 @@ class EncodingResult:
     Attributes:
         path: The written table, with one named column per category. If names differ only in case,
             Spark needs ``spark.sql.caseSensitive`` to read it.
-        encoded: The same rows with the categories as one array, ``indicators``.
+        encoded: The same rows with the categories as one array, ``indicators``. If an input column has
+            that name, it stays, and the array's name gets underscores appended until it is free.
     """
 
     vocabulary: Vocabulary
@@ -41,18 +46,31 @@ class AppliedEncoding:
     quarantine: DataFrame
 
 
-def run_one_hot(rows: DataFrame, output_folder: str) -> EncodingResult:
+def run_one_hot(rows: DataFrame, output_folder: str, max_columns: int = MAX_NAMED_COLUMNS) -> EncodingResult:
     """Encode every string column of any table, writing ``encoded`` and ``vocabulary``.
 
     Raises:
-        EncodingError: Before anything is written, if two output columns would have the same name.
+        EncodingError: Before anything is written, if two output columns would have the same name
+            or there are more than ``max_columns`` categories.
     """
-    vocabulary = fit_vocabulary(rows)
-    table = VersionedFolder(rows.sparkSession, f"{output_folder}/encoded")
-    with session_settings(rows.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        table.publish(encode_columns(spread(rows), vocabulary))
+    spark, vocabulary = rows.sparkSession, fit_vocabulary(rows)
+    kept = [name for name in rows.columns if name not in vocabulary.columns]
+    located, positions, _ = locate(spread(rows), vocabulary, strict=True)
+    columns = named_columns(kept, positions, vocabulary, max_columns)
+    sparse, sparse_path = located.drop(*vocabulary.columns), scratch_folder(spark, "positions")
+    sparse.write.parquet(sparse_path)
+
+    # Names that differ only in case need a case-sensitive writer. It has a session of its own, to leave others alone.
+    writer = spark.newSession()
+    writer.conf.set("spark.sql.caseSensitive", "true")
+    table = VersionedFolder(writer, f"{output_folder}/encoded")
+    table.publish(writer.read.schema(sparse.schema).parquet(sparse_path).select(*columns))
     vocabulary.save(f"{output_folder}/vocabulary")
-    encoded = encode_indicators(rows, vocabulary).drop(*vocabulary.columns, "unseen_column")
+    stored = spark.read.schema(sparse.schema).parquet(sparse_path)
+    array_name = "indicators"
+    while array_name in map(str.lower, kept):
+        array_name += "_"
+    encoded = stored.select(*map(quoted, kept), indicator_array(positions, vocabulary).alias(array_name))
     return EncodingResult(vocabulary, table.latest_path(), encoded)
 
 

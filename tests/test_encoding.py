@@ -7,7 +7,6 @@ from pyspark.errors import SparkRuntimeException
 from halfspace import Descent, frames
 from halfspace.errors import EncodingError
 from halfspace.frames import small_frame
-from halfspace.operators import encoding
 from halfspace.operators.encoding import Vocabulary, encode_columns, encode_positions, fit_vocabulary
 from halfspace.plans.one_hot_jobs import apply_saved_vocabulary, extend_saved_vocabulary, run_one_hot
 from halfspace.queries.encoding import one_hot_encode
@@ -56,11 +55,21 @@ def test_identical_output_names_fail_before_anything_is_written(spark, tmp_path)
     assert not list(tmp_path.iterdir())
 
 
-def test_too_many_categories_for_named_columns_point_to_the_sparse_form(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_NAMED_COLUMNS", 1)
+def test_too_many_categories_for_named_columns_point_to_the_sparse_form(spark, tmp_path):
     rows = table(spark, (1, "S", "red"))
     with pytest.raises(EncodingError, match="encode_positions"):
-        encode_columns(rows, fit_vocabulary(rows))
+        encode_columns(rows, fit_vocabulary(rows), max_columns=1)
+    with pytest.raises(EncodingError, match="max_columns"):
+        run_one_hot(rows, str(tmp_path), max_columns=1)
+
+
+def test_columns_with_the_names_of_results_survive_or_raise(spark, tmp_path):
+    rows = table(spark, (1, "S", "red")).selectExpr("*", "7 AS unseen_column", "8 AS _key", "9 AS _entry")
+    assert run_one_hot(rows, str(tmp_path)).encoded.collect() == [(1, 7, 8, 9, [1.0, 1.0])]
+    with pytest.raises(EncodingError, match="unseen_column"):
+        encode_positions(rows, fit_vocabulary(rows))
+    renamed = run_one_hot(rows.withColumnRenamed("id", "indicators"), str(tmp_path)).encoded
+    assert renamed.select("indicators", "indicators_").collect() == [(1, [1.0, 1.0])]
 
 
 def test_unseen_categories_are_quarantined_or_fail(spark, tmp_path):
