@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfspace.errors import require
 from halfspace.functions.linear import boundary_kind, boundary_x2, vertical_x1
 from halfspace.functions.numeric import evenly_spaced
 from halfspace.model import LinearModel
@@ -40,9 +39,10 @@ def boundary_lines(models: DataFrame, x1_range: Range, points: int = 100) -> Dat
     )
 
 
-def model_boundary(spark: SparkSession, model: LinearModel, x1_range: Range, points: int = 100) -> DataFrame:
-    """:func:`boundary_lines` for a single model."""
-    require(len(model.weights) == 3, "boundaries need exactly two features")
+def model_boundary(spark: SparkSession, model: LinearModel, x1_range: Range, points: int = 100) -> DataFrame | None:
+    """:func:`boundary_lines` for a single model; ``None`` unless its boundary is a line in the plane."""
+    if len(model.weights) != 3:
+        return None
     return boundary_lines(model_table(spark, [model]), x1_range, points).select("point_no", "kind", "x1", "x2")
 
 
@@ -51,8 +51,12 @@ def decision_grid(points: DataFrame, columns: Sequence[str], models: DataFrame,
 
     ``i`` and ``j`` number the grid's values from each column's minimum to its maximum.
     """
-    range_a, range_b = column_ranges(points, columns)
-    cell_ids = points.sparkSession.range(0, size * size, 1, math.ceil(size * size / _GRID_CELLS_PER_TASK))
+    return score_grid(models, *column_ranges(points, columns), size)
+
+
+def score_grid(models: DataFrame, range_a: Range, range_b: Range, size: int = 50) -> DataFrame:
+    """:func:`decision_grid` over ranges that are already known."""
+    cell_ids = models.sparkSession.range(0, size * size, 1, math.ceil(size * size / _GRID_CELLS_PER_TASK))
     cells = cell_ids.selectExpr(f"int(id div {size}) AS i", f"int(id % {size}) AS j")
     grid = cells.withColumns(
         {"grid_a": evenly_spaced(F.col("i"), size, *range_a), "grid_b": evenly_spaced(F.col("j"), size, *range_b)}
@@ -60,12 +64,14 @@ def decision_grid(points: DataFrame, columns: Sequence[str], models: DataFrame,
     return score_models(with_features(grid, ["grid_a", "grid_b"]), models).select("model_name", *grid.columns, "score")
 
 
-def zero_crossings(surface: DataFrame) -> DataFrame:
+def zero_crossings(surface: DataFrame, level: float = 0.0) -> DataFrame:
     """Points (``a``, ``b``) of each model's boundary, curved or not, read off a :func:`decision_grid`.
 
     There is one wherever the score changes side between grid point (``i``, ``j``) and the next one
-    ``along`` axis ``a`` or ``b``, placed by linear interpolation.
+    ``along`` axis ``a`` or ``b``, placed by linear interpolation. Another ``level`` gives the
+    contour at which the score has that value.
     """
+    surface = surface.withColumn("score", F.col("score") - level)
 
     def crossings(axis: str, moving: str, fixed: str) -> DataFrame:
         line = Window.partitionBy("model_name", fixed).orderBy(moving)

@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from halfspace.operators.examples import RowReport, labeled_examples, report_rows
-from halfspace.operators.inspection import decision_grid
-from halfspace.sources.labeled_csv import POINT_COLUMNS, bad_lines, parse_folder
+from halfspace.operators.inspection import score_grid
+from halfspace.sources.labeled_csv import POINT_COLUMNS, Origin, bad_lines, parse_folder
 from halfspace.sources.model_store import ModelStore, model_table
 from halfspace.sources.versions import publish_table
 from halfspace.training.logistic import Descent, fit_logistic
@@ -46,16 +46,19 @@ def run_polynomial(
     degree: int,
     solver: Descent | Newton,
     grid_size: int = 50,
+    origin: Origin | None = None,
 ) -> PolynomialResult:
     """Train on every usable line of the files, which hold two features and a 0/1 label.
 
     ``solver`` carries learning rate, steps and penalty: a :class:`Descent` takes exactly its steps,
     and :class:`Newton` goes to the optimum in far fewer. Progress is saved under ``output_folder``,
     so running a stopped job again continues its training. The model is stored in ``models``.
+    ``origin`` restores names and line numbers if the files were renamed or cut on their way here.
     """
     features = POINT_COLUMNS[:-1]
-    lines = parse_folder(spark, csv_folder)
-    quarantine = publish_table(bad_lines(lines), f"{output_folder}/quarantine")
+    lines, all_lines, used_lines = parse_folder(spark, csv_folder, origin=origin), Observation(), Observation()
+    counted = lines.observe(all_lines, F.count("*").alias("n_rows"))
+    quarantine = publish_table(bad_lines(counted), f"{output_folder}/quarantine")
     examples = labeled_examples(lines, features)
 
     train, save_every = (fit_newton, 5) if isinstance(solver, Newton) else (fit_logistic, 25)
@@ -64,15 +67,18 @@ def run_polynomial(
     ModelStore(spark, f"{output_folder}/models").save(model)
 
     predicted = model.transform(examples).select("file_name", "line_no", *POINT_COLUMNS, "probability", "prediction")
-    predictions = publish_table(predicted, f"{output_folder}/predictions")
-    correct = predictions.where(F.col("prediction") == F.col("label")).count()
-    surface = decision_grid(examples, features, model_table(spark, [model]), grid_size).drop("model_name")
+    correct = F.count_if(F.col("prediction") == F.col("label")).alias("correct")
+    extremes = [extreme(name).alias(f"{extreme.__name__}_{name}") for name in features for extreme in (F.min, F.max)]
+    predictions = publish_table(predicted.observe(used_lines, correct, *extremes), f"{output_folder}/predictions")
+    measured = used_lines.get
+    ranges = [(measured[f"min_{name}"], measured[f"max_{name}"]) for name in features]
+    surface = score_grid(model_table(spark, [model]), *ranges, grid_size).drop("model_name")
     return PolynomialResult(
         fit=fit,
-        accuracy=100.0 * correct / fit.final.n_rows,
+        accuracy=100.0 * measured["correct"] / fit.final.n_rows,
         history=publish_table(fit.history(spark), f"{output_folder}/history"),
         predictions=predictions,
         surface=publish_table(surface, f"{output_folder}/surface"),
         quarantine=quarantine,
-        rows=report_rows(lines.count(), fit.final.n_rows),
+        rows=report_rows(all_lines.get["n_rows"], fit.final.n_rows),
     )

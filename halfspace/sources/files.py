@@ -1,8 +1,18 @@
-"""Looking into folders on whatever file system Spark is configured for."""
+"""Looking into and replacing folders on whatever file system Spark is configured for."""
+
+import re
+import uuid
+from collections.abc import Callable
+from itertools import takewhile
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over names of these forms. The markers are those that writers leave themselves.
+_HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+_WRITER_MARKER = re.compile(r"(.*/)?(_SUCCESS|_spark_metadata|\.[^/]*\.crc)")
+_GLOB = re.compile(r"[*?\[{]")
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
@@ -12,8 +22,54 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     file_system, hadoop_path = _resolve(spark, folder)
-    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
-    return [entry.getPath().getName() for entry in entries]
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else None
+    return [path.rpartition("/")[2] for path in _paths(spark, entries)]
+
+
+def folder_prefix(spark: SparkSession, folder: str) -> str:
+    """A pattern for the part of a file's URI that ``folder`` accounts for, up to any wildcard."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    names = filter(None, file_system.makeQualified(hadoop_path).toUri().getPath().split("/"))
+    depth = len(list(takewhile(lambda name: not _GLOB.search(name), names)))
+    return f"^[^/]*/(/[^/]*/)?([^/]*/){{0,{depth}}}"
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders at any depth below ``folder`` that Spark will not read, as relative paths."""
+    file_system, prefix, found = _resolve(spark, folder)[0], folder_prefix(spark, folder), []
+    while file_system.globStatus(_resolve(spark, f"{folder}/*")[1]):
+        found += _paths(spark, file_system.globStatus(_resolve(spark, f"{folder}/{_HIDDEN_NAMES}")[1]))
+        folder += "/[!_.]*"
+    return sorted(re.sub(prefix, "", path) for path in found if not _WRITER_MARKER.fullmatch(path))
+
+
+def replace_folder(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new folder, then put that in the place of ``<parent>/<name>``, which is returned.
+
+    A failed write changes nothing. What was there before is kept under ``<parent>/_replaced``, where
+    Spark's readers do not look.
+    """
+    attempt, target = f"{name}-{uuid.uuid4().hex[:12]}".replace("=", "-"), f"{parent}/{name}"
+    write(f"{parent}/_pending/{attempt}")
+    if path_exists(spark, target):
+        _move(spark, target, f"{parent}/_replaced/{attempt}")
+    _move(spark, f"{parent}/_pending/{attempt}", target)
+    return target
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, target_path = _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], target_path):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def _paths(spark: SparkSession, entries: JavaObject | None) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one piece."""
+    if not entries:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

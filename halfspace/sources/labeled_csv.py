@@ -5,26 +5,28 @@ cannot name a line's number or fault, keeps trailing comments and takes ``0.25d`
 Files that the library exports are written and read back with the CSV source itself.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from halfspace.frames import expected_partitions, lookup
+from halfspace.frames import expected_partitions, lookup, small_frame
 from halfspace.functions.numeric import all_finite, is_binary, quoted
-from halfspace.kernels.batches import key_groups
+from halfspace.sources.files import folder_prefix, hidden_entries, replace_folder
 from halfspace.sources.scratch import materialize
-from halfspace.sources.versions import VersionedFolder
 
 POINT_COLUMNS = ("feature1", "feature2", "label")
 
 # A line's status is "ok", one of the harmless kinds that hold no record, or a fault.
 SKIPPED = ("blank", "header")
-FAULTS = ("field_count", "not_number", "bad_label")
+FAULTS = ("field_count", "not_number", "bad_label", "hidden_file")
+
+EXPORT_NAME = "current"
+
+# Maps a file's path below its folder to the name and the first line number that its lines are reported under.
+Origin = Callable[[Column], tuple[Column, Column]]
 
 _PADDING = r"[ \t\r]*+"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
@@ -64,59 +66,60 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> Dat
 
 
 def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of a folder's files, as a table or a stream, ready for :func:`parse_splits`.
+    """The lines of the files at any depth of a folder, as a table or a stream, ready for :func:`parse_splits`.
 
-    Large files stay split across tasks, so a line has no number yet, only the byte at which its
-    split starts.
+    Large files stay split across tasks, so a line has no number yet, only its split: the file and
+    the byte at which its task starts.
     """
-    text = reader.schema("line_text string").text(folder, lineSep="\n")
-    return text.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS start",
-        "_metadata.file_block_length < _metadata.file_size AS is_split",
-        "line_text",
-    )
+    text = reader.schema("line_text string").text(folder, lineSep="\n", recursiveFileLookup=True)
+    split = F.expr("struct(_metadata.file_path AS uri, _metadata.file_block_start AS start)")
+    return text.select(split.alias("_split"), "line_text")
 
 
-def parse_folder(spark: SparkSession, folder: str, columns: Sequence[str] = POINT_COLUMNS) -> DataFrame:
-    """:func:`parse_lines` for every file in a folder, keeping ``line_text`` only where it is faulty."""
-    return parse_splits(folder_lines(spark.read, folder), columns)
+def parse_folder(
+    spark: SparkSession, folder: str, columns: Sequence[str] = POINT_COLUMNS, origin: Origin | None = None
+) -> DataFrame:
+    """:func:`parse_lines` for every file below a folder, keeping ``line_text`` only where it is faulty.
+
+    ``file_name`` is the path below the folder, unless ``origin`` undoes a renaming or cutting of the
+    files. Spark cannot read names that start with ``_`` or ``.``; each such entry is reported as a
+    ``hidden_file`` at line 0.
+    """
+    parsed = parse_splits(folder_lines(spark.read, folder), folder, columns, origin)
+    unread = [(name, 0, None, "hidden_file", *[None] * len(columns)) for name in hidden_entries(spark, folder)]
+    return parsed.union(small_frame(spark, unread, parsed.schema)) if unread else parsed
 
 
-def parse_splits(split_lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> DataFrame:
+def parse_splits(
+    split_lines: DataFrame, folder: str, columns: Sequence[str] = POINT_COLUMNS, origin: Origin | None = None
+) -> DataFrame:
     """Parse and number the :func:`folder_lines` of whole files, reading them once into a scratch table.
 
-    A line's number is its place in its split plus the lengths of the splits before it.
+    A task counts the lines that it reads. A line's number is that count, less its value at the start
+    of the split, plus the lengths of the splits before. Only a mass of tiny files is shuffled, into
+    fewer tasks.
     """
-    lines = _with_places(split_lines).withColumn("line_no", F.when(F.col("start") == 0, F.col("place")))
-    faulty_text = F.when(F.col("status").isin(*FAULTS), F.col("line_text"))
-    parsed = materialize(parse_lines(lines, columns).withColumn("line_text", faulty_text), "parsed-lines")
-    if not parsed.where(F.col("start") > 0).isEmpty():
-        split = F.struct("file_name", "start").alias("split")
-        lengths = parsed.where("is_split").groupBy("file_name", "start").count()
-        before = F.sum("count").over(Window.partitionBy("file_name").orderBy("start")) - F.col("count")
-        offsets = materialize(lengths.select(split, before.alias("before")), "line-offsets")
-        placed = lookup(parsed.select("*", split), offsets, "split")
-        parsed = placed.withColumn("line_no", F.expr("coalesce(before, 0) + place"))
-    return parsed.select("file_name", "line_no", "line_text", "status", *map(quoted, columns))
-
-
-def _with_places(lines: DataFrame) -> DataFrame:
-    """Add each line's ``place`` in its split, from 1. Only a mass of tiny files is shuffled, into fewer tasks."""
-    split = ["file_name", "start"]
-
-    def add_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in key_groups(batches, split):
-            seen = 0
-            for run in runs:
-                yield run.append_column("place", pa.array(seen + np.arange(1, run.num_rows + 1)))
-                seen += run.num_rows
-
-    tasks = expected_partitions(lines)
-    if lines.rdd.getNumPartitions() > 2 * tasks:
-        in_file_order = lines.withColumn("sequence", F.monotonically_increasing_id())
-        lines = in_file_order.repartition(tasks, *split).sortWithinPartitions("sequence").drop("sequence")
-    return lines.mapInArrow(add_places, f"{lines.schema.toDDL()}, place bigint")
+    lines, tasks = split_lines.withColumn("_count", F.monotonically_increasing_id()), expected_partitions(split_lines)
+    if split_lines.rdd.getNumPartitions() > 2 * tasks:
+        lines = lines.repartition(tasks, "_split")
+    # Until the numbers are known, any line may be a file's header.
+    status = F.col("status")
+    parsed = parse_lines(lines.withColumn("line_no", F.lit(1)), columns).drop("line_no")
+    parsed = parsed.withColumn("line_text", F.when(status.isin("header", *FAULTS), F.col("line_text")))
+    parsed = materialize(parsed, "parsed-lines")
+
+    path = F.regexp_replace("_split.uri", folder_prefix(split_lines.sparkSession, folder), "")
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    file_name, first_line = origin(path) if origin else (path, F.lit(1))
+    splits = parsed.groupBy("_split").agg(F.min("_count").alias("first"), F.count("*").alias("length"))
+    before = F.sum("length").over(Window.partitionBy("_split.uri").orderBy("_split.start")) - F.col("length")
+    shift = first_line + before - F.col("first")
+    shifts = materialize(splits.select("_split", file_name.alias("file_name"), shift.alias("_shift")), "line-shifts")
+    numbered = lookup(parsed, shifts, "_split").withColumn("line_no", F.expr("_count + _shift"))
+
+    judged = numbered.withColumn("status", F.expr("if(status = 'header' AND line_no != 1, 'not_number', status)"))
+    faulty_text = F.when(status != "header", F.col("line_text")).alias("line_text")
+    return judged.select("file_name", "line_no", faulty_text, "status", *map(quoted, columns))
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
@@ -132,7 +135,7 @@ def read_labeled_csv(
 
     Args:
         source: A folder of CSV files, or a table of ``file_name``, ``line_no`` and ``line_text``.
-        strict: Fail the job at a bad line, naming it, instead of reporting it in ``status``.
+        strict: Fail the job at a bad line or a hidden file, naming it, instead of reporting it in ``status``.
     """
     parsed = parse_folder(spark, source, columns) if isinstance(source, str) else parse_lines(source, columns)
     status = F.col("status")
@@ -164,17 +167,14 @@ def check_files(lines: DataFrame, columns: Sequence[str] = POINT_COLUMNS) -> Dat
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
-    """Replace the export in ``folder`` with ``rows`` and return the path of the new files.
+    """Replace the CSV files in ``<folder>/current`` with ``rows`` and return that path, which any reader can use.
 
     Each file starts with a header. Doubles keep every bit, and null stays distinct from NaN. The
     earlier export stays current until the new one is complete.
     """
-    export = VersionedFolder(rows.sparkSession, folder)
-    export.publish(rows, format="csv", **_EXPORT_OPTIONS)
-    return export.latest_path()
+    return replace_folder(rows.sparkSession, folder, EXPORT_NAME, rows.write.options(**_EXPORT_OPTIONS).csv)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The current export in ``folder``. A value that does not fit ``schema`` fails the job."""
-    path = VersionedFolder(spark, folder).latest_path()
-    return spark.read.schema(schema).options(mode="FAILFAST", **_EXPORT_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(mode="FAILFAST", **_EXPORT_OPTIONS).csv(f"{folder}/{EXPORT_NAME}")

@@ -9,9 +9,11 @@ from pyspark.errors import SparkRuntimeException
 
 from halfspace.frames import small_frame
 from halfspace.session import session_settings
+from halfspace.sources import labeled_csv
 from halfspace.sources.labeled_csv import export_csv, parse_folder, parse_lines, read_export, read_labeled_csv
 from halfspace.sources.tables import SCHEMAS
 from tests.awkward import CSV_LINES
+from tests.helpers import physical_plan
 
 
 def test_each_kind_of_line_gets_its_status(spark):
@@ -97,3 +99,34 @@ def test_numbering_holds_when_the_split_size_follows_the_folder_size(spark, tmp_
     with session_settings(spark, settings):
         rows = read_labeled_csv(spark, str(tmp_path))
         assert rows.where("line_no = feature1").count() == sum(sizes.values())
+
+
+def test_subfolders_stay_apart_and_hidden_files_are_reported(spark, tmp_path):
+    readable = ["a.csv", "d=1/p.csv", "d=2/p.csv", "sub dir/deep/c.csv"]
+    for name in [*readable, "_b.csv", "sub dir/.c.csv", "_old/e.csv", "_SUCCESS"]:
+        (file := tmp_path / "my data" / name).parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("feature1,feature2,label\n1,2,0\nfeature1,feature2,label\n")
+    found = read_labeled_csv(spark, f"{tmp_path}/my data").select("file_name", "line_no", "status").collect()
+    expected = [(name, *line) for name in readable for line in [(2, "ok"), (3, "not_number")]]
+    expected += [(name, 0, "hidden_file") for name in ("_b.csv", "_old", "sub dir/.c.csv")]
+    assert sorted(found) == sorted(expected)
+    assert {row.file_name for row in read_labeled_csv(spark, f"{tmp_path}/my data/d=*").collect()} == set(readable[1:3])
+    assert {row.file_name for row in read_labeled_csv(spark, f"{tmp_path}/my data/a.csv").collect()} == {"a.csv"}
+
+
+def test_strict_mode_fails_on_a_hidden_file_and_numbering_stays_in_the_jvm(spark, tmp_path, monkeypatch):
+    plans, materialize = [], labeled_csv.materialize
+    monkeypatch.setattr(labeled_csv, "materialize", lambda rows, name: plans.append(rows) or materialize(rows, name))
+    for name in ("a.csv", "_b.csv"):
+        (tmp_path / name).write_text("1,2,0\n")
+    with pytest.raises(SparkRuntimeException, match=r"_b.csv:0 \(hidden_file\)"):
+        read_labeled_csv(spark, str(tmp_path), strict=True).count()
+    assert plans and not any("Arrow" in physical_plan(rows) for rows in plans)
+
+
+def test_any_reader_finds_only_the_last_complete_export_at_one_fixed_path(spark, tmp_path):
+    paths = {export_csv(spark.range(start, start + 3), str(tmp_path)) for start in (0, 10)}
+    with pytest.raises(SparkRuntimeException):
+        export_csv(spark.range(3).selectExpr("if(id < 2, id, raise_error('stop')) AS id"), str(tmp_path))
+    assert paths == {f"{tmp_path}/current"}
+    assert sorted(spark.read.csv(f"{tmp_path}/current", header=True).collect()) == [("10",), ("11",), ("12",)]
