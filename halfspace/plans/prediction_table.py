@@ -1,18 +1,18 @@
 """A stored table of each animal's current prediction, kept up to date as readings arrive."""
 
-from datetime import datetime, timedelta
-from itertools import pairwise
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from halfspace.errors import require
 from halfspace.model import LinearModel
 from halfspace.sources.keyed_table import KeyedTable
+from halfspace.streaming.common import AVAILABLE_NOW, for_each_new_batch
 
 _SCHEMA = "animal_id bigint, measured_at timestamp_ntz, reading_id bigint, score double, prediction int"
-_EPOCH = datetime(1970, 1, 1)
-_MICROSECOND = timedelta(microseconds=1)
 
 
 def current_predictions(spark: SparkSession, folder: str) -> KeyedTable:
@@ -20,31 +20,35 @@ def current_predictions(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, _SCHEMA, key="animal_id", recency=["measured_at", "reading_id"])
 
 
-def load_predictions(readings: DataFrame, model: LinearModel, folder: str, n_batches: int = 3) -> DataFrame:
-    """Upsert the predictions for readings that the table has not had yet, and return what it holds.
+def follow_readings(
+    readings: DataFrame, model: LinearModel, folder: str, n_batches: int = 1, trigger: Mapping = AVAILABLE_NOW
+) -> StreamingQuery:
+    """:func:`load_predictions` for a stream, whose checkpoint records which input files have been loaded."""
 
-    The outstanding span of ``received_at`` is cut into ``n_batches``. A batch is numbered by the
-    microsecond at which it ends, so the table itself records how far it has got: after a stop, or
-    when more readings have arrived, the next call continues from there with whatever cuts it likes.
-    ``received_at`` must therefore be the time of arrival, however long ago a reading was measured.
+    def load(_: int, arrivals: DataFrame) -> None:
+        load_predictions(arrivals, model, folder, n_batches)
+
+    return for_each_new_batch(readings, folder, trigger, load)
+
+
+def load_predictions(readings: DataFrame, model: LinearModel, folder: str, n_batches: int = 1) -> DataFrame:
+    """Upsert the predictions for all the readings, whenever they were received, and return what the table holds.
+
+    The span of ``received_at`` is cut into ``n_batches``. Loading a reading again changes nothing,
+    so a load that was stopped is simply repeated.
     """
     require(n_batches >= 1, "n_batches must be at least 1")
-    table = current_predictions(readings.sparkSession, folder)
-    received = F.col("received_at")
-    loaded_until = table.last_batch()
-    waiting = readings if loaded_until is None else readings.where(received >= _instant(loaded_until))
-    span = waiting.agg(F.min(received), F.max(received)).first()
-    if None not in tuple(span):
-        first, last = ((instant - _EPOCH) // _MICROSECOND for instant in span)
-        scored = model.transform(waiting).where(F.col("score").isNotNull())
-        cuts = [first - 1 + (last - first + 1) * part // n_batches for part in range(n_batches + 1)]
-        for start, end in pairwise(cuts):
-            batch = scored.where(received.between(_instant(start + 1), _instant(end)))
-            table.upsert(end, batch.select("animal_id", "measured_at", "reading_id", "score", "prediction"))
-    table.compact()
+    table, received = current_predictions(readings.sparkSession, folder), F.col("received_at")
+    scored = model.transform(readings).where(F.col("score").isNotNull())
+    first, last = readings.agg(F.min(received), F.max(received)).first() if n_batches > 1 else (None, None)
+    cuts = [first + (last - first) * part / n_batches for part in range(1, n_batches)] if first != last else []
+    after = [F.lit(True), *(received >= _instant(cut) for cut in cuts)]
+    before = [*(received.isNull() | (received < _instant(cut)) for cut in cuts), F.lit(True)]
+    for start, end in zip(after, before):
+        table.append(scored.where(start & end).select("animal_id", "measured_at", "reading_id", "score", "prediction"))
     return table.read()
 
 
-def _instant(microseconds: int) -> Column:
+def _instant(moment: datetime) -> Column:
     """Written as text, because a datetime literal would be read in the local time zone."""
-    return F.lit((_EPOCH + microseconds * _MICROSECOND).isoformat()).cast("timestamp_ntz")
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from halfspace.frames import lookup
 from halfspace.operators import scoring
 from halfspace.operators.examples import split_features_label, with_features
-from halfspace.plans.prediction_table import load_predictions
+from halfspace.plans.prediction_table import current_predictions, follow_readings
 from halfspace.queries.inputs import CAT, PET_FEATURES, RING_FEATURES, stored_model, stored_models
 from halfspace.sources.scratch import scratch_folder
-from halfspace.sources.tables import read_table
+from halfspace.sources.tables import read_table, stream_table
 
 
 def linear_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,10 @@ def filter_class(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each animal's prediction from its latest measurement, loaded into a stored table batch by batch."""
     model = replace(stored_model(spark, folder, "pets_main"), rule="sign")
-    return load_predictions(_readings(spark, folder), model, scratch_folder(spark, "predictions")).drop("measured_at")
+    readings = with_features(stream_table(spark, folder, "animal_readings"), PET_FEATURES)
+    output = scratch_folder(spark, "predictions")
+    follow_readings(readings, model, output, n_batches=3).awaitTermination()
+    return current_predictions(spark, output).read().drop("measured_at")
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfspace.frames import estimated_bytes
 from halfspace.sources.versions import Version, VersionedFolder
 
+_REWRITE_SHARE = 0.25
+
 
 class KeyedTable:
     """A Parquet snapshot plus the batches of changes made since.
 
     An upsert writes only its own rows, so its cost follows the batch and not the table. Reading
-    merges the pending changes in, and every ``max_pending`` batches they are folded into a new
-    snapshot. Of two rows with one key, the greater in the ``recency`` columns wins, null counting
-    as least; late and repeated rows therefore change nothing.
+    merges the pending changes in. Every ``max_pending`` batches they are folded into one, and only
+    once they have reached a quarter of the snapshot's size into a new snapshot. Of two rows with one
+    key, the greater in the ``recency`` columns wins, null counting as least; late and repeated rows
+    therefore change nothing. Without ``recency`` the rows are counts, and add up.
     """
 
     def __init__(
@@ -25,10 +29,11 @@ class KeyedTable:
         folder: str,
         schema: StructType | str,
         key: str,
-        recency: Sequence[str],
+        recency: Sequence[str] = (),
         max_pending: int = 8,
     ):
         self._snapshots = VersionedFolder(spark, f"{folder}/snapshots", schema)
+        self._folded = VersionedFolder(spark, f"{folder}/folded", schema)
         self._changes = VersionedFolder(spark, f"{folder}/changes", schema)
         self._key = key
         self._recency = list(recency)
@@ -43,14 +48,23 @@ class KeyedTable:
         last = self.last_batch()
         return last is not None and last >= batch
 
+    def append(self, rows: DataFrame) -> None:
+        """:meth:`upsert` as the batch after the last."""
+        last = self.last_batch()
+        self.upsert(0 if last is None else last + 1, rows)
+
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Apply a batch. Batch numbers must rise; one that was already applied is skipped."""
         live = self._live_versions()
         if live and live[0].number >= batch:
             return
-        (self._changes if live else self._snapshots).commit(batch, self._newest_per_key(rows))
+        (self._changes if live else self._snapshots).commit(batch, self._one_per_key(rows))
         if len(live) >= self._max_pending:
-            self.compact()
+            *pending, snapshot = self._live_versions()
+            if estimated_bytes(self._rows(pending)) < _REWRITE_SHARE * estimated_bytes(self._rows([snapshot])):
+                self._folded.commit(batch, self._one_per_key(self._rows(pending)))
+            else:
+                self.compact()
 
     def compact(self) -> None:
         """Fold pending changes into a snapshot, after which reading is a plain scan."""
@@ -61,18 +75,23 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = self._live_versions()
-        rows = self._snapshots.read([version.path for version in live])
-        return self._newest_per_key(rows) if len(live) > 1 else rows
+        return self._one_per_key(self._rows(live)) if len(live) > 1 else self._rows(live)
+
+    def _rows(self, versions: Sequence[Version]) -> DataFrame:
+        return self._snapshots.read([version.path for version in versions])
 
     def _live_versions(self) -> list[Version]:
         """The pending changes, newest first, and then the snapshot that they apply to."""
-        snapshot = self._snapshots.latest()
+        snapshot, folded = self._snapshots.latest(), self._folded.latest()
         if snapshot is None:
             return []
-        return [*takewhile(lambda change: change.number > snapshot.number, self._changes.newest_first()), snapshot]
+        base = [folded, snapshot] if folded and folded.number > snapshot.number else [snapshot]
+        return [*takewhile(lambda change: change.number > base[0].number, self._changes.newest_first()), *base]
 
-    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
         """An aggregate, not a window, so that a hot key shrinks to one row per task before the shuffle."""
         others = [name for name in rows.columns if name not in (self._key, *self._recency)]
+        if not self._recency:
+            return rows.groupBy(self._key).agg(*[F.sum(name).alias(name) for name in others])
         newest = rows.groupBy(self._key).agg(F.max(F.struct(*self._recency, *others)).alias("newest"))
         return newest.select(self._key, "newest.*").select(*rows.columns)

@@ -30,10 +30,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = 1000) -> DataFrame:
-    """The table as a stream of its files. ``files_per_batch=None`` takes all waiting files at once."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """The table as a stream of its files."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source wants a directory or a pattern; the braces make a pattern that also fits one file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

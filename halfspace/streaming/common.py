@@ -49,13 +49,13 @@ def for_each_new_batch(
     folder: str,
     trigger: Mapping,
     apply: Callable[[int, DataFrame], None],
-    is_applied: Callable[[int], bool],
+    is_applied: Callable[[int], bool] | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply`` with each batch's number and rows, except for one that is replayed after a stop."""
+    """Call ``apply`` with each batch's number and rows, except for a replayed one that ``is_applied`` knows."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        if is_applied(batch_no):
+        if is_applied and is_applied(batch_no):
             # Stateful operators upstream save their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:

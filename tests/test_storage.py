@@ -47,6 +47,14 @@ def test_the_newest_row_per_key_wins_before_and_after_compaction(spark, tmp_path
     assert table.last_batch() == 4
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_snapshot_and_counts_add_up(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", "id", max_pending=2)
+    for size in (50_000, 1, 2, 3, 1, 2):
+        table.append(spark.range(size).selectExpr("id", "1L AS n"))
+    assert sorted(table.read().where("n > 1").collect()) == [(0, 6), (1, 4), (2, 2)]
+    assert (table.read().count(), len(list((tmp_path / "snapshots").iterdir()))) == (50_000, 1)
+
+
 def test_saving_a_model_replaces_only_its_namesake(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     first = LinearModel([0.1 + 0.2, 5e-324, -1e300, 0, 1, 2], 2, "sign", 0, 1, model_name="../a/b c*[=]")
