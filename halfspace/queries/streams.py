@@ -66,8 +66,7 @@ def stream_random_search(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_descent(spark: SparkSession, folder: str) -> DataFrame:
     """A logistic model's loss on each day's arrivals before it saw them, and its weights afterwards."""
     output = scratch_folder(spark, "daily-descent")
-    # Files that already wait are in no particular order of days, so they have to form one batch.
-    examples = labeled_examples(stream_table(spark, folder, "animal_readings", files_per_batch=None), PET_FEATURES)
-    daily_descent.start(examples, "reading_id", F.to_date("received_at"), output).awaitTermination()
+    examples = labeled_examples(stream_table(spark, folder, "animal_readings"), PET_FEATURES)
+    daily_descent.work_off_backlog(examples, "reading_id", F.to_date("received_at"), output, days_per_batch=10)
     days = daily_descent.read(spark, output)
     return days.select(F.col("day").alias("received_on"), "n_rows", "loss_before", *line_columns("w"))

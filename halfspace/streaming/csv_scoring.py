@@ -1,23 +1,27 @@
 """Parse and score CSV lines as they land, and keep each file's accuracy.
 
-Each batch appends its scored lines, its bad lines and its counts per file. The counts only ever add
-up, so the stream needs no state however many files it has seen.
+Each batch becomes one partition of the table ``lines`` and adds to the counts per file, which are
+folded into a snapshot now and then. The stream itself needs no state however many files it has seen.
 """
 
+import logging
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfspace.frames import cached
 from halfspace.functions.numeric import percentage
 from halfspace.model import LinearModel
 from halfspace.operators.examples import with_features
+from halfspace.sources.files import hidden_entries, replace_folder
+from halfspace.sources.keyed_table import KeyedTable
 from halfspace.sources.labeled_csv import POINT_COLUMNS, bad_lines, folder_lines, parse_lines, parse_splits
-from halfspace.sources.versions import VersionedFolder
 from halfspace.streaming.common import AVAILABLE_NOW, for_each_new_batch
 
+logger = logging.getLogger(__name__)
+
 _COUNTS = ("n_lines", "n_used", "correct")
 
 
@@ -27,26 +31,37 @@ def start(lines: DataFrame, model: LinearModel, folder: str, trigger: Mapping =
 
 
 def start_on_files(
-    spark: SparkSession, landing_folder: str, model: LinearModel, folder: str, trigger: Mapping = AVAILABLE_NOW
+    spark: SparkSession,
+    landing_folder: str,
+    model: LinearModel,
+    folder: str,
+    trigger: Mapping = AVAILABLE_NOW,
+    files_per_batch: int = 1000,
 ) -> StreamingQuery:
-    """Consume the CSV files that appear in a folder. Each must be complete when it appears."""
-    return _start(folder_lines(spark.readStream, landing_folder), parse_splits, model, folder, trigger)
+    """Consume the CSV files that appear below a folder. Each must be complete when it appears.
+
+    A name that starts with ``_`` or ``.`` marks a file that is still being written; it is read once
+    it has been renamed. Those that exist at the start are logged.
+    """
+    if waiting := hidden_entries(spark, landing_folder):
+        logger.warning("not reading %d hidden entries of %s, such as %s", len(waiting), landing_folder, waiting[0])
+    lines = folder_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing_folder)
+    return _start(lines, partial(parse_splits, folder=landing_folder), model, folder, trigger)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """Per ``file_name``: ``n_lines``, ``n_used``, ``correct`` and ``accuracy``, null if no line was usable."""
-    totals = _file_counts(spark, folder).read_all().groupBy("file_name").sum(*_COUNTS).toDF("file_name", *_COUNTS)
-    return totals.withColumn("accuracy", percentage(F.col("correct"), F.col("n_used")))
+    return _file_counts(spark, folder).read().withColumn("accuracy", percentage(F.col("correct"), F.col("n_used")))
 
 
 def read_scored(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable line with its values, ``score``, ``probability`` and ``prediction``."""
-    return VersionedFolder(spark, f"{folder}/scored").read_all()
+    return spark.read.parquet(f"{folder}/lines").where(F.col("status") == "ok").drop("line_text", "status", "batch")
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every bad line with its file, line number and ``reason``."""
-    return VersionedFolder(spark, f"{folder}/quarantine").read_all()
+    return bad_lines(spark.read.parquet(f"{folder}/lines"))
 
 
 def _start(
@@ -59,14 +74,14 @@ def _start(
 
     def apply(batch_no: int, batch: DataFrame) -> None:
         scored = model.transform(with_features(parse(batch), POINT_COLUMNS[:-1])).drop("features")
-        with cached(scored.withColumn("line_text", F.when(~used, F.col("line_text")))) as rows:
-            VersionedFolder(spark, f"{folder}/scored").commit(batch_no, rows.where(used).drop("line_text", "status"))
-            VersionedFolder(spark, f"{folder}/quarantine").commit(batch_no, bad_lines(rows))
-            file_counts.commit(batch_no, rows.groupBy("file_name").agg(*counts).toDF("file_name", *_COUNTS))
+        rows = scored.withColumn("line_text", F.when(~used, F.col("line_text")))
+        path = replace_folder(spark, f"{folder}/lines", f"batch={batch_no}", rows.write.parquet)
+        by_file = spark.read.schema(rows.schema).parquet(path).groupBy("file_name")
+        file_counts.upsert(batch_no, by_file.agg(*counts).toDF("file_name", *_COUNTS))
 
     return for_each_new_batch(lines, folder, trigger, apply, file_counts.has_reached)
 
 
-def _file_counts(spark: SparkSession, folder: str) -> VersionedFolder:
+def _file_counts(spark: SparkSession, folder: str) -> KeyedTable:
     schema = "file_name string, n_lines bigint, n_used bigint, correct bigint"
-    return VersionedFolder(spark, f"{folder}/file_counts", schema)
+    return KeyedTable(spark, f"{folder}/file_counts", schema, key="file_name")

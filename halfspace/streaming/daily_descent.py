@@ -2,11 +2,16 @@
 
 A day's step is a sum over its rows at weights that the earlier days have fixed. The sum is stored
 with the day, so a day that arrives in several batches gives the same model as one that arrives whole.
-A backlog of many days is worked off in a few scans, in the way of :mod:`halfspace.training.lookahead`.
+Several days are worked off in a few scans, in the way of :mod:`halfspace.training.lookahead`.
+
+Copies of a row belong to the same day, so only the ids of the latest, still open day are remembered.
 """
 
-from collections.abc import Iterator, Mapping
-from datetime import date
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
+from datetime import date, timedelta
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -15,23 +20,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfspace.errors import require
-from halfspace.frames import cached, small_frame
+from halfspace.errors import NoUsableRowsError, require
+from halfspace.frames import small_frame
 from halfspace.kernels.bases import Basis
 from halfspace.kernels.learning import exact_curvature
+from halfspace.sources.files import list_folder
 from halfspace.sources.keyed_table import KeyedTable
-from halfspace.streaming.common import AVAILABLE_NOW, first_deliveries, for_each_new_batch
+from halfspace.streaming.common import AVAILABLE_NOW, for_each_new_batch
 from halfspace.training.blocks import Blocks, Target, cached_blocks
 from halfspace.training.lookahead import SETTLED_DISTANCE, Probe, affordable_horizon, score_distance
 
 _SCHEMA = (
     "day date, n_rows bigint, loss_sum double, gradient_sum array<double>, "
-    "weights_before array<double>, weights array<double>"
+    "weights_before array<double>, weights array<double>, id_folders array<string>, stream_batch bigint"
 )
+_EPOCH = date(1970, 1, 1)
 
 
 class _Day(NamedTuple):
-    """The sums over a day's rows so far, at the weights that the day began with, and the step that they make."""
+    """The sums over a day's rows so far, at the weights that the day began with, and the step that they make.
+
+    The open day also has the folders that hold its ids, and the stream's batch that last added to it.
+    """
 
     day: date | None
     n_rows: int
@@ -39,6 +49,8 @@ class _Day(NamedTuple):
     gradient_sum: np.ndarray
     weights_before: np.ndarray
     weights: np.ndarray
+    id_folders: Sequence[str] = ()
+    stream_batch: int = -1
 
     def on(self, day: date) -> "_Day":
         """This same day, or a new and still empty one that begins where this one ended."""
@@ -66,17 +78,42 @@ def start(
     fails the stream instead of being dropped.
     """
     require(learning_rate > 0, "the learning rate must be positive")
-    spark = examples.sparkSession
-    table = _table(spark, folder)
+    is_applied = partial(_has_learnt, _table(examples.sparkSession, folder))
 
     def apply(batch_no: int, batch: DataFrame) -> None:
-        with cached(batch.drop(id_column)) as rows:
-            days = list(_advance(rows, _latest_day(table), learning_rate))
-        if days:
-            table.upsert(batch_no, small_frame(spark, days, _SCHEMA))
+        _learn(batch, folder, learning_rate, batch_no)
 
-    dated = examples.select(id_column, day.alias("day"), "features", "label").where(F.col("day").isNotNull())
-    return for_each_new_batch(first_deliveries(dated, id_column), folder, trigger, apply, table.has_reached)
+    return for_each_new_batch(_dated(examples, id_column, day), folder, trigger, apply, is_applied)
+
+
+def work_off_backlog(
+    examples: DataFrame, id_column: str, day: Column, folder: str, learning_rate: float = 0.01, days_per_batch: int = 7
+) -> None:
+    """Like :func:`start`, for a stream whose waiting files are in no order of days. Returns when it has caught up.
+
+    The stream's batches are first filed by day, and then learnt ``days_per_batch`` days at a time.
+    After a stop, either function continues with the same ``folder``, provided that a backlog is
+    finished before :func:`start` takes over. A row from before the latest learnt day fails as it does there.
+    """
+    require(learning_rate > 0 and days_per_batch > 0, "the learning rate and the days per batch must be positive")
+    spark, dated = examples.sparkSession, _dated(examples, id_column, day)
+    backlog, table = f"{folder}/backlog", _table(spark, folder)
+    latest = _latest_day(table)
+    last_batch = latest.stream_batch if latest else -1
+
+    # A batch that is replayed before it was learnt is filed twice, which only adds copies.
+    def file_by_day(batch_no: int, batch: DataFrame) -> None:
+        nonlocal last_batch
+        if latest:
+            _check_order(batch.agg(F.min("day")).first()[0] or latest.day, latest)
+        batch.hint("rebalance", "day").write.parquet(backlog, mode="append", partitionBy="day")
+        last_batch = batch_no
+
+    for_each_new_batch(dated, folder, AVAILABLE_NOW, file_by_day, partial(_has_learnt, table)).awaitTermination()
+    filed = [date.fromisoformat(name.removeprefix("day=")) for name in list_folder(spark, backlog) if "day=" in name]
+    for days in batched(sorted(one for one in filed if not latest or one >= latest.day), days_per_batch):
+        reader = spark.read.schema(dated.schema).option("basePath", backlog)
+        _learn(reader.parquet(*[f"{backlog}/day={one}" for one in days]), folder, learning_rate, last_batch)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,21 +122,43 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder).read().select("day", "n_rows", loss_before, "weights")
 
 
-def _advance(rows: DataFrame, latest: _Day | None, learning_rate: float) -> Iterator[_Day]:
-    """The new state of each day in a batch, in order."""
-    day_numbers = dict(sorted(rows.select("day", F.unix_date("day")).distinct().collect()))
-    if not day_numbers:
-        return
-    if latest and min(day_numbers) < latest.day:
-        raise ValueError(f"rows of {min(day_numbers)} arrived after those of {latest.day}")
-    with cached_blocks(rows, F.unix_date("day")) as blocks:
-        basis = Basis(blocks.n_features)
-        zeros = np.zeros(basis.width)
-        latest = latest or _Day(None, 0, 0.0, zeros, zeros, zeros)
-        for window in batched(day_numbers.items(), affordable_horizon(basis, n_models=2)):
-            settled = _settle(blocks, basis, dict(window), latest, learning_rate)
-            yield from settled
-            latest = settled[-1]
+def _dated(examples: DataFrame, id_column: str, day: Column) -> DataFrame:
+    return examples.select(F.col(id_column).alias("id"), "features", "label", day.alias("day")).dropna(subset="day")
+
+
+def _learn(rows: DataFrame, folder: str, learning_rate: float, stream_batch: int) -> None:
+    """Add the rows that have not been seen yet to their days. One upsert makes sums and ids count together."""
+    spark = rows.sparkSession
+    table = _table(spark, folder)
+    latest, fresh = _latest_day(table), rows.distinct()
+    if latest:
+        seen = spark.read.schema(rows.select("id").schema).parquet(*[f"{folder}/{name}" for name in latest.id_folders])
+        fresh = fresh.join(seen, "id", "anti")
+    with suppress(NoUsableRowsError), cached_blocks(fresh, F.unix_date("day")) as blocks:
+        *closed, last = _advance(blocks, latest, learning_rate)
+        ids = f"ids/{last.day}/{uuid.uuid4().hex[:12]}"
+        fresh.where(F.col("day") == last.day).select("id").write.parquet(f"{folder}/{ids}")
+        still_open = last._replace(id_folders=[*last.id_folders, ids], stream_batch=stream_batch)
+        table.append(small_frame(spark, [*closed, still_open], _SCHEMA))
+
+
+def _advance(blocks: Blocks, latest: _Day | None, learning_rate: float) -> Iterator[_Day]:
+    """The new state of each day in the blocks, in order."""
+    numbers = sorted(blocks.frame.select("group_no").distinct().collect())
+    day_numbers = {_EPOCH + timedelta(days=number): number for (number,) in numbers}
+    if latest:
+        _check_order(min(day_numbers), latest)
+    basis = Basis(blocks.n_features)
+    zeros = np.zeros(basis.width)
+    latest = latest or _Day(None, 0, 0.0, zeros, zeros, zeros)
+    for window in batched(day_numbers.items(), affordable_horizon(basis, n_models=2)):
+        settled = _settle(blocks, basis, dict(window), latest, learning_rate)
+        yield from settled
+        latest = settled[-1]
+
+
+def _check_order(earliest: date, latest: _Day) -> None:
+    require(earliest >= latest.day, f"rows of {earliest} arrived after those of {latest.day}")
 
 
 def _settle(blocks: Blocks, basis: Basis, days: Mapping[date, int], latest: _Day, learning_rate: float) -> list[_Day]:
@@ -122,11 +181,16 @@ def _settle(blocks: Blocks, basis: Basis, days: Mapping[date, int], latest: _Day
     return settled
 
 
+def _has_learnt(table: KeyedTable, stream_batch: int) -> bool:
+    latest = _latest_day(table)
+    return latest is not None and latest.stream_batch >= stream_batch
+
+
 def _latest_day(table: KeyedTable) -> _Day | None:
     if table.last_batch() is None:
         return None
-    day, n_rows, loss_sum, *vectors = table.read().orderBy(F.desc("day")).first()
-    return _Day(day, n_rows, loss_sum, *map(np.array, vectors))
+    day, n_rows, loss_sum, *vectors, id_folders, stream_batch = table.read().orderBy(F.desc("day")).first()
+    return _Day(day, n_rows, loss_sum, *map(np.array, vectors), id_folders, stream_batch)
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:

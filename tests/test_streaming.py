@@ -13,6 +13,7 @@ from halfspace import LinearModel
 from halfspace.frames import small_frame
 from halfspace.queries import equivalent_sql, streams
 from halfspace.session import session_settings
+from halfspace.sources import versions
 from halfspace.sources.tables import SCHEMAS
 from halfspace.streaming import csv_scoring, daily_descent
 from tests.helpers import assert_same_rows
@@ -87,14 +88,45 @@ def test_csv_files_are_scored_as_they_land(spark, tmp_path):
     assert quarantine == [("first.csv", 4, "field_count", "oops"), ("long one.csv", 301, "bad_label", "0.5,0,7")]
 
 
-def test_a_day_that_arrives_out_of_order_fails_the_descent(spark, tmp_path):
+@pytest.mark.parametrize("as_backlog", [False, True])
+def test_a_day_that_arrives_out_of_order_fails_the_descent(spark, tmp_path, as_backlog):
+    deliver(spark, tmp_path, [(1, date(2025, 3, 2), [1.0], 1)], as_backlog)
+    with pytest.raises(StreamingQueryException, match="2025-03-01 arrived after"):
+        deliver(spark, tmp_path, [(2, date(2025, 3, 1), [1.0], 0)], as_backlog)
+
+
+def test_a_backlog_is_learnt_in_batches_and_only_the_open_day_is_checked_for_copies(spark, tmp_path):
+    rows = [(no, date(2025, 3, 1 + no // 4), [no / 10], no % 2) for no in range(28)]
+    deliver(spark, tmp_path / "whole", rows, as_backlog=False)
+    deliver(spark, tmp_path, rows[17::-1] * 2, as_backlog=True)
+    assert len(list(tmp_path.glob("output/days/*/v*"))) == 3
+    assert sorted(spark.read.parquet(f"{tmp_path}/output/ids/2025-03-05/*").collect()) == [(16,), (17,)]
+    for piece in (rows[16:18], rows[16:25], rows[24:]):
+        deliver(spark, tmp_path, piece, as_backlog=False)
+        forget_last_batch(tmp_path / "output")
+    in_pieces, at_once = (daily_descent.read(spark, f"{tmp_path}/{name}") for name in ("output", "whole/output"))
+    assert_same_rows(in_pieces.collect(), at_once.collect())
+
+
+def deliver(spark, folder: Path, rows: list[tuple], as_backlog: bool) -> None:
     schema = "id int, received date, features array<double>, label int"
+    small_frame(spark, rows, schema).write.mode("append").parquet(f"{folder}/landing")
+    job = spark.readStream.schema(schema).parquet(f"{folder}/landing"), "id", F.col("received"), f"{folder}/output"
+    if as_backlog:
+        daily_descent.work_off_backlog(*job, days_per_batch=2)
+    else:
+        daily_descent.start(*job).awaitTermination()
 
-    def deliver(row):
-        small_frame(spark, [row], schema).write.mode("append").parquet(f"{tmp_path}/landing")
-        examples = spark.readStream.schema(schema).parquet(f"{tmp_path}/landing")
-        daily_descent.start(examples, "id", F.col("received"), f"{tmp_path}/output").awaitTermination()
 
-    deliver((1, date(2025, 3, 2), [1.0], 1))
-    with pytest.raises(StreamingQueryException, match="2025-03-01 arrived after"):
-        deliver((2, date(2025, 3, 1), [1.0], 0))
+def test_reading_csv_scores_probes_no_more_folders_as_batches_pile_up(spark, tmp_path, monkeypatch):
+    (landing := tmp_path / "landing").mkdir()
+    output, model, path_exists, probes = str(tmp_path / "output"), LinearModel([0, 1, 0]), versions.path_exists, []
+    for files in (range(10), range(10, 18)):
+        for no in files:
+            (landing / f"{no}.csv").write_text("0.5,0,1\n")
+        csv_scoring.start_on_files(spark, str(landing), model, output, files_per_batch=1).awaitTermination()
+        probes.append([])
+        with monkeypatch.context() as counting:
+            counting.setattr(versions, "path_exists", lambda *place: probes[-1].append(place) or path_exists(*place))
+            assert {read(spark, output).count() for read in (csv_scoring.read, csv_scoring.read_scored)} == {files.stop}
+    assert len(probes[1]) <= len(probes[0])
