@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfspace.errors import require
 from halfspace.model import LinearModel
+from halfspace.operators.encoding import MAX_NAMED_COLUMNS
 from halfspace.plans.cross_validation_job import run_cross_validation
 from halfspace.plans.export_job import run_export
 from halfspace.plans.holdout_job import Holdout, run_holdout
@@ -20,7 +21,7 @@ from halfspace.plans.random_search_job import run_random_search
 from halfspace.plans.validation_job import run_validation
 from halfspace.queries.catalog import all_queries
 from halfspace.session import build_session
-from halfspace.sources.model_store import ModelStore
+from halfspace.sources.model_store import ModelStore, model_table
 from halfspace.sources.synthetic import add_boundary_noise, ring_classes
 from halfspace.sources.versions import publish_table
 from halfspace.training.logistic import Descent
@@ -44,18 +45,27 @@ def main(argv: Sequence[str] | None = None) -> None:
 def random_search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep the best of a number of random lines."""
     rows = spark.read.parquet(options.input)
-    result = run_random_search(rows, options.features, options.budget, options.seed, options.positive_label)
+    settings = (options.budget, options.seed, options.positive_label, tuple(options.x1_range))
+    result = run_random_search(rows, options.features, *settings)
     return _deliver(options, result.model, "boundary", result.boundary)
 
 
 def holdout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Split, cross-validate the search budget, refit and count train and test errors."""
     settings = Holdout(
-        options.test_share, options.budgets, options.folds, options.split_seed, options.seed, options.positive_label
+        test_share=options.test_share,
+        budgets=options.budgets,
+        n_folds=options.folds,
+        split_seed=options.split_seed,
+        search_seed=options.seed,
+        positive_label=options.positive_label,
+        validate_on_test_rows=options.validate_on == "all",
+        x1_range=tuple(options.x1_range),
     )
     result = run_holdout(spark.read.parquet(options.input), options.id, options.features, settings, options.output)
     publish_table(result.choice.budgets, f"{options.output}/budgets")
-    publish_table(result.boundary, f"{options.output}/boundary")
+    if result.boundary is not None:
+        publish_table(result.boundary, f"{options.output}/boundary")
     return _deliver(options, result.model, "errors", result.errors)
 
 
@@ -76,7 +86,7 @@ def perceptron(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def logistic(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Fit logistic regression on two features."""
+    """Fit logistic regression."""
     result = run_logistic(spark.read.parquet(options.input), options.features, options.rate, options.steps)
     return _deliver(options, result.model, "report", result.report)
 
@@ -92,7 +102,7 @@ def polynomial(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def one_hot(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Replace every string column of a table with one 0/1 column per category."""
-    entries = run_one_hot(spark.read.parquet(options.input), options.output).vocabulary.entries
+    entries = run_one_hot(spark.read.parquet(options.input), options.output, options.max_columns).vocabulary.entries
     return entries.select("pos", "column_name", "category", "output_name").orderBy("pos")
 
 
@@ -145,7 +155,12 @@ def build_parser() -> argparse.ArgumentParser:
     validate_parser = add(validate, "input", "output")
     validate_parser.add_argument("--width", type=int, required=True, help="how many features a row must have")
     for subparser in (search_parser, holdout_parser, folds_parser, perceptron_parser, logistic_parser):
-        subparser.add_argument("--features", nargs=2, required=True, metavar="COLUMN", help="the two feature columns")
+        subparser.add_argument("--features", nargs="+", required=True, metavar="COLUMN", help="the feature columns")
+    for subparser in (search_parser, holdout_parser):
+        span = "where the boundary of two features begins and ends; default: %(default)s"
+        subparser.add_argument("--x1-range", type=float, nargs=2, default=Holdout.x1_range, metavar="X", help=span)
+    scope = "the rows that cross-validation sees; default: %(default)s"
+    holdout_parser.add_argument("--validate-on", choices=("train", "all"), default="train", help=scope)
     for subparser in (holdout_parser, folds_parser, perceptron_parser, validate_parser):
         subparser.add_argument("--id", required=True, metavar="COLUMN", help="the column that identifies a row")
     for subparser in (holdout_parser, folds_parser):
@@ -153,7 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     polynomial_parser = add(polynomial, "input", "output", degree=15, rate=0.6, steps=48, l2=7.0)
     polynomial_parser.add_argument("--newton", action="store_true", help="train to the optimum instead of by steps")
-    add(one_hot, "input", "output")
+    add(one_hot, "input", "output", max_columns=MAX_NAMED_COLUMNS)
     add(export, "input", "output")
     add(generate, "output", rows=118, seed=42)
 
@@ -164,8 +179,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _deliver(options: argparse.Namespace, model: LinearModel, table_name: str, table: DataFrame) -> DataFrame:
-    """Store a job's model under the command's name, and write its main table."""
-    store = ModelStore(table.sparkSession, f"{options.output}/models")
-    store.save(replace(model, model_name=options.command.__name__))
+def _deliver(options: argparse.Namespace, model: LinearModel, table_name: str, table: DataFrame | None) -> DataFrame:
+    """Store a job's model under the command's name, and write its main table. Without one, show the model."""
+    spark, named = SparkSession.active(), replace(model, model_name=options.command.__name__)
+    ModelStore(spark, f"{options.output}/models").save(named)
+    if table is None:
+        return model_table(spark, [named])
     return publish_table(table, f"{options.output}/{table_name}").orderBy(table.columns[0])

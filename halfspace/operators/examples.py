@@ -87,6 +87,12 @@ def matrix_examples(rows: DataFrame, n_features: int, cells: str = "cells") -> D
     return split_features_label(usable, cells).withColumn("label", F.col("label").cast("int"))
 
 
+def matrix_columns(rows: DataFrame, names: Sequence[str], cells: str = "cells") -> DataFrame:
+    """Replace a positional array with one column per name, all null where it has another length."""
+    complete = F.size(cells) == len(names)
+    return rows.withColumns({name: F.when(complete, F.get(cells, at)) for at, name in enumerate(names)}).drop(cells)
+
+
 def union_classes(tables: Mapping[int, DataFrame]) -> DataFrame:
     """Stack one table per label, adding ``label`` and ``class_no``, the table's place in the mapping."""
     tagged = [

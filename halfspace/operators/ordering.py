@@ -52,11 +52,11 @@ class _Bracket:
 
 
 def keys_at_ranks(
-    rows: DataFrame, key: Column, stratum: Column, ranks_of: Callable[[int], Sequence[int]]
+    rows: DataFrame, key: Column, stratum: Column, ranks_of: Callable[[int, int], Sequence[int]]
 ) -> dict[int, list[int]]:
     """For each of a few integer strata, the 64-bit keys that stand at given ranks in rising order.
 
-    ``ranks_of`` maps a stratum's size to the wanted ranks, counted from 1. This is a radix select:
+    ``ranks_of`` maps a stratum and its size to the wanted ranks, counted from 1. This is a radix select:
     each pass over the cached keys counts them by a few more leading bits, within the brackets that
     hold a wanted rank. No row is shuffled, and evenly spread keys take two passes up to 10^8 rows
     and four up to 10^15.
@@ -66,7 +66,7 @@ def keys_at_ranks(
         brackets = [
             _narrow(value, rank, prefixes, sizes)
             for value, (prefixes, sizes) in _prefix_counts(keyed, shift).items()
-            for rank in ranks_of(int(sizes.sum()))
+            for rank in ranks_of(value, int(sizes.sum()))
         ]
         while brackets and shift > 0:
             listable = all(bracket.size <= _MAX_LISTED_KEYS for bracket in brackets)

@@ -18,6 +18,9 @@ from halfspace.functions.randomness import shuffle_key, uniform
 from halfspace.operators.ordering import keys_at_ranks, number_rows
 from halfspace.sources.scratch import materialize
 
+# The stratum of the split, which unlike the folds is drawn from all classes together.
+_ALL_ROWS = -(1 << 31)
+
 
 def held_out_count(n_rows: int, test_share: float) -> int:
     """``ceil(test_share * n_rows)`` in exact arithmetic; in floats, 0.07 of 100 rows would be 8."""
@@ -33,9 +36,8 @@ def train_test_split(rows: DataFrame, id_column: str, test_share: float = 0.2, s
     """Add ``split``: ``test`` for exactly ``ceil(test_share * n)`` random rows, else ``train``. Ids must be unique."""
     require(0 < test_share < 1, "the test share must lie strictly between 0 and 1")
     key = shuffle_key(F.col(id_column), seed, "split")
-    cuts = keys_at_ranks(rows, key, F.lit(0), lambda n_rows: [held_out_count(n_rows, test_share)])
-    held_out = key <= cuts[0][0] if cuts else F.lit(False)
-    return rows.withColumn("split", F.when(held_out, "test").otherwise("train"))
+    cuts = keys_at_ranks(rows, key, F.lit(_ALL_ROWS), lambda _, n_rows: [held_out_count(n_rows, test_share)])
+    return rows.withColumn("split", _split(key, cuts))
 
 
 def ordered_split(rows: DataFrame, order: Sequence[str], test_share: float = 0.2) -> DataFrame:
@@ -56,11 +58,22 @@ def assign_folds(
     balance of the whole table.
     """
     require(n_folds >= 2, "cross-validation needs at least two folds")
-    labeled = rows.where(F.col("label").isin(*labels)).withColumn("_key", shuffle_key(F.col(id_column), seed, "fold"))
-    key = F.col("_key")
-    cuts = keys_at_ranks(labeled, key, F.col("label"), lambda size: list(accumulate(fold_sizes(size, n_folds)))[:-1])
-    folds = {label: sum((key > cut).cast("int") for cut in keys) for label, keys in cuts.items()}
-    return labeled.withColumn("fold", _by_label(folds).cast("int")).drop("_key")
+    labeled, key = rows.where(F.col("label").isin(*labels)), shuffle_key(F.col(id_column), seed, "fold")
+    cuts = keys_at_ranks(labeled, key, F.col("label"), lambda _, n_rows: _fold_ends(n_rows, n_folds))
+    return labeled.withColumn("fold", _fold(key, cuts))
+
+
+def split_and_fold(examples: DataFrame, id_column: str, test_share: float, n_folds: int, seed: int = 42) -> DataFrame:
+    """:func:`train_test_split` and :func:`assign_folds` of the same 0/1 examples, in the passes of one."""
+    require(0 < test_share < 1 and n_folds >= 2, "the test share must lie between 0 and 1, and folds be two or more")
+    split_key, fold_key = (shuffle_key(F.col(id_column), seed, stream) for stream in ("split", "fold"))
+    keys = examples.select(F.stack(F.lit(2), F.lit(_ALL_ROWS), split_key, F.col("label").cast("int"), fold_key))
+
+    def ranks_of(stratum: int, n_rows: int) -> list[int]:
+        return [held_out_count(n_rows, test_share)] if stratum == _ALL_ROWS else _fold_ends(n_rows, n_folds)
+
+    cuts = keys_at_ranks(keys.toDF("stratum", "key"), F.col("key"), F.col("stratum"), ranks_of)
+    return examples.withColumns({"split": _split(split_key, cuts), "fold": _fold(fold_key, cuts)})
 
 
 def sample_per_class(
@@ -89,5 +102,18 @@ def sample_per_class(
     return sample.withColumn("sample_no", F.row_number().over(per_class.orderBy(id_column)))
 
 
+def _fold_ends(n_rows: int, n_folds: int) -> list[int]:
+    return list(accumulate(fold_sizes(n_rows, n_folds)))[:-1]
+
+
+def _split(key: Column, cuts: dict[int, list[int]]) -> Column:
+    return F.when(key <= cuts[_ALL_ROWS][0] if cuts else F.lit(False), "test").otherwise("train")
+
+
+def _fold(key: Column, cuts: dict[int, list[int]]) -> Column:
+    labels = sorted(cuts.keys() - {_ALL_ROWS})
+    return _by_label({label: sum((key > cut).cast("int") for cut in cuts[label]) for label in labels}).cast("int")
+
+
 def _by_label(values: dict[int, Column | float]) -> Column:
     return F.coalesce(*[F.when(F.col("label") == label, value) for label, value in values.items()], F.lit(None))

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from halfspace.frames import small_frame
 from halfspace.model import LinearModel
 from halfspace.operators.examples import RowReport, distinct_examples, report_rows
 from halfspace.operators.inspection import model_boundary
 from halfspace.operators.profiling import Range
-from halfspace.operators.splitting import assign_folds, train_test_split
+from halfspace.operators.splitting import assign_folds, split_and_fold, train_test_split
+from halfspace.sources.scratch import scratch_folder
 from halfspace.sources.versions import publish_table
 from halfspace.training.random_search import draw_candidates, fit_random_search
 from halfspace.training.selection import SEARCH_BUDGETS, BudgetChoice, cross_validate_budgets, fresh_candidates
@@ -46,6 +48,7 @@ class HoldoutResult:
         choice: The mean validation errors of every budget, and the best one.
         membership: Each row's ``split`` and ``fold``; the fold is null outside cross-validation.
         test_predictions: Actual ``label`` and ``prediction`` of each test row.
+        boundary: 100 points of the final line; ``None`` unless there are two features.
     """
 
     model: LinearModel
@@ -53,7 +56,7 @@ class HoldoutResult:
     choice: BudgetChoice
     membership: DataFrame
     test_predictions: DataFrame
-    boundary: DataFrame
+    boundary: DataFrame | None
     rows: RowReport
 
 
@@ -64,33 +67,39 @@ def run_holdout(
     settings: Holdout = Holdout(),
     output_folder: str | None = None,
 ) -> HoldoutResult:
-    """Evaluate random search on two feature columns and a 0/1 ``label``.
+    """Evaluate random search on any number of feature columns and a 0/1 ``label``.
 
-    Rows with equal ids must be copies, and count once. With ``output_folder``, the tables
-    ``membership`` and ``test_predictions`` are written there.
+    Rows with equal ids must be copies, and count once. The tables ``membership`` and
+    ``test_predictions`` are written to ``output_folder``, by default a scratch folder.
     """
     spark = rows.sparkSession
+    output_folder = output_folder or scratch_folder(spark, "holdout")
     distinct = distinct_examples(rows, id_column, columns)
-    examples = train_test_split(distinct, id_column, settings.test_share, settings.split_seed)
     is_test = F.col("split") == "test"
-    validates = F.lit(settings.validate_on_test_rows) | ~is_test
-    folded = assign_folds(examples.where(validates), id_column, settings.n_folds, settings.split_seed)
+    if settings.validate_on_test_rows:
+        examples = split_and_fold(distinct, id_column, settings.test_share, settings.n_folds, settings.split_seed)
+        folded = examples
+    else:
+        split = train_test_split(distinct, id_column, settings.test_share, settings.split_seed)
+        folded = assign_folds(split.where(~is_test), id_column, settings.n_folds, settings.split_seed)
+        examples = folded.unionByName(split.where(is_test), allowMissingColumns=True)
 
     entrants = fresh_candidates(spark, settings.budgets, settings.n_folds, len(columns), settings.search_seed)
     choice = cross_validate_budgets(folded, entrants, settings.budgets, settings.positive_label)
     finalists = draw_candidates(spark, choice.best_k, len(columns), settings.search_seed, "refit")
     fit = fit_random_search(examples.where(~is_test), finalists, settings.positive_label, 1 - settings.positive_label)
 
-    predicted = fit.model.transform(examples)
-    errors = predicted.groupBy("split").agg(
-        F.count("*").alias("n_rows"), F.count_if(F.col("prediction") != F.col("label")).alias("errors")
-    )
-    everyone = folded.unionByName(examples.where(~validates), allowMissingColumns=True)
-    membership = everyone.select(id_column, "split", "fold")
+    predicted, tally = fit.model.transform(examples), Observation()
+    wrong = F.col("prediction") != F.col("label")
+    counted = {"train": ~is_test, "test": is_test, "train_errors": ~is_test & wrong, "test_errors": is_test & wrong}
+    observed = predicted.observe(tally, *[F.count_if(holds).alias(name) for name, holds in counted.items()])
+    membership = publish_table(observed.select(id_column, "split", "fold"), f"{output_folder}/membership")
     test_predictions = predicted.where(is_test).select(id_column, *columns, "label", "prediction")
-    if output_folder:
-        membership = publish_table(membership, f"{output_folder}/membership")
-        test_predictions = publish_table(test_predictions, f"{output_folder}/test_predictions")
+    test_predictions = publish_table(test_predictions, f"{output_folder}/test_predictions")
+
+    counts = tally.get
+    by_split = [(split, counts[split], counts[f"{split}_errors"]) for split in ("train", "test")]
+    errors = small_frame(spark, by_split, "split string, n_rows bigint, errors bigint")
     boundary = model_boundary(spark, fit.model, settings.x1_range)
-    report = report_rows(rows.count(), distinct.count())
+    report = report_rows(rows.count(), counts["train"] + counts["test"])
     return HoldoutResult(fit.model, errors, choice, membership, test_predictions, boundary, report)

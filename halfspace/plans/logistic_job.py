@@ -1,4 +1,4 @@
-"""Fit logistic regression on two features and report how its boundary settles."""
+"""Fit logistic regression and report how its weights, and for two features its boundary, settle."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,8 +20,8 @@ class LogisticResult:
     """The final model and snapshots of its training.
 
     ``report`` has one row per reported ``iteration``, counted from 0: the ``loss`` that it started
-    from, the ``weights`` that it ended with, and their boundary from (``x1_left``, ``x2_left``) to
-    (``x1_right``, ``x2_right``), one unit beyond the data on each side.
+    from and the ``weights`` that it ended with. For two features it also has their boundary from
+    (``x1_left``, ``x2_left``) to (``x1_right``, ``x2_right``), one unit beyond the data on each side.
     """
 
     model: LinearModel
@@ -37,20 +37,14 @@ def run_logistic(
     Raises:
         NoUsableRowsError: If no row has a 0/1 ``label`` and finite features.
     """
-    require(len(columns) == 2, "boundaries need exactly two feature columns")
     require(report_every >= 1, "report_every must be at least 1")
     examples = labeled_examples(rows, columns)
     fit = fit_logistic(examples, Descent(learning_rate, iterations))
-    left, right = padded(column_ranges(examples, columns[:1])[0])
     iteration, weights = F.col("step") - 1, F.col("weights")
     reported = fit.history(rows.sparkSession).where((iteration % report_every == 0) | (iteration == iterations - 1))
-    report = reported.select(
-        iteration.alias("iteration"),
-        weights,
-        F.col("loss_before").alias("loss"),
-        F.lit(left).alias("x1_left"),
-        F.lit(right).alias("x1_right"),
-        boundary_x2(weights, left).alias("x2_left"),
-        boundary_x2(weights, right).alias("x2_right"),
-    )
+    report = reported.select(iteration.alias("iteration"), weights, F.col("loss_before").alias("loss"))
+    if len(columns) == 2:
+        left, right = padded(column_ranges(examples, columns[:1])[0])
+        report = report.withColumns({"x1_left": F.lit(left), "x1_right": F.lit(right)})
+        report = report.withColumns({"x2_left": boundary_x2(weights, left), "x2_right": boundary_x2(weights, right)})
     return LogisticResult(fit.model, report, report_rows(rows.count(), fit.final.n_rows))

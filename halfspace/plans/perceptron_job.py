@@ -1,4 +1,4 @@
-"""Run the perceptron on two tables of points, one per class, and trace it step by step."""
+"""Run the perceptron on a labelled table, or on one table per class, and trace it step by step."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,21 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfspace.errors import require
 from halfspace.frames import small_frame
 from halfspace.functions.linear import boundary_kind, boundary_x2, vertical_x1
 from halfspace.model import LinearModel
-from halfspace.operators.examples import RowReport, finite_rows, report_rows, union_classes
+from halfspace.operators.examples import RowReport, finite_rows, labeled_examples, report_rows, union_classes
 from halfspace.operators.profiling import Range
-from halfspace.training.perceptron import fit_perceptron
+from halfspace.training.perceptron import PerceptronFit, fit_perceptron
 
 
 @dataclass(frozen=True)
 class PerceptronResult:
     """The final model and how it came about.
 
-    ``trace`` has one row per ``step``: ``label`` and id of the row that it found (null if none), the
-    ``weights`` after it, and their boundary as ``kind``, ``x2_left``, ``x2_right`` and ``x1_cut``.
+    ``trace`` has one row per ``step``: ``label`` and id of the row that it found (null if none) and
+    the ``weights`` after it. For two features it also has their boundary, as ``kind``, ``x2_left``,
+    ``x2_right`` and ``x1_cut``.
     """
 
     model: LinearModel
@@ -37,15 +37,30 @@ def run_perceptron(
     x1_range: Range = (-3.0, 3.0),
 ) -> PerceptronResult:
     """Search the positives (label 1) by rising id, then the negatives (label -1), in every step."""
-    require(len(columns) == 2, "boundaries need exactly two feature columns")
     points = union_classes({1: positives, -1: negatives})
     examples = finite_rows(points, columns)
     fit = fit_perceptron(examples, ["class_no", id_column], steps, negative_label=-1)
+    report = report_rows(points.count(), examples.count())
+    return PerceptronResult(fit.model, _trace(fit, examples, id_column, x1_range), report)
+
+
+def run_labeled_perceptron(
+    rows: DataFrame, id_column: str, columns: Sequence[str], steps: int = 10, x1_range: Range = (-3.0, 3.0)
+) -> PerceptronResult:
+    """Search one table with a 0/1 ``label`` by rising id in every step."""
+    examples = labeled_examples(rows, columns)
+    fit = fit_perceptron(examples, [id_column], steps)
+    report = report_rows(rows.count(), examples.count())
+    return PerceptronResult(fit.model, _trace(fit, examples, id_column, x1_range), report)
+
+
+def _trace(fit: PerceptronFit, examples: DataFrame, id_column: str, x1_range: Range) -> DataFrame:
     rows = [
         (number, *((step.row.label, step.row[id_column]) if step.row else (None, None)), step.weights)
         for number, step in enumerate(fit.steps, start=1)
     ]
-    schema = f"step int, label int, id {points.schema[id_column].dataType.simpleString()}, weights array<double>"
+    schema = f"step int, label int, id {examples.schema[id_column].dataType.simpleString()}, weights array<double>"
+    trace = small_frame(examples.sparkSession, rows, schema).withColumnRenamed("id", id_column)
     weights = F.col("weights")
     boundary = {
         "kind": boundary_kind(weights),
@@ -53,5 +68,4 @@ def run_perceptron(
         "x2_right": boundary_x2(weights, x1_range[1]),
         "x1_cut": vertical_x1(weights),
     }
-    trace = small_frame(points.sparkSession, rows, schema).withColumnRenamed("id", id_column).withColumns(boundary)
-    return PerceptronResult(fit.model, trace, report_rows(points.count(), examples.count()))
+    return trace.withColumns(boundary) if fit.model.n_features == 2 else trace

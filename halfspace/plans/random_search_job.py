@@ -14,11 +14,11 @@ from halfspace.training.random_search import draw_candidates, fit_random_search
 
 @dataclass(frozen=True)
 class RandomSearchResult:
-    """The kept line as a model, its error count and 100 points (``x1``, ``x2``) of its boundary."""
+    """The kept line as a model, its error count and, for two features, 100 points of its boundary."""
 
     model: LinearModel
     errors: int
-    boundary: DataFrame
+    boundary: DataFrame | None
     rows: RowReport
 
 
@@ -30,7 +30,7 @@ def run_random_search(
     positive_label: int = 1,
     x1_range: Range = (2.0, 10.0),
 ) -> RandomSearchResult:
-    """Try ``budget`` standard normal lines on two feature columns and a 0/1 ``label``, in one scan."""
+    """Try ``budget`` standard normal lines on any number of feature columns and a 0/1 ``label``, in one scan."""
     candidates = draw_candidates(rows.sparkSession, budget, len(columns), seed)
     fit = fit_random_search(labeled_examples(rows, columns), candidates, positive_label, 1 - positive_label)
     boundary = model_boundary(rows.sparkSession, fit.model, x1_range)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfspace.frames import small_frame
 from halfspace.functions.numeric import vector
-from halfspace.operators.examples import finite_rows, with_features
+from halfspace.operators.examples import finite_rows, matrix_columns, with_features
 from halfspace.operators.metrics import quality_aggregates
 from halfspace.plans.comparison_job import compare_trainers
 from halfspace.plans.export_job import run_export
@@ -13,6 +14,7 @@ from halfspace.plans.logistic_job import run_logistic
 from halfspace.plans.one_hot_jobs import run_one_hot
 from halfspace.plans.perceptron_job import run_perceptron
 from halfspace.plans.random_search_job import run_random_search
+from halfspace.plans.training_suite_job import run_training_suite
 from halfspace.plans.validation_job import run_validation
 from halfspace.queries import inputs
 from halfspace.queries.inputs import DOG, PET_FEATURES, POINT_FEATURES, WIDE_FEATURES, line_columns
@@ -38,8 +40,7 @@ def holdout_evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train and test errors of random search, its budget cross-validated on all readings."""
     readings = read_table(spark, folder, "animal_readings")
     settings = Holdout(positive_label=DOG, validate_on_test_rows=True)
-    output = scratch_folder(spark, "holdout")
-    return _holdout_errors(run_holdout(readings, "reading_id", PET_FEATURES, settings, output))
+    return _holdout_errors(run_holdout(readings, "reading_id", PET_FEATURES, settings))
 
 
 def holdout_evaluate(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +66,20 @@ def logistic_job(spark: SparkSession, folder: str) -> DataFrame:
     return report.select("iteration", *line_columns("w"), "loss", "x1_left", "x1_right", "x2_left", "x2_right")
 
 
+def wide_training_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The weights that the four training jobs reach on the wide matrix, with the errors of both searches."""
+    columns = [f"feature{number}" for number in range(1, WIDE_FEATURES + 1)]
+    rows = matrix_columns(read_table(spark, folder, "feature_rows"), [*columns, "label"])
+    settings = Holdout(positive_label=0, validate_on_test_rows=True)
+    result = run_training_suite(rows, "row_id", columns, scratch_folder(spark, "wide-training"), settings)
+    errors = {row.split: row.errors for row in result.holdout.errors.collect()}
+    summary = (result.rows.used, result.search.errors, result.holdout.choice.best_k, errors["train"], errors["test"])
+    by_position = enumerate(zip(*[model.weights for model in result.models]))
+    weights = ", ".join(f"{model.model_name}_weight double" for model in result.models)
+    counts = "n_rows bigint, search_errors bigint, best_k int, train_errors bigint, test_errors bigint"
+    return small_frame(spark, [(pos, *own, *summary) for pos, own in by_position], f"pos int, {weights}, {counts}")
+
+
 def one_hot_encode_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the staff table with a named 0/1 column per category, and return it with them as one array."""
     return run_one_hot(read_table(spark, folder, "employees"), scratch_folder(spark, "one-hot")).encoded

@@ -3,7 +3,7 @@ import pytest
 from halfspace import ModelStore
 from halfspace.cli import main
 from halfspace.sources.synthetic import gaussian_classes
-from halfspace.sources.versions import VersionedFolder, read_published
+from halfspace.sources.versions import read_published
 
 FEATURES = ["--features", "whisker_length", "ear_flappiness_index"]
 
@@ -18,7 +18,7 @@ def pets(spark, tmp_path_factory):
 def test_generated_files_feed_the_polynomial_job(spark, tmp_path, capsys):
     main(["generate", f"{tmp_path}/points"])
     assert "|       122|          60|          62|" in capsys.readouterr().out
-    files = VersionedFolder(spark, f"{tmp_path}/points").latest_path()
+    files = f"{tmp_path}/points/current"
     main(["polynomial", files, f"{tmp_path}/fit", "--degree", "4", "--l2", "0", "--steps", "20000", "--newton"])
     predictions = read_published(spark, f"{tmp_path}/fit/predictions")
     assert predictions.where("prediction = label").count() >= 115
@@ -40,6 +40,18 @@ def test_training_commands_store_a_model_and_a_table(spark, pets, tmp_path, comm
     assert read_published(spark, f"{tmp_path}/{table}").count() == n_rows
 
 
+def test_holdout_takes_the_boundary_range_and_the_scope_of_cross_validation(spark, pets, tmp_path):
+    options = ["--id", "row_id", "--budgets", "3", "--x1-range", "-1", "4", "--validate-on", "all"]
+    main(["holdout", pets, str(tmp_path), *options, *FEATURES])
+    assert read_published(spark, f"{tmp_path}/boundary").selectExpr("min(x1)", "max(x1)").first() == (-1, 4)
+    assert read_published(spark, f"{tmp_path}/membership").where("fold IS NULL").isEmpty()
+
+
+def test_a_search_on_one_feature_stores_its_model_without_a_boundary(spark, pets, tmp_path):
+    main(["random-search", pets, str(tmp_path), *FEATURES[:2]])
+    assert [path.name for path in tmp_path.iterdir()] == ["models"]
+
+
 def test_cross_validation_writes_the_folds_that_it_used(spark, pets, tmp_path):
     main(["cross-validate", pets, str(tmp_path), "--id", "row_id", "--budgets", "3", "--folds", "3", *FEATURES])
     sizes = read_published(spark, f"{tmp_path}/membership").groupBy("fold").count()

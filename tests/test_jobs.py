@@ -10,19 +10,21 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from halfspace import Descent, LinearModel, ModelStore, with_features
+from halfspace import Descent, LinearModel, ModelStore, Newton, with_features
 from halfspace.errors import NoUsableRowsError, ResumeMismatchError
 from halfspace.frames import small_frame
 from halfspace.plans.export_job import run_export
 from halfspace.plans.holdout_job import Holdout, run_holdout
 from halfspace.plans.logistic_job import run_logistic
 from halfspace.plans.polynomial_job import run_polynomial
-from halfspace.plans.prediction_table import load_predictions
+from halfspace.plans.prediction_table import current_predictions, follow_readings, load_predictions
 from halfspace.plans.random_search_job import run_random_search
+from halfspace.plans.training_suite_job import run_training_suite
 from halfspace.plans.validation_job import run_validation
 from halfspace.sources.keyed_table import KeyedTable
-from halfspace.sources.synthetic import PET_MEANS, gaussian_classes
+from halfspace.sources.synthetic import PET_MEANS, add_boundary_noise, gaussian_classes, ring_classes
 from halfspace.sources.versions import read_published
+from halfspace.training.progress import Progress
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, noisy_classes
 
@@ -145,3 +147,53 @@ def test_the_prediction_table_ignores_cuts_stops_and_replays(spark, tmp_path, mo
         load_predictions(readings, model, folder, n_batches=4)
     for n_batches in (2, 5):
         assert sorted(load_predictions(readings, model, folder, n_batches).collect()) == expected
+
+
+def test_later_loads_keep_readings_received_no_later_and_do_not_rewrite_the_table(spark, tmp_path):
+    noon, folder = datetime(2025, 3, 1, 12), tmp_path / "table"
+    schema = "animal_id long, reading_id long, measured_at timestamp_ntz, received_at timestamp_ntz, x double"
+    for arrivals in ({1: noon - timedelta(hours=2), 2: noon}, {3: noon, 4: noon - timedelta(hours=1), 5: None}):
+        rows = [(animal, animal, noon, received, 1.0) for animal, received in arrivals.items()]
+        small_frame(spark, rows, schema).write.mode("append").parquet(f"{tmp_path}/landing")
+        readings = with_features(spark.readStream.schema(schema).parquet(f"{tmp_path}/landing"), ["x"])
+        follow_readings(readings, LinearModel([0, 1]), str(folder), n_batches=2).awaitTermination()
+    assert sorted(row.animal_id for row in current_predictions(spark, str(folder)).read().collect()) == [1, 2, 3, 4, 5]
+    assert [len(list((folder / part).iterdir())) for part in ("snapshots", "changes")] == [1, 3]
+
+
+def test_a_degree_twenty_job_stopped_in_mid_fit_still_matches_twenty_thousand_steps(spark, tmp_path, monkeypatch):
+    source = run_export(add_boundary_noise(ring_classes(spark, 118), "row_id"), f"{tmp_path}/points").path
+    solver, output, save, saved = Newton.matching(Descent(0.6, 20_000), 0.001), f"{tmp_path}/fit", Progress._save, []
+
+    def save_and_stop_once(progress, settings, states):
+        save(progress, settings, states)
+        saved.append([state.step for state in states])
+        if len(saved) == 1:
+            raise InterruptedError
+
+    monkeypatch.setattr(Progress, "_save", save_and_stop_once)
+    with pytest.raises(InterruptedError):
+        run_polynomial(spark, source, output, 20, solver)
+    result = run_polynomial(spark, source, output, 20, solver)
+    assert len(saved) > 1 and sum(saved, []) == list(range(result.fit.final.step + 1))
+    points = np.array(result.predictions.select("feature1", "feature2", "label").collect())
+    data = plain.monomials(points[:, :2], 20), points[:, 2]
+    yardstick = plain.cost(*data, plain.descent_path(*data, 0.6, 20_000)[-1])
+    assert plain.cost(*data, np.array(result.fit.final.weights)) <= yardstick + 0.001
+
+
+@pytest.mark.parametrize("n_features", [2, 5])
+def test_the_four_training_jobs_take_any_number_of_features(spark, tmp_path, n_features):
+    features, labels = noisy_classes(80, n_features)
+    columns = [f"x{no}" for no in range(n_features)]
+    schema = f"id int, {' double, '.join(columns)} double, label int"
+    rows = small_frame(spark, zip(range(80), *features.T.tolist(), labels.tolist()), schema)
+    run_training_suite(rows, "id", columns, str(tmp_path), Holdout(budgets=(5, 1)))
+    stored = ModelStore(spark, f"{tmp_path}/models").table().selectExpr("model_name", "rule", "size(weights)").collect()
+    rules = {"holdout": "sign", "logistic": "probability", "perceptron": "sign", "search": "sign"}
+    assert sorted(stored) == [(*model, n_features + 1) for model in rules.items()]
+    report, trace = (read_published(spark, f"{tmp_path}/{name}") for name in ("logistic/report", "perceptron/trace"))
+    boundaries = {"x2_left" in report.columns, "kind" in trace.columns, len(list(tmp_path.glob("*/boundary"))) == 2}
+    assert (report.count(), trace.count(), boundaries) == (11, 10, {n_features == 2})
+    with pytest.raises(NoUsableRowsError):
+        run_training_suite(rows.withColumn("label", F.lit(2)), "id", columns, f"{tmp_path}/none")

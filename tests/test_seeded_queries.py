@@ -163,3 +163,13 @@ def test_approx_feature_ranges(spark, tables, duck):
             assert estimate in values
             assert (values < estimate).sum() <= (quantile + 0.001) * n_values + 1
             assert (values <= estimate).sum() >= (quantile - 0.001) * n_values - 1
+
+
+def test_the_wide_training_job_agrees_with_plain_loops_and_recounts(spark, tables, duck):
+    _, features, labels = plain.wide(duck)
+    design, result = plain.with_ones(features), jobs.wide_training_job(spark, tables).orderBy("pos").toPandas()
+    np.testing.assert_allclose(result.logistic_weight, plain.descent_path(design, labels, 0.01, 100)[-1], atol=1e-11)
+    np.testing.assert_allclose(result.perceptron_weight, plain.perceptron(design, labels, 10)[0])
+    recounts = [int(((design @ result[f"{job}_weight"] > 0) == labels).sum()) for job in ("search", "holdout")]
+    row = result.iloc[0]
+    assert [row.n_rows, row.search_errors, row.train_errors + row.test_errors] == [len(labels), *recounts]

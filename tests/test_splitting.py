@@ -47,7 +47,7 @@ def test_radix_select_finds_clustered_and_extreme_keys(spark, monkeypatch):
     monkeypatch.setattr(ordering, "_MAX_LISTED_KEYS", 3)
     keys = [-(2**63), -5, -1, *range(40), 2**40, 2**40 + 1, 2**63 - 1]
     rows = small_frame(spark, [(stratum, key) for stratum in (3, 8) for key in keys[stratum - 3 :]], "s int, k bigint")
-    found = ordering.keys_at_ranks(rows, F.col("k"), F.col("s"), lambda size: [1, 3, 20, size - 1, size])
+    found = ordering.keys_at_ranks(rows, F.col("k"), F.col("s"), lambda _, size: [1, 3, 20, size - 1, size])
     assert found == {stratum: [keys[stratum - 3 :][index] for index in (0, 2, 19, -2, -1)] for stratum in (3, 8)}
 
 
@@ -69,3 +69,9 @@ def test_rows_are_numbered_across_many_ranges_without_a_single_partition(spark):
     numbered = ordering.number_rows(rows, ["hot", "expected"])
     assert len(numbered.inputFiles()) > 1 and "SinglePartition" not in physical_plan(numbered)
     assert numbered.where("row_no = expected").count() == 400_000
+
+
+def test_splitting_and_folding_together_equals_doing_each_alone(spark):
+    rows = labeled_ids(spark, 37, 64)
+    apart = splitting.assign_folds(splitting.train_test_split(rows, "id", 0.3), "id", 4)
+    assert sorted(splitting.split_and_fold(rows, "id", 0.3, 4).collect()) == sorted(apart.collect())
