@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfspace.frames import lookup
+from halfspace.frames import lookup, spread
 from halfspace.operators import metrics
+from halfspace.operators.thresholds import evaluate_thresholds
 from halfspace.queries import inputs
 from halfspace.queries.inputs import DOG, L2_DESCENT, POINT_ORDER, pet_examples, ring_examples, stored_models
 from halfspace.sources.tables import read_table
@@ -31,6 +32,12 @@ def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.confusion_counts(lookup(pet_examples(spark, folder), districts, "shelter_id"), models, ["district"])
 
 
+def threshold_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pet model's exact area under the ROC curve, and the threshold on its score with the fewest errors."""
+    examples = spread(pet_examples(spark, folder).select("features", "label"))
+    return evaluate_thresholds(examples, stored_models(spark, folder, "pets"))
+
+
 def log_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Each pet model's mean cross-entropy, exact even where its probabilities saturate."""
     quality = metrics.evaluate_models(pet_examples(spark, folder), stored_models(spark, folder, "pets"))

@@ -10,7 +10,10 @@ from pyspark.errors import SparkRuntimeException
 from halfspace import LinearModel, evaluate_models, model_table
 from halfspace.frames import small_frame
 from halfspace.functions.polynomial import term_count
-from halfspace.operators import metrics, scoring
+from halfspace.operators import inspection, metrics, scoring
+from halfspace.operators.thresholds import evaluate_thresholds
+from halfspace.queries.metrics import threshold_evaluation
+from halfspace.session import session_settings
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, column, examples_frame, noisy_classes, physical_plan
 
@@ -88,3 +91,35 @@ def test_a_malformed_model_is_rejected(arguments):
 def test_an_unknown_model_name_is_reported(spark):
     with pytest.raises(KeyError, match="absent"):
         scoring.find_model(model_table(spark, [random_model(1)]), "absent")
+
+
+def test_a_gradient_does_not_depend_on_the_other_models_of_its_table(spark):
+    examples, line = examples_frame(spark, [[1e20, 0.5], [0.1, 0.2]], [0, 1]), random_model(1, name="line")
+    alone, beside = (model_table(spark, models) for models in ([line], [line, random_model(20)]))
+    expected = metrics.cost_gradients(examples, alone).collect()
+    assert np.isfinite([row.gradient for row in expected]).all()
+    assert_same_rows(metrics.cost_gradients(examples, beside).where("model_name = 'line'").collect(), expected)
+
+
+def test_a_contour_lies_at_its_level(spark):
+    surface = inspection.score_grid(model_table(spark, [LinearModel([0, 2, 0])]), (-1, 1), (-1, 1), size=4)
+    assert_allclose(column(inspection.zero_crossings(surface, level=0.01), "a", "j"), [0.005] * 4)
+
+
+def test_thresholds_equal_a_comparison_of_all_pairs(spark, tables, duck):
+    _, features, labels = plain.pets(duck)
+    expected = []
+    for name, (w0, w1, w2) in duck("SELECT model_name, weights FROM linear_models WHERE family = 'pets'"):
+        scores = w0 + w1 * features[:, 0] + w2 * features[:, 1]
+        auc = (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
+        errors, threshold = min((int(((scores > t) != labels).sum()), t) for t in set(scores.tolist()))
+        expected.append((name, len(labels), float(auc), threshold, errors))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(threshold_evaluation(spark, tables).collect(), expected, tolerance=1e-12)
+
+
+def test_thresholds_with_one_class_no_examples_or_no_models(spark):
+    examples, models = examples_frame(spark, [[1.0], [2.0]], [0, 0]), model_table(spark, [LinearModel([0, 1])])
+    assert evaluate_thresholds(examples, models).collect() == [("model", 2, None, 2.0, 0)]
+    assert evaluate_thresholds(examples.limit(0), models).isEmpty()
+    assert evaluate_thresholds(examples, models.limit(0)).isEmpty()
