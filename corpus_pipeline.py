@@ -2,9 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
 works on all that the stage before it kept. The filters return their input's columns unchanged, extra
-ones included, and an empty input gives an empty result.
+ones included, and an empty input gives an empty result. Run as a script, the pipeline also
+assembles the sequences and writes them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +16,11 @@ from halfspace.llm.filters import drop_toxic, drop_unidentified
 from halfspace.llm.language import fit_language_model
 from halfspace.llm.minhash import MinHash
 from halfspace.llm.near_duplicates import drop_near_duplicates
-from halfspace.llm.packing import pack_pieces
+from halfspace.llm.packing import assemble_sequences, pack_pieces
 from halfspace.llm.queries import SEQUENCE_LENGTH, document_pieces
 from halfspace.llm.tables import read_corpus_table
 from halfspace.llm.toxicity import fit_toxicity
+from halfspace.session import build_session
 from halfspace.sources.scratch import materialize
 
 
@@ -57,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus into training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
