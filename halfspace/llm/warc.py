@@ -67,14 +67,14 @@ def write_archives(
     responses = captures.join(join_side(revisits.select("record_id"), "warc-revisit-ids"), "record_id", "anti")
 
     written = F.lit((date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
-    reference = {
+    pointer = {
         "WARC-Profile": F.lit(_REVISIT_PROFILE),
         "WARC-Refers-To": F.col("original.record_id"),
         "WARC-Refers-To-Target-URI": F.col("original.uri"),
         "WARC-Refers-To-Date": written,
     }
     records = responses.select(_record("response", written, {}, F.col("payload")))
-    records = records.union(revisits.select(_record("revisit", written, reference, F.lit(b""))))
+    records = records.union(revisits.select(_record("revisit", written, pointer, F.lit(b""))))
     writer = records.write.option("maxRecordsPerFile", records_per_file)
     writer.text(folder, compression=compression, lineSep=_BLANK_LINE)
 
