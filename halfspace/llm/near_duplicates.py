@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfspace.functions.numeric import quoted
+from halfspace.functions.numeric import clip, quoted
 from halfspace.llm.batches import text_of, with_computed
 from halfspace.llm.components import connected_components
 from halfspace.llm.joins import join_groups, join_side, shuffle_partitions
@@ -127,10 +127,13 @@ def _unsettled(members: DataFrame, components: DataFrame, candidates: DataFrame,
     parts = rest.groupBy("bucket", "component").agg(
         F.sum("size").alias("size"), F.count("*").alias("n_rows"), F.min(draw).alias("draw")
     )
+    # A small minor part is cheap to repeat, so the major part can then be cut finer.
+    minor_bytes = F.sum("size") - F.max("size")
+    major_block_bytes = clip(minor_bytes, block_bytes / 16, block_bytes)
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("size", "component"))["component"].alias("major"),
-        F.ceil(F.max("size") / block_bytes).alias("major_blocks"),
-        F.ceil((F.sum("size") - F.max("size")) / block_bytes).alias("minor_blocks"),
+        F.ceil(F.max("size") / major_block_bytes).alias("major_blocks"),
+        F.ceil(minor_bytes / block_bytes).alias("minor_blocks"),
         F.min("draw")["node"].alias("pivot"),
         F.sum("n_rows").alias("group_rows"),
     )
