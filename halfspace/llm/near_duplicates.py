@@ -121,7 +121,7 @@ def _unsettled(members: DataFrame, components: DataFrame, candidates: DataFrame,
     of that part and of the ``minor`` rest are given in blocks. Crowded buckets get a new pivot.
     """
     sizes = candidates.groupBy("node").agg(F.sum("size").alias("size"))
-    nodes = sizes.join(components, "node", "left").select("node", "size", F.coalesce("parent", "node").alias("component"))
+    nodes = sizes.join(components, "node", "left").selectExpr("node", "size", "coalesce(parent, node) AS component")
     rest = members.where("node IS DISTINCT FROM pivot").select("bucket", "node").join(join_side(nodes, "nodes"), "node")
     draw = F.struct(F.xxhash64("bucket", "node").alias("lot"), "node")
     parts = rest.groupBy("bucket", "component").agg(
