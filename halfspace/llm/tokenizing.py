@@ -15,11 +15,12 @@ from tokenizers import Tokenizer
 from halfspace.errors import require
 from halfspace.functions.numeric import quoted
 from halfspace.llm.batches import per_worker, slices, text_of
-from halfspace.llm.word_cache import SLICE_BYTES, WordCache
+from halfspace.llm.word_cache import SLICE_BYTES, WordCache, by_distinct_word
 
 ID_TYPE = np.dtype("<u4")
 
-_SPACING_PROBE = " It's  two\twords,\nthen 42 more. \r\n"
+_CLOSING_MARKS = ".,;:!?"
+_PROBE = " It's  TWO\twords,\nThen 42 more?! Odd: Größe; done... \r\n"
 
 
 def token_pieces(
@@ -39,11 +40,13 @@ def token_pieces(
     like any other.
 
     ``by_word`` tokenises each distinct word once, which is several times faster and gives the same ids
-    for a tokenizer that drops white space. It is refused for one that visibly does not.
+    for a tokenizer that drops white space, lower-cases, and splits punctuation from letters. It is
+    refused for one that fails a probe of these traits.
     """
     require(max_length > 0, "a piece must hold at least one token")
     definition = Path(tokenizer_path).read_bytes()
-    require(not by_word or _drops_white_space(definition), "this tokenizer encodes white space; by_word would alter ids")
+    if by_word:
+        require(_works_by_word(definition), "by_word would alter ids: this tokenizer encodes white space or case")
     encoder = per_worker(docs.sparkSession, partial(_Encoder, by_word=by_word), definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,13 +68,27 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(partial(_encode_words, self._tokenizer)) if by_word else None
+        self._cache = WordCache(self._encode_new_words) if by_word else None
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._cache:
-            return self._cache.encode(pc.ascii_split_whitespace(texts))
-        ids = [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32) for text in texts.tolist()]
-        return pa.array(ids, pa.list_(pa.int32()))
+            words = pc.ascii_split_whitespace(texts)
+            return by_distinct_word(words, lambda distinct: self._cache.encode(_stems_and_marks(distinct)))
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([np.array(encoding.ids, np.int32) for encoding in encodings], pa.list_(pa.int32()))
+
+    def _encode_new_words(self, words: list[str]) -> pa.ListArray:
+        """Words of letters alone are encoded as one text, at half the cost, if end-of-word tokens tell them apart."""
+        if self._ends_word.any() and all(map(str.isalpha, words)):
+            (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.int32)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+        return _encode_words(self._tokenizer, words)
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
@@ -80,10 +97,21 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32()))
 
 
-def _drops_white_space(definition: bytes) -> bool:
-    tokenizer = Tokenizer.from_buffer(definition)
-    whole = tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids
-    return whole == _encode_words(tokenizer, _SPACING_PROBE.split()).values.to_pylist()
+def _stems_and_marks(words: pa.Array) -> pa.ListArray:
+    """Each word in two parts, so that "Word," and "word" share one: marks after an ASCII letter are the second."""
+    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    folded = pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(words), words)
+    last_bytes = pc.binary_slice(stems.view(pa.binary()), -1).view(pa.string())
+    lengths = pc.binary_length(words).to_numpy()
+    cuts = np.where(pc.ascii_is_alpha(last_bytes), pc.binary_length(stems), lengths)
+    bounds = np.cumsum(np.append(0, np.column_stack([cuts, lengths - cuts])), dtype=np.int32)
+    parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), folded.buffers()[2])
+    return pa.ListArray.from_arrays(np.arange(0, len(parts) + 1, 2, dtype=np.int32), parts)
+
+
+def _works_by_word(definition: bytes) -> bool:
+    whole, by_word = (_Encoder(definition, choice).encode(pa.array([_PROBE])) for choice in (False, True))
+    return whole.equals(by_word)
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, max_length: int, end_id: int) -> pa.RecordBatch:

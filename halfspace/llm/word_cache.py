@@ -12,6 +12,13 @@ SLICE_BYTES = 6 << 20
 _WORDS_PER_CALL = 500
 
 
+def by_distinct_word(texts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each text, given as its list of words, from the ids that ``encode`` gives each distinct word."""
+    occurrences = texts.flatten().cast(pa.string()).dictionary_encode()
+    by_word = encode(occurrences.dictionary).take(occurrences.indices)
+    return pa.ListArray.from_arrays(by_word.offsets.take(texts.offsets), by_word.values)
+
+
 class WordCache:
     """Remembers the ids of the words met first, up to ``max_bytes``. Frequent words are met early."""
 
@@ -23,18 +30,19 @@ class WordCache:
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """The ids of each text, given as its list of words."""
-        occurrences = texts.flatten().cast(pa.string()).dictionary_encode()
-        distinct = occurrences.dictionary
+        return by_distinct_word(texts, self._look_up)
+
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         matches = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
         slots = np.full(len(distinct), -1, np.int32)
         slots[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
 
-        unknown = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(unknown))
+        # Words of letters alone are kept together, since an encoder may have a faster way for them.
+        new = np.flatnonzero(slots < 0)
+        new = new[pc.array_sort_indices(pc.utf8_is_alpha(distinct.take(new)))]
+        unknown, slots[new] = distinct.take(new), len(self._words) + np.arange(len(new))
         calls = (unknown[start : start + _WORDS_PER_CALL] for start in range(0, len(unknown), _WORDS_PER_CALL))
         ids = pa.concat_arrays([self._ids, *(self._encode_words(words.to_pylist()) for words in calls)])
         if self._words.nbytes + unknown.nbytes + ids.nbytes <= self._max_bytes:
             self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
-
-        by_word = ids.take(slots[occurrences.indices.to_numpy()])
-        return pa.ListArray.from_arrays(by_word.offsets.take(texts.offsets), by_word.values)
+        return ids.take(slots)

@@ -89,6 +89,17 @@ def test_assembled_sequences_hold_exactly_the_tokenizer_ids(spark, name, by_word
     assert list(restored.values()) == [[*encoding.ids, 1] for encoding in encodings]
 
 
+def test_tokenising_by_word_equals_whole_texts_on_random_strings(spark):
+    alphabet = [*"aAjJsSzZ  \n.,;:!?'-7é", *"".join(ODD_TEXTS[6:10]), "\u0958", "\u030c"]
+    alphabet += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    chooser, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    texts = ["".join(chooser.choices(alphabet, k=chooser.randint(0, 30))) for _ in range(5000)]
+    texts += [" ".join(invented_words(2000, 1, letters)) for letters in ("aBcdefé\u6f22", "abc\u0958\u0130")]
+    pieces = token_pieces(text_frame(spark, texts), tokenizer_file(WORD_TOKENIZER), 1 << 20, 1, by_word=True)
+    found = [np.frombuffer(row.ids, "<u4")[:-1].tolist() for row in sorted(pieces.collect())]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_tokenising_by_word_is_refused_where_spaces_are_tokens(spark):
     with pytest.raises(ValueError, match="encodes white space"):
         token_pieces(text_frame(spark, []), tokenizer_file("byte_bpe_50k.json"), 64, end_id=1, by_word=True)
