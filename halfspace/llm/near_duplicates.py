@@ -3,27 +3,28 @@
 Only links between different groups can change the result, so most pairs need no comparison:
 
 1. Documents with equal shingle sets are folded into one.
-2. Each member of a band's bucket is compared with one pivot. This linear pass connects a family of
-   copies however large it is.
+2. Each member of a band's bucket is compared with one pivot, and if very many pairs then remain, with
+   a few random others. These linear passes connect a family of copies however large it is.
 3. In buckets that still hold several groups, every pair from different groups is compared, in tiles
    of bounded size. No bucket is capped and no candidate is dropped.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfspace.functions.numeric import clip, quoted
+from halfspace.functions.numeric import quoted
 from halfspace.llm.batches import text_of, with_computed
 from halfspace.llm.components import connected_components
-from halfspace.llm.joins import join_groups, join_side, shuffle_partitions
+from halfspace.llm.joins import join_groups, join_side
 from halfspace.llm.minhash import N_HASHES, SIGNATURE_TYPE, SKETCH_SCHEMA, MinHash
+from halfspace.llm.tiles import OpenPairs, pivot_seats
 from halfspace.llm.verification import verified_edges
 from halfspace.sources.scratch import materialize
 
-# A bucket that needs more tiles than this first gets further pivots, for as long as they halve the work.
-_CROWDED_TILES = 64
+# With more pairs left than this, passes over random partners come first, for as long as they halve the number.
+_MANY_PAIRS = 30_000_000
 
 
 def find_near_duplicates(
@@ -80,16 +81,15 @@ def _components(texts: DataFrame, sketches: DataFrame, method: MinHash, block_by
     size = F.octet_length("text") + F.octet_length("signature")
     candidates = materialize(_sketched(candidate_texts.distinct(), method).withColumn("size", size), "candidates")
 
-    components, crowded_before = copies.select("node", "parent"), math.inf
-    while True:
-        components = connected_components(components.union(verified_edges(_pivot_seats(members), candidates, method)))
-        members = _unsettled(members, components, candidates, block_bytes)
-        remaining, crowded = members.agg(F.count("*"), F.sum(F.expr("if(node = pivot, tiles, 0)"))).first()
-        if not remaining:
-            return components
-        if not 0 < crowded <= crowded_before / 2:
-            return connected_components(components.union(verified_edges(_block_seats(members), candidates, method)))
-        crowded_before = crowded
+    def extended(components: DataFrame, seats: DataFrame) -> DataFrame:
+        return connected_components(components.union(verified_edges(seats, candidates, method)))
+
+    components = extended(copies.select("node", "parent"), pivot_seats(members))
+    remaining, before = OpenPairs.among(members.where("node != pivot"), components, candidates), math.inf
+    while _MANY_PAIRS < remaining.count <= before / 2:
+        components = extended(components, remaining.sample_seats(block_bytes))
+        remaining, before = OpenPairs.among(remaining.by_bucket, components, candidates), remaining.count
+    return extended(components, remaining.all_seats(block_bytes)) if remaining.count else components
 
 
 def _sketched(texts: DataFrame, method: MinHash) -> DataFrame:
@@ -104,59 +104,3 @@ def _shared_buckets(sets: DataFrame, method: MinHash) -> DataFrame:
     postings = banded.select((hashed.bitwiseAND(-N_HASHES) + band).alias("bucket"), "node")
     buckets = postings.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("group_rows"))
     return materialize(join_groups(postings, buckets.where("group_rows > 1"), "bucket", spread_by="node"), "buckets")
-
-
-def _pivot_seats(members: DataFrame) -> DataFrame:
-    """Seat each member with each of its pivots once. A pivot with many members is shared out over all tasks."""
-    pairs = members.where("node != pivot").select("pivot", "node")
-    tile = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), shuffle_partitions(members.sparkSession)))
-    seats = pairs.withColumn("tile", tile).selectExpr("tile", "stack(2, pivot, true, node, false) AS (node, held)")
-    return seats.distinct().selectExpr("*", "NOT held AS asks", "0 AS band", "node AS component")
-
-
-def _unsettled(members: DataFrame, components: DataFrame, candidates: DataFrame, block_bytes: int) -> DataFrame:
-    """The buckets that hold several components even without their pivots, which have met all other members.
-
-    A bucket's largest component is its ``major`` one and needs no comparison with itself. The sizes
-    of that part and of the ``minor`` rest are given in blocks. Crowded buckets get a new pivot.
-    """
-    sizes = candidates.groupBy("node").agg(F.sum("size").alias("size"))
-    nodes = sizes.join(components, "node", "left").selectExpr("node", "size", "coalesce(parent, node) AS component")
-    rest = members.where("node IS DISTINCT FROM pivot").select("bucket", "node").join(join_side(nodes, "nodes"), "node")
-    draw = F.struct(F.xxhash64("bucket", "node").alias("lot"), "node")
-    parts = rest.groupBy("bucket", "component").agg(
-        F.sum("size").alias("size"), F.count("*").alias("n_rows"), F.min(draw).alias("draw")
-    )
-    # A small minor part is cheap to repeat, so the major part can then be cut finer.
-    minor_bytes = F.sum("size") - F.max("size")
-    major_block_bytes = clip(minor_bytes, block_bytes / 16, block_bytes)
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("size", "component"))["component"].alias("major"),
-        F.ceil(F.max("size") / major_block_bytes).alias("major_blocks"),
-        F.ceil(minor_bytes / block_bytes).alias("minor_blocks"),
-        F.min("draw")["node"].alias("pivot"),
-        F.sum("n_rows").alias("group_rows"),
-    )
-    tiles = F.col("minor_blocks") * ((F.col("minor_blocks") + 1) / 2 + F.col("major_blocks"))
-    planned = buckets.withColumns({"tiles": tiles, "pivot": F.when(tiles > _CROWDED_TILES, F.col("pivot"))})
-    return materialize(join_groups(rest, planned.where("minor_blocks > 0"), "bucket", spread_by="node"), "unsettled")
-
-
-def _block_seats(members: DataFrame) -> DataFrame:
-    """One tile for each minor block with itself, with each later minor block and with each major block."""
-    minors, majors, lot = F.col("minor_blocks"), F.col("major_blocks"), F.xxhash64("node")
-    is_major = F.col("component") == F.col("major")
-    blocks = members.withColumn("own", F.when(is_major, minors + F.pmod(lot, majors)).otherwise(F.pmod(lot, minors)))
-    met = blocks.withColumn("other", _each_below(F.when(is_major, minors).otherwise(minors + majors)))
-    return met.select(
-        F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
-        F.pmod("bucket", N_HASHES).cast("int").alias("band"),
-        (F.col("own") <= F.col("other")).alias("held"),
-        (F.col("own") >= F.col("other")).alias("asks"),
-        "component",
-        "node",
-    )
-
-
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))

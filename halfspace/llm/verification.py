@@ -70,15 +70,17 @@ def _verify(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _link(method: MinHash, held: list[_Seat], passing: Iterator[_Seat], forest: Forest) -> None:
     signatures = np.stack([np.frombuffer(seat.signature, SIGNATURE_TYPE) for seat in held])
-    components = np.array([seat.component for seat in held])
+    roots = np.array([forest.root(seat.component) for seat in held])
     for place, seat in enumerate(chain(held, passing)):
         if not seat.asks:
             continue
-        signature = np.frombuffer(seat.signature, SIGNATURE_TYPE)
-        partners = method.survivors(signature, signatures, np.flatnonzero(components[:place] != seat.component))
+        signature, root = np.frombuffer(seat.signature, SIGNATURE_TYPE), forest.root(seat.component)
+        partners = method.survivors(signature, signatures, np.flatnonzero(roots[:place] != root))
         if seat.band and len(partners):
             partners = partners[~method.collide_before(seat.band, signature, signatures[partners])]
-        for partner in (held[index] for index in partners):
-            apart = forest.root(seat.component) != forest.root(partner.component)
-            if apart and method.are_linked(seat.shingles(method), partner.shingles(method)):
-                forest.join(seat.component, partner.component)
+        for partner in partners.tolist():
+            other = int(roots[partner])
+            if other != root and method.are_linked(seat.shingles(method), held[partner].shingles(method)):
+                forest.join(root, other)
+                roots[roots == max(root, other)] = min(root, other)
+                root = min(root, other)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from halfspace.frames import small_frame
+from halfspace.llm import near_duplicates
 from halfspace.llm.components import EDGE_SCHEMA, connected_components
 from halfspace.llm.minhash import MinHash
 from halfspace.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -42,6 +43,13 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     assert sorted(found.collect()) == plain_groups(list(enumerate(texts)), 2)
 
 
+def test_passes_over_random_partners_change_only_the_work(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_MANY_PAIRS", 0)
+    texts = families()
+    found = find_near_duplicates(text_frame(spark, texts), MinHash(shingle_words=2), block_bytes=60_000)
+    assert sorted(found.collect()) == plain_groups(list(enumerate(texts)), 2)
+
+
 def test_null_and_repeated_ids_long_texts_and_clashing_columns(spark):
     words = invented_words(60_000, 5)
     same_start = " ".join(words[:30_000] + invented_words(30_000, 6))
