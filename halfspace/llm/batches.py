@@ -1,7 +1,9 @@
 """Running Python over a column in Arrow batches of bounded size."""
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +30,18 @@ def slices(values: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
     return (values[start:stop] for start, stop in pairwise([0, *cuts, len(values)]) if stop > start)
 
 
+@contextmanager
+def lean_worker() -> Iterator[None]:
+    """Around a task: free what earlier tasks left behind, and afterwards hand unused memory back.
+
+    Workers are reused, and would otherwise pile up the tokenizers and peaks of all earlier operators.
+    """
+    gc.collect()
+    yield
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def list_array(lists: Sequence[np.ndarray]) -> pa.ListArray:
     """One or more NumPy vectors as an Arrow list column."""
     offsets = np.cumsum([0, *map(len, lists)], dtype=np.int32)
@@ -46,8 +60,8 @@ def with_computed(
 
     @F.arrow_udf(result_type)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for values in slices(batch, slice_size):
+        with lean_worker():
+            for values in (part for batch in batches for part in slices(batch, slice_size)):
                 columns = [pa.array(column, field.type) for column, field in zip(compute(values), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
 

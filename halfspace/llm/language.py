@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 MAX_MODEL_CELLS = 64 << 20
 
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
+_SLICE_BYTES = 1 << 18
 _MAX_COUNTERS_PER_TASK = 8 << 20
 
 
@@ -120,7 +121,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     def predict(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return LanguageModel(languages, log_priors, shared.value, ngrams).predict(texts)
 
-    return with_computed(docs, text_of(text_col), predict, "lang_pred string, score double", 1 << 18)
+    return with_computed(docs, text_of(text_col), predict, "lang_pred string, score double", _SLICE_BYTES)
 
 
 def _count(ngrams: Ngrams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +129,7 @@ def _count(ngrams: Ngrams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     counts = defaultdict(partial(np.zeros, ngrams.n_buckets + 1, np.int64))
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
-            for texts in slices(batch["text"].filter(pc.equal(batch["lang"], language))):
+            for texts in slices(batch["text"].filter(pc.equal(batch["lang"], language)), _SLICE_BYTES):
                 rows = [ngrams.buckets(text) for text in texts.to_pylist()]
                 counts[language][:-1] += np.bincount(np.concatenate(rows), minlength=ngrams.n_buckets)
                 counts[language][-1] += sum(len(row) > 0 for row in rows)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from halfspace.errors import require
 from halfspace.functions.numeric import quoted
-from halfspace.llm.batches import per_worker, slices, text_of
+from halfspace.llm.batches import lean_worker, per_worker, slices, text_of
 from halfspace.llm.word_cache import SLICE_BYTES, WordCache, by_distinct_word
 
 ID_TYPE = np.dtype("<u4")
@@ -50,11 +50,12 @@ def token_pieces(
     encoder = per_worker(docs.sparkSession, partial(_Encoder, by_word=by_word), definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for texts in slices(batch["text"], SLICE_BYTES):
-                yield _pieces(batch["id"][done : done + len(texts)], encoder().encode(texts), max_length, end_id)
-                done += len(texts)
+        with lean_worker():
+            for batch in batches:
+                doc_ids = batch["id"]
+                for texts in slices(batch["text"], SLICE_BYTES):
+                    yield _pieces(doc_ids[: len(texts)], encoder().encode(texts), max_length, end_id)
+                    doc_ids = doc_ids[len(texts) :]
 
     texts = docs.select(F.col(quoted(id_col)).alias("id"), text_of(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start bigint, length bigint, ids binary"

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text per call that makes the pass over the remembered words cheap by comparison.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 _WORDS_PER_CALL = 500
 
