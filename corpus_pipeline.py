@@ -23,30 +23,41 @@ from halfspace.llm.toxicity import fit_toxicity
 from halfspace.session import build_session
 from halfspace.sources.scratch import materialize
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the corpus's labelled documents, calls toxic. Null texts stay."""
+    docs = _prepared(docs)
     model = fit_toxicity(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels"))
-    return drop_toxic(spread(docs), model)
+    return drop_toxic(docs, model)
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not more likely than not in one of the corpus's languages."""
-    docs = spread(docs)
+    docs = _prepared(docs)
     return drop_unidentified(docs, fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Rows without words or without an id stay."""
-    return drop_near_duplicates(spread(docs), MinHash(shingle_words=5, threshold=0.8))
+    return drop_near_duplicates(_prepared(docs), MinHash(shingle_words=5, threshold=0.8))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its place in a sequence, its token ``ids`` and their checksum."""
-    packed = pack_pieces(document_pieces(spread(docs)), SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
+    packed = pack_pieces(document_pieces(_prepared(docs)), SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
+def _prepared(docs: DataFrame) -> DataFrame:
+    """Share out a small table, and keep batches of whole texts to 8 MB unless the session has a size of its own."""
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 8 << 20)
+    return spread(docs)
+
+
 STAGES = [
     ("toxicity", remove_toxic),
     ("language_id", remove_unidentified),
