@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import string
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -31,6 +32,7 @@ _BLANK_LINE = "\r\n\r\n"
 _HTTP_RESPONSE = "application/http; msgtype=response"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_ID = "WARC-Page-ID"
+_BASE32_ALPHABET = string.ascii_lowercase + "234567"
 
 _BYTES_PER_BATCH = 4 << 20
 
@@ -96,8 +98,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Each row has the record's ``page_id``, ``url`` and ``record_type``; the ``payload_bytes``, hex SHA-1
     ``payload_digest``, ``payload_file`` and ``payload_position`` of the full payload; and for a revisit
-    the page that it ``refers_to``. A revisit whose response is missing keeps its declared digest and
-    has nulls for the rest. Payloads are read once and never shuffled.
+    the page that it ``refers_to``. Payloads are read once and never shuffled.
+
+    A revisit is joined to the response whose payload has the SHA-1 that it declares, in hex or base 32;
+    of several, to that with the largest page id. Without a SHA-1 it follows ``WARC-Refers-To``. If its
+    response is missing, it keeps its declared digest and has nulls for the rest.
     """
     header = F.col("headers")
     is_response, page_id = header["warc-type"] == "response", header[_PAGE_ID.lower()].try_cast("bigint")
@@ -108,26 +113,40 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         header["warc-target-uri"].alias("url"),
         header["warc-type"].alias("record_type"),
         header["warc-record-id"].alias("record_id"),
-        F.substring_index(header["warc-payload-digest"], ":", -1).alias("declared_digest"),
-        F.when(is_response, header["warc-record-id"]).otherwise(header["warc-refers-to"]).alias("response_id"),
+        header["warc-refers-to"].alias("response_id"),
+        F.when(~is_response, header["warc-payload-digest"]).alias("declared"),
+        F.when(~is_response, F.xxhash64("file", "position")).alias("lot"),
         F.when(is_response, stored).alias("stored"),
     )
     captures = materialize(captures, "warc-index")
-    responses = captures.groupBy("response_id").agg(F.max("stored").alias("original"), F.count("*").alias("group_rows"))
-    resolved = join_groups(captures, responses.where("group_rows > 1"), "response_id", "record_id", how="left")
-    payload = F.coalesce("stored", "original")
-    return resolved.select(
+    is_revisit, declared_sha1 = F.col("record_type") == "revisit", _hex_sha1(F.col("declared"))
+    responses = captures.where(~is_revisit)
+    revisits = captures.where(is_revisit).drop("stored").withColumn("key", F.coalesce(declared_sha1, "response_id"))
+
+    offered = responses.select(F.explode(F.array("stored.digest", "record_id")).alias("key"), "stored")
+    wanted = revisits.groupBy("key").agg(F.count("*").alias("group_rows"))
+    originals = wanted.join(offered.groupBy("key").agg(F.max("stored").alias("stored")), "key", "left")
+    resolved = join_groups(revisits.fillna({"key": ""}), originals.fillna({"key": ""}), "key", "lot", how="left")
+    return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id",
-        payload["size"].alias("payload_bytes"),
-        F.coalesce(payload["digest"], "declared_digest").alias("payload_digest"),
+        F.col("stored.size").alias("payload_bytes"),
+        F.coalesce("stored.digest", declared_sha1, F.substring_index("declared", ":", -1)).alias("payload_digest"),
         "record_type",
-        F.when(F.col("record_type") == "revisit", F.col("original.id")).alias("refers_to"),
+        F.when(is_revisit, F.col("stored.id")).alias("refers_to"),
         "url",
-        payload["file"].alias("payload_file"),
-        payload["position"].alias("payload_position"),
+        F.col("stored.file").alias("payload_file"),
+        F.col("stored.position").alias("payload_position"),
     )
 
 
+def _hex_sha1(declared: Column) -> Column:
+    """The value of a ``sha1:`` digest field in lower-case hex; null for any other field."""
+    value = F.lower(F.regexp_extract(declared, "(?i)^sha-?1:([0-9a-f]{40}|[a-z2-7]{32})$", 1))
+    digits = F.translate(value, _BASE32_ALPHABET, (string.digits + string.ascii_lowercase)[:32])
+    quarters = [F.lpad(F.conv(F.substring(digits, start, 8), 32, 16), 10, "0") for start in range(1, 32, 8)]
+    return F.when(F.length(value) == 32, F.lower(F.concat(*quarters))).when(F.length(value) == 40, value)
+
+
 def _captures(pages: DataFrame, id_col: str, url_col: str, payload_col: str) -> DataFrame:
     uri = F.coalesce(F.col(quoted(url_col)), F.lit("about:blank"))
     for character in " \t\r\n":

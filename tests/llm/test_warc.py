@@ -1,3 +1,4 @@
+import base64
 import gzip
 import hashlib
 from datetime import UTC, datetime
@@ -64,6 +65,29 @@ def test_foreign_archives_and_revisits_without_a_response(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.usefixtures("either_join")
+def test_foreign_revisits_find_their_response_by_digest_or_else_by_record_id(spark, tmp_path):
+    def record(kind: str, page_id: int, field: str, body: str = "") -> str:
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Page-ID: {page_id}\r\n{field}\r\nContent-Length: {len(body)}"
+        return f"{head}\r\n\r\n{body}\r\n\r\n"
+
+    # The digest of this payload begins with a zero.
+    sha1 = hashlib.sha1(b"9")
+    pointers = [
+        f"WARC-Payload-Digest: sha1:{base64.b32encode(sha1.digest()).decode()}",
+        f"WARC-Payload-Digest: SHA-1:{sha1.hexdigest().upper()}\r\nWARC-Refers-To: <lost>",
+        "WARC-Payload-Digest: md5:ff\r\nWARC-Refers-To: <1>",
+        "Note: points nowhere",
+    ]
+    records = [record("response", no, f"WARC-Record-ID: <{no}>", "9") for no in (1, 2)]
+    records += [record("revisit", no, pointer) for no, pointer in enumerate(pointers, start=3)] * 3
+    (tmp_path / "a.warc").write_bytes("".join(records).encode())
+
+    index = resolve_revisits(read_archives(spark, str(tmp_path))).where("record_type = 'revisit'")
+    found = [(no, 1, sha1.hexdigest(), "revisit", original) for no, original in ((3, 2), (4, 2), (5, 1))]
+    assert_same_rows([row[:5] for row in index.collect()], [*found, (6, None, None, "revisit", None)] * 3)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(small_frame(spark, [], SCHEMA), f"{tmp_path}/out")
     assert resolve_revisits(read_archives(spark, f"{tmp_path}/out")).collect() == []
