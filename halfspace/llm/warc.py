@@ -3,6 +3,7 @@
 import gzip
 import io
 import string
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfspace.errors import require
 from halfspace.functions.numeric import quoted
+from halfspace.llm.batches import lean_worker
 from halfspace.llm.joins import join_groups, join_side
 from halfspace.sources.scratch import materialize
 
@@ -35,6 +37,7 @@ _PAGE_ID = "WARC-Page-ID"
 _BASE32_ALPHABET = string.ascii_lowercase + "234567"
 
 _BYTES_PER_BATCH = 4 << 20
+_GZIP_LEVEL = 4
 
 
 def write_archives(
@@ -46,7 +49,7 @@ def write_archives(
     min_revisit_bytes: int = 1000,
     date: datetime | None = None,
     compression: str = "gzip",
-    records_per_file: int = 2_000,
+    file_bytes: int = 16 << 20,
 ) -> None:
     """Write one record for each page into the new ``folder``, with fresh headers dated ``date`` or now.
 
@@ -55,9 +58,10 @@ def write_archives(
     are all responses, and a null id is the smallest. The payload is text, stored as UTF-8, or binary;
     null is empty. A null URL is written as ``about:blank``. Other columns are ignored.
 
-    Only headers are shuffled by digest, so a payload that fills much of the crawl costs little. Spark's
-    writer commits the files and names them ``part-*``; each is gzipped as a whole unless ``compression``
-    is ``none``.
+    Only headers are shuffled by digest, so a payload that fills much of the crawl costs little. Unless
+    ``compression`` is ``none``, each record is a gzip member of its own, so that archive tools can seek
+    to it. A file ends with the record that takes it to ``file_bytes``. Spark's writer commits the files
+    and names them ``part-*``.
     """
     require(compression in ("gzip", "none"), "archives are compressed with gzip or not at all")
     captures = _captures(pages, id_col, url_col, payload_col)
@@ -77,8 +81,7 @@ def write_archives(
     }
     records = responses.select(_record("response", written, {}, F.col("payload")))
     records = records.union(revisits.select(_record("revisit", written, pointer, F.lit(b""))))
-    writer = records.write.option("maxRecordsPerFile", records_per_file)
-    writer.text(folder, compression=compression, lineSep=_BLANK_LINE)
+    _write_files(records, folder, compression == "gzip", file_bytes)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -161,7 +164,7 @@ def _captures(pages: DataFrame, id_col: str, url_col: str, payload_col: str) ->
 
 
 def _record(kind: str, date: Column, more_fields: dict[str, Column], body: Column) -> Column:
-    """A record without the blank line that ends it. A field whose value is null is left out."""
+    """The bytes of a whole record. A field whose value is null is left out."""
     http_head = F.concat(F.lit(f"HTTP/1.1 200 OK{_LINE_END}Content-Length: "), "size", F.lit(_BLANK_LINE))
     fields = {
         "WARC-Type": F.lit(kind),
@@ -175,7 +178,36 @@ def _record(kind: str, date: Column, more_fields: dict[str, Column], body: Colum
         "Content-Length": F.octet_length(http_head) + F.octet_length(body),
     }
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
-    return F.concat(F.concat_ws(_LINE_END, F.lit(_VERSION), *lines), F.lit(_BLANK_LINE), http_head, body.cast("string"))
+    head = F.concat(F.concat_ws(_LINE_END, F.lit(_VERSION), *lines), F.lit(_BLANK_LINE), http_head)
+    return F.concat(head.cast("binary"), body, F.lit(_BLANK_LINE.encode())).alias("record")
+
+
+def _write_files(records: DataFrame, folder: str, gzipped: bool, file_bytes: int) -> None:
+    """Gather records into files of bounded size, which pass through Spark's text writer as one row each.
+
+    That writer ends every row with a separator, so a file's last byte is left for it to add. A gzip
+    member ends in a zero unless it holds 16 MB or more; an empty member then follows it.
+    """
+    last_byte = b"\0" if gzipped else b"\n"
+
+    def as_row(content: bytearray) -> pa.RecordBatch:
+        if not content.endswith(last_byte):
+            content += gzip.compress(b"", mtime=0)
+        return pa.record_batch({"content": pa.array([memoryview(content)[:-1]], pa.binary())})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with lean_worker():
+            content = bytearray()
+            for record in (value.as_py() for batch in batches for value in batch["record"]):
+                content += gzip.compress(record, _GZIP_LEVEL, mtime=0) if gzipped else record
+                if len(content) >= file_bytes:
+                    yield as_row(content)
+                    content = bytearray()
+            if content:
+                yield as_row(content)
+
+    files = records.mapInArrow(gather, "content binary").select(F.col("content").cast("string"))
+    files.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep=last_byte.decode())
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +220,7 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if size >= _BYTES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
                     records, size = [], 0
-        except (ValueError, EOFError, OSError) as error:
+        except (ValueError, EOFError, OSError, zlib.error) as error:
             raise ValueError(f"{path} is not a whole WARC file: {error}") from error
     yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
 

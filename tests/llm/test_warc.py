@@ -1,6 +1,8 @@
 import base64
 import gzip
 import hashlib
+import random
+import zlib
 from datetime import UTC, datetime
 
 import pytest
@@ -23,7 +25,7 @@ def test_every_payload_comes_back_and_repeats_are_stored_once(spark, tmp_path):
     cases += [(90, None, None), (91, "", None), (92, nested, None), (93, "long " * 2_000_000, None)]
     urls = {90: None, 91: "http://a/ b\r\nWARC-Type: revisit"}
     pages = small_frame(spark, [(no, urls.get(no, f"http://a/{no}"), html) for no, html, _ in cases], SCHEMA)
-    write_archives(pages.selectExpr("*", "1 AS digest", "2 AS id"), f"{tmp_path}/out", records_per_file=20)
+    write_archives(pages.selectExpr("*", "1 AS digest", "2 AS id"), f"{tmp_path}/out", file_bytes=4000)
 
     records = read_archives(spark, f"{tmp_path}/out")
     index = resolve_revisits(records).collect()
@@ -52,6 +54,24 @@ def test_records_are_laid_out_as_the_format_demands(spark, tmp_path):
     assert headers["revisit"]["warc-refers-to-target-uri"] == "http://a/2"
 
 
+def test_each_record_is_a_gzip_member_and_files_are_bounded_in_bytes(spark, tmp_path):
+    rows = [(no, "http://a/", random.Random(no).randbytes(1000).hex()) for no in range(30)]
+    pages = small_frame(spark, [*rows, (30, "http://a/", "x" * (17 << 20))], SCHEMA).coalesce(1)
+    write_archives(pages, f"{tmp_path}/out", file_bytes=5000)
+    records = []
+    for file in (tmp_path / "out").glob("part-*"):
+        rest = file.read_bytes()
+        while rest:
+            start, member = file.stat().st_size - len(rest), zlib.decompressobj(wbits=31)
+            if record := member.decompress(rest):
+                assert start < 5000
+                records.append(record)
+            assert member.eof
+            rest = member.unused_data
+    assert len(records) == read_archives(spark, f"{tmp_path}/out").count() == 31
+    assert all(record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n") for record in records)
+
+
 def test_foreign_archives_and_revisits_without_a_response(spark, tmp_path):
     info = b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: one\r\n two\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     orphan = b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: sha1:ab\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
