@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfspace.operators.examples import RowReport, labeled_examples, report_rows
 from halfspace.operators.inspection import score_grid
-from halfspace.sources.labeled_csv import POINT_COLUMNS, Origin, bad_lines, parse_folder
+from halfspace.sources.labeled_csv import POINT_COLUMNS, Origin, bad_lines, scan_folder
 from halfspace.sources.model_store import ModelStore, model_table
 from halfspace.sources.versions import publish_table
 from halfspace.training.logistic import Descent, fit_logistic
@@ -56,17 +56,19 @@ def run_polynomial(
     ``origin`` restores names and line numbers if the files were renamed or cut on their way here.
     """
     features = POINT_COLUMNS[:-1]
-    lines, all_lines, used_lines = parse_folder(spark, csv_folder, origin=origin), Observation(), Observation()
+    lines, values = scan_folder(spark, csv_folder, origin=origin)
+    all_lines, used_lines = Observation(), Observation()
     counted = lines.observe(all_lines, F.count("*").alias("n_rows"))
     quarantine = publish_table(bad_lines(counted), f"{output_folder}/quarantine")
-    examples = labeled_examples(lines, features)
 
     train, save_every = (fit_newton, 5) if isinstance(solver, Newton) else (fit_logistic, 25)
-    fit = train(examples, solver, degree, progress=Progress(spark, f"{output_folder}/progress", save_every))
+    progress = Progress(spark, f"{output_folder}/progress", save_every)
+    fit = train(labeled_examples(values, features), solver, degree, progress=progress)
     model = replace(fit.model, model_name=MODEL_NAME)
     ModelStore(spark, f"{output_folder}/models").save(model)
 
-    predicted = model.transform(examples).select("file_name", "line_no", *POINT_COLUMNS, "probability", "prediction")
+    scored = model.transform(labeled_examples(lines, features))
+    predicted = scored.select("file_name", "line_no", *POINT_COLUMNS, "probability", "prediction")
     correct = F.count_if(F.col("prediction") == F.col("label")).alias("correct")
     extremes = [extreme(name).alias(f"{extreme.__name__}_{name}") for name in features for extreme in (F.min, F.max)]
     predictions = publish_table(predicted.observe(used_lines, correct, *extremes), f"{output_folder}/predictions")

@@ -6,6 +6,7 @@ Files that the library exports are written and read back with the CSV source its
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,6 +77,18 @@ def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     return text.select(split.alias("_split"), "line_text")
 
 
+class ParsedFolder(NamedTuple):
+    """Two views of one scan of a folder.
+
+    Attributes:
+        lines: The result of :func:`parse_folder`.
+        values: Only the typed columns of the same lines, which spares the join that names and numbers them.
+    """
+
+    lines: DataFrame
+    values: DataFrame
+
+
 def parse_folder(
     spark: SparkSession, folder: str, columns: Sequence[str] = POINT_COLUMNS, origin: Origin | None = None
 ) -> DataFrame:
@@ -85,30 +98,41 @@ def parse_folder(
     files. Spark cannot read names that start with ``_`` or ``.``; each such entry is reported as a
     ``hidden_file`` at line 0.
     """
-    parsed = parse_splits(folder_lines(spark.read, folder), folder, columns, origin)
-    unread = [(name, 0, None, "hidden_file", *[None] * len(columns)) for name in hidden_entries(spark, folder)]
-    return parsed.union(small_frame(spark, unread, parsed.schema)) if unread else parsed
+    return scan_folder(spark, folder, columns, origin).lines
+
+
+def scan_folder(
+    spark: SparkSession, folder: str, columns: Sequence[str] = POINT_COLUMNS, origin: Origin | None = None
+) -> ParsedFolder:
+    """:func:`parse_folder` for jobs that also make passes, such as training, in which a line's place plays no part."""
+    stored = _store_parsed(folder_lines(spark.read, folder), columns)
+    lines = _number_lines(stored, folder, columns, origin)
+    if unread := [(name, 0, None, "hidden_file", *[None] * len(columns)) for name in hidden_entries(spark, folder)]:
+        lines = lines.union(small_frame(spark, unread, lines.schema))
+    return ParsedFolder(lines, stored.select(*map(quoted, columns)))
 
 
 def parse_splits(
     split_lines: DataFrame, folder: str, columns: Sequence[str] = POINT_COLUMNS, origin: Origin | None = None
 ) -> DataFrame:
-    """Parse and number the :func:`folder_lines` of whole files, reading them once into a scratch table.
+    """Parse and number the :func:`folder_lines` of whole files, reading them once into a scratch table."""
+    return _number_lines(_store_parsed(split_lines, columns), folder, columns, origin)
 
-    A task counts the lines that it reads. A line's number is that count, less its value at the start
-    of the split, plus the lengths of the splits before. Only a mass of tiny files is shuffled, into
-    fewer tasks.
-    """
+
+def _store_parsed(split_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each task parses and counts the lines that it reads. Only a mass of tiny files is shuffled, into fewer tasks."""
     lines, tasks = split_lines.withColumn("_count", F.monotonically_increasing_id()), expected_partitions(split_lines)
     if split_lines.rdd.getNumPartitions() > 2 * tasks:
         lines = lines.repartition(tasks, "_split")
     # Until the numbers are known, any line may be a file's header.
-    status = F.col("status")
     parsed = parse_lines(lines.withColumn("line_no", F.lit(1)), columns).drop("line_no")
-    parsed = parsed.withColumn("line_text", F.when(status.isin("header", *FAULTS), F.col("line_text")))
-    parsed = materialize(parsed, "parsed-lines")
+    doubtful_text = F.when(F.col("status").isin("header", *FAULTS), F.col("line_text"))
+    return materialize(parsed.withColumn("line_text", doubtful_text), "parsed-lines")
+
 
-    path = F.regexp_replace("_split.uri", folder_prefix(split_lines.sparkSession, folder), "")
+def _number_lines(parsed: DataFrame, folder: str, columns: Sequence[str], origin: Origin | None) -> DataFrame:
+    """A line's number is its task's count, less that at the start of the split, plus the lengths of earlier splits."""
+    path = F.regexp_replace("_split.uri", folder_prefix(parsed.sparkSession, folder), "")
     path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     file_name, first_line = origin(path) if origin else (path, F.lit(1))
     splits = parsed.groupBy("_split").agg(F.min("_count").alias("first"), F.count("*").alias("length"))
@@ -118,7 +142,7 @@ def parse_splits(
     numbered = lookup(parsed, shifts, "_split").withColumn("line_no", F.expr("_count + _shift"))
 
     judged = numbered.withColumn("status", F.expr("if(status = 'header' AND line_no != 1, 'not_number', status)"))
-    faulty_text = F.when(status != "header", F.col("line_text")).alias("line_text")
+    faulty_text = F.when(F.col("status") != "header", F.col("line_text")).alias("line_text")
     return judged.select("file_name", "line_no", faulty_text, "status", *map(quoted, columns))
 
 
