@@ -123,13 +123,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     captures = materialize(captures, "warc-index")
     is_revisit, declared_sha1 = F.col("record_type") == "revisit", _hex_sha1(F.col("declared"))
-    responses = captures.where(~is_revisit)
-    revisits = captures.where(is_revisit).drop("stored").withColumn("key", F.coalesce(declared_sha1, "response_id"))
+    responses, pointer = captures.where(~is_revisit), F.coalesce(declared_sha1, "response_id", F.lit(""))
+    revisits = captures.where(is_revisit).drop("stored").withColumn("key", pointer)
 
     offered = responses.select(F.explode(F.array("stored.digest", "record_id")).alias("key"), "stored")
+    originals = offered.where("key != ''").groupBy("key").agg(F.max("stored").alias("stored"))
     wanted = revisits.groupBy("key").agg(F.count("*").alias("group_rows"))
-    originals = wanted.join(offered.groupBy("key").agg(F.max("stored").alias("stored")), "key", "left")
-    resolved = join_groups(revisits.fillna({"key": ""}), originals.fillna({"key": ""}), "key", "lot", how="left")
+    resolved = join_groups(revisits, wanted.join(originals, "key", "left"), "key", spread_by="lot")
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id",
         F.col("stored.size").alias("payload_bytes"),

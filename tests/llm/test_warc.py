@@ -98,6 +98,7 @@ def test_foreign_revisits_find_their_response_by_digest_or_else_by_record_id(spa
         f"WARC-Payload-Digest: SHA-1:{sha1.hexdigest().upper()}\r\nWARC-Refers-To: <lost>",
         "WARC-Payload-Digest: md5:ff\r\nWARC-Refers-To: <1>",
         "Note: points nowhere",
+        "WARC-Refers-To:",
     ]
     records = [record("response", no, f"WARC-Record-ID: <{no}>", "9") for no in (1, 2)]
     records += [record("revisit", no, pointer) for no, pointer in enumerate(pointers, start=3)] * 3
@@ -105,7 +106,8 @@ def test_foreign_revisits_find_their_response_by_digest_or_else_by_record_id(spa
 
     index = resolve_revisits(read_archives(spark, str(tmp_path))).where("record_type = 'revisit'")
     found = [(no, 1, sha1.hexdigest(), "revisit", original) for no, original in ((3, 2), (4, 2), (5, 1))]
-    assert_same_rows([row[:5] for row in index.collect()], [*found, (6, None, None, "revisit", None)] * 3)
+    lost = [(no, None, None, "revisit", None) for no in (6, 7)]
+    assert_same_rows([row[:5] for row in index.collect()], (found + lost) * 3)
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
