@@ -1,8 +1,11 @@
 """Dropping the documents that a classifier rejects, while leaving every column of the others as it is."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfspace.errors import require
 from halfspace.llm.batches import text_of
 from halfspace.llm.language import UNDETERMINED, LanguageModel, identify_language
 from halfspace.llm.toxicity import ToxicityModel, score_toxicity
@@ -15,16 +18,22 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", th
 
 
 def drop_unidentified(
-    docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.5
+    docs: DataFrame,
+    model: LanguageModel,
+    text_col: str = "text",
+    min_score: float = 0.5,
+    languages: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows whose language is identified with ``min_score`` or more.
+    """The rows that are identified with ``min_score`` or more as one of ``languages``, by default any learned one.
 
     A model that knows no language can judge nothing, so then only texts without a letter go.
     """
+    wanted = list(model.languages if languages is None else languages)
+    require(set(wanted) <= set(model.languages), f"the model has not learned all of {wanted}")
     if not model.languages:
         return docs.where(text_of(text_col).rlike(r"\p{L}"))
-    identified = identify_language(_wrapped(docs, text_col), model)
-    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    identified = identify_language(_wrapped(docs, text_col), model).where(F.col("lang_pred") != UNDETERMINED)
+    return identified.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)).select("row.*")
 
 
 def _wrapped(docs: DataFrame, text_col: str) -> DataFrame:

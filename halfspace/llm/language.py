@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 MAX_MODEL_CELLS = 64 << 20
 
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
+_UNKNOWN_PRIOR = 0.01
 _SLICE_BYTES = 1 << 18
 _MAX_COUNTERS_PER_TASK = 8 << 20
 
@@ -72,7 +73,11 @@ class LanguageModel:
             # Every length of n-gram covers the text once more, so the evidence is averaged over lengths.
             joint = np.column_stack(sums) / self.ngrams.longest + self.log_priors
             predicted[scored] = np.array(self.languages, object)[joint.argmax(axis=1)]
-            scores[scored] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            # One more class stands for all unknown languages. Its n-grams fall into every bucket alike.
+            unknown = np.log(_UNKNOWN_PRIOR) - np.log(self.ngrams.n_buckets) * lengths[scored] / self.ngrams.longest
+            rivals = np.column_stack([joint, unknown])
+            odds = np.exp(rivals - rivals.max(axis=1, keepdims=True))
+            scores[scored] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         return predicted, scores
 
 
@@ -101,10 +106,11 @@ def fit_language_model(
     cells[rows, table["bucket"].to_numpy()] = table["n"].to_numpy()
     counts, documents = cells[:, :-1], cells[:, -1]
 
-    # Buckets that no language has used say nothing, instead of speaking for the rarest language.
-    used = counts.any(axis=0)
+    # Unused buckets share the Good-Turing chance of a new n-gram in all languages, so none speaks for the rarest.
+    pooled = counts.sum(axis=0)
+    used, chance_of_new = pooled > 0, (np.sum(pooled == 1) + 1) / (pooled.sum() + 1)
     smoothed = counts[:, used] + smoothing
-    log_probabilities = np.zeros(counts.shape, np.float32)
+    log_probabilities = np.full(counts.shape, np.log(chance_of_new / ngrams.n_buckets), np.float32)
     log_probabilities[:, used] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     return LanguageModel(tuple(languages), np.log(documents / documents.sum()), log_probabilities, ngrams)
 
@@ -113,7 +119,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """Add ``lang_pred`` and ``score``, its posterior probability, from the whole text and nothing else.
 
     A text that is null or has no letter gets ``und`` and score 0, as do all texts if the model knows
-    no language. A tie goes to the language that sorts first. No row is shuffled.
+    no language. A text that resembles no learned language, such as one in another script, gets the
+    nearest one with a score near 0. A tie goes to the language that sorts first. No row is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     languages, log_priors, ngrams = model.languages, model.log_priors, model.ngrams

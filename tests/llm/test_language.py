@@ -53,6 +53,22 @@ def test_unseen_odd_and_long_texts(spark, model):
     assert identify_language(text_frame(spark, []), model).collect() == []
 
 
+def test_a_text_in_no_learned_language_scores_low_even_if_only_one_was_learned(spark):
+    north = fit_language_model(small_frame(spark, [("north", prose("north", 60, seed)) for seed in range(20)], SCHEMA))
+    foreign = " ".join(invented_words(40, 0, "αβγδεζηθ"))
+    docs = text_frame(spark, [prose("north", 40, 100), f"{prose('north', 100, 101)} {foreign}", foreign])
+    rows = sorted(identify_language(docs, north).collect())
+    assert [(row.lang_pred, round(row.score, 3)) for row in rows] == [("north", 1), ("north", 1), ("north", 0)]
+    assert sorted(drop_unidentified(docs, north).collect()) == docs.take(2)
+
+
+def test_the_filter_can_keep_chosen_languages_only(spark, model):
+    docs = text_frame(spark, [prose(language, 20, 500) for language in ALPHABETS])
+    assert sorted(drop_unidentified(docs, model, languages=["north", "south"]).collect()) == docs.take(2)
+    with pytest.raises(ValueError, match="west"):
+        drop_unidentified(docs, model, languages=["north", "west"])
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = fit_language_model(small_frame(spark, [("b", "same"), ("a", "same")], SCHEMA))
     assert identify_language(text_frame(spark, ["same"]), twins).first()[2:] == ("a", 0.5)
