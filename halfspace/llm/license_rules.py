@@ -80,12 +80,23 @@ _NAMED = (
     ),
 )
 
+# Licences that web pages grant by a link: SPDX identifier, category, and the path on the Creative Commons site.
+_LINKED = (
+    ("CC0-1.0", "public-domain", "publicdomain zero" + _version("1.0")),
+    *(
+        (f"CC-{terms}-{number}", category, f"licenses {terms.lower().replace('-', ' ')}{_version(number)}")
+        for terms, category in _COMMONS_CATEGORIES.items()
+        for number in _COMMONS_VERSIONS
+    ),
+)
+
 DENIAL = "denial"
 RIGHTS_RESERVED = "rights-reserved"
 
-# Each name above, then the telling words of the standard licence texts.
+# Each name and link above, then the telling words of the standard licence texts.
 SENTENCES = (
     *(Sentence(f"under-{spdx_id}", "under", _UNDER + name) for spdx_id, _, name in _NAMED),
+    *(Sentence(f"link-{spdx_id}", "creativecommons", f"creativecommons org {path}") for spdx_id, _, path in _LINKED),
     Sentence("unspecified-grant", "under", f"{_UNDER}(\\S+ ){{0,6}}(license|[al]?gpl)"),
     Sentence(DENIAL, "under", "(not|never|no longer) (be )?(licensed|released|distributed|available) under"),
     Sentence(RIGHTS_RESERVED, "reserved", "all rights reserved"),
@@ -111,4 +122,5 @@ RULES = (
     Rule("ISC", "permissive", ("isc-grant", "as-is")),
     Rule("Unlicense", "public-domain", ("unlicense-grant",)),
     *(Rule(spdx_id, category, (f"under-{spdx_id}",)) for spdx_id, category, _ in _NAMED),
+    *(Rule(spdx_id, category, (f"link-{spdx_id}",)) for spdx_id, category, _ in _LINKED),
 )

@@ -19,9 +19,11 @@ from halfspace.llm.license_rules import CATEGORIES, DENIAL, RIGHTS_RESERVED, RUL
 
 # A stop before white space, unless it shortens "version"; or a line without letters and digits.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s+|\n[^\p{L}\p{N}\n]*\n"
+# A licence in an SPDX tag: the first, or one that AND or OR joins to the one before. Exceptions are passed over.
+_TAGGED = r"(?:spdx-license-identifier:\s*|\G(?!\A)\)* +(?:and|or) +)\(*([\w.+-]+)(?: +with +[\w.-]+)?"
 # Normalisation, in order: a tag reads as a sentence, one spelling, and only words and version numbers stay.
 _REWRITES = (
-    (r"spdx-license-identifier:\s*([\w.-]+)", " under the $1 license "),
+    (_TAGGED, " under the $1 license "),
     ("licenc", "licens"),
     (r"(?<!\d)\.|\.(?!\d)", " "),
     (r"[^\p{L}\p{N}.]+", " "),

@@ -32,6 +32,11 @@ CASES = {
     "Available under the Mozilla Public License, v. 2.0. Enjoy.": (["MPL-2.0"], "copyleft"),
     "Prose\nLicensed under the Apache License, Version 2.0.\nMore prose": (["Apache-2.0"], "permissive"),
     "// SPDX-License-Identifier: GPL-3.0-or-later\nint x;": (["GPL-3.0"], "copyleft"),
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": (["MIT", "GPL-3.0"], "copyleft"),
+    "SPDX-License-Identifier: ((GPL-2.0+ WITH Linux-syscall-note) OR ISC)": (["ISC", "GPL-2.0"], "copyleft"),
+    "SPDX-License-Identifier: MIT\nand GPL-3.0 is another matter": (["MIT"], "permissive"),
+    '<a rel="license" href="https://creativecommons.org/licenses/by-nd/4.0/">': (["CC-BY-ND-4.0"], "no-derivatives"),
+    "See creativecommons.org/publicdomain/zero/1.0/deed.de": (["CC0-1.0"], "public-domain"),
     "Licensed under CC BY-NC 4.0. Released under the MIT License.": (["MIT", "CC-BY-NC-4.0"], "non-commercial"),
     "Licensed under a Creative Commons Attribution-ShareAlike 3.0 License.": (["CC-BY-SA-3.0"], "copyleft"),
     "Released under the MIT License. " * 3: (["MIT"], "permissive"),
