@@ -8,9 +8,9 @@ negative, so no harmless word can cancel an insult.
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ IDENTITY_GROUPS = (
 _WORD = re.compile(r"\w{1,64}")
 _SENTENCE_END = re.compile(r"[.!?\n]")
 _STEM_LENGTHS = (4, 6)
+_SHORTEST_STEM = min(_STEM_LENGTHS)
 # In texts of more words than this, a term counts by its rate rather than its number.
 _RATE_WORDS = 200
 _MAX_TERMS_PER_TASK = 400_000
@@ -68,9 +69,13 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: str) -> float:
-        values = term_values(text, self.weights)
+        values = term_values(text, self.weights, self._beginnings)
         return float(sigmoid(self.intercept + sum(self.weights[term] * value for term, value in values.items())))
 
+    @cached_property
+    def _beginnings(self) -> Set[str]:
+        return {term[:_SHORTEST_STEM] for term in self.weights}
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -117,9 +122,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def term_values(text: str, vocabulary: Mapping[str, object]) -> dict[str, float]:
-    """The feature value of each term of the text that the vocabulary knows."""
-    counts, n_words = _term_counts(text)
+def term_values(text: str, vocabulary: Mapping[str, object], beginnings: Set[str] | None = None) -> dict[str, float]:
+    """The feature value of each term of the text that the vocabulary knows.
+
+    Given the ``beginnings`` of all its terms, words that begin otherwise are not taken apart.
+    """
+    counts, n_words = _term_counts(text, beginnings)
     scale = _RATE_WORDS / max(n_words, _RATE_WORDS)
     return {term: (counts[term] * scale) ** 0.5 for term in sorted(counts.keys() & vocabulary.keys())}
 
@@ -134,10 +142,11 @@ def counterfactuals(text: str, groups: Sequence[Sequence[str]]) -> Iterator[tupl
             yield " ".join(words), [" ".join(other if word == name else word for word in words) for other in others]
 
 
-def _term_counts(text: str) -> tuple[Counter, int]:
+def _term_counts(text: str, beginnings: Set[str] | None = None) -> tuple[Counter, int]:
     words = _WORD.findall(text.lower())
-    stems = [word[:length] + "*" for length in _STEM_LENGTHS for word in words if len(word) >= length]
-    return Counter(words + stems), len(words)
+    counted = words if beginnings is None else [word for word in words if word[:_SHORTEST_STEM] in beginnings]
+    stems = [word[:length] + "*" for length in _STEM_LENGTHS for word in counted if len(word) >= length]
+    return Counter(counted + stems), len(words)
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:

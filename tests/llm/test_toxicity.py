@@ -1,10 +1,12 @@
 """All sentences here are made up for the tests; "zorg" and "blarg" stand in for insults."""
 
+import math
+
 import pytest
 
 from halfspace.frames import small_frame
 from halfspace.llm.filters import drop_toxic
-from halfspace.llm.toxicity import ToxicityTraining, counterfactuals, fit_toxicity, score_toxicity
+from halfspace.llm.toxicity import ToxicityModel, ToxicityTraining, counterfactuals, fit_toxicity, score_toxicity
 from tests.llm.samples import ODD_TEXTS, invented_words, text_frame
 
 LABEL_SCHEMA = "doc_id bigint, toxic int"
@@ -38,6 +40,12 @@ def test_pairing_removes_false_alarms_on_neutral_mentions(biased, model):
     assert min(model.score(f"You {name} zorg") for name in ("gay", "straight", "")) > 0.9
 
 
+def test_short_words_long_words_and_both_stems_all_count():
+    model = ToxicityModel({"zo": 0.1, "zorg": 0.2, "blar*": 0.4, "blargi*": 0.8, "blarging": 1.6}, intercept=-3.0)
+    logit = -3.0 + 0.1 + 0.2 + 0.4 * math.sqrt(3) + 0.8 * math.sqrt(2) + 1.6
+    assert model.score("Zo zoo zorg zorgs, BLAR blargish blarging bla") == pytest.approx(1 / (1 + math.exp(-logit)))
+
+
 def test_only_sentences_that_name_a_group_are_swapped():
     swaps = list(counterfactuals("Hello. A Cat sat!\nCatalogue", [("cat", "dog", "hen")]))
     assert swaps == [("a cat sat", ["a dog sat", "a hen sat"])]
