@@ -38,8 +38,8 @@ def scan_licenses(
 
     ``licenses`` holds distinct SPDX identifiers in the order of the rules. ``evidence`` lists each
     known ``identifier`` with the number of its ``sentence``. Unknown sentences between known ones are
-    passed over, and a grant that follows a denial does not count. Without a licence the category is
-    ``proprietary`` if rights are reserved, ``unknown`` if there is other evidence, and else ``none``,
+    passed over, and a grant that its own sentence denies does not count. Without a licence the category
+    is ``proprietary`` if rights are reserved, ``unknown`` if there is other evidence, and else ``none``,
     as for null and empty texts.
     """
     require(all(rule.category in CATEGORIES for rule in rules), f"a rule's category must be one of {CATEGORIES}")
@@ -75,7 +75,13 @@ def _evidence(text: Column, known: Sequence[Sentence]) -> Column:
         return F.when(has_cue(sentence), F.struct(number.alias("number"), padded.alias("text")))
 
     parts = F.split(F.when(has_cue(text), text).otherwise(""), _SENTENCE_END)
-    return F.flatten(F.transform(F.array_compact(F.transform(parts, normalized)), identify))
+    by_sentence = F.transform(F.array_compact(F.transform(parts, normalized)), identify)
+    return F.flatten(F.transform(by_sentence, _without_idle_denial))
+
+
+def _without_idle_denial(hits: Column) -> Column:
+    """A denial that no licence follows in its sentence is about something else."""
+    return F.filter(hits, lambda hit, place: (hit["identifier"] != DENIAL) | (place < F.size(hits) - 1))
 
 
 def _matching_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:

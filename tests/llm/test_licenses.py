@@ -41,6 +41,9 @@ CASES = {
     "Licensed under a Creative Commons Attribution-ShareAlike 3.0 License.": (["CC-BY-SA-3.0"], "copyleft"),
     "Released under the MIT License. " * 3: (["MIT"], "permissive"),
     "This is not licensed under the MIT License. All rights reserved.": ([], "proprietary"),
+    "Support is not available under any circumstances. Released under the MIT License.": (["MIT"], "permissive"),
+    "No longer licensed under the GPL v2 but under the MIT License.": (["MIT"], "permissive"),
+    "Tickets are not available under the age of twelve.": ([], "none"),
     "Distributed under the Made-Up Source License.": ([], "unknown"),
     "She studied at MIT under a professor. Her driving license expired.": ([], "none"),
     "Filler under way. " * 20_000 + "no stop " * 100_000 + "under GPLv3": (["GPL-3.0"], "copyleft"),
