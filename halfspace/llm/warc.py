@@ -38,6 +38,8 @@ _BASE32_ALPHABET = string.ascii_lowercase + "234567"
 
 _BYTES_PER_BATCH = 4 << 20
 _GZIP_LEVEL = 4
+# The smallest window that zlib takes, and what is added to its bits to ask for the gzip format.
+_MIN_WINDOW_BITS, _GZIP_FRAMING = 9, 16
 
 
 def write_archives(
@@ -192,14 +194,14 @@ def _write_files(records: DataFrame, folder: str, gzipped: bool, file_bytes: int
 
     def as_row(content: bytearray) -> pa.RecordBatch:
         if not content.endswith(last_byte):
-            content += gzip.compress(b"", mtime=0)
+            content += _gzip_member(b"")
         return pa.record_batch({"content": pa.array([memoryview(content)[:-1]], pa.binary())})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with lean_worker():
             content = bytearray()
             for record in (value.as_py() for batch in batches for value in batch["record"]):
-                content += gzip.compress(record, _GZIP_LEVEL, mtime=0) if gzipped else record
+                content += _gzip_member(record) if gzipped else record
                 if len(content) >= file_bytes:
                     yield as_row(content)
                     content = bytearray()
@@ -210,6 +212,14 @@ def _write_files(records: DataFrame, folder: str, gzipped: bool, file_bytes: int
     files.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep=last_byte.decode())
 
 
+def _gzip_member(record: bytes) -> bytes:
+    """Compress with a window and hash table sized to the record. For a short one, full ones cost more than the work."""
+    window_bits = min(max(len(record).bit_length() + 1, _MIN_WINDOW_BITS), zlib.MAX_WBITS)
+    memory_level = zlib.DEF_MEM_LEVEL - (zlib.MAX_WBITS - window_bits)
+    compressor = zlib.compressobj(_GZIP_LEVEL, wbits=_GZIP_FRAMING + window_bits, memLevel=memory_level)
+    return compressor.compress(record) + compressor.flush()
+
+
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
     for path, content in (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"])):
