@@ -1,17 +1,23 @@
 """Judging models over all decision thresholds at once, exactly."""
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from halfspace.frames import map_pages
+from halfspace.frames import input_bytes, map_pages, small_frame
 from halfspace.kernels.batches import key_groups
 from halfspace.model import LinearModel
 from halfspace.operators.scoring import MODELS_PER_PAGE
 
+# One model's scores of this much input make a range, which a task sorts in memory.
+_INPUT_BYTES_PER_RANGE = 32 << 20
+
+_COUNT_SCHEMA = "model_name string, score double, positives bigint, negatives bigint"
 _RANGE_COLUMNS = {
     "model_name": "string",
     "positives": "bigint",
@@ -29,18 +35,19 @@ def evaluate_thresholds(examples: DataFrame, models: DataFrame) -> DataFrame:
     higher, a tie counting half; null if a class is absent. Each score is a threshold above which the
     positive label is predicted, and the best has the fewest errors, the smallest winning a tie.
 
-    Equal scores are counted before the shuffle, so a flood of ties costs nothing. The distinct scores
+    Equal scores are counted before the shuffle, so a flood of ties costs next to nothing. The counts
     are sorted into ranges, each task sums up its own, and only those summaries meet per model.
     """
     counts = map_pages(models, MODELS_PER_PAGE, lambda page: _counts_by_score(examples, page))
-    in_order = counts.repartitionByRange("model_name", "score").sortWithinPartitions("model_name", "score")
+    n_ranges = _range_count(examples, models.count())
+    in_order = counts.repartitionByRange(n_ranges, "model_name", "score").sortWithinPartitions("model_name", "score")
     names, schema = list(_RANGE_COLUMNS), ", ".join(map(" ".join, _RANGE_COLUMNS.items()))
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A range's pairs won by the positive, and the threshold that changes the errors most for the better."""
         for (model_name,), runs in key_groups(batches, ["model_name"]):
             positives, negatives, wins, best = 0, 0, 0.0, []
-            for run in runs:
+            for run in _merge_ties(runs):
                 above, below = run["positives"].to_numpy(), run["negatives"].to_numpy()
                 wins += above @ (negatives + np.cumsum(below) - below / 2)
                 changes = positives - negatives + np.cumsum(above - below)
@@ -60,16 +67,54 @@ def evaluate_thresholds(examples: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def _range_count(examples: DataFrame, n_models: int) -> int:
+    """Every model scores every example, so the ranges must grow in number with both."""
+    spark, size = examples.sparkSession, input_bytes(examples)
+    if size is None:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, n_models * size // _INPUT_BYTES_PER_RANGE)
+
+
 def _counts_by_score(examples: DataFrame, page: Sequence[Row]) -> DataFrame:
+    """Each model's positives and negatives by score, counted a few batches at a time, so a score may recur.
+
+    Most scores are distinct, and a ``groupBy`` would hold those of a whole task for all the models at once.
+    """
+    if not page:
+        return small_frame(examples.sparkSession, [], _COUNT_SCHEMA)
+    models = [LinearModel.from_row(row) for row in page]
     unusable = F.raise_error("examples need a label and finite features; validate the rows first")
-    outcomes = [
-        F.struct(
-            F.lit(model.model_name),
-            F.coalesce(model.score(), unusable),
-            F.coalesce(F.col("label") == model.positive_label, unusable),
-        )
-        for model in map(LinearModel.from_row, page)
-    ]
-    by_model = F.array(*outcomes).cast("array<struct<model_name string, score double, positive boolean>>")
-    counts = [F.count_if("positive").alias("positives"), F.count_if(~F.col("positive")).alias("negatives")]
-    return examples.select(F.inline(by_model)).groupBy("model_name", "score").agg(*counts)
+    scores = F.array(*[F.coalesce(model.score(), unusable) for model in models])
+    labels = list({model.positive_label for model in models})
+    has_label = [F.coalesce(F.col("label") == label, unusable).alias(f"is_{at}") for at, label in enumerate(labels)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hold at most as many scores as one batch has for a full page of models."""
+        for chunk in map(pa.Table.from_batches, batched(batches, MODELS_PER_PAGE // len(models))):
+            by_model = pc.list_flatten(chunk["scores"]).to_numpy().reshape(-1, len(models)).T
+            for model, own_scores in zip(models, by_model):
+                positive = chunk[f"is_{labels.index(model.positive_label)}"].to_numpy()
+                counts = _tally(own_scores, positive, ~positive)
+                name = pa.repeat(pa.scalar(model.model_name, pa.string()), counts.num_rows)
+                yield pa.record_batch([name, *counts.columns], ["model_name", *counts.schema.names])
+
+    return examples.select(scores.alias("scores"), *has_label).mapInArrow(count, _COUNT_SCHEMA)
+
+
+def _merge_ties(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted counts with each score once. A run's last score is held back, since the next run may repeat it."""
+    held = []
+    for run in runs:
+        counts = pa.Table.from_batches([*held, run.select(["score", "positives", "negatives"])])
+        merged = _tally(*(column.to_numpy() for column in counts.columns))
+        if merged.num_rows > 1:
+            yield merged[:-1]
+        held = [merged[-1:]]
+    yield from held
+
+
+def _tally(scores: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> pa.RecordBatch:
+    """Add up the counts of equal scores, in rising order. As in Spark, NaNs tie and come last, and -0.0 is 0.0."""
+    distinct, places = np.unique(scores + 0.0, return_inverse=True)
+    totals = [np.bincount(places, counts).astype(np.int64) for counts in (positives, negatives)]
+    return pa.record_batch([distinct, *totals], ["score", "positives", "negatives"])

@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from functools import partial
 from math import inf, nan
@@ -10,7 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from halfspace import LinearModel, evaluate_models, model_table
 from halfspace.frames import small_frame
 from halfspace.functions.polynomial import term_count
-from halfspace.operators import inspection, metrics, scoring
+from halfspace.operators import inspection, metrics, scoring, thresholds
 from halfspace.operators.thresholds import evaluate_thresholds
 from halfspace.queries.metrics import threshold_evaluation
 from halfspace.session import session_settings
@@ -123,3 +124,58 @@ def test_thresholds_with_one_class_no_examples_or_no_models(spark):
     assert evaluate_thresholds(examples, models).collect() == [("model", 2, None, 2.0, 0)]
     assert evaluate_thresholds(examples.limit(0), models).isEmpty()
     assert evaluate_thresholds(examples, models.limit(0)).isEmpty()
+
+
+def test_scores_are_shuffled_once_into_ranges_that_grow_with_examples_and_models(spark):
+    def ranges(n_rows: int, n_models: int) -> int:
+        examples = spark.range(n_rows).selectExpr("array(double(id)) AS features", "int(id % 2) AS label")
+        models = model_table(spark, [LinearModel([index, 1], model_name=str(index)) for index in range(n_models)])
+        plan = physical_plan(evaluate_thresholds(examples, models))
+        assert not re.search(r"Aggregate\(keys?=\[[^]]*score", plan)
+        (count,) = re.findall(r"Exchange \w+\(.*score.*, (\d+)\)", plan)
+        return int(count)
+
+    assert ranges(1 << 30, 6) == ranges(1 << 31, 3) == 6 * ranges(1 << 30, 1)
+
+
+@pytest.mark.parametrize(("batch_rows", "page_size"), [(1, 128), (3, 2), (10_000, 128)])
+def test_thresholds_add_up_ties_across_batches_and_tasks(spark, monkeypatch, batch_rows, page_size):
+    monkeypatch.setattr(thresholds, "MODELS_PER_PAGE", page_size)
+    features, labels = noisy_classes(1200, n_features=1)
+    features = features.round(1)
+    models = [LinearModel([0, slope], model_name=str(slope)) for slope in (-1, 0, 1)]
+    expected = []
+    for model in models:
+        scores = 0.0 + model.weights[1] * features[:, 0]
+        auc = (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
+        errors, threshold = min((int(((scores > t) != labels).sum()), t) for t in set(scores.tolist()))
+        expected.append((model.model_name, len(labels), float(auc), threshold, errors))
+    examples = examples_frame(spark, features, labels).repartition(3)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        assert_same_rows(evaluate_thresholds(examples, model_table(spark, models)).collect(), expected, tolerance=1e-12)
+
+
+def test_thresholds_with_odd_scores_and_null_or_repeated_model_names(spark):
+    examples = examples_frame(spark, [[-1.0], [0.0], [0.0], [0.0], [1.0]], [0, 0, 1, 0, 1]).repartition(3)
+    models = [
+        LinearModel([-0.0, 0], model_name="signed zeros"),
+        LinearModel([0, inf], model_name="not finite"),
+        LinearModel([0, 1], model_name="reversed", positive_label=0, negative_label=1),
+        *[LinearModel([0, 1], model_name="twice")] * 2,
+    ]
+    found = evaluate_thresholds(examples, model_table(spark, models)).collect()
+    assert {name: repr(values) for name, *values in found} == {
+        "signed zeros": repr([5, 0.5, 0.0, 2]),
+        "not finite": repr([5, 0.5, -inf, 2]),
+        "reversed": repr([5, 1 / 6, -1.0, 3]),
+        "twice": repr([10, 5 / 6, 0.0, 2]),
+    }
+    unnamed = model_table(spark, [LinearModel([0, 1], model_name=None)])
+    assert evaluate_thresholds(examples, unnamed).collect() == [(None, 5, 5 / 6, 0.0, 1)]
+
+
+@pytest.mark.parametrize("row", [([1.0], None), ([None], 1), ([nan], 0), (None, 1)])
+def test_thresholds_refuse_unusable_examples(spark, row):
+    examples = small_frame(spark, [([2.0], 1), row], "features array<double>, label int")
+    with pytest.raises(SparkRuntimeException, match="validate the rows first"):
+        evaluate_thresholds(examples, model_table(spark, [LinearModel([0, 1])])).collect()
