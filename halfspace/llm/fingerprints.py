fingerprints: look up the commonest terms inside each row

Symptom: The fingerprints query spilled more to disk than it read, 802 MB on 0.51 GB of documents.
Evidence: Every text was exploded into a row per term, 157 million in all, each with a copy of the document's other columns. Gathering the documents again sorts a task's matching rows, and all the spill came from that stage.
Fix: Test the lexicon's commonest terms (32,768 at most) inside the row, explode and join only the rest, and keep the other columns on one row per document.
Effect: at 0.6 GB of input CPU 810 -> 756 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 74 -> 74 MB; at 6 GB of input CPU 6131 -> 6096 s, shuffle 7.43 -> 7.43 GB, spill 13.51 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 75 -> 71 s, peak JVM execution memory of a task 181 -> 248 MB; with hot keys, at 0.6 GB of input CPU 515 -> 538 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -22,6 +22,9 @@ from halfspace.sources.scratch import materialize
 # The share of the lexicon in each subset, from all of it down to about a thousandth.
 SUBSET_SHARES = tuple(2 ** (-index / 3) for index in range(32))
 
+# Each value of an IN list takes about 1 KB in the query plan, and the list may take as much as a broadcast.
+MAX_LISTED_TERMS = MAX_BROADCAST_BYTES // 1024
+
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -63,14 +66,18 @@ def fingerprint_texts(
         F.struct(*carried).alias("carried"),
         _terms(text_col).alias("terms"),
     )
-    # The other columns ride on one extra element of each document instead of on every term.
-    hashed = named.withColumn("all_terms", F.xxhash64(F.sort_array("terms")))
-    exploded = hashed.withColumn("term", F.explode_outer(F.array_prepend("terms", F.lit(None).cast("bigint"))))
-    band = materialize(lexicon.select("term", F.lit(True).alias("in_band")), "lexicon")
-    kept = _look_up_terms(exploded.drop("terms"), band).where("in_band OR term IS NULL")
+    rarity = F.col("idf") if "idf" in lexicon.columns else F.lit(0.0)
+    band = materialize(lexicon.select("term", rarity.alias("idf"), F.lit(True).alias("in_band")), "lexicon")
+    # A task must sort every joined row to gather its documents again, so the commonest terms never become rows.
+    hashed = named.withColumns({"all_terms": F.xxhash64(F.sort_array("terms")), "common": _common_terms(band)})
+    rest = F.array_prepend(F.array_except("terms", "common"), F.lit(None).cast("bigint"))
+    # They and the other columns ride on one extra element of each document instead of on every term.
+    riders = {name: F.when(F.col("term").isNull(), F.col(name)) for name in ("common", "carried")}
+    exploded = hashed.withColumn("term", F.explode_outer(rest)).withColumns(riders)
+    kept = _look_up_terms(exploded.drop("terms"), band.drop("idf")).where("in_band OR term IS NULL")
     documents = kept.groupBy("all_terms", *keys).agg(
-        F.sort_array(F.collect_set("term")).alias("terms"),
-        F.first(F.when(F.col("term").isNull(), F.col("carried")), ignorenulls=True).alias("carried"),
+        F.sort_array(F.concat(F.first("common", ignorenulls=True), F.collect_set("term"))).alias("terms"),
+        F.first("carried", ignorenulls=True).alias("carried"),
     )
 
     def subset_hash(cutoff: Column, subset: Column) -> Column:
@@ -95,6 +102,13 @@ def as_text(signatures: Column) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda value: F.hex(value)), ":", ""))
 
 
+def _common_terms(band: DataFrame) -> Column:
+    """Those of a row's ``terms`` that are among the lexicon's commonest. Spark tests the IN list as a hash set."""
+    commonest = band.where("term IS NOT NULL").orderBy("idf", "term").limit(MAX_LISTED_TERMS)
+    listed = ", ".join(f"{row.term:d}L" for row in commonest.collect()) or "NULL"
+    return F.expr(f"filter(terms, term -> term IN ({listed}))")
+
+
 def _look_up_terms(rows: DataFrame, band: DataFrame) -> DataFrame:
     """Broadcast a lexicon of ordinary size. A larger one is joined by shuffle, with the commonest terms salted."""
     if is_small(band):

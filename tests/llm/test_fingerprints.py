@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from halfspace.frames import small_frame
 from halfspace.llm.fingerprints import as_text, fingerprint_texts, fit_lexicon, likeness
+from halfspace.session import session_settings
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.samples import ODD_TEXTS, invented_words, text_frame
 
@@ -56,3 +57,37 @@ def test_keys_other_columns_and_empty_tables(spark, lexicon):
     assert prints.columns == ["doc_id", "term", "signatures"]
     assert_same_rows(prints.drop("signatures").collect(), [(1, "a"), (None, None), (None, "c")])
     assert fingerprint_texts(docs.limit(0), fit_lexicon(docs.limit(0))).collect() == []
+
+
+def test_the_commonest_terms_are_not_gathered_as_rows(spark, lexicon, monkeypatch):
+    def rows_gathered() -> int:
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            prints = fingerprint_texts(text_frame(spark, TEXTS), lexicon)
+            prints.collect()
+        node = prints._jdf.queryExecution().executedPlan()
+        while node.nodeName() != "Filter":
+            node = node.children().head()
+        return node.metrics().apply("numOutputRows").value()
+
+    assert rows_gathered() == len(TEXTS)
+    monkeypatch.setattr("halfspace.llm.fingerprints.MAX_LISTED_TERMS", 500)
+    counts = sorted(round(len(TEXTS) / math.exp(row.idf)) for row in lexicon.collect())
+    assert rows_gathered() == len(TEXTS) + sum(counts[:-500])
+
+
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize(("listed", "kept"), [(0, "true"), (500, "true"), (5000, "true"), (5000, "false")])
+def test_listed_and_joined_terms_give_one_signature_for_odd_rows(spark, lexicon, monkeypatch, listed, kept):
+    monkeypatch.setattr("halfspace.llm.fingerprints.MAX_LISTED_TERMS", listed)
+    texts = [*TEXTS[:20], *ODD_TEXTS]
+    rows = [(index % 7 or None, text, None if index % 2 else "web") for index, text in enumerate(texts)]
+    docs = small_frame(spark, rows * 2, "doc_id int, text string, common string")
+    extremes = small_frame(spark, [(None,), (-(1 << 63),), ((1 << 63) - 1,)], "term bigint")
+    terms = lexicon.union(lexicon).select("term").union(extremes).where(kept)
+    found = fingerprint_texts(docs, terms, shares=[1.0], min_terms=0)
+
+    words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
+    known = F.sort_array(F.array_intersect(F.transform(words, lambda word: F.xxhash64(word)), "lexicon"))
+    beside = docs.distinct().crossJoin(terms.agg(F.collect_set("term").alias("lexicon")))
+    expected = beside.select("doc_id", "common", F.when(F.size(known) > 0, F.xxhash64(known)))
+    assert_same_rows(found.selectExpr("doc_id", "common", "signatures[0]").collect(), expected.collect())
